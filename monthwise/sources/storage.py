@@ -1,0 +1,130 @@
+"""Folders, scratch space and intermediate results, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any, TypeVar
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+T = TypeVar("T")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, target = _locate(spark, path)
+    return system.exists(target)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside ``folder``; none if it does not exist."""
+    system, target = _locate(spark, folder)
+    if not system.exists(target):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(target))
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without scheme or host."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toUri().getPath()
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, turned into a path that readers do not take for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", unquote(uri))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents, unless they exist."""
+    system, target = _locate(spark, folder)
+    if not system.mkdirs(target):
+        raise OSError(f"cannot create {folder}")
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    system, target = _locate(spark, path)
+    system.create(target, True).close()
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a folder within its file system."""
+    system, target = _locate(spark, source)
+    if not system.rename(target, _locate(spark, destination)[1]):
+        raise OSError(f"cannot move {source} to {destination}")
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="monthwise-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder inside the cluster's shared checkpoint folder. It is removed when the application ends."""
+    folder = f"{_shared_root(spark)}/monthwise-{purpose}-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    system, target = _locate(spark, folder)
+    system.deleteOnExit(target)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into shared storage and read it from there.
+
+    This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
+    """
+    path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` for the several actions of a ``with`` block. Lost blocks are recomputed from the lineage."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """Bookkeeping rows, such as batch dates or file names, as a DataFrame whose size the planner knows."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows of the given schema. The optimizer removes joins and unions with it."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side. All of them finish before the first failure is raised."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
