@@ -14,6 +14,7 @@ from monthwise.operators.columns import union_feeds
 from monthwise.plans.features.publish import publish_features
 from monthwise.plans.incremental import FolderJob, Job
 from monthwise.plans.jobs import JOBS, run_jobs
+from monthwise.plans.market.reports import BENCHMARK
 from monthwise.plans.store.progress import adopt_finished_folders
 from monthwise.plans.weather.extract import extract_and_transform
 from monthwise.plans.web.monthly import SEGMENTED_SITE, WebJob
@@ -51,9 +52,9 @@ def _extract(lake: Lake, arguments: argparse.Namespace) -> int:
     return 0
 
 
-def _features(lake: Lake, _: argparse.Namespace) -> int:
+def _features(lake: Lake, arguments: argparse.Namespace) -> int:
     """Build the monthly feature table, the feature store and the wide export from the jobs' layers."""
-    publish_features(lake)
+    publish_features(lake, arguments.benchmark)
     return 0
 
 
@@ -87,7 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     extract = command("extract", _extract)
     extract.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="the run date")
     extract.add_argument("--months", type=int, help="look back this far instead of deciding from what has landed")
-    command("features", _features)
+    features = command("features", _features)
+    features.add_argument("--benchmark", default=BENCHMARK, help="the ticker of the market index")
     command("problems", _problems, takes_jobs=True)
     return parser
 

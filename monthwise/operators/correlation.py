@@ -27,7 +27,7 @@ from monthwise.operators.windows import number_rows
 from monthwise.settings import TILE_SERIES, task_count
 from monthwise.sources.storage import materialize
 
-_COEFFICIENTS = 4
+_COEFFICIENTS = 8
 _CELLS_PER_RADIUS = 2
 _FEWEST_HASH_BITS = 3
 

@@ -18,7 +18,7 @@ def unpivot_measures(
     df: DataFrame, ids: Sequence[str], measures: Sequence[str], name: str = "indicator", value: str = "amount"
 ) -> DataFrame:
     """Turn measure columns into rows, leaving out the null ones."""
-    return require_values(df.unpivot(list(ids), list(measures), name, value), [value])
+    return require_values(df.unpivot([*map(quoted, ids)], [*map(quoted, measures)], name, value), [value])
 
 
 def measure_rows(measures: Sequence[str], name: str = "indicator", **fields: str) -> Column:

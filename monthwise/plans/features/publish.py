@@ -9,13 +9,14 @@ from monthwise.plans.features.export import current_labels, export_wide, web_ser
 from monthwise.plans.features.national import national_features, write_monthly_features
 from monthwise.plans.features.store import STORE_FEEDS, merge_deliveries
 from monthwise.plans.jobs import JOBS
+from monthwise.plans.market.reports import BENCHMARK
 from monthwise.plans.matrix.features import MatrixJob
 from monthwise.plans.weather.monthly import WeatherJob
 from monthwise.sources.lake import Lake
 from monthwise.sources.storage import run_together
 
 
-def publish_features(lake: Lake) -> None:
+def publish_features(lake: Lake, benchmark: str = BENCHMARK) -> None:
     """Write the monthly feature table, merge the feature store and replace the wide export.
 
     A feed whose job has not run yet simply adds nothing.
@@ -27,7 +28,7 @@ def publish_features(lake: Lake) -> None:
         # The cleaned layer repeats all readings of a station alike for each of its places, which changes no mean.
         readings = lake.table(WeatherJob.cleaned)
         feeds = [results[feed] for feed in ("epidemic", "web", "search", "price")]
-        write_monthly_features(lake, national_features(readings, *feeds))
+        write_monthly_features(lake, national_features(readings, *feeds, benchmark))
 
     def series() -> None:
         stored = merge_deliveries(lake, {feed: results[feed] for feed in STORE_FEEDS})

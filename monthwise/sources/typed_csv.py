@@ -184,6 +184,8 @@ def _read_layout(
         rows = rows.withColumn("line_id", F.expr("_offset + _split") + in_split)
 
     found = {name: f"_c{positions[name]}" for name in types if name in positions and name not in _FROM_PATH}
+    if "file_name" in types:
+        found["file_name"] = "file_name"
     rows = rows.withColumns({name: _typed(text, types[name], schema.marks_in_text) for name, text in found.items()})
     faults = [
         f"WHEN {quoted(name)} IS NULL AND lower(trim({text})) NOT IN ({_MARKS.lower()}) "
