@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import functions as F
 
+from monthwise.named_queries import named_queries
 from monthwise.operators.columns import union_feeds
 from monthwise.plans.features.publish import publish_features
 from monthwise.plans.incremental import FolderJob, Job
-from monthwise.plans.jobs import JOBS, run_jobs
+from monthwise.plans.jobs import JOBS, run_id, run_jobs
 from monthwise.plans.market.reports import BENCHMARK
 from monthwise.plans.store.progress import adopt_finished_folders
 from monthwise.plans.weather.extract import extract_and_transform
@@ -58,6 +59,14 @@ def _features(lake: Lake, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _query(lake: Lake, arguments: argparse.Namespace) -> int:
+    """Run a named query on the input root, and write its result as Parquet to a new folder under the output root."""
+    path = lake.path(f"queries/{arguments.name}/{run_id()}")
+    named_queries()[arguments.name](lake.spark, lake.input_root).write.parquet(path)
+    print(path)
+    return 0
+
+
 def _problems(lake: Lake, arguments: argparse.Namespace) -> int:
     """List what kept batches pending in each job's latest run."""
     jobs = _chosen(arguments.jobs, JOBS)
@@ -90,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--months", type=int, help="look back this far instead of deciding from what has landed")
     features = command("features", _features)
     features.add_argument("--benchmark", default=BENCHMARK, help="the ticker of the market index")
+    command("query", _query).add_argument("name", choices=list(named_queries()), metavar="name", help="%(choices)s")
     command("problems", _problems, takes_jobs=True)
     return parser
 

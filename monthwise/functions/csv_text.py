@@ -11,16 +11,30 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.text import ColumnOrName, as_column
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
-_RECORD = rf"(?:\A\x{{FEFF}})?+(?![ \t]*+(?:[\r\n]|\z))({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?![ \t]*+(?:[\r\n]|\z))({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AND_COMMA = rf"({_FIELD}),"
 _QUOTE_MARKS = r'^"|"("?)'
 
 
 def csv_records(body: ColumnOrName) -> Column:
     """The non-blank records of a CSV text, as an array. A quoted field may hold line breaks."""
-    return F.regexp_extract_all(body, F.lit(_RECORD), 1)
+
+    def records(lines: Column) -> Column:
+        matched = F.regexp_extract_all(body, F.lit(_RECORD), 1)
+        return F.when(F.exists(lines, leaves_quote_open), matched).otherwise(F.filter(lines, is_not_blank))
+
+    # Splitting is several times faster than matching. Wrapping the lines in an array has them split only once.
+    plain = F.replace(F.ltrim(body, F.lit(BYTE_ORDER_MARK)), F.lit("\r"), F.lit("\n"))
+    return F.transform(F.array(F.split(plain, "\n")), records)[0]
+
+
+def is_not_blank(line: ColumnOrName) -> Column:
+    """Whether a line has anything but spaces and tabs."""
+    return F.regexp_like(line, F.lit(r"[^ \t]"))
 
 
 def first_csv_record(body: ColumnOrName) -> Column:

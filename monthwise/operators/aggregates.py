@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import month_start
@@ -74,11 +74,19 @@ def resample_first(df: DataFrame, keys: Sequence[str], date: str, value: str, *e
     return df.groupBy(*keys, month_start(date).alias("month_start")).agg(*earliest, *extra)
 
 
+def sorted_groups(df: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``groupBy`` for aggregates of text, structs or arrays, which Spark computes by sorting. It adds ``_key_hash``.
+
+    Spark sorts fastest by the first bytes of the first key. With their hash in front, these tell most groups apart.
+    """
+    return df.groupBy(F.hash(*keys).alias("_key_hash"), *keys)
+
+
 def _keep_extreme(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str, *extra: Column) -> DataFrame:
     carried = [*order, *[name for name in df.columns if name not in (*keys, *order)]]
-    kept = df.groupBy(*keys).agg(F.expr(f"{pick}(struct({', '.join(map(quoted, carried))})) AS _kept"), *extra)
+    kept = sorted_groups(df, keys).agg(F.expr(f"{pick}(struct({', '.join(map(quoted, carried))})) AS _kept"), *extra)
     restored = [quoted(name) if name in keys else f"_kept.{quoted(name)}" for name in df.columns]
-    return kept.selectExpr(*restored, *map(quoted, kept.columns[len(keys) + 1 :]))
+    return kept.selectExpr(*restored, *map(quoted, kept.columns[len(keys) + 2 :]))
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.csv_text import single_line
@@ -26,21 +26,29 @@ def relabel_series(df: DataFrame, lookup: DataFrame, code: str = "series_code")
     return named.withColumn("series_name", F.coalesce("series_label", code)).drop("series_label")
 
 
-def flag_shared_names(series: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
-    """Add ``name_shared``: whether another row of the scope has the same ``name``, ignoring case."""
+def flag_shared_names(series: DataFrame, scope: Sequence[str], name: str, split: bool = True) -> DataFrame:
+    """Add ``name_shared``: whether another row of the scope has the same ``name``, ignoring case.
+
+    It aggregates and joins, which is safe however common a name is. Where no scope is large,
+    ``split=False`` uses a cheaper window.
+    """
+    keys = [*scope, "_folded"]
     folded = series.withColumn("_folded", F.lower(name))
-    shared = folded.groupBy(*scope, "_folded").agg(F.expr("count(*) AS _uses")).where("_uses > 1")
-    flagged = enrich(folded, shared, [*scope, "_folded"])
-    return flagged.withColumn("name_shared", F.expr("_uses IS NOT NULL")).drop("_folded", "_uses")
+    if split:
+        counted = enrich(folded, folded.groupBy(*keys).agg(F.expr("count(*) AS _uses")).where("_uses > 1"), keys)
+    else:
+        counted = folded.withColumn("_uses", F.count("*").over(Window.partitionBy(*keys)))
+    return counted.withColumn("name_shared", F.expr("coalesce(_uses > 1, false)")).drop("_folded", "_uses")
 
 
-def column_names(series: DataFrame, scope: Sequence[str], code: str, reserved: str) -> DataFrame:
+def column_names(series: DataFrame, scope: Sequence[str], code: str, reserved: str, split: bool = True) -> DataFrame:
     """Add ``column_name`` to one row per series: its ``series_name`` on one line.
 
     The code follows in brackets where series share a name, or the name is ``reserved`` for the date
     column. It also follows a name that already ends in a bracket, which could look like such a result.
     """
-    flagged = flag_shared_names(series.withColumn("column_name", single_line("series_name")), scope, "column_name")
+    named = series.withColumn("column_name", single_line("series_name"))
+    flagged = flag_shared_names(named, scope, "column_name", split)
     ambiguous = F.expr("name_shared OR endswith(column_name, ']')") | (F.lower("column_name") == reserved.lower())
     coded = F.format_string("%s [%s]", "column_name", single_line(code))
     return flagged.withColumn("column_name", F.when(ambiguous, coded).otherwise(F.col("column_name"))).drop("name_shared")

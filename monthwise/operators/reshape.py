@@ -1,4 +1,4 @@
-"""Moving between long tables, with a row per series and date, and wide ones, with a column per series."""
+"""Moving between three shapes: a row per series and date, a row per series, and a row per date."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.text import quoted, sql_text
+from monthwise.operators.aggregates import sorted_groups
 from monthwise.operators.columns import require_distinct_names
 from monthwise.operators.filters import keep_values, require_values
-from monthwise.operators.joins import enrich
+from monthwise.operators.joins import enrich_required
 from monthwise.operators.skew import spread_in_order
 
+_STRIP_SERIES = 128
+
 
 def unpivot_measures(
     df: DataFrame, ids: Sequence[str], measures: Sequence[str], name: str = "indicator", value: str = "amount"
@@ -73,45 +76,57 @@ def pivot_series(
     return pivot_measures(long, index, series, [value], "{series}", names)
 
 
-def _entries(key: str, value: str) -> Column:
-    """Collect a group's ``(key, value)`` pairs. Rows with a null key only make the group exist."""
-    pair = f"struct({quoted(key)} AS key, {quoted(value)} AS value)"
-    return F.expr(f"collect_list({pair}) FILTER (WHERE {quoted(key)} IS NOT NULL) AS _entries")
+def align_series(
+    values: DataFrame, calendars: DataFrame, scope: Sequence[str], series: Sequence[str], date: str, value: str
+) -> DataFrame:
+    """One row per series with its scope's ``dates`` and its ``amounts`` on them, which are null where it has none.
+
+    This is an outer join of any number of series on their dates. ``calendars`` has one row per scope
+    with the sorted array ``dates``; a scope without any gives no rows. ``values`` has at most one
+    row per series and date, so the calendar bounds a series. A row without a date only makes its series exist.
+    """
+    pair = f"struct({quoted(date)} AS day, {quoted(value)} AS amount)"
+    known = F.expr(f"collect_list({pair}) FILTER (WHERE {quoted(date)} IS NOT NULL) AS known")
+    packed = sorted_groups(values, [*scope, *series]).agg(known).drop("_key_hash")
+    # The calendar joins after the last shuffle, so that the empty cells never travel.
+    dated = enrich_required(spread_in_order(packed, *scope, *series), calendars.where("size(dates) > 0"), scope)
+    # The union keeps the known days in front, so zipping pads exactly the other days with null.
+    amounts = "sort_array(arrays_zip(array_union(known.day, dates), known.amount)).amount AS amounts"
+    return dated.selectExpr(*map(quoted, [*scope, *series]), "dates", amounts)
 
 
-def _padded(all_keys: str) -> str:
-    """The collected pairs, then a null value for each other key. The union keeps the collected keys in front."""
-    return f"arrays_zip(array_union(_entries.key, {all_keys}), _entries.value)"
+def series_cells(series: DataFrame, ids: Sequence[str], date: str = "period_date", **arrays: str) -> DataFrame:
+    """From one row per series back to one per series and ``date``, with a column for each ``name=array``."""
+    zipped = ", ".join(["dates", *arrays.values()])
+    return series.selectExpr(*ids, f"inline(arrays_zip({zipped})) AS ({', '.join([date, *arrays])})")
 
 
-def pack_rows(cells: DataFrame, index: Sequence[str], position: str, value: str, width: str, packed: str) -> DataFrame:
-    """One row per ``index`` with an array of ``width`` values, each at its ``position`` from 1, and null elsewhere.
+def series_strips(series: DataFrame, scope: Sequence[str], position: str, *carried: str) -> DataFrame:
+    """Gather series that are neighbours by ``position`` into a ``strip``, an array of bounded length in that order.
 
-    It is a pivot that needs no list of columns, so groups of different widths share one plan.
+    Turning a strip on its side is a row expression, so transposing never shuffles single cells.
     """
-    rows = cells.groupBy(*index, width).agg(_entries(position, value))
-    values = f"sort_array({_padded(f'sequence(1, {quoted(width)})')}).value"
-    return rows.selectExpr(*map(quoted, index), f"{values} AS {quoted(packed)}")
-
+    member = f"struct({', '.join([position, 'amounts', *carried])})"
+    return series.groupBy(*scope, F.expr(f"({position} - 1) div {_STRIP_SERIES}").alias("strip_no")).agg(
+        F.expr("first(dates) AS dates"), F.expr(f"sort_array(collect_list({member})) AS strip")
+    )
 
-def align_series(
-    values: DataFrame, calendars: DataFrame, scope: Sequence[str], series: Sequence[str], date: str, value: str
-) -> DataFrame:
-    """One row per series and date of its scope's calendar, with a null ``value`` where the series has none.
 
-    This is an outer join of any number of series on their dates. ``calendars`` has one row per scope
-    with the array ``dates``; a scope without one gives no rows. ``values`` has at most one row per
-    series and date. A series travels as one row, no longer than the calendar, so the empty cells are
-    never shuffled.
-    """
-    packed = values.groupBy(*scope, *series).agg(_entries(date, value))
-    # The calendar joins last because it would otherwise be shuffled once per series.
-    dated = enrich(spread_in_order(packed, *scope, *series), calendars, scope)
-    return dated.selectExpr(
-        *map(quoted, [*scope, *series]), f"inline({_padded('dates')}) AS ({quoted(date)}, {quoted(value)})"
+def date_rows(series: DataFrame, scope: Sequence[str], position: str, date: str, values: str) -> DataFrame:
+    """From one row per series to one per ``date``, with the array ``values`` of all series in order of ``position``."""
+    pieces = series_strips(series, scope, position).selectExpr(
+        *scope,
+        "strip_no",
+        f"""inline(transform(dates, (day, place) -> struct(day, transform(strip, one -> one.amounts[place]))))
+            AS ({date}, piece)""",
     )
+    joined = F.expr(f"flatten(sort_array(collect_list(struct(strip_no, piece))).piece) AS {values}")
+    return pieces.groupBy(*scope, date).agg(joined)
 
 
-def sort_panel(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last, for a sink."""
-    return df.orderBy(*[F.asc_nulls_last(name) for name in columns])
+def sort_panel(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Sort ascending with nulls last, for a sink.
+
+    A partitioned sink keeps the order only if its own columns lead it, so name them in ``partition_by``.
+    """
+    return df.orderBy(*partition_by, *[F.asc_nulls_last(name) for name in columns])

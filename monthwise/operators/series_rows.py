@@ -128,9 +128,3 @@ def series_variance(values: str) -> Column:
 def rank_series(series: DataFrame, scope: Sequence[str], score: str, split: bool | None = None) -> DataFrame:
     """Add ``rank_no`` by falling ``score``, the earlier series winning ties, and the sheet's ``n_series``."""
     return number_rows(series, scope, [F.desc(score), "line_id"], "rank_no", "n_series", split)
-
-
-def series_cells(series: DataFrame, ids: Sequence[str], **arrays: str) -> DataFrame:
-    """Back to one row per series and ``period_date``, with a column for each ``name=array``."""
-    zipped = ", ".join(["dates", *arrays.values()])
-    return series.selectExpr(*ids, f"inline(arrays_zip({zipped})) AS ({', '.join(['period_date', *arrays])})")

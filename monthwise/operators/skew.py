@@ -33,9 +33,12 @@ def exceeded_share(sizes: DataFrame, size: str) -> int | None:
     return share if largest > share else None
 
 
-def has_hot_group(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group holds more than one task's fair share of the rows. It runs one counting job."""
-    return exceeded_share(df.groupBy(*keys).agg(F.expr("count(*) AS _rows")), "_rows") is not None
+def has_hot_group(df: DataFrame, keys: Sequence[str], weight: str = "1") -> bool:
+    """Whether some group holds more than one task's fair share of the rows. It runs one counting job.
+
+    ``weight`` is SQL for how many rows one counts as, such as the length of an array in it.
+    """
+    return exceeded_share(df.groupBy(*keys).agg(F.expr(f"sum({weight}) AS _rows")), "_rows") is not None
 
 
 def slice_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.functions.dates import month_start
 from monthwise.functions.numbers import nan_to_null, zero_filled_difference
 from monthwise.functions.text import normalize_key
-from monthwise.operators.aggregates import complete_batches, keep_first
+from monthwise.operators.aggregates import each, keep_first
+from monthwise.operators.columns import union_feeds
 from monthwise.operators.filters import exclude_values, keep_values, require_values
-from monthwise.operators.joins import enrich, enrich_required, keep_matching, merge_panels
-from monthwise.operators.skew import exceeded_share
+from monthwise.operators.joins import enrich, enrich_required, merge_panels
+from monthwise.operators.skew import has_hot_group
 from monthwise.operators.windows import OrderedGroups, cumulative_to_delta, forward_fill, rolling_mean
+from monthwise.plans.incremental import delivery_days
+from monthwise.sources.storage import materialize, run_together
 from monthwise.sources.tables import load_table
 
 # The home country, as the report feeds and the risk file spell it.
@@ -100,13 +107,31 @@ def populations(risk: DataFrame) -> DataFrame:
 
 
 def _has_crowded_state(cases: DataFrame, doses: DataFrame, metrics: DataFrame) -> bool:
-    """Whether some state's part of the panel is too large for one task. Repeated days multiply in the joins."""
-    sides = cases.selectExpr(*STATE_DAY, "true AS is_case").unionByName(doses.selectExpr(*STATE_DAY, "false AS is_case"))
-    pairings = "greatest(count_if(is_case), 1D) * greatest(count_if(NOT is_case), 1D) AS pairings"
-    days = upper_cased(sides).groupBy(*STATE_DAY).agg(F.expr(pairings))
-    repeats = metrics.groupBy("province_state", "report_date").count().where("count > 1")
-    sizes = enrich(days, repeats, ["province_state", "report_date"]).groupBy(*STATE)
-    return exceeded_share(sizes.agg(F.expr("sum(pairings * coalesce(count, 1)) AS size")), "size") is not None
+    """Whether some state's part of the panel may be too large for one task.
+
+    Repeated days multiply in the joins. A month's repeats are its rows less its distinct days, which
+    are tallied as bits, and the bound assumes that all of them fall on one day.
+    """
+
+    def repeats(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        surplus = F.expr(f"double(count(*) - bit_count(bit_or(shiftleft(1L, day(report_date))))) AS {name}")
+        return rows.groupBy(*keys, month_start("report_date").alias("month")).agg(surplus)
+
+    months = upper_cased(union_feeds([repeats(cases, STATE, "cases"), repeats(doses, STATE, "doses")]))
+    months = months.groupBy(*STATE, "month").agg(*each("sum({0})", ["cases", "doses"]))
+    months = enrich(months, repeats(metrics, ["province_state"], "metrics"), ["province_state", "month"]).fillna(0)
+    return has_hot_group(months, STATE, weight="30 + (1 + cases) * (1 + doses) * (1 + metrics)")
+
+
+def _paired_batches(cases: DataFrame, doses: DataFrame) -> set[dt.date]:
+    """The batches in which both feeds have rows left after cleaning, found without the window where possible."""
+    # A state keeps a row unless all are corrections, and then all its totals are negative.
+    reports = state_cases(cases).selectExpr("batch", "IF(confirmed < 0, 'doubtful', 'certain') AS kind")
+    found = reports.union(doses.selectExpr("batch", "'doses'")).distinct().collect()
+    certain, doubtful, dosed = ({row.batch for row in found if row.kind == kind} for kind in ("certain", "doubtful", "doses"))
+    if doubtful - certain:
+        certain.update(delivery_days(daily_cases(keep_values(cases, "batch", doubtful - certain))))
+    return certain & dosed
 
 
 def state_day_panel(cases: DataFrame, vaccines: DataFrame, risk: DataFrame) -> DataFrame:
@@ -124,11 +149,18 @@ def state_day_panel(cases: DataFrame, vaccines: DataFrame, risk: DataFrame) -> D
         F.col("line_id").alias("risk_line"),
         nan_to_null("inverse_risk_metric").alias("inverse_risk_metric"),
     )
-    crowded = _has_crowded_state(state_cases(cases), dated_doses, metrics)
-    deltas = daily_cases(cases, split=None if crowded else False).withColumnRenamed("line_id", "case_line")
+    crowded, batches = run_together(
+        cases.sparkSession,
+        lambda: _has_crowded_state(state_cases(cases), dated_doses, metrics),
+        lambda: _paired_batches(cases, doses),
+    )
+    deltas = daily_cases(keep_values(cases, "batch", batches), split=None if crowded else False)
+    deltas = deltas.withColumnRenamed("line_id", "case_line")
+    if crowded:
+        # The join is about to count its keys, which would compute the windows again.
+        deltas = materialize(deltas)
 
-    paired = merge_panels(dated_doses, deltas, STATE_DAY, check_skew=crowded)
-    paired = keep_matching(paired, complete_batches([doses, deltas]), ["batch"])
+    paired = merge_panels(keep_values(dated_doses, "batch", batches), deltas, STATE_DAY, check_skew=crowded)
     populated = enrich_required(upper_cased(paired), populations(risk), ["province_state"])
     panel = enrich(populated, metrics, ["province_state", "report_date"])
     order = ["report_date", *map(F.asc_nulls_last, PANEL_LINES)]

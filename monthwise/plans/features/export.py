@@ -11,15 +11,14 @@ from monthwise.operators.aggregates import keep_last
 from monthwise.operators.columns import union_feeds
 from monthwise.operators.filters import require_values
 from monthwise.operators.joins import enrich
-from monthwise.operators.labels import column_names
 from monthwise.operators.reshape import align_series, unpivot_measures
 from monthwise.plans.features.store import merge_deliveries, transform_archive
 from monthwise.plans.matrix.dictionary import offered_labels
 from monthwise.plans.web.monthly import MEASURES, SITE_MONTH, site_months
 from monthwise.settings import SHEET_COLUMNS
 from monthwise.sources.lake import Lake, Layer
-from monthwise.sources.storage import materialize, run_together
-from monthwise.sources.wide_csv import WideSheets, write_sheets
+from monthwise.sources.storage import cached, materialize, run_together
+from monthwise.sources.wide_csv import WideSheets
 
 EXPORT_COLUMNS = Layer(
     "feature_columns",
@@ -31,7 +30,7 @@ EXPORT_COLUMNS = Layer(
 )
 
 _SHEET_FOLDER = "features/export/sheets"
-_SHEETS = WideSheets(["feed"], "series_code", "month_start")
+_SHEETS = WideSheets(["feed"], "series_code", order=["series_code"], date_header="month_start", labelled=True)
 _SERIES = ("feed", "series_code")
 
 
@@ -55,20 +54,17 @@ def export_wide(lake: Lake, series: DataFrame, labels: DataFrame) -> DataFrame:
     A feed becomes as many CSV sheets as its series need. All of them have a line for every month
     from the feed's first to its last, so they can be put side by side.
     """
-    extents = series.groupBy(*_SERIES).agg(
-        F.expr("count(*) AS n_months"), F.expr("min(month_start) AS first_month"), F.expr("max(month_start) AS last_month")
+    calendars = series.groupBy("feed").agg(month_range(F.min("month_start"), F.max("month_start")).alias("dates"))
+    aligned = enrich(align_series(series, calendars, ["feed"], ["series_code"], "month_start", "amount"), labels, _SERIES)
+    with cached(aligned.withColumn("series_name", F.coalesce("series_label", "series_code"))) as named:
+        layout = materialize(_SHEETS.layout(named))
+    covered = layout.withColumn("months", F.expr("filter(dates, (month, place) -> amounts[place] IS NOT NULL)"))
+    columns = covered.selectExpr(
+        "*", "bigint(size(months)) AS n_months", "array_min(months) AS first_month", "array_max(months) AS last_month"
     )
-    labelled = enrich(extents, labels, _SERIES).withColumn("series_name", F.coalesce("series_label", "series_code"))
-    named = materialize(column_names(labelled, ["feed"], "series_code", _SHEETS.date_header))
-    columns = materialize(_SHEETS.layout(named, ["series_code"]))
-
-    spans = columns.groupBy("feed").agg(F.expr("min(first_month) AS first"), F.expr("max(last_month) AS last"))
-    calendars = spans.select("feed", month_range("first", "last").alias("dates"))
-    cells = align_series(series, calendars, ["feed"], ["series_code"], "month_start", "amount")
-    files = _SHEETS.files(_SHEETS.lines(cells, columns, "month_start", "amount"), columns, "column_name")
     run_together(
         lake.spark,
-        lambda: write_sheets(files, lake.path(_SHEET_FOLDER), replace_all=True),
+        lambda: _SHEETS.write(layout, lake.path(_SHEET_FOLDER), replace_all=True),
         lambda: lake.write(EXPORT_COLUMNS, columns),
     )
     lake.register(EXPORT_COLUMNS)

@@ -13,7 +13,7 @@ from monthwise.operators.filters import keep_values
 from monthwise.operators.reshape import sort_panel
 from monthwise.plans.epidemic.monthly import national_months
 from monthwise.plans.epidemic.panel import epidemic_tables, state_day_panel
-from monthwise.plans.market.monthly import accepted_months, ticker_months
+from monthwise.plans.market.monthly import accepted_months
 from monthwise.plans.market.reports import BENCHMARK
 from monthwise.plans.search.monthly import distinct_weeks, monthly_interest
 from monthwise.plans.weather.monthly import STATION_MONTH
@@ -107,7 +107,7 @@ def monthly_feature_table(spark: SparkSession, tables: str) -> DataFrame:
         national_months(state_day_panel(*epidemic_tables(spark, tables))),
         site_months(load_table(spark, tables, "web_reports")),
         monthly_interest(distinct_weeks(load_table(spark, tables, "search_interest"))),
-        accepted_months(ticker_months(load_table(spark, tables, "price_quotes"))),
+        accepted_months(load_table(spark, tables, "price_quotes")),
     )
     return write_monthly_features(Lake.scratch(spark, tables), features)
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.operators.aggregates import keep_last
 from monthwise.operators.filters import require_values
-from monthwise.operators.series_rows import series_cells
-from monthwise.plans.market.monthly import accepted_months, ticker_months
+from monthwise.operators.reshape import series_cells
+from monthwise.plans.market.monthly import accepted_months
 from monthwise.plans.matrix.sheets import SERIES, feature_series, sheet_series
 from monthwise.plans.series import macro
-from monthwise.plans.series.cells import row_cells, spread_blocks
+from monthwise.plans.series.cells import row_cells
 from monthwise.plans.series.periodic import PERIODIC_JOBS, PeriodicSeriesJob
 from monthwise.sources.catalog import register_partitions
 from monthwise.sources.keyed_table import KeyedTable
@@ -65,7 +65,8 @@ def merge_deliveries(lake: Lake, transformed: Mapping[str, DataFrame]) -> DataFr
 
     def merge(feed: str) -> str:
         partition = KeyedTable(lake.spark, f"{root}/{feed}", f"{_COLUMNS}, precedence bigint", winners)
-        return partition.upsert(candidates(feed, transformed[feed]), snapshot=True)
+        partition.upsert(candidates(feed, transformed[feed]), snapshot=True)
+        return partition.last_snapshot()
 
     snapshots = run_together(lake.spark, *[partial(merge, feed) for feed in transformed])
     register_partitions(
@@ -78,18 +79,18 @@ def transform_archive(lake: Lake) -> dict[str, DataFrame]:
     """The values that the five jobs would publish, straight from the archived feeds, without writing their layers."""
 
     def prices() -> DataFrame:
-        return accepted_months(materialize(ticker_months(lake.input_table("price_quotes"))))
+        return accepted_months(lake.input_table("price_quotes"))
 
     def sheets() -> DataFrame:
         return series_cells(feature_series(sheet_series(lake.input_table("matrix_rows"))), SERIES, amount="amounts")
 
     def macro_cells() -> DataFrame:
-        blocks = spread_blocks(lake.file_store(macro.FEED), macro.FEED)
+        blocks = lake.file_store(macro.FEED).blocks(macro.FEED)
         cells = row_cells(macro.macro_rows(macro.accepted_blocks(blocks, materialize(macro.check_folders(blocks)))))
         return cells if macro.has_dictionary(lake.input_table("series_labels")) else cells.where("false")
 
     def periodic_cells(job: PeriodicSeriesJob) -> DataFrame:
-        blocks = spread_blocks(lake.file_store(job.feed), job.feed)
+        blocks = lake.file_store(job.feed).blocks(job.feed)
         return row_cells(job.accepted_rows(blocks, materialize(job.rejected_files(blocks))))
 
     steps = {"price": prices, "matrix": sheets, "macro": macro_cells}

@@ -20,8 +20,7 @@ from monthwise.functions.dates import format_date
 from monthwise.functions.text import path_safe
 from monthwise.operators.columns import union_feeds
 from monthwise.operators.filters import exclude_values
-from monthwise.operators.skew import spread_in_order
-from monthwise.sources.lake import Lake, Layer
+from monthwise.sources.lake import Lake, Layer, WideLayer
 from monthwise.sources.ledger import ENTRY, REJECTED, WAITING
 from monthwise.sources.storage import cached, run_together, small_frame
 from monthwise.sources.typed_csv import (
@@ -43,7 +42,7 @@ class Job(ABC):
 
     name: str
     feed: str
-    layers: tuple[Layer, ...]
+    layers: tuple[Layer | WideLayer, ...]
     time_column: str
 
     def land(self, lake: Lake) -> None:
@@ -199,8 +198,8 @@ class FolderJob(Job):
 
     def load(self, lake: Lake) -> None:
         ledger = lake.ledger(self.name)
-        pending = lake.file_store(self.feed).blocks(self.feed, ledger.finished().selectExpr("batch AS folder"))
-        with cached(spread_in_order(pending, "folder", "file_path", "first_row")) as blocks:
+        finished = ledger.finished().selectExpr("batch AS folder")
+        with cached(lake.file_store(self.feed).blocks(self.feed, finished, by_folder=True)) as blocks:
             if not blocks.count():
                 return
             run_no = ledger.open_run()

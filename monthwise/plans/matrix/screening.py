@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.operators.series_rows import l2_normalize, rank_series, series_cells, series_variance
+from monthwise.operators.reshape import series_cells
+from monthwise.operators.series_rows import l2_normalize, rank_series, series_variance
 from monthwise.operators.skew import has_hot_group
 from monthwise.operators.windows import quantile_bucket
 from monthwise.plans.matrix.sheets import SERIES, SHEET, finite_series

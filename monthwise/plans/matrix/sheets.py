@@ -9,12 +9,12 @@ from monthwise.functions.dates import try_iso_date
 from monthwise.functions.text import path_segment, sql_text
 from monthwise.operators.filters import exclude_values, require_values
 from monthwise.operators.joins import enrich
+from monthwise.operators.reshape import series_cells
 from monthwise.operators.series_rows import (
     dedupe_series,
     drop_incomplete_series,
     drop_latest_period,
     profile_gaps,
-    series_cells,
     sheet_layouts,
     skip_leading_series,
     transpose_matrix,

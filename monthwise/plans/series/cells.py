@@ -12,27 +12,12 @@ from monthwise.functions.numbers import parse_decimal
 from monthwise.functions.text import path_segment
 from monthwise.operators.skew import has_hot_group
 from monthwise.operators.windows import with_previous
-from monthwise.settings import task_count
-from monthwise.sources.file_store import FileStore, ListedFiles, block_rows, raw_csv_files
+from monthwise.sources.file_store import FileStore, block_rows, open_store, raw_csv_files
 from monthwise.sources.storage import scratch_folder
-from monthwise.sources.tables import load_table
-from monthwise.sources.typed_csv import write_table
 
 DateParser = Callable[[str], Column]
 
 
-def archived_store(spark: SparkSession, tables: str) -> FileStore:
-    """The files that the archive's ``lake_files`` table lists."""
-    return ListedFiles(load_table(spark, tables, "lake_files"))
-
-
-def spread_blocks(store: FileStore, feed: str | None = None) -> DataFrame:
-    """A store's blocks, with their ``feed``, dealt evenly to the tasks that will parse them."""
-    blocks = store.blocks(feed)
-    spread = blocks.repartition(task_count(blocks.sparkSession), "file_path", "first_row")
-    return spread.withColumn("feed", path_segment("file_path", 2))
-
-
 def dated_rows(
     blocks: DataFrame, date_header: str | None = None, parse: DateParser = try_quarter_end, keep_empty: bool = False
 ) -> DataFrame:
@@ -61,7 +46,7 @@ def row_cells(rows: DataFrame, dated_only: bool = True) -> DataFrame:
 
 def file_cells(blocks: DataFrame) -> DataFrame:
     """All files as one long table, without the rows that have no readable date."""
-    cells = row_cells(dated_rows(blocks))
+    cells = row_cells(dated_rows(blocks.withColumn("feed", path_segment("file_path", 2))))
     return cells.select("file_path", "row_no", "column_no", "feed", "series_code", "obs_date", "amount")
 
 
@@ -79,9 +64,9 @@ def quarantined(blocks: DataFrame) -> DataFrame:
 
 
 def load_cells(store: FileStore, quarantine: str) -> DataFrame:
-    """The cells of all raw files. Rows and files that cannot be loaded are listed as Parquet under ``quarantine``."""
-    blocks = spread_blocks(store)
-    write_table(quarantined(blocks), quarantine, "parquet")
+    """The cells of all raw files. What cannot be loaded is listed as Parquet in the new folder ``quarantine``."""
+    blocks = store.blocks()
+    quarantined(blocks).write.parquet(quarantine)
     return file_cells(blocks)
 
 
@@ -89,7 +74,7 @@ def validate_files(store: FileStore) -> DataFrame:
     """Per raw file, its columns and rows and its counts of ragged rows, bad and repeated dates and missing values."""
     series_cells = F.expr("slice(cells, 1, size(header))")
     numbers = F.filter(series_cells, lambda cell, index: (index + 1 != F.col("date_no")) & parse_decimal(cell).isNotNull())
-    rows = dated_rows(spread_blocks(store), keep_empty=True).select(
+    rows = dated_rows(store.blocks(), keep_empty=True).select(
         "file_path",
         F.expr("date_no > 0 AS has_date"),
         F.expr("size(header) AS n_columns"),
@@ -125,19 +110,19 @@ def header_drift(store: FileStore) -> DataFrame:
 
 def series_file_cells(spark: SparkSession, tables: str) -> DataFrame:
     """All raw series files as one long typed table, with bad rows set aside instead of failing their files."""
-    return load_cells(archived_store(spark, tables), f"{scratch_folder(spark, 'cells')}/quarantine")
+    return load_cells(open_store(spark, tables), f"{scratch_folder(spark, 'cells')}/quarantine")
 
 
 def series_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """The rows and files that loading the raw series files sets aside, each with its reason."""
-    return quarantined(spread_blocks(archived_store(spark, tables)))
+    return quarantined(open_store(spark, tables).blocks())
 
 
 def raw_file_validation(spark: SparkSession, tables: str) -> DataFrame:
     """The shape and faults of every raw series file."""
-    return validate_files(archived_store(spark, tables))
+    return validate_files(open_store(spark, tables))
 
 
 def series_header_drift(spark: SparkSession, tables: str) -> DataFrame:
     """The columns that a series file gained or lost from one delivery to the next."""
-    return header_drift(archived_store(spark, tables))
+    return header_drift(open_store(spark, tables))

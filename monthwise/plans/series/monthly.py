@@ -12,8 +12,8 @@ from monthwise.operators.correlation import similar_pairs
 from monthwise.operators.filters import lookback_window
 from monthwise.operators.series_rows import series_variance
 from monthwise.operators.windows import fill_calendar
-from monthwise.plans.series.cells import archived_store, file_cells, spread_blocks
-from monthwise.sources.file_store import FileStore
+from monthwise.plans.series.cells import file_cells
+from monthwise.sources.file_store import FileStore, open_store
 
 SERIES = ("feed", "series_code")
 
@@ -28,7 +28,7 @@ FLAT_PROFILE = 1e-9
 def monthly_calendar(store: FileStore) -> DataFrame:
     """Each series' earliest value of every month, from the last file that has it, carried over empty months."""
     values = (
-        file_cells(spread_blocks(store))
+        file_cells(store.blocks())
         .where("amount IS NOT NULL")
         .selectExpr("*", "trunc(obs_date, 'month') AS month_start", "-day(obs_date) AS earliness")
     )
@@ -74,14 +74,14 @@ def near_duplicates(
 
 def mixed_frequency_monthly(spark: SparkSession, tables: str) -> DataFrame:
     """Daily, weekly, monthly and quarterly series on one monthly calendar."""
-    return monthly_calendar(archived_store(spark, tables))
+    return monthly_calendar(open_store(spark, tables))
 
 
 def series_lag_features(spark: SparkSession, tables: str) -> DataFrame:
     """Lagged values, yearly growth and a trailing standard score for every monthly series."""
-    return lag_features(monthly_calendar(archived_store(spark, tables)))
+    return lag_features(monthly_calendar(open_store(spark, tables)))
 
 
 def similar_series_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate series across all files and feeds, whatever their names and units."""
-    return near_duplicates(monthly_calendar(archived_store(spark, tables)))
+    return near_duplicates(monthly_calendar(open_store(spark, tables)))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from monthwise.operators.aggregates import keep_last
 from monthwise.operators.windows import change_history
-from monthwise.plans.series.cells import archived_store, row_cells, spread_blocks
+from monthwise.plans.series.cells import row_cells
 from monthwise.plans.series.macro import FEED, macro_rows
 from monthwise.settings import HOT_GROUP_ROWS
-from monthwise.sources.file_store import FileStore, raw_csv_files
+from monthwise.sources.file_store import FileStore, open_store, raw_csv_files
 from monthwise.sources.storage import materialize
 
 CUT_OFFS = tuple(dt.date(2023, month, 1) for month in (3, 4, 5, 6))
@@ -23,7 +23,7 @@ _CELL_ORDER = ("file_path", "row_no", "column_no")
 
 def observations(store: FileStore) -> DataFrame:
     """Every dated number in the macro files, whether or not the macro job accepts the folder."""
-    cells = row_cells(macro_rows(spread_blocks(store, FEED))).where("amount IS NOT NULL")
+    cells = row_cells(macro_rows(store.blocks(FEED))).where("amount IS NOT NULL")
     return cells.select("series_code", "obs_date", "modified_at", *_CELL_ORDER, "amount")
 
 
@@ -51,9 +51,9 @@ def revision_history(store: FileStore) -> DataFrame:
 
 def macro_point_in_time(spark: SparkSession, tables: str) -> DataFrame:
     """Each economic series' latest reading as known at each month's start, for backtests without look-ahead."""
-    return point_in_time(archived_store(spark, tables))
+    return point_in_time(open_store(spark, tables))
 
 
 def macro_revision_history(spark: SparkSession, tables: str) -> DataFrame:
     """The repeated deliveries of economic series as one history of values with validity intervals."""
-    return revision_history(archived_store(spark, tables))
+    return revision_history(open_store(spark, tables))

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.text import parent_folder, path_segment
 from monthwise.operators.joins import drop_matching, enrich, enrich_required
-from monthwise.sources.file_store import RAW, TRANSFORMED, raw_csv_files
-from monthwise.sources.tables import load_table
+from monthwise.sources.file_store import RAW, TRANSFORMED, open_store, raw_csv_files
 
 # The feeds whose outputs are Parquet files. Those of all others are CSV.
 PARQUET_FEEDS = ("dated", "quarterly")
@@ -47,9 +46,9 @@ def late_files(listing: DataFrame) -> DataFrame:
 
 def pending_batches(spark: SparkSession, tables: str) -> DataFrame:
     """The raw files of every folder that has no transformed output yet."""
-    return pending_files(load_table(spark, tables, "lake_files"))
+    return pending_files(open_store(spark, tables).listing())
 
 
 def late_raw_files(spark: SparkSession, tables: str) -> DataFrame:
     """The raw files that landed after their folder was finished."""
-    return late_files(load_table(spark, tables, "lake_files"))
+    return late_files(open_store(spark, tables).listing())

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from monthwise.operators.aggregates import collapse_readings, each
 from monthwise.operators.columns import null_nans, null_non_finite
-from monthwise.operators.filters import keep_values, require_values
+from monthwise.operators.filters import require_values
 from monthwise.operators.reshape import measure_rows
 from monthwise.operators.windows import with_previous
-from monthwise.plans.incremental import delivery_days
 from monthwise.plans.weather.monthly import INDICATOR_COLUMNS, INDICATORS, STATION_MONTH
 from monthwise.sources.keyed_table import KeyedTable
 from monthwise.sources.storage import scratch_folder
@@ -38,8 +37,7 @@ def merge_snapshots(current: KeyedTable, readings: DataFrame) -> None:
     Each upsert costs only its own rows. Merging a batch again, or out of order, changes nothing.
     """
     versions = collapse_readings(null_nans(readings, INDICATORS), [*STATION_MONTH, "batch"], INDICATORS)
-    for day in delivery_days(readings):
-        current.upsert(keep_values(versions, "batch", [day]).withColumn("first_batch", F.col("batch")))
+    current.upsert_batches(versions.withColumn("first_batch", F.col("batch")))
 
 
 def revisions(readings: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ SHEET_COLUMNS = Setting("spark.monthwise.sheetColumns", 10_000)
 # The most series that take part in one matrix product.
 TILE_SERIES = Setting("spark.monthwise.tileSeries", 1_024)
 
-# About how many cells of a series file are parsed as one unit of work.
-BLOCK_CELLS = Setting("spark.monthwise.blockCells", 20_000)
+# About how much of a series file is parsed as one unit of work.
+BLOCK_BYTES = Setting("spark.monthwise.blockBytes", 64 * 1024)
 
 # A series file in a folder tree is read by several tasks once it is larger than this.
 WHOLE_FILE_BYTES = Setting("spark.monthwise.wholeFileBytes", 32 * 1024 * 1024)

@@ -15,12 +15,14 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.csv_text import csv_fields, csv_records, first_csv_record, leaves_quote_open
+from monthwise.functions.csv_text import csv_fields, csv_records, first_csv_record, is_not_blank, leaves_quote_open
 from monthwise.functions.text import parent_folder
 from monthwise.operators.columns import union_feeds
 from monthwise.operators.joins import drop_matching, enrich
-from monthwise.settings import BLOCK_CELLS, WHOLE_FILE_BYTES
+from monthwise.operators.skew import spread_in_order
+from monthwise.settings import BLOCK_BYTES, WHOLE_FILE_BYTES, task_count
 from monthwise.sources.storage import absolute_path, empty_frame, exists, literal_path, materialize, small_frame
+from monthwise.sources.tables import load_table, table_path
 
 RAW = "raw-data"
 CLEANED = "cleaned-data"
@@ -38,8 +40,11 @@ class FileStore(Protocol):
     def headers(self) -> DataFrame:
         """``file_path`` and ``header`` of the raw ``.csv`` files that have one."""
 
-    def blocks(self, feed: str | None = None, finished: DataFrame | None = None) -> DataFrame:
-        """The raw ``.csv`` files of one feed or all, except those in a ``folder`` listed in ``finished``."""
+    def blocks(self, feed: str | None = None, finished: DataFrame | None = None, by_folder: bool = False) -> DataFrame:
+        """The raw ``.csv`` files of one feed or all, except those in a ``folder`` listed in ``finished``.
+
+        The blocks are dealt evenly to the tasks; with ``by_folder``, a folder's small files stay together.
+        """
 
 
 def raw_csv_files(listing: DataFrame, feed: str | None = None, finished: DataFrame | None = None) -> DataFrame:
@@ -50,23 +55,34 @@ def raw_csv_files(listing: DataFrame, feed: str | None = None, finished: DataFra
     return files if finished is None else drop_matching(files, finished, ["folder"])
 
 
-def _lines_per_block(spark: SparkSession) -> Column:
-    return F.expr(f"int(greatest(1, {BLOCK_CELLS.get(spark)} div greatest(1, size(header))))")
+def _spread(blocks: DataFrame, by_folder: bool) -> DataFrame:
+    if by_folder:
+        # Ranges are even in blocks, not in bytes, so the full blocks of large files are strewn over all of them.
+        place = F.expr("IF(first_row = 1, xxhash64(folder), xxhash64(file_path, first_row))")
+        return spread_in_order(blocks, place, "file_path")
+    return blocks.repartition(task_count(blocks.sparkSession), "file_path", "first_row")
 
 
-def _blocks_of_bodies(files: DataFrame) -> DataFrame:
-    return (
-        files.select(*_FILE, csv_records(F.expr("coalesce(body, '')")).alias("records"))
-        .withColumn("header", F.coalesce(csv_fields(F.get("records", 0)), F.array()))
-        .withColumn("step", _lines_per_block(files.sparkSession))
+def _blocks_of_bodies(files: DataFrame, by_folder: bool) -> DataFrame:
+    """Only large bodies are looked into before they are spread: they are cut into smaller ones with the same header."""
+    limit = BLOCK_BYTES.get(files.sparkSession)
+    pieces = (
+        files.withColumn("records", F.when(F.octet_length("body") > limit, csv_records("body")))
+        .withColumn("step", F.expr(f"int(greatest(1, size(records) * {limit}L div greatest(1, octet_length(body))))"))
         .selectExpr(
             *_FILE,
-            "header",
-            """inline(transform(
-                sequence(1, greatest(1, size(records) - 1), step),
-                first -> struct(bigint(first) AS first_row, slice(records, first + 1, step) AS lines)))""",
+            r"""inline(IF(
+                size(records) > 1,
+                transform(sequence(1, size(records) - 1, step), first -> struct(
+                    bigint(first) AS first_row, concat_ws('\n', records[0], slice(records, first + 1, step)) AS body)),
+                array(struct(1L AS first_row, coalesce(body, '') AS body))))""",
         )
     )
+    parsed = _spread(pieces, by_folder).select(*_FILE, "first_row", F.explode(F.array(csv_records("body"))).alias("records"))
+    header = F.coalesce(csv_fields(F.get("records", 0)), F.array()).alias("header")
+    # As the output of a generator, header and lines are computed once even if later filters mention them.
+    block = F.array(F.struct(header, F.expr("slice(records, 2, size(records)) AS lines")))
+    return parsed.select(*_FILE, "first_row", F.inline(block))
 
 
 @dataclass(frozen=True)
@@ -82,8 +98,8 @@ class ListedFiles:
         first_lines = raw_csv_files(self.files).select("file_path", first_csv_record("body").alias("line"))
         return first_lines.where("line != ''").select("file_path", csv_fields("line").alias("header"))
 
-    def blocks(self, feed: str | None = None, finished: DataFrame | None = None) -> DataFrame:
-        return _blocks_of_bodies(raw_csv_files(self.files, feed, finished))
+    def blocks(self, feed: str | None = None, finished: DataFrame | None = None, by_folder: bool = False) -> DataFrame:
+        return _blocks_of_bodies(raw_csv_files(self.files, feed, finished), by_folder)
 
 
 @dataclass(frozen=True)
@@ -99,7 +115,7 @@ class FolderTree:
     def headers(self) -> DataFrame:
         return self.blocks().where("first_row = 1 AND size(header) > 0").select("file_path", "header")
 
-    def blocks(self, feed: str | None = None, finished: DataFrame | None = None) -> DataFrame:
+    def blocks(self, feed: str | None = None, finished: DataFrame | None = None, by_folder: bool = False) -> DataFrame:
         files = materialize(raw_csv_files(self._files(f"{self.root}/{RAW}/{feed or ''}"), feed, finished))
         limit = WHOLE_FILE_BYTES.get(self.spark)
         # The readers take their files as a list, which Spark holds anyway to plan the scan.
@@ -107,15 +123,15 @@ class FolderTree:
         whole = [path for path, length in sizes.values() if length <= limit]
         large = [path for path, length in sizes.values() if length > limit]
 
-        parts = [_blocks_of_bodies(files.where("length IS NULL").withColumn("body", F.lit("")))]
+        bodies, parts = [files.where("length IS NULL").withColumn("body", F.lit(""))], []
         if large:
             blocks, unsplittable = self._blocks_of_lines(large)
-            parts.append(blocks)
+            parts.append(_spread(blocks, by_folder))
             whole += [sizes[file_path][0] for file_path in unsplittable]
         if whole:
             contents = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(whole)
-            parts.append(_blocks_of_bodies(self._located(contents, "string(content) AS body")))
-        return union_feeds(parts)
+            bodies.append(self._located(contents, "string(content) AS body"))
+        return union_feeds([_blocks_of_bodies(union_feeds(bodies), by_folder), *parts])
 
     def _relative(self, uri: str) -> Column:
         """A file's URI as a decoded path from the store's root."""
@@ -144,7 +160,7 @@ class FolderTree:
         lines = materialize(
             self.spark.read.option("recursiveFileLookup", True)
             .text(paths)
-            .where(r"btrim(value, ' \t') != ''")
+            .where(is_not_blank("value"))
             .selectExpr(
                 "_metadata.file_path AS uri",
                 "_metadata.file_modification_time AS modified_at",
@@ -166,10 +182,11 @@ class FolderTree:
                 "uri",
                 "split",
                 (F.sum("n_lines").over(so_far) - F.expr("last_place + 1")).alias("shift"),
-                csv_fields(F.first("first_line").over(so_far)).alias("header"),
+                first_csv_record(F.first("first_line").over(so_far)).alias("header"),
                 F.max("open_quote").over(Window.partitionBy("uri")).alias("spans_lines"),
             )
-            .withColumn("step", _lines_per_block(self.spark))
+            .withColumn("step", F.expr(f"greatest(1, {BLOCK_BYTES.get(self.spark)} div (octet_length(header) + 1))"))
+            .withColumn("header", csv_fields("header"))
         )
         # The header is row 0. It joins the first block, so that a file without data still has one.
         packed = (
@@ -184,6 +201,13 @@ class FolderTree:
         return blocks.drop("uri"), [row.file_path for row in unsplittable.collect()]
 
 
+def open_store(spark: SparkSession, root: str, feed: str = "") -> FileStore:
+    """The files of ``feed``, or of all feeds: the tree under ``root`` if it has any, else the archived listing."""
+    if exists(spark, table_path(root, "lake_files")) and not exists(spark, f"{root}/{RAW}/{feed}"):
+        return ListedFiles(load_table(spark, root, "lake_files"))
+    return FolderTree(spark, root)
+
+
 def block_rows(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per data line, with its ``row_no`` and its ``cells`` as an array of text.
 

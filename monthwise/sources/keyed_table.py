@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.operators.columns import select_or_null
 from monthwise.sources.storage import child_names, empty_frame, write_marker
@@ -14,14 +17,21 @@ _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
 
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    folder: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Numbered versions, each either a full snapshot or the rows of one upsert.
 
     ``merge`` reduces any mix of stored and new rows to one row per key. An upsert writes only its
     own rows, and reading merges them with the last snapshot; after ``max_changes`` upserts a new
-    snapshot is taken. A version counts once its marker exists, so a stopped write leaves the table
-    as it was. Old versions are left in place for readers that still use them. One writer at a time.
+    snapshot is taken. Every write goes to a new folder and counts once a marker names it, so a
+    stopped write leaves the table as it was. Old folders stay for readers that still use them.
+    There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -30,47 +40,56 @@ class KeyedTable:
     merge: Callable[[DataFrame], DataFrame]
     max_changes: int = 12
 
-    def _current(self) -> list[tuple[int, str]]:
-        """The complete versions from the last snapshot on."""
-        names = [name.split(".") for name in child_names(self.spark, f"{self.path}/_complete")]
-        versions = [(int(number), kind) for number, kind in names]
-        start = max((index for index, (_, kind) in enumerate(versions) if kind == _SNAPSHOT), default=0)
-        return versions[start:]
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version-{version:010d}"
-
     def last_version(self) -> int:
         """The number of the latest complete version; -1 if nothing is stored."""
-        return max((number for number, _ in self._current()), default=-1)
+        return max((version.number for version in self._current()), default=-1)
 
     def last_snapshot(self) -> str | None:
         """The folder of the latest complete snapshot, if there is one."""
-        return next((self._folder(number) for number, kind in self._current() if kind == _SNAPSHOT), None)
+        return next((version.folder for version in self._current() if version.kind == _SNAPSHOT), None)
 
     def stored(self) -> DataFrame:
         """The stored rows before merging, for readers that narrow them down first."""
-        folders = [self._folder(number) for number, _ in self._current()]
+        folders = [version.folder for version in self._current()]
         if not folders:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self) -> DataFrame:
         """The table as of its last complete upsert. A table that was never written is empty."""
-        is_merged = all(kind == _SNAPSHOT for _, kind in self._current())
+        is_merged = all(version.kind == _SNAPSHOT for version in self._current())
         return self.stored() if is_merged else self.merge(self.stored())
 
-    def upsert(self, rows: DataFrame, version: int | None = None, snapshot: bool = False) -> str:
-        """Merge ``rows`` in and return the new version's folder. With ``snapshot`` that holds the whole table.
+    def upsert(self, rows: DataFrame, version: int | None = None, snapshot: bool = False) -> None:
+        """Merge ``rows`` in. With ``snapshot``, the whole table is written anew.
 
         A ``version`` that is already complete is left alone, which makes a replayed micro-batch harmless.
         """
         last = self.last_version()
-        version = last + 1 if version is None else version
-        if version > last:
-            snapshot = snapshot or len(self._current()) > self.max_changes
-            rows = select_or_null(rows, self.schema)
-            written = self.merge(self.stored().unionByName(rows)) if snapshot else rows
-            written.write.mode("overwrite").parquet(self._folder(version))
-            write_marker(self.spark, f"{self.path}/_complete/{version:010d}.{_SNAPSHOT if snapshot else _CHANGES}")
-        return self._folder(version)
+        if version is not None and version <= last:
+            return
+        kind = _SNAPSHOT if snapshot or len(self._current()) > self.max_changes else _CHANGES
+        rows = select_or_null(rows, self.schema)
+        folder = uuid.uuid4().hex
+        (self.merge(self.stored().unionByName(rows)) if kind == _SNAPSHOT else rows).write.parquet(f"{self.path}/{folder}")
+        self._commit(last + 1 if version is None else version, kind, folder)
+
+    def upsert_batches(self, rows: DataFrame, batch: str = "batch") -> None:
+        """Make one upsert of each ``batch`` date, oldest first, in a single pass over ``rows``."""
+        folder = uuid.uuid4().hex
+        dated = select_or_null(rows, self.schema).withColumn("upsert", F.col(batch))
+        dated.write.partitionBy("upsert").parquet(f"{self.path}/{folder}")
+        batches = [name for name in child_names(self.spark, f"{self.path}/{folder}") if name.startswith("upsert=")]
+        for number, name in enumerate(batches, self.last_version() + 1):
+            self._commit(number, _CHANGES, folder, name)
+        if len(self._current()) > self.max_changes:
+            self.upsert(empty_frame(self.spark, self.schema))
+
+    def _commit(self, number: int, kind: str, *folders: str) -> None:
+        write_marker(self.spark, f"{self.path}/_complete/{'.'.join([f'{number:010d}', kind, *folders])}")
+
+    def _current(self) -> list[_Version]:
+        """The complete versions from the last snapshot on."""
+        markers = [name.split(".") for name in child_names(self.spark, f"{self.path}/_complete")]
+        versions = [_Version(int(number), kind, "/".join([self.path, *folders])) for number, kind, *folders in markers]
+        return versions[max((place for place, version in enumerate(versions) if version.kind == _SNAPSHOT), default=0) :]

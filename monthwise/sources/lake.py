@@ -13,17 +13,18 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from monthwise.sources.catalog import register_table
-from monthwise.sources.file_store import RAW, FileStore, FolderTree, ListedFiles
+from monthwise.sources.file_store import RAW, FileStore, open_store
 from monthwise.sources.ledger import Ledger
-from monthwise.sources.storage import empty_frame, exists, run_together, scratch_folder
+from monthwise.sources.storage import cached, empty_frame, exists, run_together, scratch_folder
 from monthwise.sources.tables import SCHEMAS, load_table, table_path
 from monthwise.sources.typed_csv import CsvSchema, read_csv, write_table
-from monthwise.sources.wide_csv import write_sheets
+from monthwise.sources.wide_csv import WideSheets
 
 # The headers that side tables have when they come as CSV, and the columns they stand for.
 _SIDE_HEADERS = {
@@ -48,13 +49,31 @@ class Layer:
     columns: str
     file_format: str = "csv"
     partition_by: tuple[str, ...] = ("batch",)
-    sheet_folder: str | None = None
 
-    @classmethod
-    def wide(cls, name: str, folder: str, columns: str, partition_by: tuple[str, ...] = ("batch",)) -> Layer:
-        """A layer of wide CSV sheets. No catalog can describe files that each have other columns, so
-        the table of that name is a long Parquet table of the same values."""
-        return cls(name, f"{folder}/table", columns, "parquet", partition_by, f"{folder}/sheets")
+
+@dataclass(frozen=True)
+class WideLayer:
+    """A layer of wide CSV sheets, whose files each have other columns.
+
+    No catalog can describe such files, so the same series are also kept in a Parquet table with one
+    row each: ``columns`` and the arrays ``dates`` and ``amounts``. The layer's name is a view of
+    that table with the ``cells`` columns and one row per series and ``date``.
+    """
+
+    name: str
+    folder: str
+    sheets: WideSheets
+    columns: str
+    cells: tuple[str, ...]
+    date: str
+    value: str = "amount"
+    partition_by: tuple[str, ...] = ("batch",)
+
+    @property
+    def series(self) -> Layer:
+        """The table behind the view."""
+        columns = f"{self.columns}, dates array<date>, amounts array<double>"
+        return Layer(f"{self.name}_series", f"{self.folder}/series", columns, "parquet", self.partition_by)
 
 
 @dataclass(frozen=True)
@@ -99,10 +118,8 @@ class Lake:
         return f"{self.input_root if self.is_delivered(feed) else self.output_root}/{RAW}/{feed}"
 
     def file_store(self, feed: str = "") -> FileStore:
-        """The series files of ``feed``, or of all feeds: the folder tree if there is one, else the archived listing."""
-        if self.is_archived("lake_files") and not self.is_delivered(feed):
-            return ListedFiles(self.input_table("lake_files"))
-        return FolderTree(self.spark, self.input_root)
+        """The series files of ``feed``, or of all feeds."""
+        return open_store(self.spark, self.input_root, feed)
 
     def ledger(self, job: str) -> Ledger:
         """The progress of one job."""
@@ -113,15 +130,30 @@ class Lake:
         ordered = rows.selectExpr(*StructType.fromDDL(layer.columns).names)
         write_table(ordered, self.path(layer.folder), layer.file_format, layer.partition_by)
 
-    def write_wide(self, layer: Layer, rows: DataFrame, files: DataFrame) -> None:
-        """Write both forms of a wide layer: ``rows`` to its table and the rendered ``files`` to its sheets."""
-        run_together(self.spark, lambda: self.write(layer, rows), lambda: write_sheets(files, self.path(layer.sheet_folder)))
+    def write_wide(self, series: DataFrame, *layers: WideLayer) -> None:
+        """Write one row per series to the table and to the sheets of each layer."""
 
-    def register(self, layer: Layer) -> None:
-        """Make everything written to ``layer`` so far queryable by its table name."""
-        name = self.table_prefix + layer.name
-        register_table(self.spark, name, self.path(layer.folder), layer.columns, layer.file_format, layer.partition_by)
+        def write_sheets(layer: WideLayer) -> None:
+            layer.sheets.write(layer.sheets.layout(series), self.path(f"{layer.folder}/sheets"))
+
+        with cached(series):
+            tables = [partial(self.write, layer.series, series) for layer in layers]
+            run_together(self.spark, *tables, *[partial(write_sheets, layer) for layer in layers])
 
-    def table(self, layer: Layer) -> DataFrame:
+    def register(self, layer: Layer | WideLayer) -> None:
+        """Make everything written to ``layer`` so far queryable by its name."""
+        name = self.table_prefix + layer.name
+        if isinstance(layer, Layer):
+            register_table(self.spark, name, self.path(layer.folder), layer.columns, layer.file_format, layer.partition_by)
+            return
+        self.register(layer.series)
+        self.spark.sql(
+            f"""CREATE VIEW IF NOT EXISTS {name} AS
+            SELECT {", ".join(layer.cells)} FROM {self.table_prefix}{layer.series.name}
+            LATERAL VIEW inline(arrays_zip(dates, amounts)) AS {layer.date}, {layer.value}"""
+        )
+
+    def table(self, layer: Layer | WideLayer) -> DataFrame:
         """A registered layer, with its columns in declared order."""
-        return self.spark.table(self.table_prefix + layer.name).selectExpr(*StructType.fromDDL(layer.columns).names)
+        table = self.spark.table(self.table_prefix + layer.name)
+        return table.selectExpr(*StructType.fromDDL(layer.columns).names) if isinstance(layer, Layer) else table

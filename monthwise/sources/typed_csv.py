@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from monthwise.functions.csv_text import leaves_quote_open
+from monthwise.functions.csv_text import BYTE_ORDER_MARK, leaves_quote_open
 from monthwise.functions.dates import try_any_date
 from monthwise.functions.text import path_safe, quoted, sql_text
 from monthwise.operators.columns import select_or_null, union_feeds
@@ -120,15 +120,15 @@ def inspect_files(spark: SparkSession, root: str, folders: Sequence[str] | None
     files = []
     for uri, size, first_line, open_quotes in sorted(summaries.collect()):
         segments = unquote(urlsplit(uri).path).removeprefix(prefix).split("/")
-        header = tuple(next(csv.reader([first_line.removeprefix("\ufeff")])))
+        header = tuple(next(csv.reader([first_line.removeprefix(BYTE_ORDER_MARK)])))
         files.append(CsvFile(uri, size, batch_of(segments[0]), _file_name(segments), header, any(open_quotes)))
     return files
 
 
 def _file_name(segments: Sequence[str]) -> str:
-    """A file that Spark wrote is a folder of parts, ``file_name=<name>/part-...csv``."""
+    """The path below the batch folder. A file that Spark wrote is a folder of parts, ``file_name=<name>/``."""
     if len(segments) < 2 or not segments[-2].startswith(_NAMED_FILE):
-        return segments[-1]
+        return "/".join(segments[1:] if batch_of(segments[0]) and segments[1:] else segments)
     written = unquote(segments[-2].removeprefix(_NAMED_FILE))
     return "" if written == "__HIVE_DEFAULT_PARTITION__" else unquote_plus(written)
 

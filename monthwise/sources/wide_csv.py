@@ -1,8 +1,10 @@
-"""Writing long tables as wide CSV files, with a date and a column per series.
+"""Writing series as wide CSV files, with a date and a column per series.
 
 Every output has other columns, so a ``pivot`` would cost one Spark job per output and a list of all
 its columns. Instead the lines of all outputs are rendered as text in one plan. An output with very
 many series continues in further *sheets*, which bounds the length of a line and the work of a task.
+
+The input has one row per series with the arrays ``dates``, the same throughout an output, and ``amounts``.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.csv_text import csv_field, single_line
-from monthwise.functions.text import path_safe, quoted, sql_text
-from monthwise.operators.joins import enrich_required
-from monthwise.operators.reshape import pack_rows
+from monthwise.functions.text import path_safe, sql_text
+from monthwise.operators.labels import column_names
+from monthwise.operators.reshape import series_strips
+from monthwise.operators.skew import has_hot_group
 from monthwise.operators.windows import number_rows
 from monthwise.settings import SHEET_COLUMNS, task_count
 
@@ -32,59 +35,55 @@ _VERBATIM = {
 
 @dataclass(frozen=True)
 class WideSheets:
-    """The shape of a wide output: one per ``scope``, with a column per ``series`` after ``date_header``."""
+    """The shape of a wide output: one per ``scope``, with the series from left to right in ``order``.
+
+    Columns are headed by ``code``, or by ``series_name`` if ``labelled``. A header stays on one
+    line, so line breaks in names become spaces.
+    """
 
     scope: Sequence[str]
-    series: str
+    code: str
+    order: Sequence[str]
     date_header: str = "Date"
+    labelled: bool = False
 
-    def layout(self, series: DataFrame, order: Sequence[str], split: bool | None = None) -> DataFrame:
-        """Place the series, given as one row each, from left to right by ``order``.
-
-        Adds ``series_no`` and ``n_series`` within the scope, and ``sheet_no``, ``column_no`` and ``width``.
-        """
+    def layout(self, series: DataFrame) -> DataFrame:
+        """Add each series' ``series_no`` in its output, and its ``sheet_no``, ``column_no`` and ``column_name``."""
         most = SHEET_COLUMNS.get(series.sparkSession)
-        return number_rows(series, self.scope, order, "series_no", "n_series", split).selectExpr(
-            "*",
-            f"int((series_no - 1) div {most} + 1) AS sheet_no",
-            f"int(pmod(series_no - 1, {most}) + 1) AS column_no",
-            f"int(least({most}, n_series - (series_no - 1) div {most} * {most})) AS width",
+        crowded = has_hot_group(series, self.scope, weight="size(dates)")
+        placed = number_rows(series, self.scope, self.order, "series_no", split=crowded).selectExpr(
+            "*", f"int((series_no - 1) div {most} + 1) AS sheet_no", f"int(pmod(series_no - 1, {most}) + 1) AS column_no"
         )
+        if self.labelled:
+            return column_names(placed, self.scope, self.code, self.date_header, split=crowded)
+        return placed.withColumn("column_name", single_line(self.code))
 
-    def lines(self, cells: DataFrame, layout: DataFrame, date: str, value: str) -> DataFrame:
-        """Render a line for each sheet and date on which one of its series has a row in ``cells``."""
-        key = [*self.scope, self.series]
-        places = layout.select(*key, "sheet_no", "column_no", "width")
-        placed = enrich_required(cells.select(*key, date, value), places, key)
-        rows = pack_rows(placed, [*self.scope, "sheet_no", date], "column_no", value, "width", "fields")
-        return self._joined(rows, quoted(date), f"string({quoted(date)})")
-
-    def files(self, lines: DataFrame, layout: DataFrame, name: str) -> DataFrame:
-        """Add each sheet's header, from the layout's ``name`` column, ready for :func:`write_sheets`.
+    def write(self, layout: DataFrame, path: str, replace_all: bool = False) -> None:
+        """Write each sheet as one file, in folders named by its scope and number, replacing its earlier version.
 
-        A header stays on one line, so line breaks in names become spaces.
+        With ``replace_all``, no other sheet stays under ``path``.
         """
-        named = layout.withColumn("_field", csv_field(single_line(name)))
-        headers = pack_rows(named, [*self.scope, "sheet_no"], "column_no", "_field", "width", "fields")
-        all_lines = lines.unionByName(self._joined(headers, "date(NULL)", sql_text(self.date_header)))
-        return all_lines.withColumns({key: path_safe(F.col(key).cast("string")) for key in self.scope})
-
-    def _joined(self, rows: DataFrame, day: str, first_field: str) -> DataFrame:
-        line = f"concat({first_field}, ',', array_join(CAST(fields AS array<string>), ',', ''))"
-        return rows.selectExpr(*map(quoted, self.scope), "sheet_no", f"{day} AS day", f"{line} AS line")
-
-
-def write_sheets(files: DataFrame, path: str, replace_all: bool = False) -> None:
-    """Write each sheet as one file, in folders named by its scope and number, replacing its earlier version.
-
-    With ``replace_all``, no other sheet stays under ``path``.
-    """
-    sheet = [name for name in files.columns if name not in ("day", "line")]
-    (
-        files.repartition(task_count(files.sparkSession), *sheet)
-        .sortWithinPartitions(*sheet, F.asc_nulls_first("day"))
-        .drop("day")
-        .write.partitionBy(*sheet)
-        .options(partitionOverwriteMode="static" if replace_all else "dynamic", **_VERBATIM)
-        .csv(path, mode="overwrite")
-    )
+        sheet = [*self.scope, "sheet_no"]
+        folders = {key: path_safe(F.col(key).cast("string")) for key in self.scope}
+        fields = layout.withColumn("heading", csv_field("column_name"))
+        # The header is the piece without a day. Numbers become text here, while a sheet is still spread over tasks.
+        pieces = series_strips(fields, sheet, "column_no", "heading").selectExpr(
+            *sheet,
+            "strip_no",
+            """inline(concat(
+                array(struct(date(NULL) AS day, array_join(strip.heading, ',') AS text)),
+                transform(dates, (day, place) -> struct(
+                    day AS day, array_join(transform(strip, one -> string(one.amounts[place])), ',', '') AS text))))""",
+        )
+        first_field = f"coalesce(string(day), {sql_text(self.date_header)})"
+        (
+            pieces.withColumns(folders)
+            .repartition(task_count(layout.sparkSession), *sheet)
+            .groupBy(*sheet, "day")
+            .agg(F.expr(f"concat_ws(',', {first_field}, sort_array(collect_list(struct(strip_no, text))).text) AS line"))
+            .sortWithinPartitions(*sheet, F.asc_nulls_first("day"))
+            .drop("day")
+            .write.partitionBy(*sheet)
+            .options(partitionOverwriteMode="static" if replace_all else "dynamic", **_VERBATIM)
+            .csv(path, mode="overwrite")
+        )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from monthwise.plans.series.cells import file_cells, spread_blocks
+from monthwise.plans.series.cells import file_cells
 from monthwise.sources.file_store import ListedFiles
 from monthwise.sources.storage import scratch_folder
 from monthwise.sources.tables import load_table
@@ -19,7 +19,7 @@ class FileIngestStream(StreamJob):
     """Append the cells of each arriving raw file to one long table, exactly once. It needs no state."""
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
-        cells = file_cells(spread_blocks(ListedFiles(files)))
+        cells = file_cells(ListedFiles(files).blocks())
         return cells.writeStream.format("parquet").option("path", f"{self.folder}/cells")
 
     def result(self) -> DataFrame:

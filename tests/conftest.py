@@ -44,7 +44,7 @@ def tight(spark) -> SparkSession:
         (settings.HOT_GROUP_ROWS, 1),
         (settings.SHEET_COLUMNS, 3),
         (settings.TILE_SERIES, 4),
-        (settings.BLOCK_CELLS, 8),
+        (settings.BLOCK_BYTES, 100),
         (settings.WHOLE_FILE_BYTES, 40),
     ):
         session.conf.set(setting.key, value)

@@ -40,7 +40,7 @@ class LakeThatStops(Lake):
     """Stores every transformed row twice and then fails, which is worse than any real half-written output."""
 
     def write(self, layer, rows) -> None:
-        if not layer.name.endswith("_transformed"):
+        if "_transformed" not in layer.name:
             return super().write(layer, rows)
         super().write(layer, rows.union(rows))
         raise InterruptedError

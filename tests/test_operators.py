@@ -126,7 +126,13 @@ def test_pivoting_refuses_repeats_and_too_many_columns(spark, frame):
 def test_aligning_gives_each_series_its_scopes_dates(frame):
     values = frame([("f", "g", 3, 9.0), ("f", "bare", None, None), ("gone", "g", 1, 1.0)], "f string, s string, t int, v double")
     aligned = reshape.align_series(values, frame([("f", [1, 3])], "f string, dates array<int>"), ["f"], ["s"], "t", "v")
-    assert_rows(aligned, [("f", "g", 1, None), ("f", "g", 3, 9), ("f", "bare", 1, None), ("f", "bare", 3, None)])
+    assert_rows(aligned, [("f", "g", [1, 3], [None, 9]), ("f", "bare", [1, 3], [None, None])])
+
+
+def test_transposing_keeps_the_order_of_more_series_than_fit_one_strip(spark):
+    series = spark.range(1, 401).selectExpr("'f' AS f", "id", "array(7, 8) AS dates", "array(double(id), NULL) AS amounts")
+    rows = reshape.date_rows(series.repartition(3), ["f"], "id", "t", "amounts")
+    assert_rows(rows, [("f", 7, list(range(1, 401))), ("f", 8, [None] * 400)])
 
 
 def test_sorting_puts_nulls_last(frame):
