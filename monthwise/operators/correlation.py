@@ -40,7 +40,9 @@ def correlated_pairs(series: DataFrame, scope: Sequence[str], name: str, thresho
     ``name`` identifies a series in its scope; ``series_a`` is the lower of the two. Constant series have no pairs.
     """
     kind = series.schema[name].dataType.simpleString()
-    found = _compare_tiles(series, scope, name, threshold, lambda *pairs: pairs, f"a {kind}, b {kind}, correlation double")
+    found = _compare_tiles(
+        series, scope, name, threshold, lambda *pairs: pairs, f"a {kind}, b {kind}, correlation double"
+    )
     return found.selectExpr(*scope, "least(a, b) AS series_a", "greatest(a, b) AS series_b", "correlation")
 
 
@@ -49,7 +51,9 @@ def correlation_leaders(series: DataFrame, scope: Sequence[str], number: str, th
 
     Two tiles yield at most one link per series, so a large set of copies never yields all its pairs.
     """
-    links = _compare_tiles(series, scope, number, threshold, lambda a, b, _: lowest_linked(a, b), "node long, leader long")
+    links = _compare_tiles(
+        series, scope, number, threshold, lambda a, b, _: lowest_linked(a, b), "node long, leader long"
+    )
     return connected_components(links, scope)
 
 
@@ -112,14 +116,18 @@ def _close_tiles(tiled: DataFrame, scope: Sequence[str], radius: float) -> DataF
     )
     # Tiles are in order of their cell, so those within reach are a run. It ends at most one tile
     # after the last that lies wholly within reach.
-    in_reach = Window.partitionBy(*scope).orderBy("last_cell").rangeBetween(Window.unboundedPreceding, _CELLS_PER_RADIUS)
+    in_reach = Window.partitionBy(*scope).orderBy("last_cell").rangeBetween(
+        Window.unboundedPreceding, _CELLS_PER_RADIUS
+    )
     runs = boxes.withColumn("run_end", F.max("tile").over(in_reach) + 1)
     others = boxes.selectExpr(*scope, "tile AS other", "low AS other_low", "high AS other_high")
     gap = " + ".join(
         f"pow(greatest(low[{axis}] - other_high[{axis}], other_low[{axis}] - high[{axis}], 0D), 2)"
         for axis in range(_COEFFICIENTS)
     )
-    candidates = enrich_required(runs.withColumn("other", F.expr("explode(sequence(tile, run_end))")), others, [*scope, "other"])
+    candidates = enrich_required(
+        runs.withColumn("other", F.expr("explode(sequence(tile, run_end))")), others, [*scope, "other"]
+    )
     return candidates.where(F.expr(gap) <= radius**2).select(*scope, "tile", "other")
 
 

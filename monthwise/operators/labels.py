@@ -51,4 +51,6 @@ def column_names(series: DataFrame, scope: Sequence[str], code: str, reserved: s
     flagged = flag_shared_names(named, scope, "column_name", split)
     ambiguous = F.expr("name_shared OR endswith(column_name, ']')") | (F.lower("column_name") == reserved.lower())
     coded = F.format_string("%s [%s]", "column_name", single_line(code))
-    return flagged.withColumn("column_name", F.when(ambiguous, coded).otherwise(F.col("column_name"))).drop("name_shared")
+    return flagged.withColumn(
+        "column_name", F.when(ambiguous, coded).otherwise(F.col("column_name"))
+    ).drop("name_shared")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 _DEPENDENT = "1e-12D"
 
 
-def least_squares(df: DataFrame, keys: Sequence[str], target: str, features: Sequence[str], *extra: Column) -> DataFrame:
+def least_squares(
+    df: DataFrame, keys: Sequence[str], target: str, features: Sequence[str], *extra: Column
+) -> DataFrame:
     """Fit ``target`` on a few ``features`` and an intercept, for every group at once. No value may be null.
 
     Returns per keys: ``n_rows``, ``target_mean``, ``target_variance``, ``intercept``, a

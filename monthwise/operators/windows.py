@@ -71,6 +71,21 @@ def cumulative_to_delta(total: ColumnOrName, window: WindowSpec) -> Column:
     return as_column(total) - F.zeroifnull(F.lag(total).over(window))
 
 
+def suppress_corrections(df: DataFrame, delta: str) -> DataFrame:
+    """Flag the rows whose ``delta`` is negative with ``is_correction``, and count that delta as 0."""
+    falls = f"coalesce({quoted(delta)} < 0, false)"
+    return df.withColumns({"is_correction": F.expr(falls), delta: F.expr(f"IF({falls}, 0, {quoted(delta)})")})
+
+
+def zero_first_delta(rows: DataFrame, groups: OrderedGroups, date: str, delta: str) -> DataFrame:
+    """Set ``delta`` to 0 on each group's first date that has a row other than a correction.
+
+    A running total starts from an unknown past, so its first value is no rise.
+    """
+    dated = groups.with_group_minimum(rows, "_first_date", F.expr(f"IF(is_correction, NULL, {quoted(date)})"))
+    return dated.withColumn(delta, F.expr(f"IF({quoted(date)} = _first_date, 0, {quoted(delta)})")).drop("_first_date")
+
+
 def rolling_mean(value: ColumnOrName, window: WindowSpec, rows: int) -> Column:
     """The mean over this row and the ``rows - 1`` before it; null unless all of them have a value."""
     frame = window.rowsBetween(1 - rows, Window.currentRow)

@@ -16,7 +16,14 @@ from monthwise.operators.columns import union_feeds
 from monthwise.operators.filters import exclude_values, keep_values, require_values
 from monthwise.operators.joins import enrich, enrich_required, merge_panels
 from monthwise.operators.skew import has_hot_group
-from monthwise.operators.windows import OrderedGroups, cumulative_to_delta, forward_fill, rolling_mean
+from monthwise.operators.windows import (
+    OrderedGroups,
+    cumulative_to_delta,
+    forward_fill,
+    rolling_mean,
+    suppress_corrections,
+    zero_first_delta,
+)
 from monthwise.plans.incremental import delivery_days
 from monthwise.sources.storage import materialize, run_together
 from monthwise.sources.tables import load_table
@@ -68,15 +75,16 @@ def daily_cases(cases: DataFrame, split: bool | None = None) -> DataFrame:
     """Turn each state's running total into ``new_cases`` and their mean over seven rows.
 
     A report in which the total falls is a correction: it counts as 0 in the mean and is then
-    removed. A state's first day counts as 0 too, because its total covers an unknown past.
+    removed. A state's first day counts as 0 too.
     """
     # The oldest of the seven changes in a mean needs the total of the row before it.
     states = OrderedGroups(state_cases(cases), STATE, REPORT_ORDER, MEAN_ROWS, split)
-    rows = states.rows.withColumn("change", cumulative_to_delta("confirmed", states.window))
-    rows = rows.withColumn("is_correction", F.expr("coalesce(change < 0, false)"))
-    rows = states.with_group_minimum(rows, "first_date", F.expr("IF(is_correction, NULL, report_date)"))
-    rows = rows.withColumn("new_cases", F.expr("IF(is_correction OR report_date = first_date, 0, change)"))
-    rows = rows.withColumn("avg_new_cases_7", rolling_mean("new_cases", states.window, MEAN_ROWS))
+    rows = (
+        states.rows.withColumn("new_cases", cumulative_to_delta("confirmed", states.window))
+        .transform(suppress_corrections, "new_cases")
+        .transform(zero_first_delta, states, "report_date", "new_cases")
+        .withColumn("avg_new_cases_7", rolling_mean("new_cases", states.window, MEAN_ROWS))
+    )
     kept = states.finish(rows).where("NOT is_correction")
     return kept.withColumnsRenamed({"confirmed": "total_cases", "deaths": "total_deaths"}).select(
         "line_id", *STATE_DAY, *CASE_MEASURES
@@ -128,7 +136,9 @@ def _paired_batches(cases: DataFrame, doses: DataFrame) -> set[dt.date]:
     # A state keeps a row unless all are corrections, and then all its totals are negative.
     reports = state_cases(cases).selectExpr("batch", "IF(confirmed < 0, 'doubtful', 'certain') AS kind")
     found = reports.union(doses.selectExpr("batch", "'doses'")).distinct().collect()
-    certain, doubtful, dosed = ({row.batch for row in found if row.kind == kind} for kind in ("certain", "doubtful", "doses"))
+    certain, doubtful, dosed = (
+        {row.batch for row in found if row.kind == kind} for kind in ("certain", "doubtful", "doses")
+    )
     if doubtful - certain:
         certain.update(delivery_days(daily_cases(keep_values(cases, "batch", doubtful - certain))))
     return certain & dosed

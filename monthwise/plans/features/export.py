@@ -37,14 +37,19 @@ _SERIES = ("feed", "series_code")
 def web_series(monthly: DataFrame) -> DataFrame:
     """The web job's result as series called ``<measure> <site>``, each month from the newest batch with a value."""
     values = unpivot_measures(monthly, SITE_MONTH, [*MEASURES, "total_traffic"], "measure")
-    keys = [F.expr("concat(measure, ' ', site)").alias("series_code"), F.trunc("time_period", "month").alias("month_start")]
+    keys = [
+        F.expr("concat(measure, ' ', site)").alias("series_code"),
+        F.trunc("time_period", "month").alias("month_start"),
+    ]
     newest = values.groupBy(*keys).agg(F.expr("max_by(amount, struct(batch, time_period)) AS amount"))
     return newest.withColumn("feed", F.lit("web"))
 
 
 def current_labels(labels: DataFrame, sheet_labels: DataFrame) -> DataFrame:
     """One ``series_label`` per feed and code. The dated labels of the sheets override the configured ones."""
-    entries = union_feeds([labels.withColumnRenamed("entry_id", "line_id"), sheet_labels.withColumn("feed", F.lit("matrix"))])
+    entries = union_feeds(
+        [labels.withColumnRenamed("entry_id", "line_id"), sheet_labels.withColumn("feed", F.lit("matrix"))]
+    )
     return keep_last(require_values(entries, _SERIES), _SERIES, ["batch", "line_id"]).select(*_SERIES, "series_label")
 
 
@@ -55,7 +60,9 @@ def export_wide(lake: Lake, series: DataFrame, labels: DataFrame) -> DataFrame:
     from the feed's first to its last, so they can be put side by side.
     """
     calendars = series.groupBy("feed").agg(month_range(F.min("month_start"), F.max("month_start")).alias("dates"))
-    aligned = enrich(align_series(series, calendars, ["feed"], ["series_code"], "month_start", "amount"), labels, _SERIES)
+    aligned = enrich(
+        align_series(series, calendars, ["feed"], ["series_code"], "month_start", "amount"), labels, _SERIES
+    )
     with cached(aligned.withColumn("series_name", F.coalesce("series_label", "series_code"))) as named:
         layout = materialize(_SHEETS.layout(named))
     covered = layout.withColumn("months", F.expr("filter(dates, (month, place) -> amounts[place] IS NOT NULL)"))

@@ -1,5 +1,7 @@
 WITH weather AS (
-    SELECT obs_month AS month_start, avg(tavg) AS avg_tavg, avg(prcp) AS avg_prcp FROM {{weather_latest_merge}} GROUP BY ALL
+    SELECT obs_month AS month_start, avg(tavg) AS avg_tavg, avg(prcp) AS avg_prcp
+    FROM {{weather_latest_merge}}
+    GROUP BY ALL
 ), epidemic AS (
     SELECT month_start, total_cases, total_vaccinations_per_hundred
     FROM {{epidemic_monthly}}

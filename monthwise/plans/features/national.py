@@ -61,7 +61,9 @@ def national_features(
     """
     feeds = [
         _weather_months(readings),
-        epidemic.groupBy("month_start").agg(*each("max_by({0}, batch)", ["total_cases", "total_vaccinations_per_hundred"])),
+        epidemic.groupBy("month_start").agg(
+            *each("max_by({0}, batch)", ["total_cases", "total_vaccinations_per_hundred"])
+        ),
         latest_total_traffic(web),
         search.groupBy("month_start").agg(F.expr("sum(interest_web) AS interest_web")),
         _benchmark_months(prices, benchmark),

@@ -4,16 +4,37 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from monthwise.operators.columns import union_feeds
+from monthwise.operators.filters import keep_values
 from monthwise.plans.features.export import current_labels, export_wide, web_series
 from monthwise.plans.features.national import national_features, write_monthly_features
-from monthwise.plans.features.store import STORE_FEEDS, merge_deliveries
+from monthwise.plans.features.store import STORE_FEEDS, STORE_TABLE, merge_deliveries
 from monthwise.plans.jobs import JOBS
 from monthwise.plans.market.reports import BENCHMARK
 from monthwise.plans.matrix.features import MatrixJob
 from monthwise.plans.weather.monthly import WeatherJob
 from monthwise.sources.lake import Lake
-from monthwise.sources.storage import run_together
+from monthwise.sources.storage import run_together, small_frame
+
+
+def merge_new_runs(lake: Lake) -> DataFrame:
+    """Merge into the feature store what the jobs have published since the last merge, and return the store."""
+    ledger = lake.ledger(STORE_TABLE)
+    merged = {row.batch for row in ledger.finished().collect()}
+    new_rows, new_runs = {}, []
+    for job in JOBS.values():
+        if job.feed in STORE_FEEDS:
+            entries = lake.ledger(job.name).entries().withColumn("run", F.concat(F.lit(f"{job.feed} run "), "run_no"))
+            if runs := {row.run for row in entries.select("run").distinct().collect()} - merged:
+                new_rows[job.feed] = job.result_of(lake, keep_values(entries, "run", runs))
+                new_runs += [(run,) for run in runs]
+    store = merge_deliveries(lake, new_rows)
+    if new_runs:
+        ledger.close_run(ledger.open_run(), small_frame(lake.spark, new_runs, "batch string"))
+    return store
 
 
 def publish_features(lake: Lake, benchmark: str = BENCHMARK) -> None:
@@ -31,7 +52,7 @@ def publish_features(lake: Lake, benchmark: str = BENCHMARK) -> None:
         write_monthly_features(lake, national_features(readings, *feeds, benchmark))
 
     def series() -> None:
-        stored = merge_deliveries(lake, {feed: results[feed] for feed in STORE_FEEDS})
+        stored = merge_new_runs(lake)
         labels = current_labels(lake.input_table("series_labels", required=False), MatrixJob.dictionary(lake).read())
         export_wide(lake, union_feeds([stored, web_series(results["web"])]), labels)
 

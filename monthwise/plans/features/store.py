@@ -14,7 +14,7 @@ from monthwise.plans.market.monthly import accepted_months
 from monthwise.plans.matrix.sheets import SERIES, feature_series, sheet_series
 from monthwise.plans.series import macro
 from monthwise.plans.series.cells import row_cells
-from monthwise.plans.series.periodic import PERIODIC_JOBS, PeriodicSeriesJob
+from monthwise.plans.series.periodic import PERIODIC_JOBS
 from monthwise.sources.catalog import register_partitions
 from monthwise.sources.keyed_table import KeyedTable
 from monthwise.sources.lake import Lake
@@ -89,12 +89,8 @@ def transform_archive(lake: Lake) -> dict[str, DataFrame]:
         cells = row_cells(macro.macro_rows(macro.accepted_blocks(blocks, materialize(macro.check_folders(blocks)))))
         return cells if macro.has_dictionary(lake.input_table("series_labels")) else cells.where("false")
 
-    def periodic_cells(job: PeriodicSeriesJob) -> DataFrame:
-        blocks = lake.file_store(job.feed).blocks(job.feed)
-        return row_cells(job.accepted_rows(blocks, materialize(job.rejected_files(blocks))))
-
     steps = {"price": prices, "matrix": sheets, "macro": macro_cells}
-    steps |= {job.feed: partial(periodic_cells, job) for job in PERIODIC_JOBS}
+    steps |= {job.feed: partial(job.accepted_cells, lake.file_store(job.feed)) for job in PERIODIC_JOBS}
     return dict(zip(steps, run_together(lake.spark, *steps.values()), strict=True))
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import format_date
 from monthwise.functions.text import path_safe
 from monthwise.operators.columns import union_feeds
-from monthwise.operators.filters import exclude_values
+from monthwise.operators.filters import exclude_values, keep_values
+from monthwise.operators.skew import spread_in_order
 from monthwise.sources.lake import Lake, Layer, WideLayer
 from monthwise.sources.ledger import ENTRY, REJECTED, WAITING
 from monthwise.sources.storage import cached, run_together, small_frame
@@ -67,6 +68,10 @@ class Job(ABC):
         """The transformed layer, read by its table name."""
         return lake.table(self.layers[-1])
 
+    def result_of(self, lake: Lake, entries: DataFrame) -> DataFrame:
+        """The part of the transformed layer that belongs to the batches of some ledger ``entries``."""
+        return keep_values(self.result(lake), "batch", delivery_days(entries.selectExpr("date(batch) AS batch")))
+
     def run_afresh(self, spark: SparkSession, input_root: str) -> DataFrame:
         """Run on empty scratch layers and return the transformed one."""
         lake = Lake.scratch(spark, input_root)
@@ -85,7 +90,9 @@ def delivery_days(rows: DataFrame) -> list[dt.date]:
 
 def as_problems(rows: DataFrame, status: str, batch: str = "batch", source: str = "file_name") -> DataFrame:
     """Ledger entries from rows that have a ``reason``."""
-    return rows.selectExpr(f"string({batch}) AS batch", f"'{status}' AS status", f"string({source}) AS source", "reason")
+    return rows.selectExpr(
+        f"string({batch}) AS batch", f"'{status}' AS status", f"string({source}) AS source", "reason"
+    )
 
 
 def batch_frame(spark: SparkSession, days: Sequence[dt.date]) -> DataFrame:
@@ -114,7 +121,10 @@ class RawCsvJob(Job):
         landings = []
         for table, kind in {kind.table: kind for kind in self.inputs if lake.is_archived(kind.table)}.items():
             rows = exclude_values(lake.input_table(table), "batch", finished)
-            if kind.marker and "file_name" not in rows.columns:
+            if "file_name" in rows.columns:
+                # Archived rows come in any order, and every task would otherwise write a part of every file.
+                rows = spread_in_order(rows, "batch", "file_name", F.xxhash64(*rows.columns))
+            elif kind.marker:
                 rows = rows.withColumn("file_name", F.lit(f"{kind.marker}.csv"))
             landings.append(partial(write_batches, rows, lake.raw_folder(self.feed)))
         run_together(lake.spark, *landings)
@@ -208,3 +218,7 @@ class FolderJob(Job):
 
     def result(self, lake: Lake) -> DataFrame:
         return super().result(lake).drop("delivery")
+
+    def result_of(self, lake: Lake, entries: DataFrame) -> DataFrame:
+        deliveries = with_delivery(entries.selectExpr("batch AS folder")).select("delivery")
+        return lake.table(self.layers[-1]).join(deliveries, "delivery", "left_semi").drop("delivery")

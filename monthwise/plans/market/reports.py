@@ -40,7 +40,9 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
     offers = priced.select("ticker", "quote_date", "batch", "close_price")
     closes = keep_last(offers, ["ticker", "quote_date"], ["batch", "close_price"])
     moves = with_previous(closes, ["ticker"], ["quote_date"], {"previous": "close_price"}, split=False)
-    return moves.where("previous IS NOT NULL").selectExpr("ticker", "quote_date", "ln(close_price / previous) day_return")
+    return moves.where("previous IS NOT NULL").selectExpr(
+        "ticker", "quote_date", "ln(close_price / previous) day_return"
+    )
 
 
 def return_features(quotes: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
@@ -55,7 +57,9 @@ def return_features(quotes: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
             F.expr("count(*) AS n_returns"),
             F.expr("sum(day_return) AS log_return"),
             F.expr("stddev_samp(day_return) AS volatility"),
-            F.expr("IF(count(market) >= 3 AND min(market) < max(market), regr_slope(day_return, market), NULL) AS beta"),
+            F.expr(
+                "IF(count(market) >= 3 AND min(market) < max(market), regr_slope(day_return, market), NULL) AS beta"
+            ),
         )
     )
 

@@ -9,5 +9,6 @@ WITH labels AS (
     WINDOW history AS (PARTITION BY series_code ORDER BY batch)
     QUALIFY row_number() OVER history = 1 OR series_label IS DISTINCT FROM lag(series_label) OVER history
 )
-SELECT series_code, batch AS valid_from, lead(batch) OVER (PARTITION BY series_code ORDER BY batch) AS valid_to, series_label
+SELECT series_code, batch AS valid_from,
+    lead(batch) OVER (PARTITION BY series_code ORDER BY batch) AS valid_to, series_label
 FROM starts

@@ -18,7 +18,7 @@ def unit_norm_cells(rows: DataFrame) -> DataFrame:
 
 
 def variance_ranks(rows: DataFrame) -> DataFrame:
-    """The finite series with their ``scaled_variance``, its ``rank_no`` in the sheet and its percentile ``bucket_no``."""
+    """The finite series with their ``scaled_variance``, its ``rank_no`` in the sheet and its ``bucket_no``."""
     scaled = l2_normalize(finite_series(rows).where("size(dates) >= 2"), SHEET)
     scored = scaled.withColumn("scaled_variance", series_variance("scaled")).drop("norms", "scaled")
     ranked = rank_series(scored, SHEET, "scaled_variance", split=has_hot_group(rows, SHEET))

@@ -94,7 +94,9 @@ def finite_series(rows: DataFrame) -> DataFrame:
 
 def cleaned_cells(series: DataFrame) -> DataFrame:
     """One row per series and date, gaps included."""
-    return series_cells(series, [*SERIES, "line_id"], amount="amounts").select(*SERIES, "period_date", "line_id", "amount")
+    return series_cells(series, [*SERIES, "line_id"], amount="amounts").select(
+        *SERIES, "period_date", "line_id", "amount"
+    )
 
 
 def matrix_cleaned(spark: SparkSession, tables: str) -> DataFrame:

@@ -52,7 +52,9 @@ def complete_gaps(rows: DataFrame) -> DataFrame:
     series without any finite amount keeps its gaps.
     """
     series = materialize(sheet_series(rows))
-    gapless = drop_incomplete_series(series).selectExpr(*SERIES, "dates", "amounts", "array() estimates", "array() errors")
+    gapless = drop_incomplete_series(series).selectExpr(
+        *SERIES, "dates", "amounts", "array() estimates", "array() errors"
+    )
     estimated = estimate_gaps(series, drop_incomplete_series(series, finite=True), SHEET)
     cells = series_cells(estimated.unionByName(gapless), SERIES, given="amounts", estimate="estimates", error="errors")
     return cells.selectExpr(

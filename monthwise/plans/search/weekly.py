@@ -57,7 +57,9 @@ def forecast_weeks(extracts: DataFrame, start: dt.date = FORECAST_START) -> Data
     The model of a category is a linear trend plus yearly and half-yearly waves, fitted to the earlier weeks alone.
     """
     years = F.datediff("week_start_date", F.lit(start)) / 365.25
-    waves = {f"{shape}_{rate}": F.expr(f"{shape}({2 * rate} * pi() * years)") for rate in (1, 2) for shape in ("sin", "cos")}
+    waves = {
+        f"{shape}_{rate}": F.expr(f"{shape}({2 * rate} * pi() * years)") for rate in (1, 2) for shape in ("sin", "cos")
+    }
     features = ["years", *waves]
     weeks = weekly_interest(extracts).withColumn("years", years).withColumns(waves)
     is_past = F.col("week_start_date") < start

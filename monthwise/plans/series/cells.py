@@ -40,7 +40,11 @@ def row_cells(rows: DataFrame, dated_only: bool = True) -> DataFrame:
     pairs = "IF(obs_date IS NULL, NULL, arrays_zip(header, cells))" if dated_only else "arrays_zip(header, cells)"
     kept = [name for name in rows.columns if name not in ("header", "cells")]
     cells = rows.selectExpr(*kept, f"posexplode({pairs})").where("pos + 1 != date_no AND col.header IS NOT NULL")
-    typed = {"column_no": F.expr("pos + 1"), "series_code": F.col("col.header"), "amount": parse_decimal(F.col("col.cells"))}
+    typed = {
+        "column_no": F.expr("pos + 1"),
+        "series_code": F.col("col.header"),
+        "amount": parse_decimal(F.col("col.cells")),
+    }
     return cells.withColumns(typed).drop("pos", "col")
 
 
@@ -73,7 +77,9 @@ def load_cells(store: FileStore, quarantine: str) -> DataFrame:
 def validate_files(store: FileStore) -> DataFrame:
     """Per raw file, its columns and rows and its counts of ragged rows, bad and repeated dates and missing values."""
     series_cells = F.expr("slice(cells, 1, size(header))")
-    numbers = F.filter(series_cells, lambda cell, index: (index + 1 != F.col("date_no")) & parse_decimal(cell).isNotNull())
+    numbers = F.filter(
+        series_cells, lambda cell, index: (index + 1 != F.col("date_no")) & parse_decimal(cell).isNotNull()
+    )
     rows = dated_rows(store.blocks(), keep_empty=True).select(
         "file_path",
         F.expr("date_no > 0 AS has_date"),

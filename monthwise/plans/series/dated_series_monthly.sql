@@ -1 +1 @@
-SELECT * EXCLUDE (feed) FROM {{periodic_cells}} WHERE feed = 'dated'
+SELECT * EXCLUDE (feed, obs_date) FROM {{periodic_cells}} WHERE feed = 'dated'

@@ -6,7 +6,8 @@ WITH chosen AS (
         PARTITION BY feed, series_code, month_start ORDER BY obs_date, file_path DESC, row_no DESC, column_no DESC
     ) = 1
 ), months AS (
-    SELECT feed, series_code, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT feed, series_code,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM chosen
     GROUP BY feed, series_code
 )

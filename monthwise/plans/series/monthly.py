@@ -47,8 +47,9 @@ def lag_features(months: DataFrame) -> DataFrame:
     varies = (F.count("amount").over(year) == 12) & (F.min("amount").over(year) < F.max("amount").over(year))
     score = F.try_divide(F.col("amount") - F.avg("amount").over(year), F.stddev_samp("amount").over(year))
     lags = {f"lag_{distance}": F.lag("amount", distance).over(history) for distance in (1, 3, 12)}
+    growth = "try_divide(amount - lag_12, abs(lag_12)) AS yearly_growth"
     return months.withColumns({**lags, "trailing_z": F.when(varies, score)}).selectExpr(
-        *SERIES, "month_start", "amount", *lags, "try_divide(amount - lag_12, abs(lag_12)) AS yearly_growth", "trailing_z"
+        *SERIES, "month_start", "amount", *lags, growth, "trailing_z"
     )
 
 

@@ -6,7 +6,8 @@ WITH files AS {{raw_file_headers}}, shapes AS (
 ), contents AS (
     SELECT file_path,
         count(*) FILTER (column_no = date_no AND period_end IS NULL) AS n_bad_dates,
-        count(period_end) FILTER (column_no = date_no) - count(DISTINCT period_end) FILTER (column_no = date_no) AS n_repeated_dates,
+        count(period_end) FILTER (column_no = date_no)
+            - count(DISTINCT period_end) FILTER (column_no = date_no) AS n_repeated_dates,
         count(*) FILTER (column_no IS DISTINCT FROM date_no AND amount IS NULL) AS n_missing
     FROM {{raw_cells}} JOIN files USING (file_path)
     GROUP BY file_path

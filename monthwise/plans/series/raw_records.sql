@@ -7,7 +7,8 @@ WITH records AS (
 ), numbered AS (
     SELECT file_path, modified_at, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS row_no FROM records
 )
-SELECT file_path, modified_at, split_part(file_path, '/', 2) AS feed, regexp_replace(file_path, '/[^/]*$', '') AS folder, row_no,
+SELECT file_path, modified_at, split_part(file_path, '/', 2) AS feed,
+    regexp_replace(file_path, '/[^/]*$', '') AS folder, row_no,
     [
         CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END
         FOR field IN regexp_extract_all(line || ',', '((?:"[^"]*")+|[^,]*),', 1)

@@ -34,7 +34,9 @@ def point_in_time(store: FileStore, cut_offs: Sequence[dt.date] = CUT_OFFS) -> D
     # One candidate per series and day of arrival is left before the rows are multiplied by the cut-offs.
     arrivals = keep_last(observations(store).withColumn("arrived", arrival_day), ["series_code", "arrived"], order)
     known = arrivals.withColumn("as_of", F.explode(F.lit(list(cut_offs)))).where("arrived < as_of")
-    return keep_last(known, ["as_of", "series_code"], order).select("as_of", "series_code", "obs_date", "amount", "file_path")
+    return keep_last(known, ["as_of", "series_code"], order).select(
+        "as_of", "series_code", "obs_date", "amount", "file_path"
+    )
 
 
 def revision_history(store: FileStore) -> DataFrame:

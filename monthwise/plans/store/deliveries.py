@@ -37,7 +37,9 @@ def key_counts(feeds: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """For each ``{feed: (rows, key column)}``, every key's number of rows in each batch and its share of the batch."""
     scope = ["feed", "batch"]
     keyed = [
-        rows.select(F.lit(feed).alias("feed"), "batch", F.col(key).alias("key_value")) for feed, (rows, key) in feeds.items()
+        rows.select(
+            F.lit(feed).alias("feed"), "batch", F.col(key).alias("key_value")
+        ) for feed, (rows, key) in feeds.items()
     ]
     counts = value_counts(union_feeds(keyed), "key_value", scope)
     # One row per feed and delivery day, so the broadcast is bounded.
@@ -47,7 +49,9 @@ def key_counts(feeds: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 
 def batch_completeness(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each batch of the epidemic and web feeds has both its inputs."""
-    return input_counts(*[load_table(spark, tables, name) for name in ("case_reports", "vaccine_reports", "web_reports")])
+    return input_counts(
+        *[load_table(spark, tables, name) for name in ("case_reports", "vaccine_reports", "web_reports")]
+    )
 
 
 def feed_key_counts(spark: SparkSession, tables: str) -> DataFrame:

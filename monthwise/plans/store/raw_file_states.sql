@@ -1,6 +1,7 @@
 -- Every raw CSV file with the time of its folder's last output, which is null if there is none.
 WITH files AS (
-    SELECT file_path, modified_at, split_part(file_path, '/', 2) AS feed, regexp_replace(file_path, '/[^/]*$', '') AS folder
+    SELECT file_path, modified_at, split_part(file_path, '/', 2) AS feed,
+        regexp_replace(file_path, '/[^/]*$', '') AS folder
     FROM lake_files
 )
 SELECT raw.*, (

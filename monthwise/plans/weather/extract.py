@@ -30,7 +30,9 @@ def extract_observations(archive: DataFrame, stations: DataFrame, as_of: dt.date
     return null_nans(recent.join(stations, "station_id", "left_semi"), INDICATORS)
 
 
-def land_extract(archive: DataFrame, stations: DataFrame, landing: str, as_of: dt.date, months: int | None = None) -> None:
+def land_extract(
+    archive: DataFrame, stations: DataFrame, landing: str, as_of: dt.date, months: int | None = None
+) -> None:
     """Land the snapshot of ``as_of``: five years if nothing has landed yet, otherwise three months.
 
     A rerun replaces that day's snapshot. To repeat a first load in full, pass its ``months``.
@@ -58,7 +60,9 @@ def weather_extract(
     archive, stations = load_table(spark, tables, "weather_readings"), load_table(spark, tables, "weather_stations")
     for as_of in run_dates:
         land_extract(archive, stations, landing, as_of)
-    return read_csv(spark, landing, WeatherJob.inputs[0].schema).selectExpr("batch AS as_of", *STATION_MONTH, *INDICATORS)
+    return read_csv(spark, landing, WeatherJob.inputs[0].schema).selectExpr(
+        "batch AS as_of", *STATION_MONTH, *INDICATORS
+    )
 
 
 def weather_extract_to_monthly(

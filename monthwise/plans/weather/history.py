@@ -21,7 +21,9 @@ REVISION_TOLERANCE = 1e-6
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*STATION_MONTH).agg(
-        F.expr("max(batch) AS batch"), F.expr("min(first_batch) AS first_batch"), *each("max_by({0}, batch)", INDICATORS)
+        F.expr("max(batch) AS batch"), F.expr("min(first_batch) AS first_batch"), *each(
+            "max_by({0}, batch)", INDICATORS
+        )
     )
 
 
@@ -45,7 +47,9 @@ def revisions(readings: DataFrame) -> DataFrame:
     versions = collapse_readings(null_non_finite(readings, INDICATORS), [*STATION_MONTH, "batch"], INDICATORS)
     earlier = {"previous_batch": "batch", **{f"old_{name}": name for name in INDICATORS}}
     # A station and month has at most one row per delivery day by now, so no group can be hot.
-    compared = with_previous(versions, STATION_MONTH, ["batch"], earlier, split=False).where("previous_batch IS NOT NULL")
+    compared = with_previous(
+        versions, STATION_MONTH, ["batch"], earlier, split=False
+    ).where("previous_batch IS NOT NULL")
     values = measure_rows(INDICATORS, old_amount="old_{0}", new_amount="{0}")
     change_kind = f"""CASE
         WHEN old_amount IS NULL AND new_amount IS NOT NULL THEN 'supplied'
@@ -65,7 +69,7 @@ def finite_temperatures(readings: DataFrame) -> DataFrame:
 
 
 def anomalies(readings: DataFrame) -> DataFrame:
-    """Each station's newest monthly temperature, and its departure from the station's mean for that month of the year."""
+    """Each station's newest monthly temperature, and its departure from its mean for that month of the year."""
     versions = collapse_readings(finite_temperatures(readings), [*STATION_MONTH, "batch"], ["tavg"])
     # With repeats collapsed a station is small, so one shuffle by station serves both remaining steps.
     newest = versions.repartition("station_id").groupBy(*STATION_MONTH).agg(F.expr("max_by(tavg, batch) AS tavg"))

@@ -59,7 +59,7 @@ def climate_zones(readings: DataFrame, zones: int = CLIMATE_ZONES) -> DataFrame:
 
 
 def estimate_mean_temperatures(readings: DataFrame) -> DataFrame:
-    """Estimate ``tavg`` where it is missing from one linear fit on ``tmin`` and ``tmax``; nothing if that is not unique."""
+    """Estimate each missing ``tavg`` from one linear fit on ``tmin`` and ``tmax``, if that fit is unique."""
     bounds = ["tmin", "tmax"]
     bounded = require_values(null_non_finite(readings, bounds), bounds)
     training = bounded.where(finite("tavg").isNotNull())
@@ -72,7 +72,9 @@ def estimate_mean_temperatures(readings: DataFrame) -> DataFrame:
         ((squared_error,),) = training.agg(F.avg((F.col("tavg") - estimate) ** 2)).collect()
 
     return bounded.where(nan_to_null("tavg").isNull() & estimate.isNotNull()).select(
-        "batch", *STATION_MONTH, *bounds, estimate.alias("estimated_tavg"), F.lit(math.sqrt(squared_error)).alias("train_rmse")
+        "batch", *STATION_MONTH, *bounds, estimate.alias("estimated_tavg"), F.lit(math.sqrt(squared_error)).alias(
+            "train_rmse"
+        )
     )
 
 

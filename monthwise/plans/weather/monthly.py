@@ -40,7 +40,9 @@ def station_places(stations: DataFrame, regions: DataFrame) -> DataFrame:
     The result is stored, so that the planner sees how small it is before it shuffles any readings.
     """
     listed = require_values(stations, ["station_id"]).select("station_id", "state_code")
-    return materialize(build_dimension(listed, regions.select("state_code", "region_name", "state_name"), ["state_code"]))
+    return materialize(
+        build_dimension(listed, regions.select("state_code", "region_name", "state_name"), ["state_code"])
+    )
 
 
 def clean_readings(readings: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
@@ -86,7 +88,9 @@ class WeatherJob(BatchJob):
         f"{CLEANED}/weather",
         f"batch date, station_id string, obs_month date, {INDICATOR_COLUMNS}, region_name string, state_name string",
     )
-    transformed = Layer("weather_transformed", f"{TRANSFORMED}/weather", f"batch date, obs_month date, {_STATISTIC_COLUMNS}")
+    transformed = Layer(
+        "weather_transformed", f"{TRANSFORMED}/weather", f"batch date, obs_month date, {_STATISTIC_COLUMNS}"
+    )
     layers = (cleaned, transformed)
 
     def publish(self, lake: Lake, readings: DataFrame) -> None:
@@ -120,3 +124,8 @@ def weather_region_stats(spark: SparkSession, tables: str) -> DataFrame:
 def weather_station_indicators(spark: SparkSession, tables: str) -> DataFrame:
     """The readings as one long table, with repeats collapsed."""
     return station_indicators(load_table(spark, tables, "weather_readings"))
+
+
+def weather_station_places(spark: SparkSession, tables: str) -> DataFrame:
+    """The regions and states under which each station's readings are published."""
+    return station_places(*_weather_tables(spark, tables)[1:])

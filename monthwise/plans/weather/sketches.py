@@ -23,7 +23,10 @@ QUANTILE_ACCURACY = 1000
 SKETCH_BITS = 14
 
 STATION_SUMMARIES = Layer(
-    "station_summaries", "summaries/stations", "batch date, month_start date, n_readings bigint, stations binary", "parquet"
+    "station_summaries",
+    "summaries/stations",
+    "batch date, month_start date, n_readings bigint, stations binary",
+    "parquet",
 )
 
 
@@ -45,7 +48,9 @@ def summarize_stations(readings: DataFrame) -> DataFrame:
     return (
         require_values(readings, STATION_MONTH)
         .groupBy("batch", month_start("obs_month").alias("month_start"))
-        .agg(F.expr("count(*) AS n_readings"), F.hll_sketch_agg(F.xxhash64("station_id"), SKETCH_BITS).alias("stations"))
+        .agg(
+            F.expr("count(*) AS n_readings"), F.hll_sketch_agg(F.xxhash64("station_id"), SKETCH_BITS).alias("stations")
+        )
     )
 
 
@@ -55,7 +60,10 @@ def active_stations(summaries: DataFrame) -> DataFrame:
     return (
         summaries.withColumn("period_label", F.expr(labels))
         .groupBy("period_label")
-        .agg(F.expr("sum(n_readings) AS n_readings"), F.expr("hll_sketch_estimate(hll_union_agg(stations)) AS n_stations"))
+        .agg(
+            F.expr("sum(n_readings) AS n_readings"),
+            F.expr("hll_sketch_estimate(hll_union_agg(stations)) AS n_stations"),
+        )
     )
 
 

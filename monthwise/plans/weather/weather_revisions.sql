@@ -9,7 +9,8 @@ WITH versions AS (
     WINDOW history AS (PARTITION BY station_id, obs_month, indicator ORDER BY batch)
 )
 SELECT *,
-    CASE WHEN old_amount IS NULL THEN 'supplied' WHEN new_amount IS NULL THEN 'withdrawn' ELSE 'changed' END AS change_kind
+    CASE WHEN old_amount IS NULL THEN 'supplied' WHEN new_amount IS NULL
+        THEN 'withdrawn' ELSE 'changed' END AS change_kind
 FROM compared
 WHERE previous_batch IS NOT NULL
     AND ((old_amount IS NULL) != (new_amount IS NULL) OR abs(new_amount - old_amount) > 1e-6)

@@ -40,7 +40,10 @@ def traffic_by_channel(traffic: DataFrame) -> DataFrame:
         channels.withColumn("amount", decode_censored("channel_traffic", CENSORED_TRAFFIC))
         .groupBy("batch", "site", "time_period")
         .agg(
-            *[F.expr(f"max(IF(channel = '{name}', amount, NULL)) AS {name.lower().replace(' ', '_')}") for name in CHANNELS],
+            *[
+                F.expr(f"max(IF(channel = '{name}', amount, NULL)) AS {name.lower().replace(' ', '_')}")
+                for name in CHANNELS
+            ],
             F.expr("coalesce(sum(amount), 0) AS total_traffic"),
             F.count_if(F.col("channel_traffic").isin(*CENSORED_TRAFFIC)).alias("n_censored"),
         )

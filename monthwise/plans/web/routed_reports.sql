@@ -10,7 +10,8 @@ SELECT * EXCLUDE (visits, converted_visits, conversion_rate),
     CASE WHEN site = 'bazaar.example' THEN concat(site, '-', segment) ELSE site END AS conversion_name,
     CASE
         WHEN channel_traffic = '<5,000.00' THEN 2500
-        WHEN regexp_full_match(channel_traffic, '[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*') AND isfinite(try_cast(channel_traffic AS DOUBLE))
+        WHEN regexp_full_match(channel_traffic, '[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*')
+            AND isfinite(try_cast(channel_traffic AS DOUBLE))
             THEN try_cast(channel_traffic AS DOUBLE)
     END AS amount
 FROM web_reports

@@ -78,7 +78,9 @@ def _blocks_of_bodies(files: DataFrame, by_folder: bool) -> DataFrame:
                 array(struct(1L AS first_row, coalesce(body, '') AS body))))""",
         )
     )
-    parsed = _spread(pieces, by_folder).select(*_FILE, "first_row", F.explode(F.array(csv_records("body"))).alias("records"))
+    parsed = _spread(pieces, by_folder).select(
+        *_FILE, "first_row", F.explode(F.array(csv_records("body"))).alias("records")
+    )
     header = F.coalesce(csv_fields(F.get("records", 0)), F.array()).alias("header")
     # As the output of a generator, header and lines are computed once even if later filters mention them.
     block = F.array(F.struct(header, F.expr("slice(records, 2, size(records)) AS lines")))
@@ -140,7 +142,9 @@ class FolderTree:
         return F.expr(f"substring(url_decode(replace({path}, '+', '%2B')), {start})")
 
     def _located(self, scan: DataFrame, *columns: str) -> DataFrame:
-        rows = scan.selectExpr("_metadata.file_path AS uri", "_metadata.file_modification_time AS modified_at", *columns)
+        rows = scan.selectExpr(
+            "_metadata.file_path AS uri", "_metadata.file_modification_time AS modified_at", *columns
+        )
         return self._with_paths(rows)
 
     def _with_paths(self, rows: DataFrame) -> DataFrame:

@@ -71,7 +71,9 @@ class KeyedTable:
         kind = _SNAPSHOT if snapshot or len(self._current()) > self.max_changes else _CHANGES
         rows = select_or_null(rows, self.schema)
         folder = uuid.uuid4().hex
-        (self.merge(self.stored().unionByName(rows)) if kind == _SNAPSHOT else rows).write.parquet(f"{self.path}/{folder}")
+        (
+            self.merge(self.stored().unionByName(rows)) if kind == _SNAPSHOT else rows
+        ).write.parquet(f"{self.path}/{folder}")
         self._commit(last + 1 if version is None else version, kind, folder)
 
     def upsert_batches(self, rows: DataFrame, batch: str = "batch") -> None:
@@ -92,4 +94,6 @@ class KeyedTable:
         """The complete versions from the last snapshot on."""
         markers = [name.split(".") for name in child_names(self.spark, f"{self.path}/_complete")]
         versions = [_Version(int(number), kind, "/".join([self.path, *folders])) for number, kind, *folders in markers]
-        return versions[max((place for place, version in enumerate(versions) if version.kind == _SNAPSHOT), default=0) :]
+        return versions[
+            max((place for place, version in enumerate(versions) if version.kind == _SNAPSHOT), default=0) :
+        ]

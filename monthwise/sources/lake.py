@@ -144,7 +144,9 @@ class Lake:
         """Make everything written to ``layer`` so far queryable by its name."""
         name = self.table_prefix + layer.name
         if isinstance(layer, Layer):
-            register_table(self.spark, name, self.path(layer.folder), layer.columns, layer.file_format, layer.partition_by)
+            register_table(
+                self.spark, name, self.path(layer.folder), layer.columns, layer.file_format, layer.partition_by
+            )
             return
         self.register(layer.series)
         self.spark.sql(

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.operators.columns import select_or_null
 from monthwise.operators.filters import keep_values
 from monthwise.sources.storage import child_names, empty_frame, exists, make_folder
 
@@ -58,16 +59,15 @@ class Ledger:
         make_folder(self.spark, f"{self.path}/{_RUN}{run_no}")
         return run_no
 
-    def close_run(self, run_no: int, batches: DataFrame, problems: DataFrame) -> None:
+    def close_run(self, run_no: int, batches: DataFrame, problems: DataFrame | None = None) -> None:
         """Record ``problems``, and mark as done each of ``batches`` that has none."""
-        entries = batches.join(problems, "batch", "left").fillna({"status": DONE})
-        self._append(run_no, entries)
+        problems = empty_frame(self.spark, ENTRY) if problems is None else problems
+        self._append(run_no, batches.join(problems, "batch", "left").fillna({"status": DONE}))
 
     def adopt(self, batches: DataFrame) -> None:
         """Record, as run 0, batches that were finished before this ledger was kept."""
         unknown = batches.join(self.finished(), "batch", "left_anti")
-        blanks = [f"string(NULL) AS {name}" for name in ("source", "reason")]
-        self._append(0, unknown.selectExpr("batch", f"'{ADOPTED}' AS status", *blanks))
+        self._append(0, select_or_null(unknown, ENTRY).fillna({"status": ADOPTED}))
 
     def _append(self, run_no: int, entries: DataFrame) -> None:
         entries.write.mode("append").parquet(f"{self.path}/{_RUN}{run_no}")

@@ -52,7 +52,9 @@ class WideSheets:
         most = SHEET_COLUMNS.get(series.sparkSession)
         crowded = has_hot_group(series, self.scope, weight="size(dates)")
         placed = number_rows(series, self.scope, self.order, "series_no", split=crowded).selectExpr(
-            "*", f"int((series_no - 1) div {most} + 1) AS sheet_no", f"int(pmod(series_no - 1, {most}) + 1) AS column_no"
+            "*",
+            f"int((series_no - 1) div {most} + 1) AS sheet_no",
+            f"int(pmod(series_no - 1, {most}) + 1) AS column_no",
         )
         if self.labelled:
             return column_names(placed, self.scope, self.code, self.date_header, split=crowded)
@@ -80,7 +82,9 @@ class WideSheets:
             pieces.withColumns(folders)
             .repartition(task_count(layout.sparkSession), *sheet)
             .groupBy(*sheet, "day")
-            .agg(F.expr(f"concat_ws(',', {first_field}, sort_array(collect_list(struct(strip_no, text))).text) AS line"))
+            .agg(
+                F.expr(f"concat_ws(',', {first_field}, sort_array(collect_list(struct(strip_no, text))).text) AS line")
+            )
             .sortWithinPartitions(*sheet, F.asc_nulls_first("day"))
             .drop("day")
             .write.partitionBy(*sheet)

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthwise.operators.aggregates import keep_last
 from monthwise.operators.columns import select_or_null, union_feeds
-from monthwise.operators.filters import require_values
-from monthwise.operators.joins import keep_matching
+from monthwise.operators.filters import keep_values, require_values
+from monthwise.operators.joins import keep_matching, merge_panels
 from monthwise.operators.windows import with_previous
 from monthwise.plans.epidemic.panel import STATE_DAY, domestic, state_cases
-from monthwise.sources.storage import scratch_folder
+from monthwise.sources.storage import exists, scratch_folder
 from monthwise.sources.tables import load_table
+from monthwise.sources.typed_csv import list_batches, write_table
 from monthwise.streaming.runner import StreamJob
 
 _DAY = ("province_state", "report_date")
 _RECENCY = ("batch", "line_id")
 
+_FEED_MEASURES = {"case": ("confirmed", "deaths"), "vaccine": ("people_at_least_one_dose", "people_fully_vaccinated")}
 _PAIR_COLUMNS = (
     "case_line bigint, vaccine_line bigint, batch date, province_state string, report_date date, confirmed bigint, "
     "deaths bigint, people_at_least_one_dose bigint, people_fully_vaccinated bigint"
@@ -42,7 +46,9 @@ class CaseDeltasStream(StreamJob):
         )
 
     def writer(self, cases: DataFrame) -> DataStreamWriter:
-        totals = require_values(state_cases(cases), ["confirmed"]).selectExpr(*_DAY, *_RECENCY, "confirmed AS total_cases")
+        totals = require_values(state_cases(cases), ["confirmed"]).selectExpr(
+            *_DAY, *_RECENCY, "confirmed AS total_cases"
+        )
         return totals.writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, totals: DataFrame, epoch: int) -> None:
@@ -63,44 +69,59 @@ class CaseDeltasStream(StreamJob):
         return self.days.read().drop(*_RECENCY, "epoch")
 
 
-def _reports(rows: DataFrame, line: str) -> DataFrame:
-    return require_values(domestic(rows), STATE_DAY).drop("country_region").withColumnRenamed("line_id", line)
-
-
 class HealthJoinStream(StreamJob):
     """Case and vaccination reports paired by batch, state and day, with the reports that find no partner.
 
-    A batch closes once both streams have moved past it: its unpaired reports are written and its
-    state is freed. Pairs are written as soon as they meet.
+    Arriving reports are stored by batch. A batch closes once both streams have moved past it, and is
+    then paired and written. Spark's own stream-stream join would keep all copies of a key in one
+    task, hold back the last batch's unpaired rows for good and drop rows that come late. Here hot keys
+    are salted, open batches are paired when the result is read, and a late row has its batch paired again.
     """
 
-    needs_batch_order = True
+    expects_batch_order = True
 
     def writer(self, cases: DataFrame, vaccines: DataFrame) -> DataStreamWriter:
-        def timed(reports: DataFrame) -> DataFrame:
-            delivered = reports.withColumn("delivered", F.expr("timestamp_seconds(unix_date(batch) * 86400L)"))
-            # Any delay under a day keeps the newest batch open and closes those before it.
-            return delivered.withWatermark("delivered", "1 hour")
-
-        pairs = timed(_reports(cases, "case_line")).join(
-            timed(_reports(vaccines, "vaccine_line")), ["delivered", *STATE_DAY], "full"
-        )
-        return select_or_null(pairs, _PAIR_COLUMNS).writeStream.format("parquet").option("path", f"{self.folder}/pairs")
+        sides = [
+            reports.withColumnRenamed("line_id", f"{feed}_line").withColumn("feed", F.lit(feed))
+            for feed, reports in zip(_FEED_MEASURES, (cases, vaccines), strict=True)
+        ]
+        arrivals = require_values(domestic(union_feeds(sides)), STATE_DAY).drop("country_region")
+        return arrivals.writeStream.foreachBatch(self._absorb)
+
+    def _absorb(self, arrivals: DataFrame, epoch: int) -> None:
+        stamped = arrivals.withColumn("epoch", F.lit(epoch))
+        write_table(stamped, f"{self.folder}/reports", "parquet", ["feed", "batch", "epoch"])
+        arrived = {feed: self._batches(f"reports/feed={feed}") for feed in _FEED_MEASURES}
+        frontier = min(max(days, default=dt.date.min) for days in arrived.values())
+        paired = self._batches("pairs")
+        due = {
+            day
+            for feed, days in arrived.items()
+            for day in days
+            if day < frontier and (day not in paired or self._has_arrivals(feed, day, epoch))
+        }
+        if due:
+            write_table(self._pairs_of(due), f"{self.folder}/pairs", "parquet", ["batch"])
 
     def result(self) -> DataFrame:
-        """All pairs, and the unpaired reports of the closed batches."""
-        return self.appended_rows("pairs", _PAIR_COLUMNS)
-
-    def final_result(self, cases: DataFrame, vaccines: DataFrame) -> DataFrame:
-        """:meth:`result` with the unpaired reports of the batches still open, given all reports streamed so far."""
-        written = self.result()
-        ((last_closed,),) = written.where("case_line IS NULL OR vaccine_line IS NULL").agg(F.max("batch")).collect()
-        is_open = F.col("batch") > last_closed if last_closed else F.lit(True)
-        waiting = [
-            _reports(reports, line).where(is_open).join(require_values(written, [line]).where(is_open), line, "left_anti")
-            for reports, line in ((cases, "case_line"), (vaccines, "vaccine_line"))
+        arrived = set().union(*[self._batches(f"reports/feed={feed}") for feed in _FEED_MEASURES])
+        still_open = self._pairs_of(arrived - self._batches("pairs"))
+        return still_open.unionByName(self.appended_rows("pairs", _PAIR_COLUMNS))
+
+    def _batches(self, name: str) -> set[dt.date]:
+        return set(list_batches(self.spark, f"{self.folder}/{name}").values())
+
+    def _has_arrivals(self, feed: str, day: dt.date, epoch: int) -> bool:
+        return exists(self.spark, f"{self.folder}/reports/feed={feed}/batch={day}/epoch={epoch}")
+
+    def _pairs_of(self, batches: set[dt.date]) -> DataFrame:
+        stored = self.appended_rows("reports", f"{_PAIR_COLUMNS}, feed string, epoch bigint")
+        reports = keep_values(stored, "batch", batches)
+        cases, vaccines = [
+            keep_values(reports, "feed", [feed]).select(*STATE_DAY, f"{feed}_line", *measures)
+            for feed, measures in _FEED_MEASURES.items()
         ]
-        return union_feeds([written, *waiting])
+        return select_or_null(merge_panels(cases, vaccines, STATE_DAY), _PAIR_COLUMNS)
 
 
 def stream_case_deltas(spark: SparkSession, tables: str) -> DataFrame:
@@ -111,6 +132,4 @@ def stream_case_deltas(spark: SparkSession, tables: str) -> DataFrame:
 def stream_health_join(spark: SparkSession, tables: str) -> DataFrame:
     """The case stream paired with the vaccination stream by state and day, keeping unpaired reports."""
     cases, vaccines = load_table(spark, tables, "case_reports"), load_table(spark, tables, "vaccine_reports")
-    job = HealthJoinStream(spark, scratch_folder(spark, "stream"))
-    job.backfill(cases, vaccines)
-    return job.final_result(cases, vaccines)
+    return HealthJoinStream(spark, scratch_folder(spark, "stream")).backfill(cases, vaccines)

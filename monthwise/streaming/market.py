@@ -45,4 +45,6 @@ class MarketMonthsStream(StreamJob):
 
 def stream_market_monthly(spark: SparkSession, tables: str) -> DataFrame:
     """Each ticker's first, last, lowest and highest midpoint of the month after all quotes have streamed in."""
-    return MarketMonthsStream(spark, scratch_folder(spark, "stream")).backfill(load_table(spark, tables, "price_quotes"))
+    return MarketMonthsStream(spark, scratch_folder(spark, "stream")).backfill(
+        load_table(spark, tables, "price_quotes")
+    )

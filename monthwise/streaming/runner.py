@@ -36,8 +36,8 @@ class StreamJob(ABC):
     Started again on the same folder, it goes on where it stopped, and no row is lost or counted twice.
     """
 
-    # Whether a feed's batches must arrive oldest first.
-    needs_batch_order = False
+    # Whether the job does less work when a feed's batches arrive oldest first.
+    expects_batch_order = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -79,7 +79,9 @@ class StreamJob(ABC):
     def appended_rows(self, name: str, columns: str) -> DataFrame:
         """All that has been appended to the Parquet folder ``name``."""
         path = f"{self.folder}/{name}"
-        return self.spark.read.schema(columns).parquet(path) if exists(self.spark, path) else empty_frame(self.spark, columns)
+        return self.spark.read.schema(columns).parquet(path) if exists(self.spark, path) else empty_frame(
+            self.spark, columns
+        )
 
     def backfill(self, *tables: DataFrame, waves: int = BACKFILL_WAVES) -> DataFrame:
         """Stream archived tables through a new job, and return its result.
@@ -102,7 +104,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _stage(self, table: DataFrame, folder: str, waves: int) -> None:
-        if self.needs_batch_order:
+        if self.expects_batch_order:
             days = delivery_days(table)
             starts = [days[len(days) * wave // waves] for wave in range(1, waves) if days]
             wave = sum(((F.col("batch") >= day).cast("int") for day in starts), F.lit(0))

@@ -35,4 +35,6 @@ class DistinctWeeksStream(StreamJob):
 
 def stream_search_dedupe(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct weekly search rows after all extracts have streamed in."""
-    return DistinctWeeksStream(spark, scratch_folder(spark, "stream")).backfill(load_table(spark, tables, "search_interest"))
+    return DistinctWeeksStream(spark, scratch_folder(spark, "stream")).backfill(
+        load_table(spark, tables, "search_interest")
+    )

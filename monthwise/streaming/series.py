@@ -12,7 +12,9 @@ from monthwise.sources.storage import scratch_folder
 from monthwise.sources.tables import load_table
 from monthwise.streaming.runner import StreamJob
 
-_CELL_COLUMNS = "file_path string, row_no bigint, column_no int, feed string, series_code string, obs_date date, amount double"
+_CELL_COLUMNS = (
+    "file_path string, row_no bigint, column_no int, feed string, series_code string, obs_date date, amount double"
+)
 
 
 class FileIngestStream(StreamJob):

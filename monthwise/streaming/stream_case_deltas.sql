@@ -4,7 +4,8 @@ WITH totals AS (
     WHERE confirmed IS NOT NULL
     GROUP BY ALL
 ), changes AS (
-    SELECT *, coalesce(total_cases - lag(total_cases) OVER (PARTITION BY province_state ORDER BY report_date), 0) AS change
+    SELECT *,
+        coalesce(total_cases - lag(total_cases) OVER (PARTITION BY province_state ORDER BY report_date), 0) AS change
     FROM totals
 )
 SELECT * EXCLUDE (change), greatest(change, 0) AS new_cases, change < 0 AS is_correction FROM changes

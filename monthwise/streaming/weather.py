@@ -41,14 +41,17 @@ class NationalWeatherStream(StreamJob):
         self.months = self.latest_rows(
             "months",
             ["obs_month", "indicator"],
-            "obs_month date, indicator string, n_stations bigint, avg_amount double, min_amount double, max_amount double",
+            "obs_month date, indicator string, n_stations bigint, "
+            "avg_amount double, min_amount double, max_amount double",
         )
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         return null_nans(require_values(readings, STATION_MONTH), INDICATORS).writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, readings: DataFrame, epoch: int) -> None:
-        arrived = readings.groupBy(*_VERSION).agg(*each("sum({0})", INDICATORS, "sum_"), *each("count({0})", INDICATORS, "n_"))
+        arrived = readings.groupBy(*_VERSION).agg(
+            *each("sum({0})", INDICATORS, "sum_"), *each("count({0})", INDICATORS, "n_")
+        )
         # Sorted files let the read below skip the months that it does not need.
         self.tallies.upsert(arrived.withColumn("epoch", F.lit(epoch)).sortWithinPartitions("obs_month"), epoch)
         stored = self.tallies.stored()
@@ -60,7 +63,9 @@ class NationalWeatherStream(StreamJob):
         statistics = stations.groupBy("obs_month").agg(
             *each("struct(count({0}) AS n, avg({0}) AS mean, min({0}) AS low, max({0}) AS high)", INDICATORS)
         )
-        rows = measure_rows(INDICATORS, n_stations="{0}.n", avg_amount="{0}.mean", min_amount="{0}.low", max_amount="{0}.high")
+        rows = measure_rows(
+            INDICATORS, n_stations="{0}.n", avg_amount="{0}.mean", min_amount="{0}.low", max_amount="{0}.high"
+        )
         self.months.upsert(statistics.select("obs_month", F.lit(epoch).alias("epoch"), rows), epoch)
 
     def result(self) -> DataFrame:

@@ -34,7 +34,8 @@ RAW_FILES = {
     "epidemic/2021-02-02/readme.csv": "note\nneither kind\n",
     "matrix/2022-04-05/outlook.csv": (
         "Mnemonic,New Mnemonic,Short Label,2022-01-01,2022-02-01,2022-03-01,2022-04-01\n"
-        "m1,x1,one,3,0,1,\nm2,x2,two,4,0,1,\nm3,x3,three,0,3,,\nm4,x4,four,12,4,1,\nm5,x5,five,,1,1,\nm6,x3,three-bis,9,9,9,\n"
+        "m1,x1,one,3,0,1,\nm2,x2,two,4,0,1,\nm3,x3,three,0,3,,\n"
+        "m4,x4,four,12,4,1,\nm5,x5,five,,1,1,\nm6,x3,three-bis,9,9,9,\n"
     ),
     "matrix/2022-04-05/zz Pricing and Purchasing.csv": "New Mnemonic,1/1/2022,2/1/2022\nx2,7,8\n",
     "price/2023-03-02/watchlist.csv": (

@@ -75,11 +75,18 @@ class _OddFeeds(random.Random):
             values = [warmth, warmth - self.uniform(2, 8), warmth + self.uniform(2, 8), *self.sample(range(99), 4)]
             measured = [None] * 7 if self.random() < 0.04 else [self.measure(value) for value in values]
             rows.append((station, self.maybe(date), self.choice(batches), *measured))
-        return [*rows, *rows[:40], ("old", month(3), batches[0], *[1.0] * 7), (None, None, day("2023-06-02"), *[None] * 7)]
+        return [
+            *rows,
+            *rows[:40],
+            ("old", month(3), batches[0], *[1.0] * 7),
+            (None, None, day("2023-06-02"), *[None] * 7),
+        ]
 
     def weather_stations(self) -> list:
         stations = ["HUB"] * 5 + [*ODD_TEXTS[:9], *ODD_TEXTS[:4], "old", "never", None]
-        return self.numbered([(station, "city", self.choice(["AA", "BB", "CC", "DD", "??", None])) for station in stations])
+        return self.numbered(
+            [(station, "city", self.choice(["AA", "BB", "CC", "DD", "??", None])) for station in stations]
+        )
 
     def state_regions(self) -> list:
         return [
@@ -100,7 +107,9 @@ class _OddFeeds(random.Random):
             country = self.choice(["US"] * 12 + ["us", "Elsewhere", None])
             total = 40 * offset + self.randrange(-90, 60)
             date = day("2020-12-20") + dt.timedelta(offset)
-            rows.append((day(self.choice(batches)), country, state, self.maybe(date), self.maybe(total), self.maybe(offset)))
+            rows.append(
+                (day(self.choice(batches)), country, state, self.maybe(date), self.maybe(total), self.maybe(offset))
+            )
         return rows
 
     def case_reports(self) -> list:
@@ -110,7 +119,9 @@ class _OddFeeds(random.Random):
         return self.numbered(rows + falling)
 
     def vaccine_reports(self) -> list:
-        return self.numbered(self._reports(200, ["2021-02-01", *["2021-03-01"] * 8, "2021-04-01"], "Indian Health Services"))
+        return self.numbered(
+            self._reports(200, ["2021-02-01", *["2021-03-01"] * 8, "2021-04-01"], "Indian Health Services")
+        )
 
     def risk_metrics(self) -> list:
         rows = [("UNITED STATES", "EMPTY", None, 0, None)]
@@ -118,7 +129,15 @@ class _OddFeeds(random.Random):
             state = self.key("HOT", "Hot", "ÖST É", "A,B", "TWO\nLINES", "NA", "", "z_total", "RECOVERED")
             date = day("2020-12-10") + dt.timedelta(self.randrange(60))
             country = self.choice(["UNITED STATES"] * 9 + ["US", None])
-            rows.append((country, state, self.maybe(date), self.maybe(self.randrange(500, 900), 0.2), self.measure(self.random())))
+            rows.append(
+                (
+                    country,
+                    state,
+                    self.maybe(date),
+                    self.maybe(self.randrange(500, 900), 0.2),
+                    self.measure(self.random()),
+                )
+            )
         return self.numbered(rows)
 
     def _sheet(self, batch: str, name: str, headings: Sequence[str | None], count: int, ragged: bool = False) -> list:
@@ -129,7 +148,9 @@ class _OddFeeds(random.Random):
             amounts = [round(scale * (point + self.gauss(0, noise)) + 50, 3) for point in self.choice(trends)]
             if number % 5 == 4:
                 amounts = [self.measure(amount) for amount in amounts[:-1]] + [None]
-            cells = list(zip(headings, {7: [0.0] * 99, 8: [2.5] * 99, 11: [math.inf] * 99}.get(number, amounts), strict=False))
+            cells = list(
+                zip(headings, {7: [0.0] * 99, 8: [2.5] * 99, 11: [math.inf] * 99}.get(number, amounts), strict=False)
+            )
             if ragged and number % 3 == 0:
                 cells = self.sample(cells, len(cells) - self.randrange(2))
             code = self.choice([f"s{number}"] * 6 + [None, "s1", "Month_Starting_Date", self.choice(ODD_TEXTS)])
@@ -159,11 +180,15 @@ class _OddFeeds(random.Random):
         for batch, name, count in [*files, ("2023-06-01", "repeats.csv", 2), ("2023-07-01", "bad.csv", 2)]:
             for ticker in ["^QZ9X", *ODD_TEXTS][:count]:
                 for offset in self.sample([*range(25), *range(62, 75)], self.choice([4, 30, 30])):
-                    moment = str(day("2023-01-01") + dt.timedelta(offset)) + self.choice(["", "T23:30:00-08:00", " 00:00+09"])
+                    moment = str(day("2023-01-01") + dt.timedelta(offset)) + self.choice(
+                        ["", "T23:30:00-08:00", " 00:00+09"]
+                    )
                     prices = [self.measure(self.choice([0, *[self.uniform(9, 11)] * 15])) for _ in range(2)]
                     rows.append((self.maybe(ticker, 0.02), self.maybe(moment, 0.02), day(batch), name, *prices))
         repeats = [("X", "2023-01-02", day("2023-06-01"), "repeats.csv", price, 1.0) for price in (None, math.nan, 2.0)]
-        bad = [("X", text, day("2023-07-01"), "bad.csv", 1.0, 1.0) for text in ("", "2023-1-5", "2023-02-30", "2023-02-30")]
+        bad = [
+            ("X", text, day("2023-07-01"), "bad.csv", 1.0, 1.0) for text in ("", "2023-1-5", "2023-02-30", "2023-02-30")
+        ]
         return rows + repeats + bad
 
     def _body(self, header: Sequence[str], dates: Sequence[str], ragged: bool = True) -> str:
@@ -219,8 +244,16 @@ class _OddFeeds(random.Random):
             "loose.csv": self._body(["date", "A"], quarters),
         }
         listed = {f"raw-data/{path}": body for path, body in bodies.items()}
-        outputs = ["dated/3/x.parquet", "dated/2/x.csv", "dated/1/deeper/x.parquet", "macro/a é/x.csv", "macro/gap/x.parquet"]
-        listed |= dict.fromkeys([*[f"transformed-data/{path}" for path in outputs], "cleaned-data/quarterly/1/q.parquet"])
+        outputs = [
+            "dated/3/x.parquet",
+            "dated/2/x.csv",
+            "dated/1/deeper/x.parquet",
+            "macro/a é/x.csv",
+            "macro/gap/x.parquet",
+        ]
+        listed |= dict.fromkeys(
+            [*[f"transformed-data/{path}" for path in outputs], "cleaned-data/quarterly/1/q.parquet"]
+        )
         start = dt.datetime(2023, 3, 1, tzinfo=dt.UTC)
         hours = [-400, -1, 0, 1, 743, 744, 1500, 3000]
         return [(path, start + dt.timedelta(hours=self.choice(hours)), body) for path, body in listed.items()]
@@ -236,8 +269,13 @@ class _OddFeeds(random.Random):
             week = self.randrange(178)
             start = day("2020-01-05") + dt.timedelta(7 * week + self.choice([0] * 15 + [3]))
             scores = [self.maybe(round(50 + 30 * math.sin(week * math.pi / 26) + self.gauss(0, 4))) for _ in range(3)]
-            rows.append((self.key("tools", *ODD_TEXTS[:9]), self.maybe(start), month(self.randrange(3), 2023), week, *scores))
-        resent = [(category, start, day("2023-06-01"), index + self.randrange(2), *rest) for category, start, _, index, *rest in rows[:150]]
+            rows.append(
+                (self.key("tools", *ODD_TEXTS[:9]), self.maybe(start), month(self.randrange(3), 2023), week, *scores)
+            )
+        resent = [
+            (category, start, day("2023-06-01"), index + self.randrange(2), *rest)
+            for category, start, _, index, *rest in rows[:150]
+        ]
         return rows + resent + rows[:1] * 50
 
     def web_reports(self) -> list:
@@ -248,8 +286,12 @@ class _OddFeeds(random.Random):
             site = self.key("bazaar.example", "Group Average", "bazaar.example-NA", *ODD_TEXTS[:9])
             period = self.maybe(month(self.randrange(16), 2021))
             channel = self.maybe(self.choice(["Direct", "Organic Search", "Paid Search", "Social", "direct", ""]))
-            traffic = self.choice(["<5,000.00", "N/A", "1,000", "10", "10.0", "inf", "", None, str(self.randrange(9999))])
+            traffic = self.choice(
+                ["<5,000.00", "N/A", "1,000", "10", "10.0", "inf", "", None, str(self.randrange(9999))]
+            )
             measures = [self.measure(self.uniform(0, 1e8)) for _ in range(3)]
             segment = self.maybe(self.choice(ODD_TEXTS), 0.3)
-            rows.append((month(self.randrange(2), 2023), self.choice(names), site, period, segment, *measures, channel, traffic))
+            rows.append(
+                (month(self.randrange(2), 2023), self.choice(names), site, period, segment, *measures, channel, traffic)
+            )
         return self.numbered(rows)

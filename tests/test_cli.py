@@ -70,7 +70,12 @@ def test_matrix(spark, lake):
 
 def test_prices(lake):
     assert csv_files(lake.path("cleaned-data/price/sheets")) == [
-        [["Date", "Alpha", "B.X"], ["2023-01-03", "11.0", ""], ["2023-01-04", "21.0", "5.0"], ["2023-03-01", "31.0", ""]]
+        [
+            ["Date", "Alpha", "B.X"],
+            ["2023-01-03", "11.0", ""],
+            ["2023-01-04", "21.0", "5.0"],
+            ["2023-03-01", "31.0", ""],
+        ]
     ]
     assert csv_files(lake.path("transformed-data/price/sheets")) == [
         [["Date", "Alpha", "B.X"], ["2023-01-01", "11.0", "5.0"], ["2023-02-01", "", ""], ["2023-03-01", "31.0", ""]]
@@ -102,7 +107,9 @@ def test_only_a_search_row_with_the_same_index_is_a_repeat(spark, lake):
 
 
 def test_web_in_wide_form(spark, lake):
-    (row,) = wide_sites(spark.table("worked.web_transformed"), ["shop.example"], {"shop.example": "shop_traffic"}).collect()
+    (row,) = wide_sites(
+        spark.table("worked.web_transformed"), ["shop.example"], {"shop.example": "shop_traffic"}
+    ).collect()
     assert (row["SW_visits_shop.example-Tools"], row["shop_traffic"], len(row)) == (7, 12500, 6)
 
 
@@ -138,7 +145,9 @@ def test_a_failing_job_fails_the_command_but_not_the_other_jobs(spark, tmp_path,
     files["raw-data/dated/2020-04-01/bad.csv"] = "Date,A\nsoon,1\n"
     lake = Lake(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"), "failing_")
     assert command(lake, "run", "weather_monthly", "dated_series_monthly") == 1
-    reports = spark.sql("SELECT job_name, output_rows, pending_batches, error LIKE '%state_regions%' FROM failing_run_reports")
+    reports = spark.sql(
+        "SELECT job_name, output_rows, pending_batches, error LIKE '%state_regions%' FROM failing_run_reports"
+    )
     assert_rows(reports, [("weather_monthly", None, None, True), ("dated_series_monthly", 4, 1, None)])
     assert command(lake, "problems", "all") == 0
     assert "bad.csv\tunreadable date: soon" in capsys.readouterr().out

@@ -39,7 +39,11 @@ def test_slashed_dates_put_the_month_first(apply):
 
 
 @pytest.mark.parametrize(
-    ("parse", "bad"), [(dates.parse_iso_date, "3/1/2022"), (dates.quarter_end, "2010Q5"), (dates.parse_any_date, "Total")]
+    ("parse", "bad"), [
+        (dates.parse_iso_date, "3/1/2022"),
+        (dates.quarter_end, "2010Q5"),
+        (dates.parse_any_date, "Total"),
+    ]
 )
 def test_strict_parsers_name_the_bad_text(apply, parse, bad):
     with pytest.raises(SparkRuntimeException, match=f"unreadable date: {bad}"):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from monthwise.plans.features.publish import merge_new_runs
 from monthwise.plans.features.store import merge_deliveries
 from monthwise.plans.jobs import JOBS
 from monthwise.plans.matrix.dictionary import open_dictionary, upsert_dictionary
@@ -25,7 +26,9 @@ from tests.test_sources import WRITE_FAILURE, failing
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return dataclasses.replace(Lake.scratch(spark, write_files(tmp_path / "in", DELIVERIES)), output_root=str(tmp_path / "out"))
+    return dataclasses.replace(
+        Lake.scratch(spark, write_files(tmp_path / "in", DELIVERIES)), output_root=str(tmp_path / "out")
+    )
 
 
 def deliver(lake: Lake, files: dict[str, str]) -> None:
@@ -47,7 +50,12 @@ class LakeThatStops(Lake):
 
 
 @pytest.mark.parametrize(
-    ("name", "rows"), [("weather_monthly", 2), ("matrix_features", 5), ("macro_aligned", 6), ("dated_series_monthly", 4)]
+    ("name", "rows"), [
+        ("weather_monthly", 2),
+        ("matrix_features", 5),
+        ("macro_aligned", 6),
+        ("dated_series_monthly", 4),
+    ]
 )
 def test_a_stopped_run_marks_nothing_and_the_restart_replaces_its_output(lake, name, rows):
     job = JOBS[name]
@@ -91,7 +99,13 @@ def test_a_batch_waits_for_its_second_input(lake):
 @pytest.mark.parametrize(
     ("name", "path", "text", "reason", "rows"),
     [
-        ("market_monthly", "price/2023-03-02/x.csv", "Date,colname,open,close\n" + "2023-01-03,Z,1,1\n" * 2, "repeated day", 6),
+        (
+            "market_monthly",
+            "price/2023-03-02/x.csv",
+            "Date,colname,open,close\n" + "2023-01-03,Z,1,1\n" * 2,
+            "repeated day",
+            6,
+        ),
         ("matrix_features", "matrix/2022-04-05/x.csv", "New Mnemonic,Total\nx,1\n", "unreadable heading: Total", 5),
         ("matrix_features", "matrix/2022-04-05/x.csv", "Name,1/1/2022\nx,1\n", "missing column New Mnemonic", 5),
         ("quarterly_series_monthly", "quarterly/2011-01-01/x.csv", "date,A\n2010Q5,1\n", "unreadable date: 2010Q5", 3),
@@ -170,6 +184,20 @@ def test_the_feature_store_keeps_the_newest_delivery_and_survives_a_failed_merge
     )
 
 
+def test_only_feeds_with_new_runs_are_merged_into_the_feature_store(lake):
+    dated = JOBS["dated_series_monthly"]
+    dated.run(lake)
+    JOBS["quarterly_series_monthly"].run(lake)
+    assert merge_new_runs(lake).count() == 5
+    untouched = fingerprint(lake.path("features/store/quarterly"))
+
+    deliver(lake, {"dated/2020-04-01/a.csv": "Date,A\n2020-02-29,7\n2020-03-31,8\n"})
+    dated.run(lake)
+    stored = merge_new_runs(lake).where("feed = 'dated'").selectExpr("month(month_start)", "amount")
+    assert_rows(stored, [(1, 2), (2, 7), (3, 8)])
+    assert fingerprint(lake.path("features/store/quarterly")) == untouched
+
+
 def test_jobs_without_any_delivery_register_empty_tables(spark, tmp_path):
     lake = Lake.scratch(spark, write_archive(tmp_path, {}))
     for job in JOBS.values():

@@ -45,7 +45,9 @@ def test_tiling_finds_exactly_the_correlated_pairs_and_their_groups(tight):
     pairs = [(int(a), int(b)) for a, b in np.argwhere(np.triu(np.abs(exact) >= 0.95, 1))]
     assert 100 < len(pairs) < 1500
     table = as_frame(tight, series)
-    assert_rows(correlation.correlated_pairs(table, ["scope"], "id", 0.95), [("sheet", a, b, exact[a, b]) for a, b in pairs])
+    assert_rows(
+        correlation.correlated_pairs(table, ["scope"], "id", 0.95), [("sheet", a, b, exact[a, b]) for a, b in pairs]
+    )
     leaders = correlation.correlation_leaders(table, ["scope"], "id", 0.95)
     assert_rows(leaders.drop("scope"), brute_force_leaders(pairs).items())
 
@@ -67,7 +69,9 @@ def test_hashing_finds_nearly_all_positive_pairs_and_no_others(spark):
 
 def test_components_follow_long_chains(frame):
     nodes = random.Random(4).sample(range(1000), 60)
-    links = [(max(pair), min(pair)) for chain in (nodes[:45], nodes[45:]) for pair in zip(chain, chain[1:], strict=False)]
+    links = [
+        (max(pair), min(pair)) for chain in (nodes[:45], nodes[45:]) for pair in zip(chain, chain[1:], strict=False)
+    ]
     expected = brute_force_leaders(links)
     assert_rows(connected_components(frame(links, "node long, leader long"), []), expected.items())
     assert dict(zip(*lowest_linked(*np.array(links).T), strict=True)) == expected
@@ -77,7 +81,9 @@ def test_least_squares_fits_each_group_and_refuses_dependent_features(frame):
     points = np.random.default_rng(5).standard_normal((40, 4)) + [0, 100, -5, 3]
     rows = [("good", *point) for point in points.tolist()]
     rows += [("collinear", a, 0.1 * a + 7, c, y) for a, _, c, y in points.tolist()] + [("short", 1.0, 2.0, 3.0, 4.0)]
-    fits = least_squares(frame(rows, "key string, a double, b double, c double, y double"), ["key"], "y", ["a", "b", "c"])
+    fits = least_squares(
+        frame(rows, "key string, a double, b double, c double, y double"), ["key"], "y", ["a", "b", "c"]
+    )
     solution, squares, *_ = np.linalg.lstsq(np.c_[np.ones(40), points[:, :3]], points[:, 3])
     assert_rows(
         fits.select("key", "intercept", "slope_a", "slope_b", "slope_c", "residual_variance"),
@@ -88,7 +94,9 @@ def test_least_squares_fits_each_group_and_refuses_dependent_features(frame):
 @pytest.mark.parametrize(("distinct", "used"), [(1, 1), (2, 2), (4, 4), (5, 4)])
 def test_kmeans_uses_every_cluster_that_distinct_points_can_fill(frame, distinct, used):
     values = [0.1] * 30 + [10.0 * step for step in range(1, distinct)]
-    points = frame([(number, [value, 1.0], value) for number, value in enumerate(values)], "id int, v array<double>, s double")
+    points = frame(
+        [(number, [value, 1.0], value) for number, value in enumerate(values)], "id int, v array<double>, s double"
+    )
     assert kmeans(points, "id", "v", "s", 4).agg(F.count_distinct("cluster_no")).first()[0] == used
 
 

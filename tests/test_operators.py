@@ -69,7 +69,9 @@ def test_salting_a_full_join_changes_no_row(tight, hot_sizes):
     expected = [(key, a, b) for key, a in left for other, b in right if key == other]
     expected += [(key, a, None) for key, a in left if key not in dict(right)]
     expected += [(key, None, b) for key, b in right if key not in dict(left)]
-    merged = joins.merge_panels(small_frame(tight, left, "k string, a int"), small_frame(tight, right, "k string, b int"), ["k"])
+    merged = joins.merge_panels(
+        small_frame(tight, left, "k string, a int"), small_frame(tight, right, "k string, b int"), ["k"]
+    )
     assert "_salt" in merged._jdf.queryExecution().analyzed().toString()
     assert_rows(merged, expected)
 
@@ -97,7 +99,9 @@ def test_a_sum_of_nothing_is_zero_but_a_mean_is_null(frame):
 def test_a_snapshot_takes_the_last_value_of_each_column(frame):
     rows = [(day("2021-01-30"), 9, 100, 40), (day("2021-01-31"), None, None, 50), (day("2021-01-31"), 2, None, 45)]
     table = frame(rows, "t date, line int, a int, b int").withColumn("size", F.lit(10))
-    assert_rows(aggregates.period_snapshot(table, [], "t", ["line"], ["a", "b"], ["size"]), [(day("2021-01-01"), 100, 50, 30)])
+    assert_rows(
+        aggregates.period_snapshot(table, [], "t", ["line"], ["a", "b"], ["size"]), [(day("2021-01-01"), 100, 50, 30)]
+    )
 
 
 def test_the_first_row_is_kept_whole_on_any_partitioning(frame):
@@ -124,13 +128,17 @@ def test_pivoting_refuses_repeats_and_too_many_columns(spark, frame):
 
 
 def test_aligning_gives_each_series_its_scopes_dates(frame):
-    values = frame([("f", "g", 3, 9.0), ("f", "bare", None, None), ("gone", "g", 1, 1.0)], "f string, s string, t int, v double")
+    values = frame(
+        [("f", "g", 3, 9.0), ("f", "bare", None, None), ("gone", "g", 1, 1.0)], "f string, s string, t int, v double"
+    )
     aligned = reshape.align_series(values, frame([("f", [1, 3])], "f string, dates array<int>"), ["f"], ["s"], "t", "v")
     assert_rows(aligned, [("f", "g", [1, 3], [None, 9]), ("f", "bare", [1, 3], [None, None])])
 
 
 def test_transposing_keeps_the_order_of_more_series_than_fit_one_strip(spark):
-    series = spark.range(1, 401).selectExpr("'f' AS f", "id", "array(7, 8) AS dates", "array(double(id), NULL) AS amounts")
+    series = spark.range(1, 401).selectExpr(
+        "'f' AS f", "id", "array(7, 8) AS dates", "array(double(id), NULL) AS amounts"
+    )
     rows = reshape.date_rows(series.repartition(3), ["f"], "id", "t", "amounts")
     assert_rows(rows, [("f", 7, list(range(1, 401))), ("f", 8, [None] * 400)])
 

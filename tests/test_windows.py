@@ -17,7 +17,9 @@ from tests.comparing import assert_rows
 from tests.odd_archive import day
 
 _random = random.Random(7)
-ROWS = [(_random.choice(["hot"] * 6 + ["a", "b", None]), t, _random.choice([None] * 4 + [1, 1, 2, 5])) for t in range(60)]
+ROWS = [
+    (_random.choice(["hot"] * 6 + ["a", "b", None]), t, _random.choice([None] * 4 + [1, 1, 2, 5])) for t in range(60)
+]
 GROUPS = [[row for row in ROWS if row[0] == key] for key in ("hot", "a", "b", None)]
 
 both_ways = pytest.mark.parametrize("split", [False, True])
@@ -86,7 +88,10 @@ def test_change_history(table, split):
 
 
 def test_missing_periods_repeat_the_row_before(frame):
-    table = frame([("a", day("2020-12-01"), 1), ("a", day("2021-02-01"), 2), ("b", day("2021-06-01"), 3)], "k string, t date, v int")
+    table = frame(
+        [("a", day("2020-12-01"), 1), ("a", day("2021-02-01"), 2), ("b", day("2021-06-01"), 3)],
+        "k string, t date, v int",
+    )
     assert_rows(
         windows.fill_calendar(table, ["k"], "t", "month"),
         [*[(*row, False) for row in table.collect()], ("a", day("2021-01-01"), 1, True)],
@@ -96,5 +101,7 @@ def test_missing_periods_repeat_the_row_before(frame):
 
 def test_quantile_buckets_are_exact_on_their_edges(frame):
     ranks = [(rank, total) for total in (1, 2, 4, 101, 250, 301) for rank in range(1, total + 1)]
-    expected = [(rank, total, math.ceil(Fraction(100 * (rank - 1), total - 1)) - 1 if rank > 1 else 0) for rank, total in ranks]
+    expected = [
+        (rank, total, math.ceil(Fraction(100 * (rank - 1), total - 1)) - 1 if rank > 1 else 0) for rank, total in ranks
+    ]
     assert_rows(frame(ranks, "r bigint, n bigint").withColumn("bucket", windows.quantile_bucket("r", "n")), expected)
