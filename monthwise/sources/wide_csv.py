@@ -66,28 +66,35 @@ class WideSheets:
         With ``replace_all``, no other sheet stays under ``path``.
         """
         sheet = [*self.scope, "sheet_no"]
-        folders = {key: path_safe(F.col(key).cast("string")) for key in self.scope}
-        fields = layout.withColumn("heading", csv_field("column_name"))
-        # The header is the piece without a day. Numbers become text here, while a sheet is still spread over tasks.
-        pieces = series_strips(fields, sheet, "column_no", "heading").selectExpr(
-            *sheet,
-            "strip_no",
-            """inline(concat(
-                array(struct(date(NULL) AS day, array_join(strip.heading, ',') AS text)),
-                transform(dates, (day, place) -> struct(
-                    day AS day, array_join(transform(strip, one -> string(one.amounts[place])), ',', '') AS text))))""",
-        )
         first_field = f"coalesce(string(day), {sql_text(self.date_header)})"
+        line = f"concat_ws(',', {first_field}, sort_array(collect_list(struct(strip_no, text))).text) AS line"
         (
-            pieces.withColumns(folders)
+            self._pieces(layout)
             .repartition(task_count(layout.sparkSession), *sheet)
             .groupBy(*sheet, "day")
-            .agg(
-                F.expr(f"concat_ws(',', {first_field}, sort_array(collect_list(struct(strip_no, text))).text) AS line")
-            )
+            .agg(F.expr(line))
             .sortWithinPartitions(*sheet, F.asc_nulls_first("day"))
             .drop("day")
             .write.partitionBy(*sheet)
             .options(partitionOverwriteMode="static" if replace_all else "dynamic", **_VERBATIM)
             .csv(path, mode="overwrite")
         )
+
+    def _pieces(self, layout: DataFrame) -> DataFrame:
+        """The ``text`` of each strip of columns on each ``day``, which is null for the header.
+
+        Numbers become text here, while a sheet is still spread over many tasks.
+        """
+        fields = layout.withColumn("heading", csv_field("column_name"))
+        strips = series_strips(fields, [*self.scope, "sheet_no"], "column_no", "heading")
+        # The folder names pass through a generator: the writer loses the order of lines if one is a known constant.
+        folders = F.struct(*[path_safe(F.col(key).cast("string")).alias(key) for key in self.scope])
+        return strips.select(F.inline(F.array(folders)), "sheet_no", "strip_no", "dates", "strip").selectExpr(
+            *self.scope,
+            "sheet_no",
+            "strip_no",
+            """inline(concat(
+                array(struct(date(NULL) AS day, array_join(strip.heading, ',') AS text)),
+                transform(dates, (day, place) -> struct(
+                    day AS day, array_join(transform(strip, one -> string(one.amounts[place])), ',', '') AS text))))""",
+        )
