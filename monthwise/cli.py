@@ -21,7 +21,7 @@ from monthwise.plans.weather.extract import extract_and_transform
 from monthwise.plans.web.monthly import SEGMENTED_SITE, WebJob
 from monthwise.session import build_session
 from monthwise.sources.lake import Lake
-from monthwise.sources.storage import exists
+from monthwise.storage import exists
 
 ALL_JOBS = "all"
 

@@ -28,7 +28,7 @@ def csv_records(body: ColumnOrName) -> Column:
         return F.when(F.exists(lines, leaves_quote_open), matched).otherwise(F.filter(lines, is_not_blank))
 
     # Splitting is several times faster than matching. Wrapping the lines in an array has them split only once.
-    plain = F.replace(F.ltrim(body, F.lit(BYTE_ORDER_MARK)), F.lit("\r"), F.lit("\n"))
+    plain = F.replace(F.btrim(body, F.lit(BYTE_ORDER_MARK)), F.lit("\r"), F.lit("\n"))
     return F.transform(F.array(F.split(plain, "\n")), records)[0]
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.text import ColumnOrName, as_column
 
+# The usual form of a number, which is quick to match and cannot overflow, and the general one.
+_SHORT_DECIMAL = r"^-?\d{1,99}+\.?+\d{0,99}+\z"
 _DECIMAL = r"^[ \t]*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[ \t]*+\z"
 
 
@@ -32,7 +34,8 @@ def finite(value: ColumnOrName) -> Column:
 def parse_decimal(text: ColumnOrName) -> Column:
     """The finite decimal number in ``text``, else null. A plain cast would also accept ``1d`` and ``NaN``."""
     text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_SHORT_DECIMAL), number).when(text.rlike(_DECIMAL), finite(number))
 
 
 def decode_censored(text: ColumnOrName, tokens: Mapping[str, float]) -> Column:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.execution import materialize
 from monthwise.operators.windows import number_rows
-from monthwise.sources.storage import materialize
 
 Centres = dict[int, list[float]]
 

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.execution import materialize
 from monthwise.operators.joins import enrich
-from monthwise.sources.storage import materialize
 
 
 def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:

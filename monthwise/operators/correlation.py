@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from monthwise.execution import materialize
 from monthwise.operators.components import connected_components
 from monthwise.operators.joins import enrich, enrich_required
-from monthwise.operators.kernels import lowest_linked, unit_rows
+from monthwise.operators.kernels import linked_pairs, lowest_linked, unit_rows
 from monthwise.operators.windows import number_rows
 from monthwise.settings import TILE_SERIES, task_count
-from monthwise.sources.storage import materialize
 
 _COEFFICIENTS = 8
 _CELLS_PER_RADIUS = 2
@@ -40,21 +40,21 @@ def correlated_pairs(series: DataFrame, scope: Sequence[str], name: str, thresho
     ``name`` identifies a series in its scope; ``series_a`` is the lower of the two. Constant series have no pairs.
     """
     kind = series.schema[name].dataType.simpleString()
-    found = _compare_tiles(
-        series, scope, name, threshold, lambda *pairs: pairs, f"a {kind}, b {kind}, correlation double"
-    )
+    found = _compare_tiles(series, scope, name, threshold, linked_pairs, f"a {kind}, b {kind}, correlation double")
     return found.selectExpr(*scope, "least(a, b) AS series_a", "greatest(a, b) AS series_b", "correlation")
 
 
 def correlation_leaders(series: DataFrame, scope: Sequence[str], number: str, threshold: float) -> DataFrame:
     """For each series (``node``) that a chain of such pairs ties to a lower ``number``, the lowest (``leader``).
 
-    Two tiles yield at most one link per series, so a large set of copies never yields all its pairs.
+    Of identical series only one is compared, and two tiles yield at most one link per series, so a
+    large set of copies never yields all its pairs.
     """
-    links = _compare_tiles(
-        series, scope, number, threshold, lambda a, b, _: lowest_linked(a, b), "node long, leader long"
-    )
-    return connected_components(links, scope)
+    varying = _varying(series)
+    originals = materialize(varying.groupBy(*scope, "amounts").agg(F.min(number).alias("leader")))
+    copies = enrich(varying, originals, [*scope, "amounts"]).selectExpr(*scope, f"{number} AS node", "leader")
+    links = _compare_tiles(originals, scope, "leader", threshold, lowest_linked, "node long, leader long")
+    return connected_components(links.unionByName(copies.where("node != leader")), scope)
 
 
 def similar_pairs(series: DataFrame, name: str, threshold: float, miss_rate: float = 0.001) -> DataFrame:
@@ -116,25 +116,25 @@ def _close_tiles(tiled: DataFrame, scope: Sequence[str], radius: float) -> DataF
     )
     # Tiles are in order of their cell, so those within reach are a run. It ends at most one tile
     # after the last that lies wholly within reach.
-    in_reach = Window.partitionBy(*scope).orderBy("last_cell").rangeBetween(
-        Window.unboundedPreceding, _CELLS_PER_RADIUS
-    )
-    runs = boxes.withColumn("run_end", F.max("tile").over(in_reach) + 1)
+    by_cell = Window.partitionBy(*scope).orderBy("last_cell")
+    run_end = F.max("tile").over(by_cell.rangeBetween(Window.unboundedPreceding, _CELLS_PER_RADIUS)) + 1
+    runs = boxes.withColumn("run_end", run_end).withColumn("other", F.explode(F.sequence("tile", "run_end")))
     others = boxes.selectExpr(*scope, "tile AS other", "low AS other_low", "high AS other_high")
     gap = " + ".join(
         f"pow(greatest(low[{axis}] - other_high[{axis}], other_low[{axis}] - high[{axis}], 0D), 2)"
         for axis in range(_COEFFICIENTS)
     )
-    candidates = enrich_required(
-        runs.withColumn("other", F.expr("explode(sequence(tile, run_end))")), others, [*scope, "other"]
-    )
+    candidates = enrich_required(runs, others, [*scope, "other"])
     return candidates.where(F.expr(gap) <= radius**2).select(*scope, "tile", "other")
 
 
 def _compare_tiles(
     series: DataFrame, scope: Sequence[str], name: str, threshold: float, summary: Summary, columns: str
 ) -> DataFrame:
-    """Rows of ``columns`` from ``summary(names, names, correlations)`` of the qualifying pairs of each two tiles."""
+    """Rows of ``columns`` from ``summary(names, names, correlations)`` of each two close tiles.
+
+    Correlations that do not qualify are 0 in that matrix.
+    """
     radius = math.sqrt(2 - 2 * threshold) + 1e-6
     tiled = _in_tiles(series, scope, name, radius)
     meetings = _close_tiles(tiled, scope, radius).selectExpr(
@@ -146,9 +146,11 @@ def _compare_tiles(
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         hosts, guests = rows[rows["tile"] == rows["host"]], rows[rows["tile"] == rows["guest"]]
         correlations = np.clip(unit_rows(hosts["amounts"]) @ unit_rows(guests["amounts"]).T, -1, 1)
-        qualifies = np.abs(correlations) >= threshold
-        left, right = np.nonzero(np.triu(qualifies, 1) if len(hosts) == len(rows) else qualifies)
-        values = summary(hosts[name].to_numpy()[left], guests[name].to_numpy()[right], correlations[left, right])
+        links = np.where(np.abs(correlations) >= threshold, correlations, 0)
+        if len(hosts) == len(rows):
+            # A tile that meets itself has each pair twice, and each series with itself.
+            links = np.triu(links, 1)
+        values = summary(hosts[name].to_numpy(), guests[name].to_numpy(), links)
         found = pd.DataFrame(dict(zip(added_names, values, strict=True)))
         return found.assign(**{key: rows[key].iloc[0] for key in scope})
 

@@ -23,15 +23,23 @@ def unit_rows(series: Iterable[np.ndarray]) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def lowest_linked(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For links between ids: each id but the lowest of its connected set, and that lowest id."""
-    ids, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    other_ends = np.roll(ends, len(left))
+def linked_pairs(left_ids: np.ndarray, right_ids: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The two ids and the value of each non-zero entry of the matrix ``links``."""
+    rows, columns = np.nonzero(links)
+    return left_ids[rows], right_ids[columns], links[rows, columns]
+
+
+def lowest_linked(left_ids: np.ndarray, right_ids: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each id that non-zero entries of ``links`` connect to a lower one, and the lowest that they connect it to."""
+    ids, places = np.unique(np.concatenate([left_ids, right_ids]), return_inverse=True)
+    left, right = np.split(places, [len(left_ids)])
+    linked = links != 0
     lowest = np.arange(len(ids))
-    while (lowest[ends] != lowest[other_ends]).any():
-        np.minimum.at(lowest, lowest[ends], lowest[other_ends])
-        while (lowest != lowest[lowest]).any():
-            lowest = lowest[lowest]
+    while (linked & np.not_equal.outer(lowest[left], lowest[right])).any():
+        for own, other, matrix in ((left, right, linked), (right, left, linked.T)):
+            np.minimum.at(lowest, lowest[own], np.where(matrix, lowest[other], len(ids)).min(axis=1))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
     follows = lowest != np.arange(len(ids))
     return ids[follows], ids[lowest[follows]]
 

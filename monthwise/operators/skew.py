@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.execution import materialize
 from monthwise.functions.text import ColumnOrName
 from monthwise.settings import HOT_GROUP_ROWS, task_count
-from monthwise.sources.storage import materialize
 
 SLICE = "_slice"
 POSITION = "_position"

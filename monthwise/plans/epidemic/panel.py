@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.execution import materialize, run_together
 from monthwise.functions.dates import month_start
 from monthwise.functions.numbers import nan_to_null, zero_filled_difference
 from monthwise.functions.text import normalize_key
@@ -25,7 +26,6 @@ from monthwise.operators.windows import (
     zero_first_delta,
 )
 from monthwise.plans.incremental import delivery_days
-from monthwise.sources.storage import materialize, run_together
 from monthwise.sources.tables import load_table
 
 # The home country, as the report feeds and the risk file spell it.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.execution import cached, materialize, run_together
 from monthwise.functions.dates import month_range
 from monthwise.functions.text import quoted
 from monthwise.operators.aggregates import keep_last
@@ -17,7 +18,6 @@ from monthwise.plans.matrix.dictionary import offered_labels
 from monthwise.plans.web.monthly import MEASURES, SITE_MONTH, site_months
 from monthwise.settings import SHEET_COLUMNS
 from monthwise.sources.lake import Lake, Layer
-from monthwise.sources.storage import cached, materialize, run_together
 from monthwise.sources.wide_csv import WideSheets
 
 EXPORT_COLUMNS = Layer(

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.execution import run_together, small_frame
 from monthwise.operators.columns import union_feeds
 from monthwise.operators.filters import keep_values
 from monthwise.plans.features.export import current_labels, export_wide, web_series
@@ -17,7 +18,6 @@ from monthwise.plans.market.reports import BENCHMARK
 from monthwise.plans.matrix.features import MatrixJob
 from monthwise.plans.weather.monthly import WeatherJob
 from monthwise.sources.lake import Lake
-from monthwise.sources.storage import run_together, small_frame
 
 
 def merge_new_runs(lake: Lake) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.execution import materialize, run_together
 from monthwise.operators.aggregates import keep_last
 from monthwise.operators.filters import require_values
 from monthwise.operators.reshape import series_cells
@@ -18,7 +19,6 @@ from monthwise.plans.series.periodic import PERIODIC_JOBS
 from monthwise.sources.catalog import register_partitions
 from monthwise.sources.keyed_table import KeyedTable
 from monthwise.sources.lake import Lake
-from monthwise.sources.storage import materialize, run_together
 
 STORE_TABLE = "feature_store"
 

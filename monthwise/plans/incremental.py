@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.execution import cached, run_together, small_frame
 from monthwise.functions.dates import format_date
 from monthwise.functions.text import path_safe
 from monthwise.operators.columns import union_feeds
@@ -23,7 +24,6 @@ from monthwise.operators.filters import exclude_values, keep_values
 from monthwise.operators.skew import spread_in_order
 from monthwise.sources.lake import Lake, Layer, WideLayer
 from monthwise.sources.ledger import ENTRY, REJECTED, WAITING
-from monthwise.sources.storage import cached, run_together, small_frame
 from monthwise.sources.typed_csv import (
     FAULT,
     CsvFile,

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.execution import materialize
+from monthwise.functions.dates import month_start
 from monthwise.operators.aggregates import keep_last, value_counts
 from monthwise.operators.filters import keep_values
-from monthwise.operators.joins import merge_panels
+from monthwise.operators.joins import keep_matching, merge_panels
 from monthwise.operators.labels import flag_shared_names, read_lookup
 from monthwise.operators.windows import with_previous
-from monthwise.plans.market.monthly import TICKER, dated_quotes
+from monthwise.plans.market.monthly import TICKER, dated_quotes, month_fault, ticker_months
 from monthwise.sources.tables import load_table
 
 # The ticker of the market index that the others are measured against.
@@ -18,15 +20,19 @@ BENCHMARK = "^QZ9X"
 
 
 def file_faults(quotes: DataFrame) -> DataFrame:
-    """Each ticker and day of a file that is a ``bad_date`` or ``repeated``, with its rows and distinct prices."""
-    days = (
-        dated_quotes(quotes)
-        .groupBy(*TICKER, F.expr("left(quote_time, 10)").alias("day_text"))
-        .agg(
-            F.expr("CASE WHEN count(quote_date) = 0 THEN 'bad_date' WHEN count(*) > 1 THEN 'repeated' END AS fault"),
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT struct(open_price, close_price)) AS n_versions"),
-        )
+    """Each ticker and day of a file that is a ``bad_date`` or ``repeated``, with its rows and distinct prices.
+
+    The faulty months are found first, so that only their quotes are shuffled one by one.
+    """
+    key = [*TICKER, "month_start"]
+    faulty_months = materialize(ticker_months(quotes).where(month_fault().isNotNull()).select(*key))
+    suspects = keep_matching(
+        dated_quotes(quotes).withColumn("month_start", month_start("quote_date")), faulty_months, key
+    )
+    days = suspects.groupBy(*TICKER, F.expr("left(quote_time, 10)").alias("day_text")).agg(
+        F.expr("CASE WHEN count(quote_date) = 0 THEN 'bad_date' WHEN count(*) > 1 THEN 'repeated' END AS fault"),
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(DISTINCT struct(open_price, close_price)) AS n_versions"),
     )
     return days.where("fault IS NOT NULL")
 
@@ -52,7 +58,7 @@ def return_features(quotes: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     market = F.broadcast(keep_values(returns, "ticker", [benchmark]).selectExpr("quote_date", "day_return AS market"))
     return (
         returns.join(market, "quote_date", "left")
-        .groupBy("ticker", F.trunc("quote_date", "month").alias("month_start"))
+        .groupBy("ticker", month_start("quote_date").alias("month_start"))
         .agg(
             F.expr("count(*) AS n_returns"),
             F.expr("sum(day_return) AS log_return"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.execution import materialize
 from monthwise.functions.dates import try_iso_date
 from monthwise.functions.text import path_segment, sql_text
 from monthwise.operators.filters import exclude_values, require_values
@@ -21,7 +22,6 @@ from monthwise.operators.series_rows import (
 )
 from monthwise.operators.windows import number_rows
 from monthwise.sources.file_store import block_rows
-from monthwise.sources.storage import materialize
 from monthwise.sources.tables import load_table
 
 SHEET = ("batch", "file_name")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.execution import materialize
 from monthwise.operators.correlation import correlated_pairs, correlation_leaders
 from monthwise.operators.factors import estimate_gaps, leading_factor
 from monthwise.operators.joins import enrich
 from monthwise.operators.reshape import series_cells
 from monthwise.operators.series_rows import drop_incomplete_series
 from monthwise.plans.matrix.sheets import SERIES, SHEET, finite_series, sheet_series
-from monthwise.sources.storage import materialize
 from monthwise.sources.tables import load_table
 
 # Two series that correlate at least this strongly, either way, tell a model the same thing.

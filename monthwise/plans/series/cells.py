@@ -13,7 +13,7 @@ from monthwise.functions.text import path_segment
 from monthwise.operators.skew import has_hot_group
 from monthwise.operators.windows import with_previous
 from monthwise.sources.file_store import FileStore, block_rows, open_store, raw_csv_files
-from monthwise.sources.storage import scratch_folder
+from monthwise.storage import scratch_folder
 
 DateParser = Callable[[str], Column]
 
@@ -36,16 +36,13 @@ def row_cells(rows: DataFrame, dated_only: bool = True) -> DataFrame:
 
     A short row's missing cells are null and a long row's surplus is ignored.
     """
-    # Skipping undated rows here, not by a filter, keeps the optimizer from splitting each line twice.
-    pairs = "IF(obs_date IS NULL, NULL, arrays_zip(header, cells))" if dated_only else "arrays_zip(header, cells)"
+    # All parsing happens inside the generator, because a later filter would repeat any that came after it.
+    pairs = F.arrays_zip("header", F.transform("cells", parse_decimal).alias("amount"))
+    if dated_only:
+        pairs = F.when(F.isnotnull("obs_date"), pairs)
     kept = [name for name in rows.columns if name not in ("header", "cells")]
-    cells = rows.selectExpr(*kept, f"posexplode({pairs})").where("pos + 1 != date_no AND col.header IS NOT NULL")
-    typed = {
-        "column_no": F.expr("pos + 1"),
-        "series_code": F.col("col.header"),
-        "amount": parse_decimal(F.col("col.cells")),
-    }
-    return cells.withColumns(typed).drop("pos", "col")
+    cells = rows.select(*kept, F.posexplode(pairs)).where("pos + 1 != date_no AND col.header IS NOT NULL")
+    return cells.selectExpr(*kept, "pos + 1 AS column_no", "col.header AS series_code", "col.amount")
 
 
 def file_cells(blocks: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.execution import materialize
 from monthwise.operators.aggregates import keep_last
 from monthwise.operators.windows import change_history
 from monthwise.plans.series.cells import row_cells
 from monthwise.plans.series.macro import FEED, macro_rows
 from monthwise.settings import HOT_GROUP_ROWS
 from monthwise.sources.file_store import FileStore, open_store, raw_csv_files
-from monthwise.sources.storage import materialize
 
 CUT_OFFS = tuple(dt.date(2023, month, 1) for month in (3, 4, 5, 6))
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from monthwise.operators.aggregates import value_counts
 from monthwise.operators.columns import union_feeds
 from monthwise.plans.web.monthly import CONVERSION, file_kind
-from monthwise.sources.storage import scratch_folder
 from monthwise.sources.tables import SCHEMAS, load_table
 from monthwise.sources.typed_csv import CsvSchema, read_csv, write_batches
+from monthwise.storage import scratch_folder
 
 
 def input_counts(cases: DataFrame, vaccines: DataFrame, web_reports: DataFrame) -> DataFrame:

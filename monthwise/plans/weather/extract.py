@@ -11,15 +11,16 @@ from monthwise.operators.columns import null_nans
 from monthwise.operators.filters import lookback_window
 from monthwise.plans.weather.monthly import INDICATORS, STATION_MONTH, WeatherJob
 from monthwise.sources.lake import Lake
-from monthwise.sources.storage import scratch_folder
 from monthwise.sources.tables import load_table
 from monthwise.sources.typed_csv import list_batches, read_csv, write_snapshot
+from monthwise.storage import scratch_folder
 
 FIRST_LOAD_MONTHS = 60
 
 # The provider revises recent months, so a refresh reads them again.
 REFRESH_MONTHS = 3
 
+# The run dates of the named queries: a first load and a refresh.
 FIRST_RUN = dt.date(2023, 3, 1)
 SECOND_RUN = dt.date(2023, 5, 31)
 

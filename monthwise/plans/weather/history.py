@@ -12,8 +12,8 @@ from monthwise.operators.reshape import measure_rows
 from monthwise.operators.windows import with_previous
 from monthwise.plans.weather.monthly import INDICATOR_COLUMNS, INDICATORS, STATION_MONTH
 from monthwise.sources.keyed_table import KeyedTable
-from monthwise.sources.storage import scratch_folder
 from monthwise.sources.tables import load_table
+from monthwise.storage import scratch_folder
 
 # Two values that differ by no more than this are the same value, summed in another order.
 REVISION_TOLERANCE = 1e-6

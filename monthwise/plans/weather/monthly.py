@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.execution import materialize, run_together
 from monthwise.operators.aggregates import cross_section_stats, each, group_stats
 from monthwise.operators.columns import null_nans
 from monthwise.operators.filters import require_values
@@ -12,7 +13,6 @@ from monthwise.operators.reshape import measure_rows
 from monthwise.plans.incremental import BatchJob, RawInput
 from monthwise.sources.file_store import CLEANED, TRANSFORMED
 from monthwise.sources.lake import Lake, Layer
-from monthwise.sources.storage import materialize, run_together
 from monthwise.sources.tables import SCHEMAS, load_table
 from monthwise.sources.typed_csv import CsvSchema
 

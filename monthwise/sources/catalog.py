@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from monthwise.functions.text import quoted, sql_text
-from monthwise.sources.storage import absolute_path, make_folder
 from monthwise.sources.typed_csv import READ_OPTIONS
+from monthwise.storage import absolute_path, make_folder
 
 
 def _column_list(fields: Sequence[StructField]) -> str:

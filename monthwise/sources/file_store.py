@@ -15,20 +15,22 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monthwise.execution import empty_frame, materialize, small_frame
 from monthwise.functions.csv_text import csv_fields, csv_records, first_csv_record, is_not_blank, leaves_quote_open
 from monthwise.functions.text import parent_folder
 from monthwise.operators.columns import union_feeds
 from monthwise.operators.joins import drop_matching, enrich
 from monthwise.operators.skew import spread_in_order
 from monthwise.settings import BLOCK_BYTES, WHOLE_FILE_BYTES, task_count
-from monthwise.sources.storage import absolute_path, empty_frame, exists, literal_path, materialize, small_frame
 from monthwise.sources.tables import load_table, table_path
+from monthwise.storage import absolute_path, exists, literal_path
 
 RAW = "raw-data"
 CLEANED = "cleaned-data"
 TRANSFORMED = "transformed-data"
 
 _FILE = ("file_path", "folder", "modified_at")
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class FileStore(Protocol):
@@ -135,6 +137,12 @@ class FolderTree:
             bodies.append(self._located(contents, "string(content) AS body"))
         return union_feeds([_blocks_of_bodies(union_feeds(bodies), by_folder), *parts])
 
+    def arrivals(self) -> DataFrame:
+        """The raw files as a stream of ``file_path``, ``modified_at`` and ``body``: each one once, when it lands."""
+        reader = self.spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        files = reader.schema(_BINARY_FILE).load(f"{self.root}/{RAW}")
+        return self._located(files, "string(content) AS body").select("file_path", "modified_at", "body")
+
     def _relative(self, uri: str) -> Column:
         """A file's URI as a decoded path from the store's root."""
         start = len(absolute_path(self.spark, self.root).rstrip("/")) + 2

@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.execution import empty_frame
 from monthwise.operators.columns import select_or_null
-from monthwise.sources.storage import child_names, empty_frame, write_marker
+from monthwise.storage import child_names, write_marker
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"

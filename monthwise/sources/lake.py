@@ -18,13 +18,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from monthwise.execution import cached, empty_frame, run_together
 from monthwise.sources.catalog import register_table
 from monthwise.sources.file_store import RAW, FileStore, open_store
 from monthwise.sources.ledger import Ledger
-from monthwise.sources.storage import cached, empty_frame, exists, run_together, scratch_folder
 from monthwise.sources.tables import SCHEMAS, load_table, table_path
 from monthwise.sources.typed_csv import CsvSchema, read_csv, write_table
 from monthwise.sources.wide_csv import WideSheets
+from monthwise.storage import exists, scratch_folder
 
 # The headers that side tables have when they come as CSV, and the columns they stand for.
 _SIDE_HEADERS = {

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.execution import empty_frame
 from monthwise.operators.columns import select_or_null
 from monthwise.operators.filters import keep_values
-from monthwise.sources.storage import child_names, empty_frame, exists, make_folder
+from monthwise.storage import child_names, exists, make_folder
 
 DONE = "done"
 ADOPTED = "adopted"

@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from monthwise.execution import empty_frame, small_frame
 from monthwise.functions.csv_text import BYTE_ORDER_MARK, leaves_quote_open
 from monthwise.functions.dates import try_any_date
 from monthwise.functions.text import path_safe, quoted, sql_text
 from monthwise.operators.columns import select_or_null, union_feeds
-from monthwise.sources.storage import absolute_path, child_names, empty_frame, exists, literal_path, small_frame
+from monthwise.storage import absolute_path, child_names, exists, literal_path
 
 # The texts with which suppliers mark a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "null")
@@ -158,25 +159,39 @@ def _with_fault(schema: CsvSchema) -> str:
     return f"{schema.columns}, {FAULT} struct<source string, reason string>"
 
 
+def _scan(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """The fields of files with one header as text columns ``_c0``, ``_c1`` and so on, and where each row was read."""
+    header = files[0].header
+    # Spark logs a warning for each file whose header differs from the schema, so usable names are kept for the scan.
+    uses = Counter(name.lower() for name in header)
+    names = [
+        name if name[:1].isalnum() and uses[name.lower()] == 1 else f"_c{place}" for place, name in enumerate(header)
+    ]
+    return (
+        spark.read.options(**READ_OPTIONS)
+        .options(multiLine=files[0].has_line_breaks, recursiveFileLookup=True)
+        .schema(", ".join(f"{quoted(name)} string" for name in names))
+        .csv([literal_path(file.uri) for file in files])
+        .selectExpr(
+            *[f"{quoted(name)} AS _c{place}" for place, name in enumerate(names)],
+            "_metadata.file_path AS _uri",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _read_order",
+        )
+    )
+
+
 def _read_layout(
     spark: SparkSession, files: Sequence[CsvFile], offsets: Mapping[CsvFile, int], schema: CsvSchema
 ) -> DataFrame:
-    header = files[0].header
-    reader = spark.read.options(**READ_OPTIONS).options(multiLine=files[0].has_line_breaks, recursiveFileLookup=True)
-    texts = reader.schema(", ".join(f"_c{position} string" for position in range(len(header))))
     origins = small_frame(
         spark,
         [(file.uri, file.batch, file.file_name, offsets[file]) for file in files],
         "_uri string, batch date, file_name string, _offset bigint",
     )
-    rows = (
-        texts.csv([literal_path(file.uri) for file in files])
-        .selectExpr("*", "_metadata.file_path AS _uri", "_metadata.file_block_start AS _split")
-        .withColumn("_read_order", F.monotonically_increasing_id())
-        .join(origins, "_uri", "left")
-    )
+    rows = _scan(spark, files).join(origins, "_uri", "left")
 
-    positions = schema.positions(header)
+    positions = schema.positions(files[0].header)
     types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema.columns)}
     if "line_id" in types and "line_id" not in positions:
         # A split has fewer rows than bytes, so numbers counted from its first byte never reach the next split's.

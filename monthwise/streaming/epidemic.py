@@ -14,9 +14,9 @@ from monthwise.operators.filters import keep_values, require_values
 from monthwise.operators.joins import keep_matching, merge_panels
 from monthwise.operators.windows import with_previous
 from monthwise.plans.epidemic.panel import STATE_DAY, domestic, state_cases
-from monthwise.sources.storage import exists, scratch_folder
 from monthwise.sources.tables import load_table
 from monthwise.sources.typed_csv import list_batches, write_table
+from monthwise.storage import exists, scratch_folder
 from monthwise.streaming.runner import StreamJob
 
 _DAY = ("province_state", "report_date")

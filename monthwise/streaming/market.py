@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from monthwise.functions.dates import month_start
 from monthwise.operators.filters import require_values
 from monthwise.plans.market.monthly import dated_quotes
-from monthwise.sources.storage import scratch_folder
 from monthwise.sources.tables import load_table
+from monthwise.storage import scratch_folder
 from monthwise.streaming.runner import StreamJob, upsert_into
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from monthwise.execution import empty_frame, run_together
 from monthwise.operators.aggregates import each
 from monthwise.plans.incremental import delivery_days
 from monthwise.settings import task_count
 from monthwise.sources.keyed_table import KeyedTable
-from monthwise.sources.storage import empty_frame, exists, make_folder, move, run_together, scratch_folder
+from monthwise.storage import exists, make_folder, move, scratch_folder
 
 # The number of micro-batches in which a backfill delivers a table.
 BACKFILL_WAVES = 3

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthwise.plans.search.monthly import CLEANED_COLUMNS, ROW_IDENTITY, as_cleaned
-from monthwise.sources.storage import scratch_folder
 from monthwise.sources.tables import load_table
 from monthwise.sources.typed_csv import write_table
+from monthwise.storage import scratch_folder
 from monthwise.streaming.runner import StreamJob
 
 

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from monthwise.plans.series.cells import file_cells
 from monthwise.sources.file_store import ListedFiles
-from monthwise.sources.storage import scratch_folder
 from monthwise.sources.tables import load_table
+from monthwise.storage import scratch_folder
 from monthwise.streaming.runner import StreamJob
 
 _CELL_COLUMNS = (
@@ -18,7 +18,10 @@ _CELL_COLUMNS = (
 
 
 class FileIngestStream(StreamJob):
-    """Append the cells of each arriving raw file to one long table, exactly once. It needs no state."""
+    """Append the cells of each arriving raw file to one long table, exactly once. It needs no state.
+
+    For a real folder, start it on :meth:`monthwise.sources.file_store.FolderTree.arrivals`.
+    """
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         cells = file_cells(ListedFiles(files).blocks())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from monthwise.execution import materialize
 from monthwise.functions.dates import months_apart
 from monthwise.operators.aggregates import each
 from monthwise.operators.columns import null_nans
@@ -14,8 +15,8 @@ from monthwise.operators.reshape import measure_rows
 from monthwise.plans.weather.extract import REFRESH_MONTHS
 from monthwise.plans.weather.monthly import INDICATORS, STATION_MONTH, reports
 from monthwise.sources.keyed_table import KeyedTable
-from monthwise.sources.storage import materialize, scratch_folder
 from monthwise.sources.tables import load_table
+from monthwise.storage import scratch_folder
 from monthwise.streaming.runner import StreamJob, upsert_into
 
 _VERSION = (*STATION_MONTH, "batch")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -23,6 +25,13 @@ def run_sql(tables: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text. Once ``df`` has been collected, it includes what adaptive execution made of it."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def as_rows(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from monthwise import settings
+from monthwise.execution import small_frame
 from monthwise.session import build_session
-from monthwise.sources.storage import small_frame
 from tests.odd_archive import write_odd_archive
 
 pytest.register_assert_rewrite("tests.comparing")

@@ -151,3 +151,9 @@ def test_a_failing_job_fails_the_command_but_not_the_other_jobs(spark, tmp_path,
     assert_rows(reports, [("weather_monthly", None, None, True), ("dated_series_monthly", 4, 1, None)])
     assert command(lake, "problems", "all") == 0
     assert "bad.csv\tunreadable date: soon" in capsys.readouterr().out
+
+
+def test_a_named_query_runs_on_a_folder_tree(spark, lake, tmp_path, capsys):
+    assert main(["query", "series_quarantine", "--input", lake.input_root, "--output", str(tmp_path)]) == 0
+    set_aside = spark.read.parquet(capsys.readouterr().out.strip()).where("row_no IS NOT NULL")
+    assert_rows(set_aside, [("raw-data/dated/2020-03-01/a.csv", 2, "empty date")])

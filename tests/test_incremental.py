@@ -19,9 +19,9 @@ from monthwise.sources.tables import load_table
 from monthwise.statements import PACKAGE_FOLDER, find_statements
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.deliveries import DELIVERIES, RAW_FILES, WEATHER_HEADER
+from tests.failures import WRITE_FAILURE, LakeThatStops, failing
 from tests.files import fingerprint, write_files
 from tests.odd_archive import day, write_archive
-from tests.test_sources import WRITE_FAILURE, failing
 
 
 @pytest.fixture
@@ -39,16 +39,6 @@ def problems(lake: Lake, job) -> list[tuple]:
     return sorted(tuple(row) for row in lake.ledger(job.name).problems().drop("run_no").collect())
 
 
-class LakeThatStops(Lake):
-    """Stores every transformed row twice and then fails, which is worse than any real half-written output."""
-
-    def write(self, layer, rows) -> None:
-        if "_transformed" not in layer.name:
-            return super().write(layer, rows)
-        super().write(layer, rows.union(rows))
-        raise InterruptedError
-
-
 @pytest.mark.parametrize(
     ("name", "rows"), [
         ("weather_monthly", 2),

@@ -8,13 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from monthwise.execution import small_frame
 from monthwise.operators import correlation
 from monthwise.operators.clustering import kmeans
 from monthwise.operators.components import connected_components
 from monthwise.operators.kernels import lowest_linked
 from monthwise.operators.regression import least_squares
 from monthwise.operators.smoothing import holt_smoothing
-from monthwise.sources.storage import small_frame
 from tests.comparing import assert_rows
 
 
@@ -52,6 +52,15 @@ def test_tiling_finds_exactly_the_correlated_pairs_and_their_groups(tight):
     assert_rows(leaders.drop("scope"), brute_force_leaders(pairs).items())
 
 
+def test_a_crowd_of_copies_joins_the_group_of_its_original(spark):
+    rising, nearly, other = "array(1D, 2D, 4D, 8D)", "array(1D, 2D, 4D, 8.1D)", "array(5D, 0D, 5D, 1D)"
+    amounts = f"CASE id WHEN 0 THEN {nearly} WHEN 1 THEN {other} ELSE {rising} END AS amounts"
+    leaders = correlation.correlation_leaders(
+        spark.range(50_000).selectExpr("1 AS scope", "id", amounts), ["scope"], "id", 0.95
+    )
+    assert_rows(leaders.groupBy("leader").count(), [(0, 49_998)])
+
+
 def test_distant_tiles_are_never_compared(tight):
     tiled = correlation._in_tiles(as_frame(tight, related_series(200, 24, seed=2)), ["scope"], "id", 0.32)
     assert correlation._close_tiles(tiled, ["scope"], 0.32).count() < 0.5 * (50 * 51 / 2)
@@ -74,7 +83,7 @@ def test_components_follow_long_chains(frame):
     ]
     expected = brute_force_leaders(links)
     assert_rows(connected_components(frame(links, "node long, leader long"), []), expected.items())
-    assert dict(zip(*lowest_linked(*np.array(links).T), strict=True)) == expected
+    assert dict(zip(*lowest_linked(*np.array(links).T, np.eye(len(links))), strict=True)) == expected
 
 
 def test_least_squares_fits_each_group_and_refuses_dependent_features(frame):

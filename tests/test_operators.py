@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from monthwise.execution import small_frame
 from monthwise.operators import aggregates, columns, filters, joins, labels, reshape
-from monthwise.sources.storage import small_frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.odd_archive import day
 
 
@@ -56,7 +56,7 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark):
     facts = session.range(0, 30_000, 1, 4).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     joined = joins.enrich(facts, facts.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 30_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)
 
 
 @pytest.mark.parametrize("hot_sizes", [(60, 2), (2, 60), (20, 20), (80, 0), (0, 80)])
@@ -72,7 +72,7 @@ def test_salting_a_full_join_changes_no_row(tight, hot_sizes):
     merged = joins.merge_panels(
         small_frame(tight, left, "k string, a int"), small_frame(tight, right, "k string, b int"), ["k"]
     )
-    assert "_salt" in merged._jdf.queryExecution().analyzed().toString()
+    assert "_salt" in plan_of(merged)
     assert_rows(merged, expected)
 
 

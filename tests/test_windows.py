@@ -10,9 +10,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from monthwise.execution import small_frame
 from monthwise.operators import windows
 from monthwise.operators.skew import SLICE, has_hot_group, slice_rows
-from monthwise.sources.storage import small_frame
 from tests.comparing import assert_rows
 from tests.odd_archive import day
 
