@@ -14,12 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.joins import enrich
-from monthwise.operators.kernels import conditional_fill, gap_precision, leading_component, square, unit_rows
+from monthwise.operators.kernels import conditional_fill, gap_models, leading_component, square, unit_rows
 from monthwise.settings import TILE_SERIES
 
-# In estimating gaps, the assumption of a random walk weighs as much as this many related series.
-PRIOR_SERIES = 10.0
-
 
 def _in_blocks(series: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Gather series into arrays of ``members``. Line ids are unique, so a block's range of ids bounds its size."""
@@ -63,7 +60,7 @@ def leading_factor(series: DataFrame, scope: Sequence[str]) -> DataFrame:
 def estimate_gaps(series: DataFrame, complete: DataFrame, scope: Sequence[str]) -> DataFrame:
     """For the series with gaps, add the arrays ``estimates`` and ``errors``, which are set at the gaps.
 
-    A series is taken as a draw from a Gaussian whose covariance is that of the sheet's ``complete``
+    A series is taken as a draw from a Gaussian whose covariance is partly that of the sheet's ``complete``
     series, at its own level and scale. A gap's estimate is its mean given the series' other amounts.
     """
 
@@ -72,8 +69,8 @@ def estimate_gaps(series: DataFrame, complete: DataFrame, scope: Sequence[str])
         results = []
         for block, gram in zip(blocks, grams, strict=True):
             related = np.zeros((len(block[0]),) * 2) if gram is None else square(gram)
-            precision = gap_precision(related, PRIOR_SERIES)
-            filled = [conditional_fill(amounts.astype(float), precision) for amounts in block]
+            models = gap_models(related)
+            filled = [conditional_fill(amounts.astype(float), *models) for amounts in block]
             results.append([list(column) for column in zip(*filled, strict=True)])
         return pd.DataFrame(results, columns=["estimates", "errors"])
 

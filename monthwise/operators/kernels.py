@@ -14,6 +14,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The candidate shares of a series' variance that are its own, and the shares of that which are noise.
+_OWN_SHARES = (0.03, 0.3, 0.9)
+_NOISE_SHARES = (0.02, 0.3, 0.95)
+
 
 def unit_rows(series: Iterable[np.ndarray]) -> np.ndarray:
     """Non-constant series, centred and scaled to length 1, so that their dot products are correlations."""
@@ -56,30 +60,50 @@ def leading_component(gram: np.ndarray) -> tuple[np.ndarray, float]:
     return scores * np.sign(scores[np.abs(scores).argmax()]), variances[-1] / np.trace(gram)
 
 
-def gap_precision(gram: np.ndarray, prior_series: float) -> np.ndarray:
-    """The inverse covariance between dates: that of the related series, blended with that of a noisy random walk.
+def gap_models(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Candidate inverse covariances between dates, stacked, and their log determinants.
 
-    With few related series the walk prevails and estimates come close to linear interpolation. The
-    constant term leaves a series' own level free.
+    Each blends the covariance of the related series with a series' own movement: a random walk plus
+    noise. A pure walk gives linear interpolation. The constant term leaves a series' level free.
     """
     size = len(gram)
     steps = np.arange(size)
     centring = np.eye(size) - 1 / size
-    walk = centring @ np.minimum.outer(steps, steps) @ centring + 0.5 * np.eye(size)
-    covariance = (gram + prior_series * walk / np.trace(walk)) / (np.trace(gram) + prior_series)
-    return np.linalg.inv(covariance + 100.0)
-
-
-def conditional_fill(amounts: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The expected value and standard error of each non-finite amount, given the finite ones; NaN elsewhere."""
+    walk = centring @ np.minimum.outer(steps, steps) @ centring
+    shared, walk, noise = (part / max(np.trace(part), 1) for part in (gram, walk, np.eye(size)))
+    blends = [
+        (1 - own) * shared + own * (
+            (1 - noisy) * walk + noisy * noise
+        ) for own in _OWN_SHARES for noisy in _NOISE_SHARES
+    ]
+    precisions = np.linalg.inv(np.stack(blends) + 100.0)
+    return precisions, np.linalg.slogdet(precisions)[1]
+
+
+def conditional_fill(
+    amounts: np.ndarray, precisions: np.ndarray, log_dets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The expected value and standard error of each non-finite amount, given the finite ones; NaN elsewhere.
+
+    The models of :func:`gap_models` are averaged by how likely each makes the finite amounts.
+    """
     known = np.isfinite(amounts)
+    gaps = np.flatnonzero(~known)
     estimates, errors = np.full((2, len(amounts)), np.nan)
-    if known.any():
-        level = amounts[known].mean()
-        centred = np.where(known, amounts - level, 0.0)
-        spread = np.linalg.inv(precision[np.ix_(~known, ~known)])
-        centred[~known] = -spread @ precision[~known] @ centred
-        estimates[~known] = centred[~known] + level
-        if known.sum() > 1:
-            errors[~known] = np.sqrt(np.diag(spread) * max(centred @ precision @ centred, 0.0) / (known.sum() - 1))
+    if not known.any():
+        return estimates, errors
+    level, scale, freedom = amounts[known].mean(), np.ptp(amounts[known]), known.sum() - 1
+    if scale == 0:
+        estimates[gaps], errors[gaps] = amounts[known][0], 0.0 if freedom else np.nan
+        return estimates, errors
+
+    filled = np.tile(np.where(known, (amounts - level) / scale, 0.0), (len(precisions), 1))
+    spreads = np.linalg.inv(precisions[:, gaps[:, None], gaps])
+    filled[:, gaps] = -np.einsum("mij,mj->mi", spreads, precisions[:, gaps] @ filled[0])
+    variances = (filled * (precisions @ filled[:, :, None])[:, :, 0]).sum(axis=1) / freedom
+    fits = (log_dets + np.linalg.slogdet(spreads)[1] - freedom * np.log(variances)) / 2
+    weights = np.exp(fits - fits.max())
+    weights /= weights.sum()
+    estimates[gaps] = level + scale * (weights @ filled[:, gaps])
+    errors[gaps] = scale * np.sqrt((weights * variances) @ np.diagonal(spreads, axis1=1, axis2=2))
     return estimates, errors
