@@ -35,8 +35,6 @@ from monthwise.sources.typed_csv import (
     write_batches,
 )
 
-Problem = tuple[dt.date, str, str | None, str]
-
 
 class Job(ABC):
     """One feed's way from raw deliveries to its ``layers``, of which the last is the transformed one."""
@@ -89,7 +87,7 @@ def delivery_days(rows: DataFrame) -> list[dt.date]:
 
 
 def as_problems(rows: DataFrame, status: str, batch: str = "batch", source: str = "file_name") -> DataFrame:
-    """Ledger entries from rows that have a ``reason``."""
+    """Ledger entries from rows that have a ``reason``. ``batch`` and ``source`` are SQL for those two columns."""
     return rows.selectExpr(
         f"string({batch}) AS batch", f"'{status}' AS status", f"string({source}) AS source", "reason"
     )
@@ -109,6 +107,13 @@ class RawInput:
     marker: str = ""
 
 
+class _Problem(NamedTuple):
+    batch: dt.date
+    status: str
+    source: str | None
+    reason: str
+
+
 class RawCsvJob(Job):
     """A job that reads headed CSV files of fixed columns."""
 
@@ -152,9 +157,9 @@ class BatchJob(RawCsvJob):
                 stack.enter_context(cached(read_files(spark, files, kind.schema)))
                 for kind, files in zip(self.inputs, routed, strict=True)
             ]
-            held = {problem[0] for problem in problems}
+            held = {problem.batch for problem in problems}
             problems += self._check_rows(frames, [day for day in days if day not in held])
-            held = {problem[0] for problem in problems}
+            held = {problem.batch for problem in problems}
 
             entries = small_frame(spark, [(str(day), *rest) for day, *rest in problems], ENTRY)
             if len(held) < len(days):
@@ -162,7 +167,7 @@ class BatchJob(RawCsvJob):
                 entries = entries if found is None else entries.unionByName(found)
             ledger.close_run(run_no, batch_frame(spark, days), entries)
 
-    def _route(self, files: Sequence[CsvFile]) -> tuple[list[list[CsvFile]], list[Problem]]:
+    def _route(self, files: Sequence[CsvFile]) -> tuple[list[list[CsvFile]], list[_Problem]]:
         """Each input's readable files. The first input whose marker fits takes a file; other files are skipped."""
         routed, problems = [], set()
         for kind in self.inputs:
@@ -170,23 +175,23 @@ class BatchJob(RawCsvJob):
             files = [file for file in files if kind.marker not in file.file_name]
             lacking = missing_columns(taken, kind.schema)
             routed.append([file for file in taken if file not in lacking])
-            problems |= {(file.batch, REJECTED, file.file_name, reason) for file, reason in lacking.items()}
+            problems |= {_Problem(file.batch, REJECTED, file.file_name, reason) for file, reason in lacking.items()}
         return routed, sorted(problems)
 
-    def _check_rows(self, frames: Sequence[DataFrame], days: Sequence[dt.date]) -> list[Problem]:
+    def _check_rows(self, frames: Sequence[DataFrame], days: Sequence[dt.date]) -> list[_Problem]:
         """Find the batches with an empty input or an unreadable value, in the pass that fills the caches."""
         marked = union_feeds([frame.selectExpr("batch", f"{no} AS input_no", FAULT) for no, frame in enumerate(frames)])
         counts = marked.groupBy("batch", "input_no").agg(F.count(FAULT).alias("faults")).collect()
         present = {(row.batch, row.input_no) for row in counts}
         problems = [
-            (day, WAITING, None, f"no {kind.marker or self.feed} rows")
+            _Problem(day, WAITING, None, f"no {kind.marker or self.feed} rows")
             for day in days
             for no, kind in enumerate(self.inputs)
             if (day, no) not in present
         ]
         if any(row.faults for row in counts):
             faults = marked.where(f"{FAULT} IS NOT NULL").groupBy("batch").agg(F.min(FAULT))
-            problems += [(day, REJECTED, fault.source, fault.reason) for day, fault in faults.collect()]
+            problems += [_Problem(day, REJECTED, *fault) for day, fault in faults.collect()]
         return problems
 
 

@@ -1,5 +1,5 @@
 """Results kept current by Structured Streaming.
 
-Suppliers restate months and years of history, so no row is ever too late and most jobs here have no
-watermark. Their state is one small row per result key, held in RocksDB or in a stored table.
+Suppliers restate months and years of history, so no row is ever too late and no job here has a
+watermark. Their state is one small row per key, held in RocksDB or in a stored table.
 """

@@ -20,6 +20,7 @@ from monthwise.storage import scratch_folder
 from monthwise.streaming.runner import StreamJob, upsert_into
 
 _VERSION = (*STATION_MONTH, "batch")
+_QUARTER = ("batch", "region_name", "quarter_start")
 _TALLIES = {f"{kind}_{name}": ddl for name in INDICATORS for kind, ddl in (("sum", "double"), ("n", "bigint"))}
 
 
@@ -74,37 +75,56 @@ class NationalWeatherStream(StreamJob):
         return self.months.read().where("n_stations > 0").drop("epoch")
 
 
+def _add_quarters(parts: DataFrame) -> DataFrame:
+    totals = each("sum({0})", ["n_readings", "sum_tavg", "n_tavg", "sum_prcp", "n_prcp"])
+    return parts.groupBy(*_QUARTER).agg(*totals, *each("min({0})", ["min_tmin"]), *each("max({0})", ["max_tmax"]))
+
+
 class RegionQuartersStream(StreamJob):
-    """Weather per batch, region and calendar quarter. A reading counts once in each region of its station."""
+    """Weather per batch, region and calendar quarter. A reading counts once in each region of its station.
+
+    Each micro-batch stores its own sums, counts and extremes. A streaming aggregation would turn
+    adaptive execution off, and the join before it needs that to split a hot station.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame, regions: DataFrame) -> None:
         super().__init__(spark, folder)
         located = require_values(stations.join(regions, "state_code"), ["station_id", "region_name"])
         # Stored once, so that no micro-batch computes it again and the planner knows its size.
         self.station_regions = materialize(located.select("station_id", "region_name").distinct())
-        self.quarters = self.latest_rows(
-            "quarters",
-            ["batch", "region_name", "quarter_start"],
-            "batch date, region_name string, quarter_start date, n_readings bigint, avg_tavg double, min_tmin double, "
-            "max_tmax double, avg_prcp double",
+        columns = (
+            "batch date, region_name string, quarter_start date, n_readings bigint, sum_tavg double, n_tavg bigint, "
+            "sum_prcp double, n_prcp bigint, min_tmin double, max_tmax double"
         )
+        self.quarters = KeyedTable(spark, f"{folder}/quarters", columns, _add_quarters)
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
-        quarters = (
-            null_nans(require_values(readings, STATION_MONTH), INDICATORS)
-            .join(self.station_regions, "station_id")
-            .groupBy("batch", "region_name", F.trunc("obs_month", "quarter").alias("quarter_start"))
+        return null_nans(require_values(readings, STATION_MONTH), INDICATORS).writeStream.foreachBatch(self._absorb)
+
+    def _absorb(self, readings: DataFrame, epoch: int) -> None:
+        arrived = (
+            readings.join(self.station_regions, "station_id")
+            .withColumn("quarter_start", F.trunc("obs_month", "quarter"))
+            .groupBy(*_QUARTER)
             .agg(
                 F.expr("count(*) AS n_readings"),
-                *each("avg({0})", ["tavg", "prcp"], "avg_"),
+                *each("sum({0})", ["tavg", "prcp"], "sum_"),
+                *each("count({0})", ["tavg", "prcp"], "n_"),
                 F.expr("min(tmin) AS min_tmin"),
                 F.expr("max(tmax) AS max_tmax"),
             )
         )
-        return upsert_into(quarters, self.quarters)
+        self.quarters.upsert(arrived, epoch)
 
     def result(self) -> DataFrame:
-        return self.quarters.read().drop("epoch")
+        return self.quarters.read().selectExpr(
+            *_QUARTER,
+            "n_readings",
+            "try_divide(sum_tavg, n_tavg) AS avg_tavg",
+            "min_tmin",
+            "max_tmax",
+            "try_divide(sum_prcp, n_prcp) AS avg_prcp",
+        )
 
 
 class SilentStationsStream(StreamJob):
