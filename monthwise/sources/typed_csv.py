@@ -110,7 +110,7 @@ def inspect_files(spark: SparkSession, root: str, folders: Sequence[str] | None
         return []
     lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(paths)
     placed = lines.where("trim(value) != ''").select(
-        "_metadata.file_path",
+        F.expr("input_file_name() AS file_path"),
         "_metadata.file_size",
         F.expr("struct(_metadata.file_block_start, monotonically_increasing_id(), value) AS line"),
         leaves_quote_open("value").alias("open_quote"),
@@ -174,8 +174,8 @@ def _scan(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
         .csv([literal_path(file.uri) for file in files])
         .selectExpr(
             *[f"{quoted(name)} AS _c{place}" for place, name in enumerate(names)],
-            "_metadata.file_path AS _uri",
-            "_metadata.file_block_start AS _split",
+            "input_file_name() AS _uri",
+            "input_file_block_start() AS _split",
             "monotonically_increasing_id() AS _read_order",
         )
     )
@@ -230,8 +230,9 @@ def read_csv(spark: SparkSession, root: str, schema: CsvSchema) -> DataFrame:
     files = inspect_files(spark, root)
     for file, reason in missing_columns(files, schema).items():
         raise ValueError(f"{reason} in {unquote(file.uri)}")
-    readable = f"assert_true({FAULT} IS NULL, concat({FAULT}.reason, ' in ', {FAULT}.source)) IS NULL"
-    return read_files(spark, files, schema).where(readable).drop(FAULT)
+    check = f"assert_true({FAULT} IS NULL, concat({FAULT}.reason, ' in ', {FAULT}.source)) IS NULL"
+    # The check is a generator of one row. As a filter it would be pushed down and convert every value twice.
+    return read_files(spark, files, schema).withColumn(FAULT, F.expr(f"explode(array({check}))")).drop(FAULT)
 
 
 def write_table(df: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
