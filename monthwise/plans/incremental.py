@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -17,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.execution import cached, run_together, small_frame
+from monthwise.execution import cached, materialize, run_together, small_frame
 from monthwise.functions.dates import format_date
 from monthwise.functions.text import path_safe
 from monthwise.operators.columns import union_feeds
@@ -153,20 +152,18 @@ class BatchJob(RawCsvJob):
         run_no = ledger.open_run()
 
         routed, problems = self._route(inspect_files(spark, root, list(pending)))
-        with ExitStack() as stack:
-            frames = [
-                stack.enter_context(cached(read_files(spark, files, kind.schema)))
-                for kind, files in zip(self.inputs, routed, strict=True)
-            ]
-            held = {problem.batch for problem in problems}
-            problems += self._check_rows(frames, [day for day in days if day not in held])
-            held = {problem.batch for problem in problems}
-
-            entries = small_frame(spark, [(str(day), *rest) for day, *rest in problems], ENTRY)
-            if len(held) < len(days):
-                found = self.publish(lake, *[exclude_values(frame, "batch", held).drop(FAULT) for frame in frames])
-                entries = entries if found is None else entries.unionByName(found)
-            ledger.close_run(run_no, batch_frame(spark, days), entries)
+        # Parsing CSV is the dearest step, so it is done once for the checks and all layers.
+        parsed = [read_files(spark, files, kind.schema) for kind, files in zip(self.inputs, routed, strict=True)]
+        frames = run_together(spark, *[partial(materialize, rows) for rows in parsed])
+        held = {problem.batch for problem in problems}
+        problems += self._check_rows(frames, [day for day in days if day not in held])
+        held = {problem.batch for problem in problems}
+
+        entries = small_frame(spark, [(str(day), *rest) for day, *rest in problems], ENTRY)
+        if len(held) < len(days):
+            found = self.publish(lake, *[exclude_values(frame, "batch", held).drop(FAULT) for frame in frames])
+            entries = entries if found is None else entries.unionByName(found)
+        ledger.close_run(run_no, batch_frame(spark, days), entries)
 
     def _route(self, files: Sequence[CsvFile]) -> tuple[list[list[CsvFile]], list[_Problem]]:
         """Each input's readable files. The first input whose marker fits takes a file; other files are skipped."""
@@ -180,7 +177,7 @@ class BatchJob(RawCsvJob):
         return routed, sorted(problems)
 
     def _check_rows(self, frames: Sequence[DataFrame], days: Sequence[dt.date]) -> list[_Problem]:
-        """Find the batches with an empty input or an unreadable value, in the pass that fills the caches."""
+        """Find the batches with an empty input or an unreadable value."""
         marked = union_feeds([frame.selectExpr("batch", f"{no} AS input_no", FAULT) for no, frame in enumerate(frames)])
         counts = marked.groupBy("batch", "input_no").agg(F.count(FAULT).alias("faults")).collect()
         present = {(row.batch, row.input_no) for row in counts}
