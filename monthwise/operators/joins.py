@@ -69,9 +69,8 @@ def merge_panels(left: DataFrame, right: DataFrame, keys: Sequence[str], check_s
             "full",
         )
         # A copy that meets nobody under its own salt still has partners under another.
-        merged = merged.where(
-            "isnotnull(_left_is_copy = _right_is_copy) OR NOT coalesce(_left_is_copy, _right_is_copy)"
-        )
+        is_pair = "_left_is_copy IS NOT NULL AND _right_is_copy IS NOT NULL"
+        merged = merged.where(f"({is_pair}) OR NOT coalesce(_left_is_copy, _right_is_copy)")
     others = [quoted(name) for name in [*left.columns, *right.columns] if name not in keys]
     return merged.selectExpr(
         *[f"coalesce({quoted(key)}, {quoted(_partner(key))}) AS {quoted(key)}" for key in keys], *others

@@ -60,10 +60,9 @@ def export_wide(lake: Lake, series: DataFrame, labels: DataFrame) -> DataFrame:
     from the feed's first to its last, so they can be put side by side.
     """
     calendars = series.groupBy("feed").agg(month_range(F.min("month_start"), F.max("month_start")).alias("dates"))
-    aligned = enrich(
-        align_series(series, calendars, ["feed"], ["series_code"], "month_start", "amount"), labels, _SERIES
-    )
-    with cached(aligned.withColumn("series_name", F.coalesce("series_label", "series_code"))) as named:
+    aligned = align_series(series, calendars, ["feed"], ["series_code"], "month_start", "amount")
+    named = enrich(aligned, labels, _SERIES).withColumn("series_name", F.coalesce("series_label", "series_code"))
+    with cached(named):
         layout = materialize(_SHEETS.layout(named))
     covered = layout.withColumn("months", F.expr("filter(dates, (month, place) -> amounts[place] IS NOT NULL)"))
     columns = covered.selectExpr(

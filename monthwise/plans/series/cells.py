@@ -73,10 +73,11 @@ def load_cells(store: FileStore, quarantine: str) -> DataFrame:
 
 def validate_files(store: FileStore) -> DataFrame:
     """Per raw file, its columns and rows and its counts of ragged rows, bad and repeated dates and missing values."""
-    series_cells = F.expr("slice(cells, 1, size(header))")
-    numbers = F.filter(
-        series_cells, lambda cell, index: (index + 1 != F.col("date_no")) & parse_decimal(cell).isNotNull()
-    )
+
+    def is_amount(cell: Column, index: Column) -> Column:
+        return (index + 1 != F.col("date_no")) & parse_decimal(cell).isNotNull()
+
+    numbers = F.filter(F.expr("slice(cells, 1, size(header))"), is_amount)
     rows = dated_rows(store.blocks(), keep_empty=True).select(
         "file_path",
         F.expr("date_no > 0 AS has_date"),

@@ -80,9 +80,9 @@ class StreamJob(ABC):
     def appended_rows(self, name: str, columns: str) -> DataFrame:
         """All that has been appended to the Parquet folder ``name``."""
         path = f"{self.folder}/{name}"
-        return self.spark.read.schema(columns).parquet(path) if exists(self.spark, path) else empty_frame(
-            self.spark, columns
-        )
+        if not exists(self.spark, path):
+            return empty_frame(self.spark, columns)
+        return self.spark.read.schema(columns).parquet(path)
 
     def backfill(self, *tables: DataFrame, waves: int = BACKFILL_WAVES) -> DataFrame:
         """Stream archived tables through a new job, and return its result.
