@@ -1,7 +1,7 @@
 -- The cells of the accepted dated and quarterly files, with their row's date and month.
 WITH cells AS (
     SELECT *, series_code = CASE WHEN feed = 'dated' THEN 'Date' ELSE 'date' END AS is_date
-    FROM {{raw_cells}} ANTI JOIN {{rejected_periodic_files}} USING (file_path)
+    FROM {{raw_cells}} ANTI JOIN {{periodic_file_faults}} USING (file_path)
     WHERE feed IN ('dated', 'quarterly')
 )
 SELECT c.feed, file_path, row_no, c.series_code, d.period_end AS obs_date,
