@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -12,24 +10,22 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from monthwise.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(tables: str, statement: str) -> pa.Table:
     """The result of a statement in DuckDB, over the archive's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(tables, name))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(tables).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text. Once ``df`` has been collected, it includes what adaptive execution made of it."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    # Not ``explain``, which prints to a standard output that all threads share.
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "Physical Plan" in plan
+    return plan
 
 
 def as_rows(table: pa.Table) -> list[tuple]:
