@@ -25,9 +25,9 @@ def kmeans(
 ) -> DataFrame:
     """Add ``cluster_no``, from 0, and the ``distance`` of ``vector`` from its cluster's mean.
 
-    It stops once at most ``unsettled_share`` of the points are nearer to another cluster's mean. All
-    ``k`` clusters are used if there are that many distinct points. Each step is one aggregation that
-    returns ``k`` means.
+    It stops once at most ``unsettled_share`` of the points are nearer to another cluster's mean, and
+    fails if ``max_steps`` do not get there. All ``k`` clusters are used if there are that many distinct
+    points. Each step is one aggregation that returns ``k`` means.
     """
     ranked = number_rows(points.withColumn("_all", F.lit(0)), ["_all"], [score, key], "_rank", "_total", split=True)
     banded = materialize(ranked.select(*points.columns, _band(k).alias("_band")))
@@ -41,6 +41,9 @@ def kmeans(
         if moved_share <= unsettled_share and len(seeds) == len(centres):
             break
         assigned, centres = nearest, moved_centres
+    else:
+        if centres:
+            raise RuntimeError(f"the clusters have not settled after {max_steps} steps")
 
     own_centre = f"map_from_entries({_literal(centres, 17)})[cluster_no]"
     clustered = banded.withColumn("cluster_no", assigned).drop("_band")

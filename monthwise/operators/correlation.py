@@ -1,10 +1,12 @@
-"""Finding highly correlated series without forming all pairs.
+"""Finding highly correlated series, comparing only those that a spatial tree cannot tell apart.
 
 Centre two series and scale them to length 1. If their correlation is at least ``t`` in magnitude,
-they are within ``sqrt(2 - 2t)`` of each other up to sign, and so are the magnitudes of any of their
-cosine-transform coefficients (Zhu and Shasha, "StatStream", 2002). Series are sorted by the first
-few such magnitudes and cut into tiles of bounded size. Only tiles whose ranges come that close are
-compared, by one matrix product each, and only the pairs that qualify become rows. No pair is lost.
+one is within ``sqrt(2 - 2t)`` of the other or of its mirror image, and so are their leading
+cosine-transform coefficients (Zhu and Shasha, "StatStream", 2002). The series are divided again and
+again along their most widely spread coefficient, down to tiles of bounded size. Level by level, only
+the pairs of boxes that come that close, directly or mirrored, are refined. The pairs of tiles that
+remain take one matrix product each. No pair is lost, and the compared share falls as the series
+grow, unless the leading coefficients do not separate them, as with pure noise.
 
 Inputs have one row per series with an array ``amounts`` of finite values, equally long within a scope.
 """
@@ -16,7 +18,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,11 +27,12 @@ from monthwise.operators.components import connected_components
 from monthwise.operators.joins import enrich, enrich_required
 from monthwise.operators.kernels import linked_pairs, lowest_linked, unit_rows
 from monthwise.operators.windows import number_rows
-from monthwise.settings import TILE_SERIES, task_count
+from monthwise.settings import HOT_GROUP_ROWS, TILE_SERIES, task_count
 
 _COEFFICIENTS = 8
-_CELLS_PER_RADIUS = 2
+_FAN_OUT = 3
 _FEWEST_HASH_BITS = 3
+_SERIES_PER_BUCKET = 512
 
 Summary = Callable[[np.ndarray, np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
@@ -39,9 +42,7 @@ def correlated_pairs(series: DataFrame, scope: Sequence[str], name: str, thresho
 
     ``name`` identifies a series in its scope; ``series_a`` is the lower of the two. Constant series have no pairs.
     """
-    kind = series.schema[name].dataType.simpleString()
-    found = _compare_tiles(series, scope, name, threshold, linked_pairs, f"a {kind}, b {kind}, correlation double")
-    return found.selectExpr(*scope, "least(a, b) AS series_a", "greatest(a, b) AS series_b", "correlation")
+    return _pairs(_nowhere_else(series), scope, name, threshold)
 
 
 def correlation_leaders(series: DataFrame, scope: Sequence[str], number: str, threshold: float) -> DataFrame:
@@ -53,7 +54,8 @@ def correlation_leaders(series: DataFrame, scope: Sequence[str], number: str, th
     varying = _varying(series)
     originals = materialize(varying.groupBy(*scope, "amounts").agg(F.min(number).alias("leader")))
     copies = enrich(varying, originals, [*scope, "amounts"]).selectExpr(*scope, f"{number} AS node", "leader")
-    links = _compare_tiles(originals, scope, "leader", threshold, lowest_linked, "node long, leader long")
+    compared = _nowhere_else(originals)
+    links = _compare_tiles(compared, scope, "leader", threshold, lowest_linked, "node long, leader long")
     return connected_components(links.unionByName(copies.where("node != leader")), scope)
 
 
@@ -61,12 +63,12 @@ def similar_pairs(series: DataFrame, name: str, threshold: float, miss_rate: flo
     """Pairs with a positive ``correlation`` of at least ``threshold``, among more series than can be compared exactly.
 
     Series are bucketed several times by the sides they take of random hyperplanes (Charikar, 2002)
-    and compared exactly within buckets. The buckets multiply as the series do. No pair is false, and
-    even one right at the threshold is missed with a chance of at most ``miss_rate``.
+    and compared exactly within buckets. The buckets multiply as the series do, and a pair becomes a
+    row only in the first that it shares. No pair is false, and even one right at the threshold is
+    missed with a chance of at most ``miss_rate``.
     """
     series = materialize(_varying(series).select(name, "amounts"))
-    tiles_needed = max(series.count() / TILE_SERIES.get(series.sparkSession), 1)
-    bits = max(_FEWEST_HASH_BITS, math.ceil(math.log2(tiles_needed)) + 1)
+    bits = max(_FEWEST_HASH_BITS, (series.count() // _SERIES_PER_BUCKET).bit_length())
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
     tables = math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
 
@@ -77,55 +79,89 @@ def similar_pairs(series: DataFrame, name: str, threshold: float, miss_rate: flo
         sides = (units @ planes > 0).reshape(-1, tables, bits)
         return pd.Series(list(sides @ (1 << np.arange(bits)) + (np.arange(tables) << bits)))
 
-    bucketed = series.withColumn("bucket", F.explode_outer(buckets("amounts")))
-    pairs = correlated_pairs(bucketed, ["bucket"], name, threshold).where("correlation > 0")
-    return pairs.groupBy("series_a", "series_b").agg(F.max("correlation").alias("correlation"))
+    hashed = series.withColumn("buckets", buckets("amounts")).select("*", F.posexplode_outer("buckets"))
+    bucketed = hashed.selectExpr(name, "amounts", "col AS bucket", "slice(buckets, 1, pos) AS met_in")
+    return _pairs(bucketed, ["bucket"], name, threshold).where("correlation > 0").drop("bucket")
 
 
 def _varying(series: DataFrame) -> DataFrame:
     return series.where("array_min(amounts) < array_max(amounts)")
 
 
-def _in_tiles(series: DataFrame, scope: Sequence[str], name: str, radius: float) -> DataFrame:
-    """Add each series' ``signature``, the grid ``cell`` of its first coefficient, and its ``tile``."""
+def _nowhere_else(series: DataFrame) -> DataFrame:
+    return series.withColumn("met_in", F.array().cast("array<bigint>"))
+
+
+def _pairs(series: DataFrame, scope: Sequence[str], name: str, threshold: float) -> DataFrame:
+    kind = series.schema[name].dataType.simpleString()
+    found = _compare_tiles(series, scope, name, threshold, linked_pairs, f"a {kind}, b {kind}, correlation double")
+    return found.selectExpr(*scope, "least(a, b) AS series_a", "greatest(a, b) AS series_b", "correlation")
+
+
+def _with_signature(series: DataFrame) -> DataFrame:
+    """Add the leading coefficients of each series or its mirror image, whichever has the first one positive."""
 
     @F.pandas_udf("array<double>")
     def signature(amounts: pd.Series) -> pd.Series:
-        magnitudes = np.zeros((len(amounts), _COEFFICIENTS))
+        coefficients = np.zeros((len(amounts), _COEFFICIENTS))
         for length, rows in amounts.groupby(amounts.map(len)).indices.items():
             waves = np.arange(1, min(_COEFFICIENTS + 1, length))
             basis = np.cos(np.outer(np.arange(length) + 0.5, waves) * np.pi / length) * np.sqrt(2 / length)
-            magnitudes[rows, : len(waves)] = np.abs(unit_rows(amounts.iloc[rows]) @ basis)
-        return pd.Series(list(magnitudes))
+            coefficients[rows, : len(waves)] = unit_rows(amounts.iloc[rows]) @ basis
+        return pd.Series(list(np.where(coefficients[:, :1] < 0, -coefficients, coefficients)))
 
-    signed = materialize(_varying(series).select(*scope, name, "amounts", signature("amounts").alias("signature")))
-    cells = F.transform("signature", lambda magnitude: F.floor(magnitude * (_CELLS_PER_RADIUS / radius)))
-    numbered = number_rows(signed.withColumn("cells", cells), scope, ["cells", "signature", name], "place")
-    tile = f"(place - 1) div {TILE_SERIES.get(series.sparkSession)} AS tile"
-    return numbered.selectExpr(*scope, name, "amounts", "signature", "cells[0] AS cell", tile)
+    return series.withColumn("signature", signature("amounts"))
 
 
-def _close_tiles(tiled: DataFrame, scope: Sequence[str], radius: float) -> DataFrame:
-    """The pairs ``tile <= other`` whose signature ranges are within ``radius`` of each other."""
+def _boxes(tiled: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each tile's ``size``, its corners ``low`` and ``high``, and the ``axis`` along which it spreads most."""
 
-    def corner(extreme: str) -> str:
-        return f"array({', '.join(f'{extreme}(signature[{axis}])' for axis in range(_COEFFICIENTS))})"
+    def by_axis(template: str) -> str:
+        return f"array({', '.join(template.format(axis) for axis in range(_COEFFICIENTS))})"
 
-    boxes = tiled.groupBy(*scope, "tile").agg(
-        F.expr(f"{corner('min')} AS low"), F.expr(f"{corner('max')} AS high"), F.expr("max(cell) AS last_cell")
+    return materialize(
+        tiled.groupBy(*scope, "tile").agg(
+            F.expr("count(*) AS size"),
+            F.expr(f"{by_axis('min(signature[{0}])')} AS low"),
+            F.expr(f"{by_axis('max(signature[{0}])')} AS high"),
+            F.expr(f"array_max({by_axis('struct(var_pop(signature[{0}]), {0} AS axis)')}).axis AS axis"),
+        )
     )
-    # Tiles are in order of their cell, so those within reach are a run. It ends at most one tile
-    # after the last that lies wholly within reach.
-    by_cell = Window.partitionBy(*scope).orderBy("last_cell")
-    run_end = F.max("tile").over(by_cell.rangeBetween(Window.unboundedPreceding, _CELLS_PER_RADIUS)) + 1
-    runs = boxes.withColumn("run_end", run_end).withColumn("other", F.explode(F.sequence("tile", "run_end")))
+
+
+def _within_reach(pairs: DataFrame, boxes: DataFrame, scope: Sequence[str], radius: float) -> DataFrame:
+    """The ``pairs`` of ``tile`` and ``other`` whose boxes come within ``radius``, directly or with one mirrored."""
+
+    def squared_gap(template: str) -> str:
+        return " + ".join(f"pow(greatest({template.format(axis)}, 0D), 2)" for axis in range(_COEFFICIENTS))
+
+    direct = squared_gap("low[{0}] - other_high[{0}], other_low[{0}] - high[{0}]")
+    mirrored = squared_gap("low[{0}] + other_low[{0}], -other_high[{0}] - high[{0}]")
     others = boxes.selectExpr(*scope, "tile AS other", "low AS other_low", "high AS other_high")
-    gap = " + ".join(
-        f"pow(greatest(low[{axis}] - other_high[{axis}], other_low[{axis}] - high[{axis}], 0D), 2)"
-        for axis in range(_COEFFICIENTS)
-    )
-    candidates = enrich_required(runs, others, [*scope, "other"])
-    return candidates.where(F.expr(gap) <= radius**2).select(*scope, "tile", "other")
+    boxed = enrich_required(enrich_required(pairs, boxes, [*scope, "tile"]), others, [*scope, "other"])
+    return boxed.where(F.expr(f"least({direct}, {mirrored})") <= radius**2).select(*scope, "tile", "other")
+
+
+def _tiles(series: DataFrame, scope: Sequence[str], name: str, radius: float) -> tuple[DataFrame, DataFrame]:
+    """The series with their ``tile``, and the pairs ``tile <= other`` that may hold series within ``radius``."""
+    spark = series.sparkSession
+    most, node = TILE_SERIES.get(spark), [*scope, "tile"]
+    tiled = materialize(_with_signature(_varying(series)).withColumn("tile", F.expr("0L")))
+    boxes = _boxes(tiled, scope)
+    pairs = boxes.selectExpr(*node, "tile AS other")
+    while (largest := boxes.agg(F.max("size")).first()[0] or 0) > most:
+        sized = enrich(tiled, boxes.select(*node, "size", "axis"), node).withColumn("value", F.expr("signature[axis]"))
+        ranked = number_rows(sized, node, ["value", name], "place", split=largest > HOT_GROUP_ROWS.get(spark))
+        child = f"tile * {_FAN_OUT} + (place - 1) * least({_FAN_OUT}, (size - 1) div {most} + 1) div size"
+        tiled = materialize(ranked.withColumn("tile", F.expr(child)).select(*tiled.columns))
+        boxes = _boxes(tiled, scope)
+
+        pairs = pairs.repartition(task_count(spark), *node, "other")
+        for side in ("tile", "other"):
+            first_child = F.col(side) * _FAN_OUT
+            pairs = pairs.withColumn(side, F.explode(F.sequence(first_child, first_child + (_FAN_OUT - 1))))
+        pairs = materialize(_within_reach(pairs.where("tile <= other"), boxes, scope, radius))
+    return tiled.drop("signature"), pairs
 
 
 def _compare_tiles(
@@ -133,11 +169,12 @@ def _compare_tiles(
 ) -> DataFrame:
     """Rows of ``columns`` from ``summary(names, names, correlations)`` of each two close tiles.
 
-    Correlations that do not qualify are 0 in that matrix.
+    Correlations that do not qualify are 0 in that matrix. So are those of two series that agree in
+    any element of ``met_in``, as another scope reports them.
     """
     radius = math.sqrt(2 - 2 * threshold) + 1e-6
-    tiled = _in_tiles(series, scope, name, radius)
-    meetings = _close_tiles(tiled, scope, radius).selectExpr(
+    tiled, pairs = _tiles(series.select(*scope, name, "amounts", "met_in"), scope, name, radius)
+    meetings = pairs.selectExpr(
         *scope, "tile AS host", "other AS guest", "explode(array_distinct(array(tile, other))) AS member"
     )
     added = StructType.fromDDL(columns)
@@ -146,7 +183,8 @@ def _compare_tiles(
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         hosts, guests = rows[rows["tile"] == rows["host"]], rows[rows["tile"] == rows["guest"]]
         correlations = np.clip(unit_rows(hosts["amounts"]) @ unit_rows(guests["amounts"]).T, -1, 1)
-        links = np.where(np.abs(correlations) >= threshold, correlations, 0)
+        met = (np.stack(list(hosts["met_in"]))[:, None] == np.stack(list(guests["met_in"]))).any(axis=2)
+        links = np.where((np.abs(correlations) >= threshold) & ~met, correlations, 0)
         if len(hosts) == len(rows):
             # A tile that meets itself has each pair twice, and each series with itself.
             links = np.triu(links, 1)
@@ -156,7 +194,7 @@ def _compare_tiles(
 
     meeting = [*scope, "host", "guest"]
     return (
-        enrich(tiled.drop("signature", "cell"), meetings.withColumnRenamed("member", "tile"), [*scope, "tile"])
+        enrich(tiled, meetings.withColumnRenamed("member", "tile"), [*scope, "tile"])
         .repartition(task_count(series.sparkSession), *meeting)
         .groupBy(*meeting)
         .applyInPandas(compare, StructType([*series.select(*scope).schema, *added]))

@@ -61,9 +61,14 @@ def test_a_crowd_of_copies_joins_the_group_of_its_original(spark):
     assert_rows(leaders.groupBy("leader").count(), [(0, 49_998)])
 
 
-def test_distant_tiles_are_never_compared(tight):
-    tiled = correlation._in_tiles(as_frame(tight, related_series(200, 24, seed=2)), ["scope"], "id", 0.32)
-    assert correlation._close_tiles(tiled, ["scope"], 0.32).count() < 0.5 * (50 * 51 / 2)
+def test_the_compared_share_of_tile_pairs_falls_as_unrelated_series_grow(tight):
+    shares = []
+    for count in (108, 972):
+        walks = np.random.default_rng(2).standard_normal((count, 24)).cumsum(axis=1)
+        tiled, pairs = correlation._tiles(as_frame(tight, walks), ["scope"], "id", 0.32)
+        tiles = tiled.select("tile").distinct().count()
+        shares.append(pairs.count() / (tiles * (tiles + 1) / 2))
+    assert shares[1] < min(0.3, shares[0] / 2)
 
 
 def test_hashing_finds_nearly_all_positive_pairs_and_no_others(spark):
@@ -109,6 +114,12 @@ def test_kmeans_uses_every_cluster_that_distinct_points_can_fill(frame, distinct
     assert kmeans(points, "id", "v", "s", 4).agg(F.count_distinct("cluster_no")).first()[0] == used
 
 
+def test_kmeans_never_returns_unsettled_clusters(frame):
+    points = frame([(n, [float(n**3)], float(n % 7)) for n in range(40)], "id int, v array<double>, s double")
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans(points, "id", "v", "s", 3, max_steps=1)
+
+
 def test_smoothing_carries_its_state_through_a_long_history(frame):
     rows, expected = [], []
     for key, length in (("long", 200), ("one run", 64), ("single", 1)):
