@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from monthwise.named_queries import named_queries
 from monthwise.operators.columns import union_feeds
-from monthwise.plans.features.publish import publish_features
+from monthwise.operators.filters import keep_values
+from monthwise.plans.features.publish import publish_features, reload_batches
 from monthwise.plans.incremental import FolderJob, Job
-from monthwise.plans.jobs import JOBS, run_id, run_jobs
+from monthwise.plans.jobs import JOBS, WIDE_JOBS, run_id, run_jobs
 from monthwise.plans.market.reports import BENCHMARK
 from monthwise.plans.store.progress import adopt_finished_folders
 from monthwise.plans.weather.extract import extract_and_transform
 from monthwise.plans.web.monthly import SEGMENTED_SITE, WebJob
+from monthwise.plans.web.wide import WideWebJob
 from monthwise.session import build_session
 from monthwise.sources.lake import Lake
-from monthwise.storage import exists
+from monthwise.sources.tables import SCHEMAS
+from monthwise.storage import QUERY_OUTPUT_DIR, exists
 
 ALL_JOBS = "all"
 
@@ -29,13 +32,32 @@ FAILED = 1
 MISUSED = 2
 
 
+def _configured_jobs(arguments: argparse.Namespace) -> dict[str, Job]:
+    wide = WideWebJob(arguments.segmented_site, arguments.site, dict(arguments.rename))
+    return JOBS | WIDE_JOBS | {job.name: job for job in (WebJob(arguments.segmented_site), wide)}
+
+
 def _chosen(names: Sequence[str], jobs: dict[str, Job]) -> list[Job]:
-    return [job for name, job in jobs.items() if name in names or ALL_JOBS in names]
+    return [job for name, job in jobs.items() if name in names or (ALL_JOBS in names and name in JOBS)]
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals and value):
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _location(text: str) -> tuple[str, str]:
+    name, path = _assignment(text)
+    if name not in {*SCHEMAS, *[job.feed for job in JOBS.values()]}:
+        raise argparse.ArgumentTypeError(f"{name!r} is neither a feed nor a table")
+    return name, path.rstrip("/")
 
 
 def _run(lake: Lake, arguments: argparse.Namespace) -> int:
     """Load the pending batches of the named jobs into their cleaned and transformed layers."""
-    jobs = _chosen(arguments.jobs, {**JOBS, WebJob.name: WebJob(arguments.segmented_site)})
+    jobs = _chosen(arguments.jobs, _configured_jobs(arguments))
     if arguments.adopt:
         for job in jobs:
             if isinstance(job, FolderJob):
@@ -47,6 +69,19 @@ def _run(lake: Lake, arguments: argparse.Namespace) -> int:
     return FAILED if any(report.error or (arguments.strict and report.pending_batches) for report in reports) else 0
 
 
+def _reload(lake: Lake, arguments: argparse.Namespace) -> int:
+    """Process batches again that were corrected in place, and write what that changes in the feature store."""
+    job = _configured_jobs(arguments)[arguments.job]
+    known = keep_values(lake.ledger(job.name).entries(), "batch", arguments.folders).select("batch").distinct()
+    if unknown := sorted(set(arguments.folders) - {row.batch for row in known.collect()}):
+        print(f"monthwise: error: {job.name} has never seen: {', '.join(unknown)}", file=sys.stderr)
+        return MISUSED
+    path = lake.path(f"features/changes/{job.feed}/{run_id()}")
+    reload_batches(lake, job, arguments.folders).write.parquet(path)
+    print(path)
+    return 0
+
+
 def _extract(lake: Lake, arguments: argparse.Namespace) -> int:
     """Land a weather snapshot from the provider's archive, then transform it."""
     extract_and_transform(lake, arguments.as_of, arguments.months)
@@ -60,16 +95,20 @@ def _features(lake: Lake, arguments: argparse.Namespace) -> int:
 
 
 def _query(lake: Lake, arguments: argparse.Namespace) -> int:
-    """Run a named query on the input root, and write its result as Parquet to a new folder under the output root."""
-    path = lake.path(f"queries/{arguments.name}/{run_id()}")
-    named_queries()[arguments.name](lake.spark, lake.input_root).write.parquet(path)
-    print(path)
+    """Run a named query on the input root, keeping its result and all it stores under the output root."""
+    folder = lake.path(f"queries/{arguments.name}/{run_id()}")
+    lake.spark.conf.set(QUERY_OUTPUT_DIR, folder)
+    try:
+        named_queries()[arguments.name](lake.spark, lake.input_root).write.parquet(f"{folder}/result")
+    finally:
+        lake.spark.conf.unset(QUERY_OUTPUT_DIR)
+    print(f"{folder}/result")
     return 0
 
 
 def _problems(lake: Lake, arguments: argparse.Namespace) -> int:
     """List what kept batches pending in each job's latest run."""
-    jobs = _chosen(arguments.jobs, JOBS)
+    jobs = _chosen(arguments.jobs, JOBS | WIDE_JOBS)
     problems = union_feeds([lake.ledger(job.name).problems().select(F.lit(job.name).alias("job"), "*") for job in jobs])
     for row in problems.orderBy("job", "batch", "source").toLocalIterator():
         print(row.job, row.batch, row.status, row.source or "", row.reason, sep="\t")
@@ -84,16 +123,33 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         if takes_jobs:
-            added.add_argument("jobs", nargs="+", choices=[*JOBS, ALL_JOBS], metavar="job", help="%(choices)s")
+            names = [*JOBS, ALL_JOBS, *WIDE_JOBS]
+            added.add_argument("jobs", nargs="+", choices=names, metavar="job", help="%(choices)s")
         added.add_argument("--input", required=True, help="root of the raw deliveries and side tables")
         added.add_argument("--output", required=True, help="root of the layers and the ledgers")
         added.add_argument("--table-prefix", default="", help="put before every table name, such as 'analytics.'")
+        added.add_argument(
+            "--location",
+            type=_location,
+            action="append",
+            default=[],
+            metavar="NAME=PATH",
+            help="where a feed's deliveries or a side table lie, if not under the input root",
+        )
         return added
 
     run = command("run", _run, takes_jobs=True)
     run.add_argument("--strict", action="store_true", help="also fail if a batch stays pending")
     run.add_argument("--adopt", action="store_true", help="skip series folders that have outputs under the input root")
-    run.add_argument("--segmented-site", default=SEGMENTED_SITE, help="the site whose conversions come by segment")
+    reload = command("reload", _reload)
+    reload.add_argument("job", choices=[*JOBS, *WIDE_JOBS], metavar="job", help="%(choices)s")
+    reload.add_argument("folders", nargs="+", metavar="folder", help="a batch, named as in the job's ledger")
+    for runner in (run, reload):
+        runner.add_argument("--segmented-site", default=SEGMENTED_SITE, help="the site that reports by segment")
+        runner.add_argument("--site", action="append", help="a site for the wide web table; all by default")
+        runner.add_argument(
+            "--rename", type=_assignment, action="append", default=[], metavar="SITE=HEADER", help="a traffic header"
+        )
     extract = command("extract", _extract)
     extract.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="the run date")
     extract.add_argument("--months", type=int, help="look back this far instead of deciding from what has landed")
@@ -112,4 +168,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     if not exists(spark, arguments.input):
         print(f"monthwise: error: no such input root: {arguments.input}", file=sys.stderr)
         return MISUSED
-    return arguments.action(Lake(spark, arguments.input, arguments.output, arguments.table_prefix), arguments)
+    lake = Lake(spark, arguments.input, arguments.output, arguments.table_prefix, dict(arguments.location))
+    return arguments.action(lake, arguments)

@@ -17,6 +17,7 @@ _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?![ \t]*+(?:[\r\n]|\z))({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AND_COMMA = rf"({_FIELD}),"
+_OPEN_AT_END = rf'\A{BYTE_ORDER_MARK}?+(?:(?:{_QUOTED}|(?!"))[^,\r]*+[,\r])*+"[^"]*+(?:""[^"]*+)*+\z'
 _QUOTE_MARKS = r'^"|"("?)'
 
 
@@ -42,26 +43,29 @@ def first_csv_record(body: ColumnOrName) -> Column:
     return F.regexp_extract(body, _RECORD, 1)
 
 
+def written_fields(record: ColumnOrName) -> Column:
+    """The fields of one record as they are written, quotes included, as an array."""
+    record = as_column(record)
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+
+
+def field_text(written: Column) -> Column:
+    """The text of a written field. One with nothing in it, not even quotes, is null."""
+    return F.when(written.startswith('"'), F.regexp_replace(written, _QUOTE_MARKS, "$1")).when(written != "", written)
+
+
 def csv_fields(record: ColumnOrName) -> Column:
     """The fields of one record, unquoted, as an array."""
     record = as_column(record)
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    unquoted = F.transform(
-        written,
-        lambda field: F.when(field.startswith('"'), F.regexp_replace(field, _QUOTE_MARKS, "$1")).otherwise(field),
-    )
+    unquoted = F.transform(written_fields(record), lambda field: F.coalesce(field_text(field), F.lit("")))
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def leaves_quote_open(line: ColumnOrName) -> Column:
-    """Whether a physical line has an odd number of quotes, so that its record may go on in the next line."""
+    """Whether a line ends inside a quoted field. Only a quote at the start of a field opens one."""
     line = as_column(line)
-    return line.contains('"') & (F.regexp_count(line, F.lit('"')).bitwiseAND(1) == 1)
-
-
-def single_line(text: ColumnOrName) -> Column:
-    """``text`` with each run of line breaks and other control characters, tabs excepted, as one space."""
-    return F.regexp_replace(text, r"[\x00-\x08\x0A-\x1F]+", " ")
+    return line.contains('"') & line.rlike(_OPEN_AT_END)
 
 
 def csv_field(text: ColumnOrName) -> Column:

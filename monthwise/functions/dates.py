@@ -64,6 +64,11 @@ def calendar_date(moment: ColumnOrName) -> Column:
     return F.regexp_extract(moment, _LEADING_DAY, 0).try_cast("date")
 
 
+def day_in_name(name: ColumnOrName) -> Column:
+    """The first ``yyyy-MM-dd`` day in a name such as ``data2023-03-01_2``, else null."""
+    return try_iso_date(F.regexp_extract(name, r"\d{4}-\d\d-\d\d", 0))
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

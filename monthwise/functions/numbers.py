@@ -18,6 +18,7 @@ from monthwise.functions.text import ColumnOrName, as_column
 # The usual form of a number, which is quick to match and cannot overflow, and the general one.
 _SHORT_DECIMAL = r"^-?\d{1,99}+\.?+\d{0,99}+\z"
 _DECIMAL = r"^[ \t]*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[ \t]*+\z"
+_INFINITY = r"^[ \t]*+[+-]?(?i:inf|infinity)[ \t]*+\z"
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
@@ -38,6 +39,12 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_SHORT_DECIMAL), number).when(text.rlike(_DECIMAL), finite(number))
 
 
+def parse_number(text: ColumnOrName) -> Column:
+    """The decimal number or infinity in ``text``, else null."""
+    text = as_column(text)
+    return F.when(text.rlike(f"{_SHORT_DECIMAL}|{_DECIMAL}|{_INFINITY}"), text.try_cast("double"))
+
+
 def decode_censored(text: ColumnOrName, tokens: Mapping[str, float]) -> Column:
     """As :func:`parse_decimal`, with a stand-in value for each text that a supplier uses to hide a figure."""
     text = as_column(text)

@@ -55,6 +55,11 @@ def path_segment(path: ColumnOrName, position: int) -> Column:
     return F.split_part(path, F.lit("/"), F.lit(position))
 
 
-def path_safe(name: ColumnOrName) -> Column:
-    """``name`` in plain ASCII, fit to name a folder on any file system. URL-decoding restores it."""
-    return F.url_encode(name)
+def path_key(name: ColumnOrName) -> Column:
+    """A short key of ``name``, fit to name a folder on any file system.
+
+    A short and plain name is its own key. Any other becomes a readable hint and a digest of the whole name.
+    """
+    name = as_column(name)
+    hint = F.regexp_replace(F.lower(F.right(name, F.lit(40))), "[^a-z0-9.-]+", "_")
+    return F.when(name.rlike(r"^[a-z0-9._-]{1,120}\z"), name).otherwise(F.concat(hint, F.lit("_"), F.md5(name)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from monthwise.functions.text import quoted
 
+_FURTHER = "_further_"
+
 
 def select_or_null(df: DataFrame, schema: str) -> DataFrame:
     """The columns of ``schema`` in its order and types; those that ``df`` lacks are null."""
@@ -61,3 +63,25 @@ def null_non_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def union_feeds(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name. A column that a frame lacks is null there."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
+
+
+def further_name(header: str) -> str:
+    """The name under which plans carry a column that no schema declares. It is plain and clashes with no other."""
+    return _FURTHER + header.encode().hex()
+
+
+def further_header(name: str) -> str:
+    """The header that a :func:`further_name` stands for."""
+    return bytes.fromhex(name.removeprefix(_FURTHER)).decode()
+
+
+def further_columns(df: DataFrame) -> list[str]:
+    """The columns of ``df`` that have a :func:`further_name`."""
+    return [name for name in df.columns if name.startswith(_FURTHER)]
+
+
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """``wanted``, with a number appended if it is ``taken`` in any case."""
+    folded = {name.lower() for name in taken}
+    names = [wanted, *[f"{wanted}_{number}" for number in range(2, len(folded) + 2)]]
+    return next(name for name in names if name.lower() not in folded)

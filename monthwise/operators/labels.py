@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.csv_text import single_line
 from monthwise.operators.aggregates import keep_last
 from monthwise.operators.filters import keep_values, require_values
 from monthwise.operators.joins import enrich
@@ -42,15 +41,15 @@ def flag_shared_names(series: DataFrame, scope: Sequence[str], name: str, split:
 
 
 def column_names(series: DataFrame, scope: Sequence[str], code: str, reserved: str, split: bool = True) -> DataFrame:
-    """Add ``column_name`` to one row per series: its ``series_name`` on one line.
+    """Add ``column_name`` to one row per series: its ``series_name``, unless that collides.
 
-    The code follows in brackets where series share a name, or the name is ``reserved`` for the date
-    column. It also follows a name that already ends in a bracket, which could look like such a result.
+    The code follows in brackets where series share a name or it is ``reserved`` for the date column,
+    and then where a name equals such a result.
     """
-    named = series.withColumn("column_name", single_line("series_name"))
-    flagged = flag_shared_names(named, scope, "column_name", split)
-    ambiguous = F.expr("name_shared OR endswith(column_name, ']')") | (F.lower("column_name") == reserved.lower())
-    coded = F.format_string("%s [%s]", "column_name", single_line(code))
-    return flagged.withColumn(
-        "column_name", F.when(ambiguous, coded).otherwise(F.col("column_name"))
-    ).drop("name_shared")
+    coded = F.format_string("%s [%s]", "series_name", code)
+    named = series.withColumn("column_name", F.col("series_name"))
+    for _ in range(2):
+        collides = F.col("name_shared") | (F.lower("column_name") == reserved.lower())
+        flagged = flag_shared_names(named, scope, "column_name", split)
+        named = flagged.withColumn("column_name", F.when(collides, coded).otherwise(F.col("column_name")))
+    return named.drop("name_shared")

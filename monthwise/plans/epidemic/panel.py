@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.execution import materialize, run_together
 from monthwise.functions.dates import month_start
 from monthwise.functions.numbers import nan_to_null, zero_filled_difference
 from monthwise.functions.text import normalize_key
-from monthwise.operators.aggregates import each, keep_first
+from monthwise.operators.aggregates import keep_first
 from monthwise.operators.columns import union_feeds
 from monthwise.operators.filters import exclude_values, keep_values, require_values
 from monthwise.operators.joins import enrich, enrich_required, merge_panels
@@ -114,34 +111,41 @@ def populations(risk: DataFrame) -> DataFrame:
     return keep_first(rows, ["province_state"], ["line_id"]).drop("line_id")
 
 
-def _has_crowded_state(cases: DataFrame, doses: DataFrame, metrics: DataFrame) -> bool:
-    """Whether some state's part of the panel may be too large for one task.
+def _repeats() -> Column:
+    """A month's rows less its distinct days, which are tallied as bits."""
+    return F.expr("double(count(report_date) - bit_count(bit_or(shiftleft(1L, day(report_date))))) AS repeats")
 
-    Repeated days multiply in the joins. A month's repeats are its rows less its distinct days, which
-    are tallied as bits, and the bound assumes that all of them fall on one day.
-    """
 
-    def repeats(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        surplus = F.expr(f"double(count(*) - bit_count(bit_or(shiftleft(1L, day(report_date))))) AS {name}")
-        return rows.groupBy(*keys, month_start("report_date").alias("month")).agg(surplus)
+def _state_months(cases: DataFrame, doses: DataFrame) -> DataFrame:
+    """Per feed, state and month, all that the panel must know in advance, from one pass over both feeds."""
+    # A state keeps a case row unless all are corrections, and then all its totals are negative.
+    feeds = [
+        state_cases(cases).selectExpr(*STATE_DAY, "true AS is_case", "coalesce(confirmed >= 0, true) AS survives"),
+        doses.selectExpr(*STATE_DAY, "false AS is_case", "true AS survives"),
+    ]
+    months = union_feeds(feeds).groupBy("is_case", *STATE, month_start("report_date").alias("month"))
+    return materialize(months.agg(_repeats(), F.bool_or("survives").alias("survives")))
+
 
-    months = upper_cased(union_feeds([repeats(cases, STATE, "cases"), repeats(doses, STATE, "doses")]))
-    months = months.groupBy(*STATE, "month").agg(*each("sum({0})", ["cases", "doses"]))
-    months = enrich(months, repeats(metrics, ["province_state"], "metrics"), ["province_state", "month"]).fillna(0)
-    return has_hot_group(months, STATE, weight="30 + (1 + cases) * (1 + doses) * (1 + metrics)")
+def _has_crowded_state(months: DataFrame, metrics: DataFrame) -> bool:
+    """Whether some state's part of the panel may be too large for one task.
+
+    Repeated days multiply in the joins, and the bound assumes that all repeats of a month fall on one day.
+    """
+    feeds = [F.expr("sum(IF(is_case, repeats, 0)) AS cases"), F.expr("sum(IF(is_case, 0, repeats)) AS doses")]
+    both = upper_cased(months).groupBy(*STATE, "month").agg(*feeds)
+    risks = metrics.groupBy("province_state", month_start("report_date").alias("month")).agg(_repeats())
+    bounds = enrich(both, risks, ["province_state", "month"]).fillna(0)
+    return has_hot_group(bounds, STATE, weight="30 + (1 + cases) * (1 + doses) * (1 + repeats)")
 
 
-def _paired_batches(cases: DataFrame, doses: DataFrame) -> set[dt.date]:
+def _paired_batches(months: DataFrame, cases: DataFrame) -> set:
     """The batches in which both feeds have rows left after cleaning, found without the window where possible."""
-    # A state keeps a row unless all are corrections, and then all its totals are negative.
-    reports = state_cases(cases).selectExpr("batch", "IF(confirmed < 0, 'doubtful', 'certain') AS kind")
-    found = reports.union(doses.selectExpr("batch", "'doses'")).distinct().collect()
-    certain, doubtful, dosed = (
-        {row.batch for row in found if row.kind == kind} for kind in ("certain", "doubtful", "doses")
-    )
-    if doubtful - certain:
-        certain.update(delivery_days(daily_cases(keep_values(cases, "batch", doubtful - certain))))
-    return certain & dosed
+    found = months.groupBy("batch", "is_case").agg(F.bool_or("survives").alias("survives")).collect()
+    with_cases = {row.batch for row in found if row.is_case and row.survives}
+    if doubtful := {row.batch for row in found if not row.survives}:
+        with_cases.update(delivery_days(daily_cases(keep_values(cases, "batch", doubtful))))
+    return with_cases & {row.batch for row in found if not row.is_case}
 
 
 def state_day_panel(cases: DataFrame, vaccines: DataFrame, risk: DataFrame) -> DataFrame:
@@ -159,10 +163,9 @@ def state_day_panel(cases: DataFrame, vaccines: DataFrame, risk: DataFrame) -> D
         F.col("line_id").alias("risk_line"),
         nan_to_null("inverse_risk_metric").alias("inverse_risk_metric"),
     )
+    months = _state_months(cases, doses)
     crowded, batches = run_together(
-        cases.sparkSession,
-        lambda: _has_crowded_state(state_cases(cases), dated_doses, metrics),
-        lambda: _paired_batches(cases, doses),
+        cases.sparkSession, lambda: _has_crowded_state(months, metrics), lambda: _paired_batches(months, cases)
     )
     deltas = daily_cases(keep_values(cases, "batch", batches), split=None if crowded else False)
     deltas = deltas.withColumnRenamed("line_id", "case_line")

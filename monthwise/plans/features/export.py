@@ -16,14 +16,13 @@ from monthwise.operators.reshape import align_series, unpivot_measures
 from monthwise.plans.features.store import merge_deliveries, transform_archive
 from monthwise.plans.matrix.dictionary import offered_labels
 from monthwise.plans.web.monthly import MEASURES, SITE_MONTH, site_months
-from monthwise.settings import SHEET_COLUMNS
 from monthwise.sources.lake import Lake, Layer
-from monthwise.sources.wide_csv import WideSheets
+from monthwise.sources.wide_csv import Layout, WideSheets
 
 EXPORT_COLUMNS = Layer(
     "feature_columns",
     "features/export/columns",
-    "feed string, sheet_no int, column_no int, column_name string, series_code string, n_months bigint, "
+    "feed string, column_no bigint, column_name string, series_code string, n_months bigint, "
     "first_month date, last_month date",
     "parquet",
     partition_by=(),
@@ -56,15 +55,16 @@ def current_labels(labels: DataFrame, sheet_labels: DataFrame) -> DataFrame:
 def export_wide(lake: Lake, series: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace the export by ``series``, which has one ``amount`` per feed, code and month. Returns its column list.
 
-    A feed becomes as many CSV sheets as its series need. All of them have a line for every month
-    from the feed's first to its last, so they can be put side by side.
+    A feed becomes one CSV table with all its series and a line for every month from its first to its last.
     """
     calendars = series.groupBy("feed").agg(month_range(F.min("month_start"), F.max("month_start")).alias("dates"))
     aligned = align_series(series, calendars, ["feed"], ["series_code"], "month_start", "amount")
     named = enrich(aligned, labels, _SERIES).withColumn("series_name", F.coalesce("series_label", "series_code"))
     with cached(named):
-        layout = materialize(_SHEETS.layout(named))
-    covered = layout.withColumn("months", F.expr("filter(dates, (month, place) -> amounts[place] IS NOT NULL)"))
+        placed, crowded = _SHEETS.layout(named)
+        layout = Layout(materialize(placed), crowded)
+    months = F.expr("filter(dates, (month, place) -> amounts[place] IS NOT NULL)")
+    covered = _SHEETS.named(layout).withColumn("months", months)
     columns = covered.selectExpr(
         "*", "bigint(size(months)) AS n_months", "array_min(months) AS first_month", "array_max(months) AS last_month"
     )
@@ -77,10 +77,11 @@ def export_wide(lake: Lake, series: DataFrame, labels: DataFrame) -> DataFrame:
     return lake.table(EXPORT_COLUMNS)
 
 
-def read_export(lake: Lake, feed: str, sheet_no: int = 1) -> DataFrame:
-    """One exported sheet as a typed wide DataFrame."""
-    reader = lake.spark.read.options(header=True, escape='"', maxColumns=SHEET_COLUMNS.get(lake.spark) + 2)
-    sheet = reader.csv(lake.path(f"{_SHEET_FOLDER}/feed={feed}/sheet_no={sheet_no}"))
+def read_export(lake: Lake, feed: str) -> DataFrame:
+    """One feed's whole export as a typed wide DataFrame."""
+    width = lake.table(EXPORT_COLUMNS).where(F.col("feed") == feed).count()
+    reader = lake.spark.read.options(header=True, escape='"', multiLine=True, maxColumns=width + 2)
+    sheet = reader.csv(lake.path(f"{_SHEET_FOLDER}/feed={feed}"), recursiveFileLookup=True, lineSep="\n")
     month, *series = map(quoted, sheet.columns)
     return sheet.selectExpr(f"date({month}) AS {month}", *[f"double({name}) AS {name}" for name in series])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,45 +10,75 @@ from pyspark.sql import functions as F
 
 from monthwise.execution import run_together, small_frame
 from monthwise.operators.columns import union_feeds
-from monthwise.operators.filters import keep_values
+from monthwise.operators.filters import exclude_values, keep_values
 from monthwise.plans.features.export import current_labels, export_wide, web_series
 from monthwise.plans.features.national import national_features, write_monthly_features
-from monthwise.plans.features.store import STORE_FEEDS, STORE_TABLE, merge_deliveries
+from monthwise.plans.features.store import (
+    STORE_FEEDS,
+    STORE_TABLE,
+    feed_table,
+    open_store_table,
+    replace_deliveries,
+    store_changes,
+)
+from monthwise.plans.incremental import Job, with_delivery
 from monthwise.plans.jobs import JOBS
 from monthwise.plans.market.reports import BENCHMARK
 from monthwise.plans.matrix.features import MatrixJob
 from monthwise.plans.weather.monthly import WeatherJob
 from monthwise.sources.lake import Lake
+from monthwise.sources.ledger import REOPENED
 
 
 def merge_new_runs(lake: Lake) -> DataFrame:
-    """Merge into the feature store what the jobs have published since the last merge, and return the store."""
+    """Bring the feature store in line with the jobs' runs since the last merge, and return the store.
+
+    A batch that a run has published again replaces all that it offered before.
+    """
     ledger = lake.ledger(STORE_TABLE)
     merged = {row.batch for row in ledger.finished().collect()}
-    new_rows, new_runs = {}, []
-    for job in JOBS.values():
-        if job.feed in STORE_FEEDS:
-            entries = lake.ledger(job.name).entries().withColumn("run", F.concat(F.lit(f"{job.feed} run "), "run_no"))
-            if runs := {row.run for row in entries.select("run").distinct().collect()} - merged:
-                new_rows[job.feed] = job.result_of(lake, keep_values(entries, "run", runs))
-                new_runs += [(run,) for run in runs]
-    store = merge_deliveries(lake, new_rows)
-    if new_runs:
-        ledger.close_run(ledger.open_run(), small_frame(lake.spark, new_runs, "batch string"))
+
+    def merge(job: Job) -> set[str]:
+        entries = exclude_values(lake.ledger(job.name).entries(), "status", [REOPENED])
+        entries = entries.withColumn("run", F.concat(F.lit(f"{job.feed} run "), "run_no"))
+        if runs := {row.run for row in entries.select("run").distinct().collect()} - merged:
+            folders = keep_values(entries, "run", runs).selectExpr("batch AS folder")
+            job.register(lake)
+            replace_deliveries(lake, job.feed, job.stored(lake), with_delivery(folders).select("delivery"))
+        return runs
+
+    new_runs = run_together(lake.spark, *[partial(merge, job) for job in JOBS.values() if job.feed in STORE_FEEDS])
+    store = open_store_table(lake)
+    if names := [(run,) for runs in new_runs for run in runs]:
+        ledger.close_run(ledger.open_run(), small_frame(lake.spark, names, "batch string"))
     return store
 
 
+def reload_batches(lake: Lake, job: Job, folders: Sequence[str]) -> DataFrame:
+    """Reprocess batches that were corrected in place, update the feature store, and return what changed in it."""
+    before = feed_table(lake, job.feed).read()
+    job.reload(lake, folders)
+    merge_new_runs(lake)
+    return store_changes(before, feed_table(lake, job.feed).read())
+
+
+def _by_folder(rows: DataFrame) -> DataFrame:
+    """A layer's rows with a ``batch`` that orders by day and also tells apart two folders of one day."""
+    return rows.withColumn("batch", F.struct("batch", "folder"))
+
+
 def publish_features(lake: Lake, benchmark: str = BENCHMARK) -> None:
     """Write the monthly feature table, merge the feature store and replace the wide export.
 
     A feed whose job has not run yet simply adds nothing.
     """
     run_together(lake.spark, *[partial(job.register, lake) for job in JOBS.values()])
-    results = {job.feed: job.result(lake) for job in JOBS.values()}
+    results = {job.feed: job.stored(lake) for job in JOBS.values()}
+    results |= {feed: _by_folder(results[feed]) for feed in ("epidemic", "web", "price")}
 
     def national() -> None:
         # The cleaned layer repeats all readings of a station alike for each of its places, which changes no mean.
-        readings = lake.table(WeatherJob.cleaned)
+        readings = _by_folder(lake.table(WeatherJob.cleaned))
         feeds = [results[feed] for feed in ("epidemic", "web", "search", "price")]
         write_monthly_features(lake, national_features(readings, *feeds, benchmark))
 

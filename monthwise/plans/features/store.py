@@ -6,9 +6,11 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.execution import materialize, run_together
 from monthwise.operators.aggregates import keep_last
+from monthwise.operators.columns import select_or_null
 from monthwise.operators.filters import require_values
 from monthwise.operators.reshape import series_cells
 from monthwise.plans.market.monthly import accepted_months
@@ -24,7 +26,12 @@ STORE_TABLE = "feature_store"
 
 _FOLDER = "features/store"
 _COLUMNS = "series_code string, month_start date, amount double, source_name string"
-_FILE_OF_BATCH = "concat(batch, '/', file_name)"
+_OFFER = f"{_COLUMNS}, precedence bigint, delivery string"
+_KEY = ["series_code", "month_start"]
+_BUCKET = "pmod(xxhash64(series_code), 16)"
+
+# A folder without a day in its name counts as older than all others.
+_FILE_OF_BATCH = "concat(coalesce(string(batch), ''), '/', file_name)"
 
 # How to read each feed's transformed rows: series, date, value, delivery, and place within the month.
 _FEED_COLUMNS = {
@@ -41,38 +48,76 @@ STORE_FEEDS = tuple(_FEED_COLUMNS)
 def candidates(feed: str, transformed: DataFrame) -> DataFrame:
     """A feed's dated values as offers to the store. Within a delivery the month's first one has most ``precedence``."""
     code, date, value, delivery, place = _FEED_COLUMNS[feed]
-    return require_values(transformed, [date, value]).selectExpr(
+    offers = require_values(transformed, [date, value]).selectExpr(
         f"{code} AS series_code",
         f"trunc({date}, 'month') AS month_start",
         f"{value} AS amount",
         f"{delivery} AS source_name",
         f"-bigint({place}) AS precedence",
+        *{"delivery"}.intersection(transformed.columns),
     )
+    return select_or_null(offers, _OFFER)
 
 
 def winners(offers: DataFrame) -> DataFrame:
-    """One value per series and month. Delivery names start with their day, so the greatest is the newest."""
-    return keep_last(offers, ["series_code", "month_start"], ["source_name", "precedence"])
+    """One value per series and month. Source names start with their day, so the greatest is the newest."""
+    return keep_last(offers, _KEY, ["source_name", "delivery", "precedence"])
+
+
+def feed_table(lake: Lake, feed: str) -> KeyedTable:
+    """One feed's part of the store, in buckets by series."""
+    return KeyedTable(lake.spark, lake.path(f"{_FOLDER}/{feed}"), _OFFER, winners, partition=_BUCKET)
+
+
+def replace_deliveries(lake: Lake, feed: str, layer: DataFrame, deliveries: DataFrame) -> None:
+    """Bring a feed's part of the store in line with what its transformed ``layer`` now holds of some ``delivery``.
+
+    Whatever those deliveries offered before is withdrawn. Only the series and months that this leaves
+    open are looked up in the rest of the layer, and only the buckets that change are read and written.
+    """
+    table = feed_table(lake, feed)
+    offers = candidates(feed, layer.join(deliveries, "delivery", "left_semi"))
+    withdrawn = table.stored().join(deliveries, "delivery", "left_semi")
+    if touched := table.partitions_of(withdrawn):
+        offers = offers.unionByName(candidates(feed, layer).join(withdrawn, _KEY, "left_semi"))
+    touched |= table.partitions_of(offers)
+    table.replace(table.stored(touched).join(deliveries, "delivery", "left_anti").unionByName(offers), touched)
+
+
+def open_store_table(lake: Lake) -> DataFrame:
+    """Point the named table at the last complete files of every feed, and return it."""
+    name = lake.table_prefix + STORE_TABLE
+    snapshots = {
+        (feed, bucket): folder for feed in STORE_FEEDS for bucket, folder in feed_table(lake, feed).snapshots().items()
+    }
+    columns = f"{_COLUMNS}, feed string, bucket int"
+    register_partitions(lake.spark, name, lake.path(_FOLDER), columns, ["feed", "bucket"], snapshots)
+    return lake.spark.table(name).select("feed", "series_code", "month_start", "amount", "source_name")
 
 
 def merge_deliveries(lake: Lake, transformed: Mapping[str, DataFrame]) -> DataFrame:
     """Upsert some feeds' transformed rows into the store, and return all of it.
 
-    Each feed is one partition, and only those given are rewritten. The named table moves to the new
-    files once all are complete. Merging a delivery again, or out of order, changes nothing.
+    Only the buckets that get rows are rewritten. The named table moves to the new files once all are
+    complete. Merging a delivery again, or out of order, changes nothing.
     """
-    root, name = lake.path(_FOLDER), lake.table_prefix + STORE_TABLE
 
-    def merge(feed: str) -> str:
-        partition = KeyedTable(lake.spark, f"{root}/{feed}", f"{_COLUMNS}, precedence bigint", winners)
-        partition.upsert(candidates(feed, transformed[feed]), snapshot=True)
-        return partition.last_snapshot()
+    def merge(feed: str) -> None:
+        feed_table(lake, feed).upsert(candidates(feed, transformed[feed]), snapshot=True)
+
+    run_together(lake.spark, *[partial(merge, feed) for feed in transformed])
+    return open_store_table(lake)
 
-    snapshots = run_together(lake.spark, *[partial(merge, feed) for feed in transformed])
-    register_partitions(
-        lake.spark, name, root, f"{_COLUMNS}, feed string", "feed", dict(zip(transformed, snapshots, strict=True))
+
+def store_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The series and months that were ``inserted``, ``deleted`` or ``updated`` between two states of a feed."""
+    old, new = (
+        rows.selectExpr(*_KEY, f"amount AS {side}_amount", f"source_name AS {side}_source")
+        for side, rows in (("old", before), ("new", after))
     )
-    return lake.spark.table(name).select("feed", "series_code", "month_start", "amount", "source_name")
+    changed = old.join(new, _KEY, "full").where("NOT (old_amount <=> new_amount AND old_source <=> new_source)")
+    kind = F.when(F.isnull("old_source"), "inserted").when(F.isnull("new_source"), "deleted").otherwise("updated")
+    return changed.select(*_KEY, kind.alias("change_kind"), "old_amount", "old_source", "new_amount", "new_source")
 
 
 def transform_archive(lake: Lake) -> dict[str, DataFrame]:

@@ -1,39 +1,39 @@
 """The run that all feed jobs share: find pending batches, publish them, mark them done, register tables.
 
-All pending batches go through one Spark plan together, kept apart by their key. A bad batch is
-recorded with its reason and stays pending; it never holds up the others.
+A batch is any folder that directly holds files, whatever its name. Pending batches go through one
+Spark plan together, kept apart by their key, and replace whatever they had published before. A bad
+batch is recorded with its reason and stays pending; it never holds up the others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.execution import cached, materialize, run_together, small_frame
-from monthwise.functions.dates import format_date
-from monthwise.functions.text import path_safe
+from monthwise.execution import cached, run_together, small_frame
+from monthwise.functions.dates import day_in_name
+from monthwise.functions.text import path_key, route_by_path
 from monthwise.operators.columns import union_feeds
-from monthwise.operators.filters import exclude_values, keep_values
+from monthwise.operators.filters import exclude_values
 from monthwise.operators.skew import spread_in_order
+from monthwise.settings import BATCHES_PER_PLAN
+from monthwise.sources.csv_splits import scan_lines
 from monthwise.sources.lake import Lake, Layer, WideLayer
-from monthwise.sources.ledger import ENTRY, REJECTED, WAITING
-from monthwise.sources.typed_csv import (
-    FAULT,
-    CsvFile,
-    CsvSchema,
-    inspect_files,
-    list_batches,
-    missing_columns,
-    read_files,
-    write_batches,
-)
+from monthwise.sources.ledger import REJECTED, WAITING
+from monthwise.sources.typed_csv import CsvRead, CsvSchema, read_files, with_folder, write_batches, write_table
+from monthwise.storage import escape_pattern, file_uris
+
+# The columns that tie a layer's rows to their batch: its folder's full name, and the key of that name.
+BATCH_COLUMNS = "folder string, delivery string"
+
+_PROBLEM = "batch int, status string, source string, reason string"
 
 
 class Job(ABC):
@@ -44,6 +44,9 @@ class Job(ABC):
     layers: tuple[Layer | WideLayer, ...]
     time_column: str
 
+    # The columns of the transformed layer that are no part of the job's result.
+    bookkeeping = ("folder", "delivery")
+
     def land(self, lake: Lake) -> None:
         """Turn an archived feed into raw files, for jobs that read those."""
 
@@ -58,27 +61,34 @@ class Job(ABC):
         self.load(lake)
         self.register(lake)
 
+    def reload(self, lake: Lake, folders: Sequence[str]) -> None:
+        """Run with some ``folders`` pending again, even finished ones, as their raw files stand now."""
+        lake.ledger(self.name).reopen(small_frame(lake.spark, [(folder,) for folder in folders], "batch string"))
+        self.run(lake, land=False)
+
     def register(self, lake: Lake) -> None:
         """Make all that the job has written queryable by table name."""
         run_together(lake.spark, *[partial(lake.register, layer) for layer in self.layers])
 
-    def result(self, lake: Lake) -> DataFrame:
+    def stored(self, lake: Lake) -> DataFrame:
         """The transformed layer, read by its table name."""
         return lake.table(self.layers[-1])
 
-    def result_of(self, lake: Lake, entries: DataFrame) -> DataFrame:
-        """The part of the transformed layer that belongs to the batches of some ledger ``entries``."""
-        return keep_values(self.result(lake), "batch", delivery_days(entries.selectExpr("date(batch) AS batch")))
+    def result(self, lake: Lake) -> DataFrame:
+        """The transformed layer without its bookkeeping."""
+        return self.stored(lake).drop(*self.bookkeeping)
 
     def run_afresh(self, spark: SparkSession, input_root: str) -> DataFrame:
-        """Run on empty scratch layers and return the transformed one."""
+        """Run on empty layers and return the result."""
         lake = Lake.scratch(spark, input_root)
         self.run(lake)
         return self.result(lake)
 
-    def finished_days(self, lake: Lake) -> set[dt.date]:
-        """The finished batches of a feed that is delivered at most once a day."""
-        return {dt.date.fromisoformat(row.batch) for row in lake.ledger(self.name).finished().collect()}
+    def unfinished_rows(self, lake: Lake, table: str) -> DataFrame:
+        """The rows of an archived table whose batch, which counts as the folder ``batch=<day>``, is not finished."""
+        landed = lake.ledger(self.name).finished().where("startswith(batch, 'batch=')")
+        finished = delivery_days(landed.select(day_in_name("batch").alias("batch")).dropna())
+        return exclude_values(lake.input_table(table, required=False), "batch", finished)
 
 
 def delivery_days(rows: DataFrame) -> list[dt.date]:
@@ -88,14 +98,61 @@ def delivery_days(rows: DataFrame) -> list[dt.date]:
 
 def as_problems(rows: DataFrame, status: str, batch: str = "batch", source: str = "file_name") -> DataFrame:
     """Ledger entries from rows that have a ``reason``. ``batch`` and ``source`` are SQL for those two columns."""
-    return rows.selectExpr(
-        f"string({batch}) AS batch", f"'{status}' AS status", f"string({source}) AS source", "reason"
-    )
+    return rows.selectExpr(f"{batch} AS batch", f"'{status}' AS status", f"string({source}) AS source", "reason")
 
 
-def batch_frame(spark: SparkSession, days: Sequence[dt.date]) -> DataFrame:
-    """Delivery days as ledger keys."""
-    return small_frame(spark, [(day,) for day in days], "batch date").select(format_date("batch").alias("batch"))
+def with_delivery(rows: DataFrame) -> DataFrame:
+    """Add ``delivery``: a short key of the row's ``folder`` that can name a partition."""
+    return rows.withColumn("delivery", path_key("folder"))
+
+
+@dataclass(frozen=True)
+class Batches:
+    """The folders that one plan works on. Inside the plan, the column ``batch`` holds a folder's number."""
+
+    spark: SparkSession
+    folders: Sequence[str]
+
+    def numbered(self) -> DataFrame:
+        """``batch`` and ``folder`` of each."""
+        return small_frame(self.spark, enumerate(self.folders), "batch int, folder string")
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Rows as layers keep them: with ``folder`` and ``delivery``, and the day in the folder's name as ``batch``."""
+        names = with_delivery(self.numbered()).withColumn("_day", day_in_name("folder"))
+        return rows.join(names, "batch").withColumn("batch", F.col("_day")).drop("_day")
+
+
+class PendingBatchesJob(Job):
+    """A job whose batches are the folders below its feed's location, at any depth."""
+
+    # The names of the files that make a folder a batch.
+    file_pattern = "*.csv"
+
+    @abstractmethod
+    def load_batches(self, lake: Lake, batches: Batches) -> DataFrame:
+        """Write the layers of some batches. Returns ledger entries, by batch number, for what must stay pending."""
+
+    def delivered_folders(self, lake: Lake) -> DataFrame:
+        """The ``folder`` of every delivered file, from the listing alone."""
+        root = lake.raw_folder(self.feed)
+        return with_folder(file_uris(lake.spark, root, pattern=self.file_pattern), root).select("folder")
+
+    def load(self, lake: Lake) -> None:
+        ledger, run_no = lake.ledger(self.name), None
+        for batches in self._pending(lake):
+            run_no = run_no or ledger.open_run()
+            names = batches.numbered()
+            with lake.replacing(self.layers, with_delivery(names)):
+                problems = self.load_batches(lake, batches).join(names, "batch")
+            entries = problems.selectExpr("folder AS batch", "status", "source", "reason")
+            ledger.close_run(run_no, names.selectExpr("folder AS batch"), entries)
+
+    def _pending(self, lake: Lake) -> Iterator[Batches]:
+        finished = lake.ledger(self.name).finished().selectExpr("batch AS folder")
+        pending = self.delivered_folders(lake).distinct().join(finished, "folder", "left_anti").toLocalIterator()
+        for rows in batched(pending, BATCHES_PER_PLAN.get(lake.spark)):
+            yield Batches(lake.spark, sorted(row.folder for row in rows))
 
 
 @dataclass(frozen=True)
@@ -107,103 +164,80 @@ class RawInput:
     marker: str = ""
 
 
-class _Problem(NamedTuple):
-    batch: dt.date
-    status: str
-    source: str | None
-    reason: str
-
-
 class RawCsvJob(Job):
-    """A job that reads headed CSV files of fixed columns."""
+    """A job that reads headed CSV files of declared columns."""
 
     inputs: tuple[RawInput, ...]
 
     def land(self, lake: Lake) -> None:
         if lake.is_delivered(self.feed):
             return
-        finished = self.finished_days(lake)
-        landings = []
-        for table, kind in {kind.table: kind for kind in self.inputs if lake.is_archived(kind.table)}.items():
-            rows = exclude_values(lake.input_table(table), "batch", finished)
-            if "file_name" in rows.columns:
-                # Archived rows come in any order, and every task would otherwise write a part of every file.
-                rows = spread_in_order(rows, "batch", "file_name", F.xxhash64(*rows.columns))
-            elif kind.marker:
-                rows = rows.withColumn("file_name", F.lit(f"{kind.marker}.csv"))
-            landings.append(partial(write_batches, rows, lake.raw_folder(self.feed)))
-        run_together(lake.spark, *landings)
-
-
-class BatchJob(RawCsvJob):
-    """A job that transforms each day's batch on its own, once it has rows of every input."""
+        root, tables = lake.raw_folder(self.feed), {kind.table for kind in self.inputs if lake.is_archived(kind.table)}
+        run_together(
+            lake.spark, *[partial(self.write_raw, table, self.unfinished_rows(lake, table), root) for table in tables]
+        )
+
+    def write_raw(self, table: str, rows: DataFrame, root: str) -> None:
+        """Write ``rows`` of an archived ``table`` as ``batch=<day>`` folders under ``root``."""
+        markers = [kind.marker for kind in self.inputs if kind.marker and kind.table == table]
+        if "file_name" in rows.columns:
+            # Archived rows come in any order, and every task would otherwise write a part of every file.
+            write_batches(spread_in_order(rows, "batch", "file_name", F.xxhash64(*rows.columns)), root, markers)
+        elif markers:
+            write_table(rows.withColumn("file", F.lit(markers[0])), root, "csv", ["batch", "file"])
+        else:
+            write_batches(rows, root)
+
+
+class BatchJob(RawCsvJob, PendingBatchesJob):
+    """A job that transforms each batch of CSV files on its own, once it has rows of every input."""
 
     @abstractmethod
-    def publish(self, lake: Lake, *inputs: DataFrame) -> DataFrame | None:
+    def publish(self, lake: Lake, batches: Batches, *inputs: DataFrame) -> DataFrame | None:
         """Write the layers from one frame per input. Returns ledger entries for what must stay pending."""
 
-    def load(self, lake: Lake) -> None:
-        spark, root, ledger = lake.spark, lake.raw_folder(self.feed), lake.ledger(self.name)
-        finished = self.finished_days(lake)
-        pending = {folder: day for folder, day in list_batches(spark, root).items() if day not in finished}
-        if not pending:
-            return
-        days = sorted(set(pending.values()))
-        run_no = ledger.open_run()
-
-        routed, problems = self._route(inspect_files(spark, root, list(pending)))
-        # Parsing CSV is the dearest step, so it is done once for the checks and all layers.
-        parsed = [read_files(spark, files, kind.schema) for kind, files in zip(self.inputs, routed, strict=True)]
-        frames = run_together(spark, *[partial(materialize, rows) for rows in parsed])
-        held = {problem.batch for problem in problems}
-        problems += self._check_rows(frames, [day for day in days if day not in held])
-        held = {problem.batch for problem in problems}
-
-        entries = small_frame(spark, [(str(day), *rest) for day, *rest in problems], ENTRY)
-        if len(held) < len(days):
-            found = self.publish(lake, *[exclude_values(frame, "batch", held).drop(FAULT) for frame in frames])
-            entries = entries if found is None else entries.unionByName(found)
-        ledger.close_run(run_no, batch_frame(spark, days), entries)
-
-    def _route(self, files: Sequence[CsvFile]) -> tuple[list[list[CsvFile]], list[_Problem]]:
-        """Each input's readable files. The first input whose marker fits takes a file; other files are skipped."""
-        routed, problems = [], set()
-        for kind in self.inputs:
-            taken = [file for file in files if kind.marker in file.file_name]
-            files = [file for file in files if kind.marker not in file.file_name]
-            lacking = missing_columns(taken, kind.schema)
-            routed.append([file for file in taken if file not in lacking])
-            problems |= {_Problem(file.batch, REJECTED, file.file_name, reason) for file, reason in lacking.items()}
-        return routed, sorted(problems)
-
-    def _check_rows(self, frames: Sequence[DataFrame], days: Sequence[dt.date]) -> list[_Problem]:
-        """Find the batches with an empty input or an unreadable value."""
-        marked = union_feeds([frame.selectExpr("batch", f"{no} AS input_no", FAULT) for no, frame in enumerate(frames)])
-        counts = marked.groupBy("batch", "input_no").agg(F.count(FAULT).alias("faults")).collect()
-        present = {(row.batch, row.input_no) for row in counts}
-        problems = [
-            _Problem(day, WAITING, None, f"no {kind.marker or self.feed} rows")
-            for day in days
-            for no, kind in enumerate(self.inputs)
-            if (day, no) not in present
-        ]
-        if any(row.faults for row in counts):
-            faults = marked.where(f"{FAULT} IS NOT NULL").groupBy("batch").agg(F.min(FAULT))
-            problems += [_Problem(day, REJECTED, *fault) for day, fault in faults.collect()]
+    def load_batches(self, lake: Lake, batches: Batches) -> DataFrame:
+        reads = run_together(lake.spark, *[partial(self._read, lake, batches, kind) for kind in self.inputs])
+        problems = self._check(reads, batches)
+        held = {batch for batch, *_ in problems}
+        entries = small_frame(lake.spark, problems, _PROBLEM)
+        if len(held) < len(batches.folders):
+            found = self.publish(lake, batches, *[exclude_values(read.rows, "batch", held) for read in reads])
+            entries = entries if found is None else entries.unionByName(exclude_values(found, "batch", held))
+        return entries
+
+    def _read(self, lake: Lake, batches: Batches, kind: RawInput) -> CsvRead:
+        """One input's files. The first input whose marker fits takes a file; files that fit none are skipped."""
+        root, routes = lake.raw_folder(self.feed), {other.marker: other.marker for other in self.inputs}
+
+        def choose(files: DataFrame) -> DataFrame:
+            return files.where(route_by_path("file_name", routes) == kind.marker).join(batches.numbered(), "folder")
+
+        paths = [escape_pattern(f"{root}/{folder}") for folder in batches.folders]
+        candidates = F.col("_metadata.file_path").contains(kind.marker) if kind.marker else None
+        return read_files(scan_lines(lake.spark, paths, candidates), root, kind.schema, choose)
+
+    def _check(self, reads: Sequence[CsvRead], batches: Batches) -> list[tuple]:
+        """The batches with a faulty file, each with its first one, and the others that lack an input."""
+        splits = union_feeds([read.splits.withColumn("input_no", F.lit(no)) for no, read in enumerate(reads)])
+        totals = splits.groupBy("batch").agg(
+            F.expr("collect_set(IF(n_rows > 0, input_no, NULL))"),
+            F.expr("min(IF(fault IS NULL, NULL, struct(source, fault)))"),
+        )
+        found = {batch: (present, fault) for batch, present, fault in totals.collect()}
+        problems = []
+        for batch in range(len(batches.folders)):
+            present, fault = found.get(batch, ([], None))
+            lacking = [kind.marker or self.feed for no, kind in enumerate(self.inputs) if no not in present]
+            waiting = [(batch, WAITING, None, f"no {name} rows") for name in lacking]
+            problems += [(batch, REJECTED, *fault)] if fault else waiting
         return problems
 
 
-def with_delivery(rows: DataFrame) -> DataFrame:
-    """Add ``delivery``: the row's ``folder`` in a form that can name a partition."""
-    return rows.withColumn("delivery", path_safe("folder"))
-
-
 class FolderJob(Job):
-    """A job over folders of series files, each file with its own header.
+    """A job over folders of series files, each file with its own header. The ledger has their full paths."""
 
-    Folders can be as many as the data is large, so they are only ever handled as a DataFrame. Layers
-    are partitioned by ``delivery``; see :func:`with_delivery`.
-    """
+    bookkeeping = ("delivery",)
 
     @abstractmethod
     def publish(self, lake: Lake, blocks: DataFrame) -> DataFrame:
@@ -215,13 +249,7 @@ class FolderJob(Job):
         with cached(lake.file_store(self.feed).blocks(self.feed, finished, by_folder=True)) as blocks:
             if not blocks.count():
                 return
-            run_no = ledger.open_run()
-            problems = self.publish(lake, blocks)
-            ledger.close_run(run_no, blocks.selectExpr("folder AS batch").distinct(), problems)
-
-    def result(self, lake: Lake) -> DataFrame:
-        return super().result(lake).drop("delivery")
-
-    def result_of(self, lake: Lake, entries: DataFrame) -> DataFrame:
-        deliveries = with_delivery(entries.selectExpr("batch AS folder")).select("delivery")
-        return lake.table(self.layers[-1]).join(deliveries, "delivery", "left_semi").drop("delivery")
+            run_no, folders = ledger.open_run(), blocks.select("folder").distinct()
+            with lake.replacing(self.layers, with_delivery(folders)):
+                problems = self.publish(lake, blocks)
+            ledger.close_run(run_no, folders.selectExpr("folder AS batch"), problems)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.execution import materialize
-from monthwise.functions.dates import try_iso_date
-from monthwise.functions.text import path_segment, sql_text
+from monthwise.functions.csv_text import leaves_quote_open
+from monthwise.functions.numbers import parse_number
+from monthwise.functions.text import sql_text
 from monthwise.operators.filters import exclude_values, require_values
 from monthwise.operators.joins import enrich
 from monthwise.operators.reshape import series_cells
@@ -38,18 +39,17 @@ LEADING_SERIES = 2
 UNSCREENED_MARKER = "pricing and purchasing"
 
 
-def with_sheet_keys(blocks: DataFrame) -> DataFrame:
-    """Add ``batch``, the day in the delivery folder's name, and ``file_name``, the path below that folder.
-
-    Files outside such a folder are not deliveries and are left out.
-    """
-    day = try_iso_date(F.regexp_extract(path_segment("folder", 3), r"\d{4}-\d\d-\d\d", 0))
-    keyed = blocks.withColumns({"batch": day, "file_name": F.regexp_replace("file_path", "^([^/]*/){3}", "")})
-    return require_values(keyed, ["batch"])
+def unreadable_sheets(blocks: DataFrame) -> DataFrame:
+    """The CSV sheets without series names or with an unclosed quote, with their ``file_path`` and the ``reason``."""
+    names = LABEL_HEADERS["new_mnemonic"]
+    reason = F.when(~F.array_contains("header", names), f"missing column {names}").when(
+        F.exists("lines", leaves_quote_open), "unclosed quote"
+    )
+    return blocks.groupBy(*SHEET, "file_path").agg(F.min(reason).alias("reason")).where("reason IS NOT NULL")
 
 
 def read_sheets(blocks: DataFrame) -> DataFrame:
-    """CSV sheets, as blocks with sheet keys, in the form of the ``matrix_rows`` table.
+    """CSV sheets, as blocks with ``batch`` and ``file_name``, in the form of the ``matrix_rows`` table.
 
     A label column that a sheet lacks is null. Line ids rise through a batch's files in name order.
     """
@@ -58,11 +58,10 @@ def read_sheets(blocks: DataFrame) -> DataFrame:
         f"nullif(get(cells, int(array_position(header, {sql_text(header)})) - 1), '') AS {name}"
         for name, header in LABEL_HEADERS.items()
     ]
-    periods = f"""filter(
-        zip_with(header, cells, (heading, text) -> struct(heading AS heading, try_cast(text AS double) AS amount)),
-        cell -> cell.heading NOT IN ({", ".join(map(sql_text, LABEL_HEADERS.values()))})) AS cells"""
-    rows = block_rows(enrich(blocks, files, ["batch", "file_path"]))
-    return rows.selectExpr("shiftleft(file_no, 36) + row_no AS line_id", *SHEET, *labels, periods)
+    cells = F.arrays_zip(F.col("header").alias("heading"), F.transform("cells", parse_number).alias("amount"))
+    periods = F.filter(cells, lambda cell: ~cell["heading"].isin(*LABEL_HEADERS.values()))
+    rows = block_rows(enrich(blocks, files, ["batch", "file_path"])).withColumn("periods", periods)
+    return rows.selectExpr("shiftleft(file_no, 36) + row_no AS line_id", *SHEET, *labels, "periods AS cells")
 
 
 def _named_rows(rows: DataFrame) -> DataFrame:

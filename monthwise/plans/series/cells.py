@@ -13,7 +13,7 @@ from monthwise.functions.text import path_segment
 from monthwise.operators.skew import has_hot_group
 from monthwise.operators.windows import with_previous
 from monthwise.sources.file_store import FileStore, block_rows, open_store, raw_csv_files
-from monthwise.storage import scratch_folder
+from monthwise.storage import output_folder
 
 DateParser = Callable[[str], Column]
 
@@ -114,7 +114,7 @@ def header_drift(store: FileStore) -> DataFrame:
 
 def series_file_cells(spark: SparkSession, tables: str) -> DataFrame:
     """All raw series files as one long typed table, with bad rows set aside instead of failing their files."""
-    return load_cells(open_store(spark, tables), f"{scratch_folder(spark, 'cells')}/quarantine")
+    return load_cells(open_store(spark, tables), f"{output_folder(spark, 'cells')}/quarantine")
 
 
 def series_quarantine(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ from monthwise.operators.columns import union_feeds
 from monthwise.plans.web.monthly import CONVERSION, file_kind
 from monthwise.sources.tables import SCHEMAS, load_table
 from monthwise.sources.typed_csv import CsvSchema, read_csv, write_batches
-from monthwise.storage import scratch_folder
+from monthwise.storage import output_folder
 
 
 def input_counts(cases: DataFrame, vaccines: DataFrame, web_reports: DataFrame) -> DataFrame:
@@ -67,6 +67,6 @@ def feed_key_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def typed_csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """The web feed written as CSV batch folders and read back with its types and uniform missing values."""
-    root = scratch_folder(spark, "batches")
+    root = output_folder(spark, "batches")
     write_batches(load_table(spark, tables, "web_reports"), root)
     return read_csv(spark, root, CsvSchema(SCHEMAS["web_reports"], marks_in_text=True))

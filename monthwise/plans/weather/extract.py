@@ -13,7 +13,7 @@ from monthwise.plans.weather.monthly import INDICATORS, STATION_MONTH, WeatherJo
 from monthwise.sources.lake import Lake
 from monthwise.sources.tables import load_table
 from monthwise.sources.typed_csv import list_batches, read_csv, write_snapshot
-from monthwise.storage import scratch_folder
+from monthwise.storage import output_folder
 
 FIRST_LOAD_MONTHS = 60
 
@@ -57,7 +57,7 @@ def weather_extract(
     spark: SparkSession, tables: str, run_dates: Sequence[dt.date] = (FIRST_RUN, SECOND_RUN, SECOND_RUN)
 ) -> DataFrame:
     """Extract as of each run date into an empty landing area, and return all that has landed."""
-    landing = scratch_folder(spark, "landing")
+    landing = output_folder(spark, "landing")
     archive, stations = load_table(spark, tables, "weather_readings"), load_table(spark, tables, "weather_stations")
     for as_of in run_dates:
         land_extract(archive, stations, landing, as_of)

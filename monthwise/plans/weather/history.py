@@ -13,7 +13,7 @@ from monthwise.operators.windows import with_previous
 from monthwise.plans.weather.monthly import INDICATOR_COLUMNS, INDICATORS, STATION_MONTH
 from monthwise.sources.keyed_table import KeyedTable
 from monthwise.sources.tables import load_table
-from monthwise.storage import scratch_folder
+from monthwise.storage import output_folder
 
 # Two values that differ by no more than this are the same value, summed in another order.
 REVISION_TOLERANCE = 1e-6
@@ -80,7 +80,7 @@ def anomalies(readings: DataFrame) -> DataFrame:
 
 def weather_latest_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Merge all weather snapshots into one stored table with a row per station and month."""
-    current = current_readings(spark, scratch_folder(spark, "current"))
+    current = current_readings(spark, output_folder(spark, "current"))
     merge_snapshots(current, load_table(spark, tables, "weather_readings"))
     return current.read()
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.execution import materialize, run_together
 from monthwise.operators.aggregates import cross_section_stats, each, group_stats
-from monthwise.operators.columns import null_nans
+from monthwise.operators.columns import further_columns, null_nans
 from monthwise.operators.filters import require_values
 from monthwise.operators.joins import build_dimension, enrich
 from monthwise.operators.reshape import measure_rows
-from monthwise.plans.incremental import BatchJob, RawInput
+from monthwise.plans.incremental import BATCH_COLUMNS, Batches, BatchJob, RawInput
 from monthwise.sources.file_store import CLEANED, TRANSFORMED
 from monthwise.sources.lake import Lake, Layer
 from monthwise.sources.tables import SCHEMAS, load_table
@@ -47,7 +47,7 @@ def station_places(stations: DataFrame, regions: DataFrame) -> DataFrame:
 
 def clean_readings(readings: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
     """Every reading once per place of its station, or once without a place, with NaN as null."""
-    measured = null_nans(readings.select("batch", *STATION_MONTH, *INDICATORS), INDICATORS)
+    measured = null_nans(readings.select("batch", *STATION_MONTH, *INDICATORS, *further_columns(readings)), INDICATORS)
     return enrich(measured, station_places(stations, regions), ["station_id"])
 
 
@@ -77,28 +77,36 @@ def station_indicators(readings: DataFrame) -> DataFrame:
 
 
 class WeatherJob(BatchJob):
-    """Turn each raw weather batch into the cleaned station table and the national monthly statistics."""
+    """Turn each raw weather batch into the cleaned station table and the national monthly statistics.
+
+    Any further columns of the deliveries are kept in the cleaned layer, as text.
+    """
 
     name = "weather_monthly"
     feed = "weather"
     time_column = "obs_month"
-    inputs = (RawInput("weather_readings", CsvSchema(SCHEMAS["weather_readings"], RAW_HEADERS)),)
+    inputs = (RawInput("weather_readings", CsvSchema(SCHEMAS["weather_readings"], RAW_HEADERS, keep_further=True)),)
     cleaned = Layer(
         "weather_cleaned",
         f"{CLEANED}/weather",
-        f"batch date, station_id string, obs_month date, {INDICATOR_COLUMNS}, region_name string, state_name string",
+        f"batch date, station_id string, obs_month date, {INDICATOR_COLUMNS}, region_name string, state_name string, "
+        + BATCH_COLUMNS,
+        further_type="string",
     )
     transformed = Layer(
-        "weather_transformed", f"{TRANSFORMED}/weather", f"batch date, obs_month date, {_STATISTIC_COLUMNS}"
+        "weather_transformed",
+        f"{TRANSFORMED}/weather",
+        f"batch date, obs_month date, {_STATISTIC_COLUMNS}, {BATCH_COLUMNS}",
     )
     layers = (cleaned, transformed)
 
-    def publish(self, lake: Lake, readings: DataFrame) -> None:
+    def publish(self, lake: Lake, batches: Batches, readings: DataFrame) -> None:
         stations, regions = lake.input_table("weather_stations"), lake.input_table("state_regions")
+        national = batches.label(national_monthly(readings)).sortWithinPartitions("delivery", "obs_month")
         run_together(
             lake.spark,
-            lambda: lake.write(self.cleaned, clean_readings(readings, stations, regions)),
-            lambda: lake.write(self.transformed, national_monthly(readings).sortWithinPartitions("batch", "obs_month")),
+            lambda: lake.write(self.cleaned, batches.label(clean_readings(readings, stations, regions))),
+            lambda: lake.write(self.transformed, national),
         )
 
 

@@ -27,8 +27,11 @@ class Setting:
 # A group with no more rows than this is never split, whatever its share of the table.
 HOT_GROUP_ROWS = Setting("spark.monthwise.hotGroupRows", 100_000)
 
-# The most series in one wide CSV file. Wider outputs continue in further sheets.
-SHEET_COLUMNS = Setting("spark.monthwise.sheetColumns", 10_000)
+# About the most cells in one part of a wide CSV table. A part has at least one line.
+PART_CELLS = Setting("spark.monthwise.partCells", 2_000_000)
+
+# The most batch folders in one plan. A run with more works through them in turns.
+BATCHES_PER_PLAN = Setting("spark.monthwise.batchesPerPlan", 10_000)
 
 # The most series that take part in one matrix product.
 TILE_SERIES = Setting("spark.monthwise.tileSeries", 1_024)

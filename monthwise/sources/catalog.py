@@ -26,7 +26,13 @@ def _location(spark: SparkSession, name: str) -> str:
 
 
 def _ensure_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, file_format: str, partition_by: Sequence[str]
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    file_format: str,
+    partition_by: Sequence[str],
+    first_location: str | None = None,
 ) -> None:
     """Create the table, or add the columns it lacks. A table of that name outside ``path`` is an error."""
     if spark.catalog.tableExists(name):
@@ -44,7 +50,7 @@ def _ensure_table(
         clauses.append(f"OPTIONS ({', '.join(f'{key} {sql_text(value)}' for key, value in READ_OPTIONS.items())})")
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-    spark.sql(" ".join([*clauses, f"LOCATION {sql_text(qualified(spark, path))}"]))
+    spark.sql(" ".join([*clauses, f"LOCATION {sql_text(qualified(spark, first_location or path))}"]))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -78,17 +84,24 @@ def register_table(
 
 def register_snapshot(spark: SparkSession, name: str, root: str, schema: str, snapshot: str) -> None:
     """Point table ``name`` at a complete Parquet folder under ``root``. Readers see the old one or the new one."""
-    _ensure_table(spark, name, root, StructType.fromDDL(schema), "parquet", ())
+    _ensure_table(spark, name, root, StructType.fromDDL(schema), "parquet", (), snapshot)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(qualified(spark, snapshot))}")
 
 
 def register_partitions(
-    spark: SparkSession, name: str, root: str, schema: str, column: str, snapshots: Mapping[str, str]
+    spark: SparkSession, name: str, root: str, schema: str, columns: Sequence[str], snapshots: Mapping[tuple, str]
 ) -> None:
-    """As :func:`register_snapshot`, for some partitions of a table, given as ``{value of column: folder}``."""
-    _ensure_table(spark, name, root, StructType.fromDDL(schema), "parquet", [column])
-    for value, snapshot in snapshots.items():
-        partition = f"PARTITION ({quoted(column)} = {sql_text(value)})"
+    """As :func:`register_snapshot`, for some partitions of a table, given as ``{plain values of columns: folder}``."""
+    _ensure_table(spark, name, root, StructType.fromDDL(schema), "parquet", columns)
+    known = {partition for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    added = []
+    for values, snapshot in snapshots.items():
+        pairs = list(zip(columns, values, strict=True))
+        partition = f"PARTITION ({', '.join(f'{quoted(column)} = {sql_text(value)}' for column, value in pairs)})"
         location = f"LOCATION {sql_text(qualified(spark, snapshot))}"
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} {location}")
-        spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
+        if "/".join(map("=".join, pairs)) in known:
+            spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
+        else:
+            added.append(f"{partition} {location}")
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")

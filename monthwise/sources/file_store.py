@@ -12,18 +12,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.execution import empty_frame, materialize, small_frame
-from monthwise.functions.csv_text import csv_fields, csv_records, first_csv_record, is_not_blank, leaves_quote_open
+from monthwise.execution import empty_frame, materialize
+from monthwise.functions.csv_text import csv_fields, csv_records, first_csv_record
 from monthwise.functions.text import parent_folder
 from monthwise.operators.columns import union_feeds
 from monthwise.operators.joins import drop_matching, enrich
 from monthwise.operators.skew import spread_in_order
 from monthwise.settings import BLOCK_BYTES, WHOLE_FILE_BYTES, task_count
+from monthwise.sources.csv_splits import SPLIT, headed_splits, line_records, scan_lines, spanning_records
 from monthwise.sources.tables import load_table, table_path
-from monthwise.storage import absolute_path, exists, literal_path
+from monthwise.storage import escape_pattern, exists, file_uris, literal_path, relative_path
 
 RAW = "raw-data"
 CLEANED = "cleaned-data"
@@ -32,6 +33,9 @@ TRANSFORMED = "transformed-data"
 _FILE = ("file_path", "folder", "modified_at")
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A file stream ignores files that are this much older than the newest, a week by default. None is too late here.
+_ANY_AGE = "1000000d"
+
 
 class FileStore(Protocol):
     """Files under the three layers, with paths such as ``raw-data/<feed>/<delivery>/<name>``."""
@@ -108,10 +112,14 @@ class ListedFiles:
 
 @dataclass(frozen=True)
 class FolderTree:
-    """A store on a file system. Spark opens no empty file, so these have no ``modified_at``."""
+    """A store on a file system. Spark opens no empty file, so these have no ``modified_at``.
+
+    The paths below ``root`` appear behind ``mount``, so that any folder can stand for one feed's raw files.
+    """
 
     spark: SparkSession
     root: str
+    mount: str = ""
 
     def listing(self) -> DataFrame:
         return self._files(self.root).select("file_path", "modified_at")
@@ -120,97 +128,71 @@ class FolderTree:
         return self.blocks().where("first_row = 1 AND size(header) > 0").select("file_path", "header")
 
     def blocks(self, feed: str | None = None, finished: DataFrame | None = None, by_folder: bool = False) -> DataFrame:
-        files = materialize(raw_csv_files(self._files(f"{self.root}/{RAW}/{feed or ''}"), feed, finished))
-        limit = WHOLE_FILE_BYTES.get(self.spark)
-        # The readers take their files as a list, which Spark holds anyway to plan the scan.
-        sizes = {row.file_path: (literal_path(row.uri), row.length) for row in files.where("length > 0").collect()}
-        whole = [path for path, length in sizes.values() if length <= limit]
-        large = [path for path, length in sizes.values() if length > limit]
-
-        bodies, parts = [files.where("length IS NULL").withColumn("body", F.lit(""))], []
-        if large:
-            blocks, unsplittable = self._blocks_of_lines(large)
-            parts.append(_spread(blocks, by_folder))
-            whole += [sizes[file_path][0] for file_path in unsplittable]
-        if whole:
-            contents = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(whole)
-            bodies.append(self._located(contents, "string(content) AS body"))
-        return union_feeds([_blocks_of_bodies(union_feeds(bodies), by_folder), *parts])
+        files = raw_csv_files(self._files(self._raw_folder(feed)), feed, finished)
+        return self._read(files.withColumn("scanned", parent_folder("uri")), by_folder)
 
     def arrivals(self) -> DataFrame:
-        """The raw files as a stream of ``file_path``, ``modified_at`` and ``body``: each one once, when it lands."""
-        reader = self.spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-        files = reader.schema(_BINARY_FILE).load(f"{self.root}/{RAW}")
-        return self._located(files, "string(content) AS body").select("file_path", "modified_at", "body")
-
-    def _relative(self, uri: str) -> Column:
-        """A file's URI as a decoded path from the store's root."""
-        start = len(absolute_path(self.spark, self.root).rstrip("/")) + 2
-        path = f"regexp_replace({uri}, '^[^:/]+:(//[^/]*)?', '')"
-        return F.expr(f"substring(url_decode(replace({path}, '+', '%2B')), {start})")
-
-    def _located(self, scan: DataFrame, *columns: str) -> DataFrame:
-        rows = scan.selectExpr(
-            "_metadata.file_path AS uri", "_metadata.file_modification_time AS modified_at", *columns
-        )
-        return self._with_paths(rows)
+        """The raw files as a stream, without content: each one once, when it lands, however old it is."""
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "maxFileAge": _ANY_AGE}
+        files = self.spark.readStream.load(self._raw_folder(), "binaryFile", _BINARY_FILE, **options)
+        return self._described(files)
+
+    def blocks_of(self, arrived: DataFrame) -> DataFrame:
+        """The blocks of the files in one micro-batch of :meth:`arrivals`."""
+        return self._read(raw_csv_files(arrived).withColumn("scanned", F.col("uri")), by_folder=False)
+
+    def _raw_folder(self, feed: str | None = None) -> str:
+        return self.root if self.mount else f"{self.root}/{RAW}/{feed or ''}"
+
+    def _with_path(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("file_path", F.concat(F.lit(self.mount), relative_path(self.spark, self.root, "uri")))
 
-    def _with_paths(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("file_path", self._relative("uri")).withColumn("folder", parent_folder("file_path"))
+    def _described(self, scan: DataFrame) -> DataFrame:
+        files = scan.selectExpr("_metadata.file_path AS uri", "modificationTime AS modified_at", "length")
+        return self._with_path(files)
 
     def _files(self, folder: str) -> DataFrame:
         if not exists(self.spark, folder):
             return empty_frame(self.spark, "uri string, file_path string, modified_at timestamp, length bigint")
-        scan = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        names = small_frame(self.spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-        details = self._located(scan, "length").select("file_path", "modified_at", "length")
-        return enrich(names.withColumn("file_path", self._relative("uri")), details, ["file_path"])
-
-    def _blocks_of_lines(self, paths: list[str]) -> tuple[DataFrame, list[str]]:
-        """Read files split by split. Also returns those that this cannot read, as a record spans lines."""
-        # The lines are stored because two scans of the same files need not be split alike.
-        lines = materialize(
-            self.spark.read.option("recursiveFileLookup", True)
-            .text(paths)
-            .where(is_not_blank("value"))
-            .selectExpr(
-                "_metadata.file_path AS uri",
-                "_metadata.file_modification_time AS modified_at",
-                "_metadata.file_block_start AS split",
-                "monotonically_increasing_id() AS place",
-                "value",
-            )
-        )
-        so_far = Window.partitionBy("uri").orderBy("split")
-        splits = materialize(
-            lines.groupBy("uri", "split")
-            .agg(
-                F.expr("count(*) AS n_lines"),
-                F.expr("max(place) AS last_place"),
-                F.expr("min_by(value, place) AS first_line"),
-                F.max(leaves_quote_open("value")).alias("open_quote"),
-            )
-            .select(
-                "uri",
-                "split",
-                (F.sum("n_lines").over(so_far) - F.expr("last_place + 1")).alias("shift"),
-                first_csv_record(F.first("first_line").over(so_far)).alias("header"),
-                F.max("open_quote").over(Window.partitionBy("uri")).alias("spans_lines"),
-            )
-            .withColumn("step", F.expr(f"greatest(1, {BLOCK_BYTES.get(self.spark)} div (octet_length(header) + 1))"))
-            .withColumn("header", csv_fields("header"))
-        )
-        # The header is row 0. It joins the first block, so that a file without data still has one.
-        packed = (
-            enrich(lines, splits.drop("header"), ["uri", "split"])
-            .where("NOT spans_lines")
-            .withColumn("row_no", F.expr("place + shift"))
-            .groupBy("uri", "modified_at", F.expr("greatest(row_no - 1, 0) div step * step + 1").alias("first_row"))
-            .agg(F.expr("sort_array(collect_list(struct(row_no, value)) FILTER (WHERE row_no > 0)).value AS lines"))
-        )
-        blocks = self._with_paths(enrich(packed, splits.select("uri", "header").distinct(), ["uri"]))
-        unsplittable = self._with_paths(splits.where("spans_lines")).select("file_path").distinct()
-        return blocks.drop("uri"), [row.file_path for row in unsplittable.collect()]
+        scan = self.spark.read.load(escape_pattern(folder), "binaryFile", recursiveFileLookup=True)
+        return enrich(self._with_path(file_uris(self.spark, folder)), self._described(scan).drop("uri"), ["file_path"])
+
+    def _read(self, files: DataFrame, by_folder: bool) -> DataFrame:
+        """The blocks of listed ``files``. Only the paths to be ``scanned`` are collected, as readers take a list."""
+        files, limit = materialize(files), WHOLE_FILE_BYTES.get(self.spark)
+        sizes = files.where("length > 0").groupBy("scanned").agg(F.min("length"), F.max("length")).collect()
+
+        def of_listed_files(rows: DataFrame) -> DataFrame:
+            return self._with_path(rows).drop("uri").join(files.select(*_FILE), "file_path")
+
+        bodies, parts = [files.where("coalesce(length, 0) = 0").select(*_FILE, F.lit("").alias("body"))], []
+        if small := [literal_path(uri) for uri, least, _ in sizes if least <= limit]:
+            scan = self.spark.read.load(small, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+            whole = scan.where(f"length <= {limit}").selectExpr("_metadata.file_path AS uri", "string(content) AS body")
+            bodies.append(of_listed_files(whole))
+        if large := [literal_path(uri) for uri, _, most in sizes if most > limit]:
+            lines = scan_lines(self.spark, large, F.col("_metadata.file_size") > limit)
+            parts.append(_spread(of_listed_files(_blocks_of_lines(lines)), by_folder))
+        return union_feeds([_blocks_of_bodies(union_feeds(bodies), by_folder), *parts])
+
+
+def _blocks_of_lines(lines: DataFrame) -> DataFrame:
+    """Files that are read split by split, as blocks with their ``uri``."""
+    spark = lines.sparkSession
+    records = materialize(line_records(lines))
+    irregular = records.where("irregular").select("uri").distinct()
+    if again := [literal_path(uri) for (uri,) in irregular.collect()]:
+        records = union_feeds([records.join(irregular, "uri", "left_anti"), spanning_records(scan_lines(spark, again))])
+    step = F.expr(f"greatest(1, {BLOCK_BYTES.get(spark)} div (octet_length(header) + 1))")
+    splits = headed_splits(records)
+    # The header is row 0. It joins the first block, so that a file without data still has one.
+    packed = (
+        records.join(splits.select(*SPLIT, "shift", step.alias("step")), SPLIT)
+        .withColumn("row_no", F.expr("place + shift"))
+        .groupBy("uri", F.expr("greatest(row_no - 1, 0) div step * step + 1").alias("first_row"))
+        .agg(F.expr("sort_array(collect_list(struct(row_no, record)) FILTER (WHERE row_no > 0)).record AS lines"))
+    )
+    return packed.join(splits.select("uri", "header").distinct().withColumn("header", csv_fields("header")), "uri")
 
 
 def open_store(spark: SparkSession, root: str, feed: str = "") -> FileStore:

@@ -1,38 +1,42 @@
-"""A Parquet table that takes upserts and is never seen half written."""
+"""A partitioned Parquet table that takes upserts and is never seen half written."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.execution import empty_frame
 from monthwise.operators.columns import select_or_null
-from monthwise.storage import child_names, write_marker
+from monthwise.sources.versions import Versions
+from monthwise.storage import child_names, make_folder
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+# The ``partition`` of a table that is not partitioned, and the name of its only partition.
+WHOLE = "0"
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    folder: str
+@dataclass
+class _State:
+    """The folders that make up each partition: merged rows, and the upserts since."""
+
+    version: int = -1
+    snapshots: dict[str, str] = field(default_factory=dict)
+    changes: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered versions, each either a full snapshot or the rows of one upsert.
+    """Each partition is a snapshot and the rows of the upserts that came after it.
+
+    ``merge`` reduces any mix of stored and new rows to one row per key. ``partition`` is SQL over the
+    key with a bounded number of plain values, such as a hash bucket or a quarter. An upsert writes only
+    its own rows, and a partition that already has more than ``max_changes`` of them gets a new snapshot.
 
-    ``merge`` reduces any mix of stored and new rows to one row per key. An upsert writes only its
-    own rows, and reading merges them with the last snapshot; after ``max_changes`` upserts a new
-    snapshot is taken. Every write goes to a new folder and counts once a marker names it, so a
-    stopped write leaves the table as it was. Old folders stay for readers that still use them.
-    There must be one writer at a time.
+    Every write goes to a new folder and counts once a new version names it, so a stopped write leaves
+    the table as it was. Old folders stay for readers that still use them. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -40,61 +44,107 @@ class KeyedTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     max_changes: int = 12
+    partition: str = WHOLE
 
     def last_version(self) -> int:
         """The number of the latest complete version; -1 if nothing is stored."""
-        return max((version.number for version in self._current()), default=-1)
+        return self._state().version
+
+    def snapshots(self) -> dict[str, str]:
+        """The folder of each partition's latest snapshot."""
+        return {partition: f"{self.path}/{folder}" for partition, folder in self._state().snapshots.items()}
 
     def last_snapshot(self) -> str | None:
-        """The folder of the latest complete snapshot, if there is one."""
-        return next((version.folder for version in self._current() if version.kind == _SNAPSHOT), None)
+        """The folder of the latest snapshot of a table that is not partitioned, if there is one."""
+        return self.snapshots().get(WHOLE)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions to which ``rows`` belong."""
+        if self.partition == WHOLE:
+            return {WHOLE}
+        return {name for (name,) in rows.selectExpr(f"string({self.partition})").distinct().collect()}
 
-    def stored(self) -> DataFrame:
-        """The stored rows before merging, for readers that narrow them down first."""
-        folders = [version.folder for version in self._current()]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows before merging, of all ``partitions`` or some. No other file is opened."""
+        return self._rows(self._state(), partitions)
 
     def read(self) -> DataFrame:
         """The table as of its last complete upsert. A table that was never written is empty."""
-        is_merged = all(version.kind == _SNAPSHOT for version in self._current())
-        return self.stored() if is_merged else self.merge(self.stored())
+        state = self._state()
+        return self.merge(self._rows(state)) if state.changes else self._rows(state)
 
     def upsert(self, rows: DataFrame, version: int | None = None, snapshot: bool = False) -> None:
-        """Merge ``rows`` in. With ``snapshot``, the whole table is written anew.
+        """Merge ``rows`` in. With ``snapshot``, their partitions are written anew.
 
         A ``version`` that is already complete is left alone, which makes a replayed micro-batch harmless.
         """
-        last = self.last_version()
-        if version is not None and version <= last:
+        state, rows = self._state(), select_or_null(rows, self.schema)
+        if version is not None and version <= state.version:
             return
-        kind = _SNAPSHOT if snapshot or len(self._current()) > self.max_changes else _CHANGES
-        rows = select_or_null(rows, self.schema)
-        folder = uuid.uuid4().hex
-        (
-            self.merge(self.stored().unionByName(rows)) if kind == _SNAPSHOT else rows
-        ).write.parquet(f"{self.path}/{folder}")
-        self._commit(last + 1 if version is None else version, kind, folder)
+        if snapshot:
+            is_new = state.version < 0 and self.partition != WHOLE
+            touched = set() if is_new else self.partitions_of(rows)
+            self._take_snapshots(state, self._rows(state, touched).unionByName(rows), touched)
+        else:
+            self._add_changes(state, self._write(rows))
+        self._commit(state, version)
 
     def upsert_batches(self, rows: DataFrame, batch: str = "batch") -> None:
         """Make one upsert of each ``batch`` date, oldest first, in a single pass over ``rows``."""
-        folder = uuid.uuid4().hex
-        dated = select_or_null(rows, self.schema).withColumn("upsert", F.col(batch))
-        dated.write.partitionBy("upsert").parquet(f"{self.path}/{folder}")
-        batches = [name for name in child_names(self.spark, f"{self.path}/{folder}") if name.startswith("upsert=")]
-        for number, name in enumerate(batches, self.last_version() + 1):
-            self._commit(number, _CHANGES, folder, name)
-        if len(self._current()) > self.max_changes:
-            self.upsert(empty_frame(self.spark, self.schema))
-
-    def _commit(self, number: int, kind: str, *folders: str) -> None:
-        write_marker(self.spark, f"{self.path}/_complete/{'.'.join([f'{number:010d}', kind, *folders])}")
-
-    def _current(self) -> list[_Version]:
-        """The complete versions from the last snapshot on."""
-        markers = [name.split(".") for name in child_names(self.spark, f"{self.path}/_complete")]
-        versions = [_Version(int(number), kind, "/".join([self.path, *folders])) for number, kind, *folders in markers]
-        return versions[
-            max((place for place, version in enumerate(versions) if version.kind == _SNAPSHOT), default=0) :
+        folder = self._write(select_or_null(rows, self.schema).withColumn("upsert", F.col(batch)), "upsert")
+        state = self._state()
+        for upsert in self._children(folder, "upsert").values():
+            self._add_changes(state, upsert)
+            self._commit(state)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Make the merged ``rows`` the whole content of ``partitions``, and of any other that they belong to."""
+        state = self._state()
+        self._take_snapshots(state, select_or_null(rows, self.schema), partitions)
+        self._commit(state)
+
+    def _versions(self) -> Versions:
+        return Versions(self.spark, f"{self.path}/_versions")
+
+    def _state(self) -> _State:
+        return _State(**self._versions().latest({}))
+
+    def _commit(self, state: _State, version: int | None = None) -> None:
+        state.version = state.version + 1 if version is None else version
+        self._versions().append(asdict(state))
+
+    def _rows(self, state: _State, partitions: Collection[str] | None = None) -> DataFrame:
+        changes = [(partition, folder) for partition, folders in state.changes.items() for folder in folders]
+        wanted = [
+            f"{self.path}/{folder}"
+            for partition, folder in (*state.snapshots.items(), *changes)
+            if partitions is None or partition in partitions
         ]
+        return self.spark.read.schema(self.schema).parquet(*wanted) if wanted else empty_frame(self.spark, self.schema)
+
+    def _write(self, rows: DataFrame, *outer: str) -> str:
+        folder, placed = uuid.uuid4().hex, rows.withColumn("part", F.expr(self.partition))
+        if self.partition != WHOLE:
+            placed = placed.hint("rebalance", "part")
+        placed.write.partitionBy(*outer, "part").parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _children(self, folder: str, column: str) -> dict[str, str]:
+        names = [name for name in child_names(self.spark, f"{self.path}/{folder}") if name.startswith(f"{column}=")]
+        return {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
+
+    def _add_changes(self, state: _State, folder: str) -> None:
+        written = self._children(folder, "part")
+        due = [partition for partition in written if len(state.changes.get(partition, ())) > self.max_changes]
+        for partition, changes in written.items():
+            state.changes.setdefault(partition, []).append(changes)
+        if due:
+            self._take_snapshots(state, self._rows(state, due), due)
+
+    def _take_snapshots(self, state: _State, rows: DataFrame, partitions: Collection[str]) -> None:
+        folder = self._write(self.merge(rows))
+        for partition in partitions:
+            make_folder(self.spark, f"{self.path}/{folder}/part={partition}")
+        for partition, snapshot in self._children(folder, "part").items():
+            state.snapshots[partition] = snapshot
+            state.changes.pop(partition, None)

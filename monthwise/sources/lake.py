@@ -7,25 +7,32 @@
     <output root>/cleaned-data/<feed>/...
     <output root>/transformed-data/<feed>/...
     <output root>/run-state/<job>/...               ledgers
+
+A feed's deliveries and each side table can also be given a location of their own.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from monthwise.execution import cached, empty_frame, run_together
+from monthwise.functions.text import quoted
+from monthwise.operators.columns import further_columns, further_header, unused_name
 from monthwise.sources.catalog import register_table
-from monthwise.sources.file_store import RAW, FileStore, open_store
+from monthwise.sources.file_store import RAW, FileStore, FolderTree, open_store
 from monthwise.sources.ledger import Ledger
 from monthwise.sources.tables import SCHEMAS, load_table, table_path
-from monthwise.sources.typed_csv import CsvSchema, read_csv, write_table
+from monthwise.sources.typed_csv import CsvSchema, read_csv, replacing, write_table
+from monthwise.sources.versions import Versions
 from monthwise.sources.wide_csv import WideSheets
-from monthwise.storage import exists, scratch_folder
+from monthwise.storage import exists, output_folder
 
 # The headers that side tables have when they come as CSV, and the columns they stand for.
 _SIDE_HEADERS = {
@@ -43,18 +50,22 @@ _SIDE_HEADERS = {
 
 @dataclass(frozen=True)
 class Layer:
-    """One stored output of a job: its table name, its folder under the output root and its columns as DDL."""
+    """One stored output of a job: its table name, its folder under the output root and its columns as DDL.
+
+    With a ``further_type``, it also keeps the columns that suppliers add, as that type.
+    """
 
     name: str
     folder: str
     columns: str
     file_format: str = "csv"
-    partition_by: tuple[str, ...] = ("batch",)
+    partition_by: tuple[str, ...] = ("delivery",)
+    further_type: str | None = None
 
 
 @dataclass(frozen=True)
 class WideLayer:
-    """A layer of wide CSV sheets, whose files each have other columns.
+    """A layer of wide CSV tables, which each have other columns.
 
     No catalog can describe such files, so the same series are also kept in a Parquet table with one
     row each: ``columns`` and the arrays ``dates`` and ``amounts``. The layer's name is a view of
@@ -68,28 +79,31 @@ class WideLayer:
     cells: tuple[str, ...]
     date: str
     value: str = "amount"
-    partition_by: tuple[str, ...] = ("batch",)
 
     @property
     def series(self) -> Layer:
         """The table behind the view."""
         columns = f"{self.columns}, dates array<date>, amounts array<double>"
-        return Layer(f"{self.name}_series", f"{self.folder}/series", columns, "parquet", self.partition_by)
+        return Layer(f"{self.name}_series", f"{self.folder}/series", columns, "parquet")
 
 
 @dataclass(frozen=True)
 class Lake:
-    """An input root, which is only read, and an output root. ``table_prefix`` may name a database, as in ``db.``."""
+    """An input root, which is only read, and an output root. ``table_prefix`` may name a database, as in ``db.``.
+
+    ``locations`` maps feeds to folders of deliveries, and side tables to CSV or Parquet files, outside the input root.
+    """
 
     spark: SparkSession
     input_root: str
     output_root: str
     table_prefix: str = ""
+    locations: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession, input_root: str) -> Lake:
-        """A lake with empty outputs and table names of its own, which lasts as long as the application."""
-        return cls(spark, input_root, scratch_folder(spark, "lake"), f"scratch_{uuid.uuid4().hex[:12]}_")
+        """A lake with empty outputs and table names of its own; see :func:`monthwise.storage.output_folder`."""
+        return cls(spark, input_root, output_folder(spark, "lake"), f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def path(self, folder: str) -> str:
         """A folder under the output root."""
@@ -100,54 +114,84 @@ class Lake:
         return exists(self.spark, table_path(self.input_root, table))
 
     def is_delivered(self, feed: str) -> bool:
-        """Whether the input root holds raw files of ``feed``. They take precedence over an archived table."""
-        return exists(self.spark, f"{self.input_root}/{RAW}/{feed}")
+        """Whether ``feed`` comes as raw files. They take precedence over an archived table."""
+        return feed in self.locations or exists(self.spark, f"{self.input_root}/{RAW}/{feed}")
 
     def input_table(self, name: str, required: bool = True) -> DataFrame:
         """An archived feed or a side table. One that is absent and not ``required`` is empty."""
-        if self.is_archived(name):
+        if name not in self.locations and self.is_archived(name):
             return load_table(self.spark, self.input_root, name)
-        path = f"{self.input_root}/{name}.csv"
-        if exists(self.spark, path):
-            return read_csv(self.spark, path, CsvSchema(SCHEMAS[name], _SIDE_HEADERS.get(name, {}), optional=("city",)))
-        if required:
-            raise FileNotFoundError(f"{self.input_root} holds neither {name}.parquet nor {name}.csv")
-        return empty_frame(self.spark, SCHEMAS[name])
+        path = self.locations.get(name, f"{self.input_root}/{name}.csv")
+        if not exists(self.spark, path):
+            if required or name in self.locations:
+                raise FileNotFoundError(f"the table {name} is neither archived under {self.input_root} nor at {path}")
+            return empty_frame(self.spark, SCHEMAS[name])
+        if path.endswith(".parquet"):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return read_csv(self.spark, path, CsvSchema(SCHEMAS[name], _SIDE_HEADERS.get(name, {}), optional=("city",)))
 
     def raw_folder(self, feed: str) -> str:
         """The feed's delivered files, or else the place under the output root where its batches are landed."""
-        return f"{self.input_root if self.is_delivered(feed) else self.output_root}/{RAW}/{feed}"
+        root = self.input_root if self.is_delivered(feed) else self.output_root
+        return self.locations.get(feed, f"{root}/{RAW}/{feed}")
 
     def file_store(self, feed: str = "") -> FileStore:
-        """The series files of ``feed``, or of all feeds."""
+        """The series files of ``feed``, or of all feeds under the input root."""
+        if feed in self.locations:
+            return FolderTree(self.spark, self.locations[feed], mount=f"{RAW}/{feed}/")
         return open_store(self.spark, self.input_root, feed)
 
     def ledger(self, job: str) -> Ledger:
         """The progress of one job."""
         return Ledger(self.spark, self.path(f"run-state/{job}"))
 
+    def replacing(self, layers: Sequence[Layer | WideLayer], batches: DataFrame) -> AbstractContextManager[None]:
+        """A ``with`` block whose writes replace all that ``layers`` hold of some ``delivery``, even with nothing."""
+        return replacing([self.path(layer.folder) for layer in layers], batches.select("delivery"))
+
     def write(self, layer: Layer, rows: DataFrame) -> None:
         """Replace the partitions of ``layer`` that ``rows`` belong to, or all of an unpartitioned layer."""
-        ordered = rows.selectExpr(*StructType.fromDDL(layer.columns).names)
+        further = [
+            f"CAST({name if name in rows.columns else 'NULL'} AS {layer.further_type}) AS {quoted(published)}"
+            for name, published in self._further(layer, further_columns(rows)).items()
+        ]
+        ordered = rows.selectExpr(*StructType.fromDDL(layer.columns).names, *further)
         write_table(ordered, self.path(layer.folder), layer.file_format, layer.partition_by)
 
-    def write_wide(self, series: DataFrame, *layers: WideLayer) -> None:
-        """Write one row per series to the table and to the sheets of each layer."""
-
-        def write_sheets(layer: WideLayer) -> None:
-            layer.sheets.write(layer.sheets.layout(series), self.path(f"{layer.folder}/sheets"))
+    def _further(self, layer: Layer, arriving: Sequence[str] = ()) -> dict[str, str]:
+        """The layer's undeclared columns and their published names, after admitting those that are ``arriving``.
+
+        A CSV table binds by position, so the list only ever grows at its end. Older files then lack a tail.
+        """
+        if not layer.further_type:
+            return {}
+        versions = Versions(self.spark, self.path(f"run-state/columns/{layer.name}"))
+        known = versions.latest({})
+        if new := [name for name in arriving if name not in known]:
+            declared = StructType.fromDDL(layer.columns).names
+            for name in new:
+                known[name] = unused_name(further_header(name), [*declared, *known.values()])
+            versions.append(known)
+        return known
+
+    def _columns(self, layer: Layer) -> str:
+        further = [f"{quoted(name)} {layer.further_type}" for name in self._further(layer).values()]
+        return ", ".join([layer.columns, *further])
 
+    def write_wide(self, series: DataFrame, *layers: WideLayer) -> None:
+        """Write one row per series to the table and the CSV files of ``layers``, which order their columns alike."""
         with cached(series):
+            layout = layers[0].sheets.layout(series)
             tables = [partial(self.write, layer.series, series) for layer in layers]
-            run_together(self.spark, *tables, *[partial(write_sheets, layer) for layer in layers])
+            sheets = [partial(layer.sheets.write, layout, self.path(f"{layer.folder}/sheets")) for layer in layers]
+            run_together(self.spark, *tables, *sheets)
 
     def register(self, layer: Layer | WideLayer) -> None:
         """Make everything written to ``layer`` so far queryable by its name."""
         name = self.table_prefix + layer.name
         if isinstance(layer, Layer):
-            register_table(
-                self.spark, name, self.path(layer.folder), layer.columns, layer.file_format, layer.partition_by
-            )
+            path = self.path(layer.folder)
+            register_table(self.spark, name, path, self._columns(layer), layer.file_format, layer.partition_by)
             return
         self.register(layer.series)
         self.spark.sql(
@@ -159,4 +203,6 @@ class Lake:
     def table(self, layer: Layer | WideLayer) -> DataFrame:
         """A registered layer, with its columns in declared order."""
         table = self.spark.table(self.table_prefix + layer.name)
-        return table.selectExpr(*StructType.fromDDL(layer.columns).names) if isinstance(layer, Layer) else table
+        if isinstance(layer, WideLayer):
+            return table
+        return table.selectExpr(*map(quoted, StructType.fromDDL(self._columns(layer)).names))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.execution import empty_frame
 from monthwise.operators.columns import select_or_null
@@ -15,8 +16,9 @@ DONE = "done"
 ADOPTED = "adopted"
 REJECTED = "rejected"
 WAITING = "waiting"
+REOPENED = "reopened"
 
-# ``batch`` is a delivery day or a folder, and ``source`` the file at fault, if there is one.
+# ``batch`` is a folder, and ``source`` the file at fault, if there is one.
 ENTRY = "batch string, status string, source string, reason string"
 
 _RUN = "run_no="
@@ -43,7 +45,10 @@ class Ledger:
 
     def finished(self) -> DataFrame:
         """The entries of the batches that need no more work."""
-        return keep_values(self.entries(), "status", [DONE, ADOPTED])
+        entries = self.entries()
+        reopened = keep_values(entries, "status", [REOPENED]).selectExpr("batch AS reopened", "run_no AS reopened_in")
+        undone = F.expr("batch = reopened AND run_no < reopened_in")
+        return keep_values(entries, "status", [DONE, ADOPTED]).join(reopened, undone, "left_anti")
 
     def last_run(self) -> int:
         """The number of the latest run that had work to do, complete or not; 0 if there was none."""
@@ -70,5 +75,9 @@ class Ledger:
         unknown = batches.join(self.finished(), "batch", "left_anti")
         self._append(0, select_or_null(unknown, ENTRY).fillna({"status": ADOPTED}))
 
+    def reopen(self, batches: DataFrame) -> None:
+        """Make ``batches`` pending again, in a run of its own. They stay so until a later run finishes them."""
+        self._append(self.open_run(), select_or_null(batches, ENTRY).fillna({"status": REOPENED}))
+
     def _append(self, run_no: int, entries: DataFrame) -> None:
         entries.write.mode("append").parquet(f"{self.path}/{_RUN}{run_no}")

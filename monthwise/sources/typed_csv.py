@@ -1,31 +1,40 @@
 """Headed CSV with a declared schema, kept in one folder per batch.
 
 Spark binds the columns of a multi-file CSV read by position, which silently mixes up files whose
-headers differ. Here a first pass over the text finds each file's header, and files are then read in
-groups of equal header. That pass also finds the files with line breaks inside quotes; all others
-stay splittable, so a huge file is read by many tasks.
+headers differ, and it lets an unclosed quote swallow the rest of a file. Here all files are parsed
+once, split by split, under the header of one of them, and the same pass notes what each file's own
+header is. Only files with another header, or with a quote open at the end of a line, are read again.
 """
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 import re
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from urllib.parse import unquote, unquote_plus, urlsplit
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from monthwise.execution import empty_frame, small_frame
-from monthwise.functions.csv_text import BYTE_ORDER_MARK, leaves_quote_open
-from monthwise.functions.dates import try_any_date
-from monthwise.functions.text import path_safe, quoted, sql_text
-from monthwise.operators.columns import select_or_null, union_feeds
-from monthwise.storage import absolute_path, child_names, exists, literal_path
+from monthwise.execution import empty_frame, materialize, small_frame
+from monthwise.functions.csv_text import csv_fields, field_text, leaves_quote_open, written_fields
+from monthwise.functions.dates import day_in_name, try_any_date
+from monthwise.functions.numbers import parse_number
+from monthwise.functions.text import parent_folder, quoted, route_by_path, sql_text
+from monthwise.operators.columns import further_columns, further_name, union_feeds
+from monthwise.sources.csv_splits import (
+    SPLIT,
+    headed_splits,
+    line_records,
+    scan_lines,
+    spanning_records,
+    split_summaries,
+)
+from monthwise.storage import child_names, escape_pattern, exists, file_uris, literal_path, relative_path
 
 # The texts with which suppliers mark a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "null")
@@ -38,201 +47,223 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": "5000000",
 }
 
-# Naming a Unicode non-character as the null text keeps ``""`` (empty text) apart from no text (null).
-READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\uffff", "multiLine": "true"}
-
-FAULT = "_fault"
+# For reading layers as tables. A null text that no value has keeps ``""`` (empty text) apart from no text (null).
+READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "￿no value￿", "multiLine": "true"}
 
 _MARKS = ", ".join(map(sql_text, MISSING_MARKS))
-_NAMED_FILE = "file_name="
-_FROM_PATH = ("batch", "file_name")
+_ORIGIN = ("batch", "file_name", "line_id")
+
+# A file that Spark wrote is a folder of parts with this name.
+_PARTS_FOLDER = "(^|/)file=[^/]*"
+
+# The headers that exports give to a stray row index.
+_UNNAMED = re.compile(r"(Unnamed: \d+)?")
 
 
 @dataclass(frozen=True)
 class CsvSchema:
     """The columns to read, as DDL.
 
-    ``batch`` and ``file_name`` come from a file's path, and ``line_id`` from its row order unless
-    the file has that column. ``aliases`` maps a supplier's headers to column names. ``optional``
-    columns are null when absent. Missing marks always count in typed columns, but in text columns
-    only with ``marks_in_text``, since ``NA`` can be a real key.
+    ``batch`` comes from a file's folder. ``file_name`` comes from its path and ``line_id`` from its row
+    order, unless the file has those columns. ``aliases`` maps a supplier's headers to column names.
+    ``optional`` columns are null when absent. Missing marks always count in typed columns, but in text
+    columns only with ``marks_in_text``, since ``NA`` can be a real key. With ``keep_further``, all other
+    named columns but the ``ignored`` ones are read as text; see :func:`~monthwise.operators.columns.further_name`.
     """
 
     columns: str
     aliases: Mapping[str, str] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
     marks_in_text: bool = False
+    keep_further: bool = False
+    ignored: tuple[str, ...] = ()
 
-    def positions(self, header: Sequence[str]) -> dict[str, int]:
-        """Where each column stands in ``header``. Of a repeated header the first counts."""
-        return {self.aliases.get(name, name): position for position, name in reversed(list(enumerate(header)))}
-
-    def missing(self, header: Sequence[str]) -> list[str]:
-        """The required columns that ``header`` lacks."""
-        available = {*self.positions(header), *self.optional, *_FROM_PATH, "line_id"}
-        return [name for name in StructType.fromDDL(self.columns).names if name not in available]
+    def types(self) -> dict[str, str]:
+        """The type of each declared column."""
+        return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.columns)}
 
+    def positions(self, header: Sequence[str]) -> dict[str, int]:
+        """Where each column that is read stands in ``header``. Of a repeated header the first counts."""
+        declared, found = self.types(), {}
+        for position, written in enumerate(header):
+            name = self.aliases.get(written, written)
+            if name in declared and name != "batch":
+                found.setdefault(name, position)
+            elif self.keep_further and name not in (*_ORIGIN[1:], *self.ignored) and not _UNNAMED.fullmatch(name):
+                found.setdefault(further_name(written), position)
+        return found
 
-@dataclass(frozen=True)
-class CsvFile:
-    """What the first pass learned about one file."""
+    def header_fault(self, header: Sequence[str]) -> str | None:
+        """The required columns that ``header`` lacks, in words."""
+        available = {*self.positions(header), *self.optional, *_ORIGIN}
+        lacking = [name for name in self.types() if name not in available]
+        return f"missing column {', '.join(lacking)}" if lacking else None
 
-    uri: str
-    size: int
-    batch: dt.date | None
-    file_name: str
-    header: tuple[str, ...]
-    has_line_breaks: bool
 
+class CsvRead(NamedTuple):
+    """Typed ``rows``, and the ``splits`` they are from, with ``batch``, ``source``, ``n_rows`` and any ``fault``."""
 
-def batch_of(folder_name: str) -> dt.date | None:
-    """The delivery day in a folder name such as ``batch=2023-03-01`` or ``data2023-03-01``."""
-    found = re.search(r"\d{4}-\d\d-\d\d", folder_name)
-    try:
-        return dt.date.fromisoformat(found.group()) if found else None
-    except ValueError:
-        return None
+    rows: DataFrame
+    splits: DataFrame
 
 
 def list_batches(spark: SparkSession, root: str) -> dict[str, dt.date]:
-    """The names of the batch folders directly under ``root``, with their days."""
-    visible = [name for name in child_names(spark, root) if not name.startswith((".", "_"))]
-    return {name: day for name in visible if (day := batch_of(name))}
-
-
-def inspect_files(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> list[CsvFile]:
-    """Describe the non-empty ``.csv`` files under ``root``, or under some of its ``folders``.
-
-    One row per file is collected, which is the list that Spark itself keeps to plan a scan.
-    """
-    paths = [root] if folders is None else [f"{root}/{name}" for name in folders]
-    if not paths or not exists(spark, root):
-        return []
-    lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(paths)
-    placed = lines.where("trim(value) != ''").select(
-        F.expr("input_file_name() AS file_path"),
-        "_metadata.file_size",
-        F.expr("struct(_metadata.file_block_start, monotonically_increasing_id(), value) AS line"),
-        leaves_quote_open("value").alias("open_quote"),
-    )
-    summaries = placed.groupBy("file_path", "file_size").agg(F.expr("min(line).value"), F.collect_set("open_quote"))
-
-    prefix = absolute_path(spark, root).rstrip("/") + "/"
-    files = []
-    for uri, size, first_line, open_quotes in sorted(summaries.collect()):
-        segments = unquote(urlsplit(uri).path).removeprefix(prefix).split("/")
-        header = tuple(next(csv.reader([first_line.removeprefix(BYTE_ORDER_MARK)])))
-        files.append(CsvFile(uri, size, batch_of(segments[0]), _file_name(segments), header, any(open_quotes)))
-    return files
+    """The names of the ``batch=<day>`` folders directly under ``root``, with their days."""
+    names = [name for name in child_names(spark, root) if re.fullmatch(r"batch=\d{4}-\d\d-\d\d", name)]
+    return {name: dt.date.fromisoformat(name.removeprefix("batch=")) for name in names}
 
 
-def _file_name(segments: Sequence[str]) -> str:
-    """The path below the batch folder. A file that Spark wrote is a folder of parts, ``file_name=<name>/``."""
-    if len(segments) < 2 or not segments[-2].startswith(_NAMED_FILE):
-        return "/".join(segments[1:] if batch_of(segments[0]) and segments[1:] else segments)
-    written = unquote(segments[-2].removeprefix(_NAMED_FILE))
-    return "" if written == "__HIVE_DEFAULT_PARTITION__" else unquote_plus(written)
+def with_folder(files: DataFrame, root: str, name: str = "file_name") -> DataFrame:
+    """Add the ``folder`` below ``root`` that holds each ``uri``, and the file's ``name`` there."""
+    path = F.regexp_replace(relative_path(files.sparkSession, root, "uri"), rf"({_PARTS_FOLDER})/[^/]*\z", "$1")
+    return files.withColumns({"folder": parent_folder(path), name: F.substring_index(path, "/", -1)})
 
 
-def missing_columns(files: Sequence[CsvFile], schema: CsvSchema) -> dict[CsvFile, str]:
-    """The files that lack a required column, each with the reason in words."""
-    lacking = {header: schema.missing(header) for header in {file.header for file in files}}
-    return {file: f"missing column {', '.join(lacking[file.header])}" for file in files if lacking[file.header]}
+def read_files(lines: DataFrame, root: str, schema: CsvSchema, choose: Callable[[DataFrame], DataFrame]) -> CsvRead:
+    """Parse scanned ``lines``. ``choose`` adds ``batch`` to rows with ``folder`` and ``file_name``, or drops them.
 
-
-def read_files(spark: SparkSession, files: Sequence[CsvFile], schema: CsvSchema) -> DataFrame:
-    """The typed rows of inspected files.
-
-    A value that does not fit its type is null, and the row's ``FAULT`` names the file and the value.
+    A missing column, an unclosed quote, a wrong number of fields and a value that does not fit its
+    type are faults. The parsed rows are stored, so that no later step reads the text again.
     """
-    offsets, taken = {}, Counter()
-    layouts = defaultdict(list)
-    for file in files:
-        offsets[file] = taken[file.batch]
-        taken[file.batch] += file.size
-        layouts[file.header, file.has_line_breaks].append(file)
-    frames = [_read_layout(spark, alike, offsets, schema) for alike in layouts.values()]
-    return union_feeds(frames) if frames else empty_frame(spark, _with_fault(schema))
-
-
-def _with_fault(schema: CsvSchema) -> str:
-    return f"{schema.columns}, {FAULT} struct<source string, reason string>"
-
-
-def _scan(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """The fields of files with one header as text columns ``_c0``, ``_c1`` and so on, and where each row was read."""
-    header = files[0].header
-    # Spark logs a warning for each file whose header differs from the schema, so usable names are kept for the scan.
-    uses = Counter(name.lower() for name in header)
-    names = [
-        name if name[:1].isalnum() and uses[name.lower()] == 1 else f"_c{place}" for place, name in enumerate(header)
-    ]
-    return (
-        spark.read.options(**READ_OPTIONS)
-        .options(multiLine=files[0].has_line_breaks, recursiveFileLookup=True)
-        .schema(", ".join(f"{quoted(name)} string" for name in names))
-        .csv([literal_path(file.uri) for file in files])
-        .selectExpr(
-            *[f"{quoted(name)} AS _c{place}" for place, name in enumerate(names)],
-            "input_file_name() AS _uri",
-            "input_file_block_start() AS _split",
-            "monotonically_increasing_id() AS _read_order",
-        )
+
+    def located(splits: DataFrame) -> DataFrame:
+        return choose(with_folder(splits, root))
+
+    parsed = _parse_alike(line_records(lines), schema)
+    splits = materialize(located(_summaries(parsed)))
+    if others := splits.where("unusual").groupBy("uri").agg(F.max("irregular")).collect():
+        usual = parsed.join(splits.where("unusual").select("uri"), "uri", "left_anti")
+        parsed = union_feeds([usual, _parse_each(_records_of(lines.sparkSession, dict(others)), schema)])
+        splits = materialize(located(_summaries(parsed)))
+
+    origins = splits.select(*SPLIT, "batch", "shift", F.col("file_name").alias("_file_name"), "n_records", "last_place")
+    filled = {"file_name": F.expr("IF(_is_named, file_name, _file_name)")} if "file_name" in schema.types() else {}
+    if "line_id" in schema.types():
+        in_batch = F.sum("n_records").over(Window.partitionBy("batch").orderBy(*SPLIT))
+        origins = origins.withColumn("_line_shift", in_batch - F.col("last_place"))
+        filled["line_id"] = F.expr("coalesce(line_id, place + _line_shift)")
+    rows = parsed.join(origins, SPLIT).where("place + shift > 0").withColumns(filled)
+    n_rows = F.expr("least(n_records, last_place + shift) AS n_rows")
+    return CsvRead(
+        rows.select(*map(quoted, schema.types()), *further_columns(rows)),
+        splits.select("uri", "batch", F.coalesce("source", "file_name").alias("source"), n_rows, "fault"),
     )
 
 
-def _read_layout(
-    spark: SparkSession, files: Sequence[CsvFile], offsets: Mapping[CsvFile, int], schema: CsvSchema
-) -> DataFrame:
-    origins = small_frame(
-        spark,
-        [(file.uri, file.batch, file.file_name, offsets[file]) for file in files],
-        "_uri string, batch date, file_name string, _offset bigint",
+def _summaries(parsed: DataFrame) -> DataFrame:
+    """The splits with their first ``fault``. One is ``unusual`` if its file does not fit the way it was parsed."""
+    splits = split_summaries(
+        parsed,
+        F.expr("bool_or(irregular) AS irregular"),
+        F.expr("max(IF(_is_header, place, NULL)) AS last_header"),
     )
-    rows = _scan(spark, files).join(origins, "_uri", "left")
-
-    positions = schema.positions(files[0].header)
-    types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema.columns)}
-    if "line_id" in types and "line_id" not in positions:
-        # A split has fewer rows than bytes, so numbers counted from its first byte never reach the next split's.
-        in_split = F.row_number().over(Window.partitionBy("_uri", "_split").orderBy("_read_order"))
-        rows = rows.withColumn("line_id", F.expr("_offset + _split") + in_split)
-
-    found = {name: f"_c{positions[name]}" for name in types if name in positions and name not in _FROM_PATH}
-    if "file_name" in types:
-        found["file_name"] = "file_name"
-    rows = rows.withColumns({name: _typed(text, types[name], schema.marks_in_text) for name, text in found.items()})
-    faults = [
-        f"WHEN {quoted(name)} IS NULL AND lower(trim({text})) NOT IN ({_MARKS.lower()}) "
-        f"THEN struct(file_name, concat({sql_text(f'unreadable {name}: ')}, {text}))"
-        for name, text in found.items()
-        if types[name] != "string"
+    name = "file_name" if "file_name" in parsed.columns else "string(NULL)"
+    first_fault = F.expr(f"min(struct(place, _fault AS fault, {name} AS source)) AS first")
+    faults = parsed.where("_fault IS NOT NULL").groupBy(*SPLIT).agg(first_fault).select(*SPLIT, "first.*")
+    is_first = "last_place + shift < n_records"
+    unusual = F.expr(f"irregular OR NOT (last_header + shift <=> IF({is_first}, 0, NULL))")
+    return splits.withColumn("unusual", unusual).join(faults.drop("place"), SPLIT, "left")
+
+
+def _parse_alike(records: DataFrame, schema: CsvSchema) -> DataFrame:
+    """All records under the header of the first file."""
+    text, header = records.where("split = 0").select("record", csv_fields("record")).first() or ("", [])
+    layout = {
+        "_is_header": F.col("record") == text,
+        "_width": F.lit(len(header)),
+        "_header_fault": F.lit(schema.header_fault(header)),
+    }
+    return _parse(records.withColumns(layout), schema, {name: str(at) for name, at in schema.positions(header).items()})
+
+
+def _records_of(spark: SparkSession, is_irregular: Mapping[str, bool]) -> DataFrame:
+    parts = []
+    if plain := [literal_path(uri) for uri, irregular in is_irregular.items() if not irregular]:
+        parts.append(materialize(line_records(scan_lines(spark, plain)).drop("irregular")))
+    if spanning := [literal_path(uri) for uri, irregular in is_irregular.items() if irregular]:
+        parts.append(spanning_records(scan_lines(spark, spanning)))
+    return union_feeds(parts)
+
+
+def _parse_each(records: DataFrame, schema: CsvSchema) -> DataFrame:
+    """The records of each file under its own header. Only the distinct headers are collected."""
+    splits = headed_splits(records)
+    headers = dict(sorted(splits.select("header").distinct().withColumn("names", csv_fields("header")).collect()))
+    positions = {text: schema.positions(header) for text, header in headers.items()}
+    names = list(dict.fromkeys(name for found in positions.values() for name in found))
+    described = [
+        (text, len(header), schema.header_fault(header), [positions[text].get(name) for name in names])
+        for text, header in headers.items()
     ]
-    if faults:
-        rows = rows.withColumn(FAULT, F.expr(f"CASE {' '.join(faults)} END"))
-    return select_or_null(rows, _with_fault(schema))
+    columns = "header string, _width int, _header_fault string, _positions array<int>"
+    layouts = small_frame(records.sparkSession, described, columns)
+    placed = records.join(splits.join(layouts, "header").drop("header"), SPLIT)
+    marked = placed.withColumns({"_is_header": F.expr("place + shift = 0"), "irregular": leaves_quote_open("record")})
+    return _parse(marked, schema, {name: f"_positions[{number}]" for number, name in enumerate(names)})
+
+
+def _parse(records: DataFrame, schema: CsvSchema, positions: Mapping[str, str]) -> DataFrame:
+    """Convert and store the records. ``positions`` has SQL for the field of each column that the files may have."""
+    types = {name: kind for name, kind in schema.types().items() if name != "batch"}
+    further = [name for name in positions if name not in types]
+    texts = {name: f"_text{number}" for number, name in enumerate([*types, *further])}
+    fields = {texts[name]: field_text(F.expr(f"get(_fields, {positions.get(name, 'NULL')})")) for name in texts}
+    values = {name: _typed(texts[name], kind, schema.marks_in_text) for name, kind in types.items()}
+    values |= {name: _typed(texts[name], "string", marks_in_text=False) for name in further}
+    unreadable = [
+        f"WHEN {quoted(name)} IS NULL AND lower(trim({texts[name]})) NOT IN ({_MARKS.lower()}) "
+        f"THEN concat({sql_text(f'unreadable {name}: ')}, {texts[name]})"
+        for name, kind in types.items()
+        if kind != "string"
+    ]
+    fault = f"""CASE
+        WHEN _is_header OR _header_fault IS NOT NULL THEN string(_header_fault)
+        WHEN irregular THEN 'unclosed quote'
+        WHEN size(_fields) != _width THEN concat(size(_fields), ' fields instead of ', _width)
+        {" ".join(unreadable)}
+    END AS _fault"""
+    converted = records.withColumn("_fields", written_fields("record")).withColumns(fields).withColumns(values)
+    is_named = f"{positions.get('file_name', 'NULL')} IS NOT NULL AS _is_named"
+    return materialize(
+        converted.selectExpr(*SPLIT, "place", "irregular", "_is_header", is_named, fault, *map(quoted, values))
+    )
 
 
 def _typed(text: str, kind: str, marks_in_text: bool) -> Column:
     if kind == "string":
         return F.expr(f"IF({text} IN ({_MARKS}), NULL, {text})" if marks_in_text else text)
+    if kind == "double":
+        return parse_number(text)
     value = f"try_cast({text} AS {kind})"
     if kind == "date":
-        return F.coalesce(F.expr(value), try_any_date(text))
+        # A cast alone would take a year or a month for its first day.
+        return F.when(F.col(text).rlike(r"^\s*\d{4}-\d\d?-\d"), F.expr(value)).otherwise(try_any_date(text))
     if kind == "bigint":
         # Exports write a count as 12.0 once its column has a gap.
         return F.expr(rf"coalesce({value}, try_cast(regexp_replace({text}, r'\.0+$', '') AS bigint))")
-    return F.expr(f"nanvl({value}, NULL)" if kind == "double" else value)
+    return F.expr(value)
+
+
+def numeric_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of some text ``columns`` in which every value is a number or a missing mark."""
+    if not columns:
+        return []
+    tests = [F.count_if(parse_number(name).isNull() & ~F.col(name).isin(*MISSING_MARKS)) for name in columns]
+    return [name for name, others in zip(columns, df.agg(*tests).first(), strict=True) if not others]
 
 
 def read_csv(spark: SparkSession, root: str, schema: CsvSchema) -> DataFrame:
-    """All ``.csv`` files under ``root`` as one typed table. A missing column or unreadable value is an error."""
-    files = inspect_files(spark, root)
-    for file, reason in missing_columns(files, schema).items():
-        raise ValueError(f"{reason} in {unquote(file.uri)}")
-    check = f"assert_true({FAULT} IS NULL, concat({FAULT}.reason, ' in ', {FAULT}.source)) IS NULL"
-    # The check is a generator of one row. As a filter it would be pushed down and convert every value twice.
-    return read_files(spark, files, schema).withColumn(FAULT, F.expr(f"explode(array({check}))")).drop(FAULT)
+    """All ``.csv`` files under ``root`` as one typed table, with the day in a folder's name as its ``batch``.
+
+    Any fault is an error; see :func:`read_files`.
+    """
+    if not exists(spark, root):
+        return empty_frame(spark, schema.columns)
+    lines = scan_lines(spark, [escape_pattern(root)])
+    read = read_files(lines, root, schema, lambda files: files.withColumn("batch", day_in_name("folder")))
+    if faulty := read.splits.where("fault IS NOT NULL").orderBy("uri").first():
+        raise ValueError(f"{faulty.fault} in {unquote(faulty.uri)}")
+    return read.rows
 
 
 def write_table(df: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
@@ -241,12 +272,38 @@ def write_table(df: DataFrame, path: str, file_format: str, partition_by: Sequen
     writer.options(partitionOverwriteMode="dynamic", **(WRITE_OPTIONS if file_format == "csv" else {})).save(path)
 
 
-def write_batches(df: DataFrame, root: str) -> None:
-    """Write a feed as raw CSV: a folder per ``batch`` and, if it has that column, per ``file_name`` inside."""
-    if "file_name" in df.columns:
-        write_table(df.withColumn("file_name", path_safe("file_name")), root, "csv", _FROM_PATH)
-    else:
+@contextmanager
+def replacing(tables: Sequence[str], partitions: DataFrame) -> Iterator[None]:
+    """Make the writes of a ``with`` block replace some outermost partitions of ``tables`` whole.
+
+    ``partitions`` has one column, named as the partition column. A write only replaces the innermost
+    folders that it has rows for, so those that are left as they were get overwritten with no rows.
+    """
+    spark, (column,) = partitions.sparkSession, partitions.columns
+    written = [path for path in tables if exists(spark, path)]
+    earlier = file_uris(spark, *written)
+    yield
+    if written:
+        folders = earlier.join(file_uris(spark, *written), "uri", "left_semi").select(parent_folder("uri").alias("uri"))
+        placed = folders.withColumn(column, F.regexp_extract("uri", f".*/{column}=([^/]*)", 1))
+        stale = placed.join(partitions.select(F.col(column).cast("string")), column, "left_semi").distinct()
+        nothing = empty_frame(spark, "value int, part int").write.partitionBy("part")
+        for folder in stale.toLocalIterator():
+            nothing.option("partitionOverwriteMode", "static").csv(unquote(folder.uri), "overwrite")
+
+
+def write_batches(df: DataFrame, root: str, markers: Sequence[str] = ()) -> None:
+    """Replace a feed's batches of raw CSV: a folder per ``batch`` and, if it has that column, per ``file_name``.
+
+    A file's name may be any text, so it is kept as a column and its folder is named by a digest. The
+    first of ``markers`` that the name holds goes in front, for jobs that route files by their paths.
+    """
+    if "file_name" not in df.columns:
         write_table(df, root, "csv", ["batch"])
+        return
+    kind = [route_by_path("file_name", {marker: marker for marker in markers})] if markers else []
+    with replacing([root], df.select("batch")):
+        write_table(df.withColumn("file", F.concat_ws("_", *kind, F.md5("file_name"))), root, "csv", ["batch", "file"])
 
 
 def write_snapshot(df: DataFrame, root: str, as_of: dt.date) -> None:

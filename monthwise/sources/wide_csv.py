@@ -1,44 +1,44 @@
-"""Writing series as wide CSV files, with a date and a column per series.
+"""Writing series as wide CSV tables, with a date and a column per series.
 
-Every output has other columns, so a ``pivot`` would cost one Spark job per output and a list of all
-its columns. Instead the lines of all outputs are rendered as text in one plan. An output with very
-many series continues in further *sheets*, which bounds the length of a line and the work of a task.
+Every table has other columns, so a ``pivot`` would cost one Spark job per table and a list of all
+its columns. Instead the lines of all tables are rendered as text in one plan. A table has all its
+series however many they are. A large one is cut by date into *parts*, each under the full header,
+which different tasks write.
 
-The input has one row per series with the arrays ``dates``, the same throughout an output, and ``amounts``.
+The input has one row per series with the arrays ``dates``, the same throughout a table, and ``amounts``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.functions.csv_text import csv_field, single_line
-from monthwise.functions.text import path_safe, sql_text
+from monthwise.functions.csv_text import csv_field, csv_fields, csv_records
+from monthwise.functions.text import path_key, sql_text
 from monthwise.operators.labels import column_names
 from monthwise.operators.reshape import series_strips
 from monthwise.operators.skew import has_hot_group
 from monthwise.operators.windows import number_rows
-from monthwise.settings import SHEET_COLUMNS, task_count
+from monthwise.settings import PART_CELLS, task_count
+from monthwise.storage import make_folder
 
-# The lines are finished CSV, so the writer gets a separator and a quote that never occur in them.
-_VERBATIM = {
-    "sep": "\x01",
-    "quote": "",
-    "escape": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+
+class Layout(NamedTuple):
+    """``series`` with ``column_no`` and ``n_columns``, and whether any table is too large for one task."""
+
+    series: DataFrame
+    crowded: bool
 
 
 @dataclass(frozen=True)
 class WideSheets:
-    """The shape of a wide output: one per ``scope``, with the series from left to right in ``order``.
+    """The shape of a wide output: one table per ``scope``, with the series from left to right in ``order``.
 
-    Columns are headed by ``code``, or by ``series_name`` if ``labelled``. A header stays on one
-    line, so line breaks in names become spaces.
+    Columns are headed by ``code`` exactly as it is, or by ``series_name`` if ``labelled``.
     """
 
     scope: Sequence[str]
@@ -47,54 +47,75 @@ class WideSheets:
     date_header: str = "Date"
     labelled: bool = False
 
-    def layout(self, series: DataFrame) -> DataFrame:
-        """Add each series' ``series_no`` in its output, and its ``sheet_no``, ``column_no`` and ``column_name``."""
-        most = SHEET_COLUMNS.get(series.sparkSession)
+    def layout(self, series: DataFrame) -> Layout:
+        """Give each series its place. Outputs with the same scope and order can share the result."""
         crowded = has_hot_group(series, self.scope, weight="size(dates)")
-        placed = number_rows(series, self.scope, self.order, "series_no", split=crowded).selectExpr(
-            "*",
-            f"int((series_no - 1) div {most} + 1) AS sheet_no",
-            f"int(pmod(series_no - 1, {most}) + 1) AS column_no",
-        )
+        if not crowded:
+            # Each table then stays in its task, and this is the only shuffle up to the files.
+            series = series.repartition(task_count(series.sparkSession), *self.scope)
+        return Layout(number_rows(series, self.scope, self.order, "column_no", "n_columns", split=crowded), crowded)
+
+    def named(self, layout: Layout) -> DataFrame:
+        """The series with their ``column_name``."""
         if self.labelled:
-            return column_names(placed, self.scope, self.code, self.date_header, split=crowded)
-        return placed.withColumn("column_name", single_line(self.code))
+            return column_names(layout.series, self.scope, self.code, self.date_header, split=layout.crowded)
+        return layout.series.withColumn("column_name", F.col(self.code))
 
-    def write(self, layout: DataFrame, path: str, replace_all: bool = False) -> None:
-        """Write each sheet as one file, in folders named by its scope and number, replacing its earlier version.
+    def write(self, layout: Layout, path: str, replace_all: bool = False) -> None:
+        """Write each part as one file, in folders named by its scope and number, replacing its earlier version.
 
-        With ``replace_all``, no other sheet stays under ``path``.
+        With ``replace_all``, nothing else stays under ``path``. The files end in ``.txt``, because only
+        Spark's text writer leaves finished CSV lines as they are.
         """
-        sheet = [*self.scope, "sheet_no"]
+        pieces = self._pieces(self.named(layout))
+        if layout.crowded:
+            pieces = pieces.repartition(task_count(pieces.sparkSession), *self.scope, "part_no")
         first_field = f"coalesce(string(day), {sql_text(self.date_header)})"
         line = f"concat_ws(',', {first_field}, sort_array(collect_list(struct(strip_no, text))).text) AS line"
+        # The folder names pass through a generator: the writer loses the order of lines if one is a known constant.
+        folders = F.struct(*[path_key(F.col(key).cast("string")).alias(key) for key in self.scope], "part_no")
         (
-            self._pieces(layout)
-            .repartition(task_count(layout.sparkSession), *sheet)
-            .groupBy(*sheet, "day")
+            pieces.groupBy(*self.scope, "part_no", "day")
             .agg(F.expr(line))
-            .sortWithinPartitions(*sheet, F.asc_nulls_first("day"))
+            .select(F.inline(F.array(folders)), "day", "line")
+            .sortWithinPartitions(*self.scope, "part_no", F.asc_nulls_first("day"))
             .drop("day")
-            .write.partitionBy(*sheet)
-            .options(partitionOverwriteMode="static" if replace_all else "dynamic", **_VERBATIM)
-            .csv(path, mode="overwrite")
+            .write.partitionBy(*self.scope, "part_no")
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+            .text(path)
         )
 
-    def _pieces(self, layout: DataFrame) -> DataFrame:
-        """The ``text`` of each strip of columns on each ``day``, which is null for the header.
-
-        Numbers become text here, while a sheet is still spread over many tasks.
+    def read_cells(self, spark: SparkSession, path: str, date: str) -> DataFrame:
+        """All written cells: the scope as folder keys, ``date``, ``column_no``, ``column_name`` and ``amount``."""
+        make_folder(spark, path)
+        parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        keys = [F.regexp_extract("path", f".*/{key}=([^/]*)", 1).alias(key) for key in self.scope]
+        # Each step is a generator, so that it is computed once however often the next one uses it.
+        records = parts.select(*keys, F.explode(F.array(csv_records(F.col("content").cast("string")))).alias("records"))
+        headed = records.withColumn("header", F.explode(F.array(csv_fields(F.get("records", 0)))))
+        data = "explode(transform(slice(records, 2, size(records)), line -> split(line, ','))) AS cells"
+        lines = headed.selectExpr(*self.scope, "header", data)
+        cells = lines.selectExpr(*self.scope, f"date(cells[0]) AS {date}", "posexplode(arrays_zip(header, cells))")
+        named = ["pos AS column_no", "col.header AS column_name", "try_cast(col.cells AS double) AS amount"]
+        return cells.where("pos > 0").selectExpr(*self.scope, date, *named)
+
+    def _pieces(self, named: DataFrame) -> DataFrame:
+        """The ``text`` of each strip of columns on each ``day`` of each part. The day is null for a part's header.
+
+        Numbers become text here, while a large table is still spread over many tasks.
         """
-        fields = layout.withColumn("heading", csv_field("column_name"))
-        strips = series_strips(fields, [*self.scope, "sheet_no"], "column_no", "heading")
-        # The folder names pass through a generator: the writer loses the order of lines if one is a known constant.
-        folders = F.struct(*[path_safe(F.col(key).cast("string")).alias(key) for key in self.scope])
-        return strips.select(F.inline(F.array(folders)), "sheet_no", "strip_no", "dates", "strip").selectExpr(
+        fields = named.withColumn("heading", csv_field("column_name"))
+        strips = series_strips(fields, [*self.scope, "n_columns"], "column_no", "heading")
+        lines = f"greatest(1, {PART_CELLS.get(named.sparkSession)} div n_columns)"
+        return strips.where("size(dates) > 0").selectExpr(
             *self.scope,
-            "sheet_no",
             "strip_no",
-            """inline(concat(
-                array(struct(date(NULL) AS day, array_join(strip.heading, ',') AS text)),
+            f"""inline(concat(
+                transform(sequence(0, (size(dates) - 1) div {lines}), part -> struct(
+                    format_string('%05d', part) AS part_no, date(NULL) AS day, array_join(strip.heading, ',') AS text)),
                 transform(dates, (day, place) -> struct(
-                    day AS day, array_join(transform(strip, one -> string(one.amounts[place])), ',', '') AS text))))""",
+                    format_string('%05d', place div {lines}) AS part_no,
+                    day AS day,
+                    array_join(transform(strip, one -> string(one.amounts[place])), ',', '') AS text))))""",
         )

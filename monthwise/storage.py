@@ -5,13 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Where named queries keep what they store besides their result. Without it, that is scratch space.
+QUERY_OUTPUT_DIR = "spark.monthwise.queryOutputDir"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,9 +43,32 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toUri().getPath()
 
 
+def relative_path(spark: SparkSession, root: str, uri: str) -> Column:
+    """The column ``uri``, which holds files as Spark reports them, as decoded paths from ``root``."""
+    start = len(absolute_path(spark, root).rstrip("/")) + 2
+    path = f"regexp_replace({uri}, '^[^:/]+:(//[^/]*)?', '')"
+    return F.expr(f"substring(url_decode(replace({path}, '+', '%2B')), {start})")
+
+
+def escape_pattern(path: str) -> str:
+    """``path`` in a form that readers do not take for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def literal_path(uri: str) -> str:
-    """A file's URI, as Spark reports it, turned into a path that readers do not take for a pattern."""
-    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", unquote(uri))
+    """A file's URI, as Spark reports it, turned into a path for a reader."""
+    return escape_pattern(unquote(uri))
+
+
+def file_uris(spark: SparkSession, *folders: str, pattern: str = "*") -> DataFrame:
+    """The ``uri`` of every visible file under ``folders`` as of now, empty ones too. The list stays in the JVM."""
+    present = [escape_pattern(folder) for folder in folders if exists(spark, folder)]
+    if not present:
+        return spark.sql("SELECT '' AS uri LIMIT 0")
+    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(present)
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -50,14 +78,24 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears only once it is complete."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    system, target = _locate(spark, unfinished)
+    with closing(system.create(target, False)) as stream:
+        stream.write(text.encode())
+    move(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, target = _locate(spark, path)
-    system.create(target, True).close()
+    with closing(system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a folder within its file system."""
+    """Rename a file or folder within its file system."""
     system, target = _locate(spark, source)
     if not system.rename(target, _locate(spark, destination)[1]):
         raise OSError(f"cannot move {source} to {destination}")
@@ -80,3 +118,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     system, target = _locate(spark, folder)
     system.deleteOnExit(target)
     return folder
+
+
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for what a named query stores: a lasting one under ``QUERY_OUTPUT_DIR`` if that is set."""
+    root = spark.conf.get(QUERY_OUTPUT_DIR, None)
+    if not root:
+        return scratch_folder(spark, purpose)
+    folder = f"{root}/{purpose}-{uuid.uuid4().hex[:8]}"
+    make_folder(spark, folder)
+    return folder

@@ -16,11 +16,12 @@ from monthwise.operators.windows import with_previous
 from monthwise.plans.epidemic.panel import STATE_DAY, domestic, state_cases
 from monthwise.sources.tables import load_table
 from monthwise.sources.typed_csv import list_batches, write_table
-from monthwise.storage import exists, scratch_folder
+from monthwise.storage import exists, output_folder
 from monthwise.streaming.runner import StreamJob
 
 _DAY = ("province_state", "report_date")
 _RECENCY = ("batch", "line_id")
+_STATE_BUCKETS = 16
 
 _FEED_MEASURES = {"case": ("confirmed", "deaths"), "vaccine": ("people_at_least_one_dose", "people_fully_vaccinated")}
 _PAIR_COLUMNS = (
@@ -32,8 +33,8 @@ _PAIR_COLUMNS = (
 class CaseDeltasStream(StreamJob):
     """Each state's newest running total per day, and its rise since the state's previous day.
 
-    A micro-batch is merged with the stored days of the states it mentions. Only the days that it adds
-    or restates are written, along with the day after each, whose rise changes too.
+    A micro-batch is merged with the stored days of the states it mentions, and reads only their buckets.
+    Only the days that it adds or restates are written, along with the day after each, whose rise changes too.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -43,6 +44,7 @@ class CaseDeltasStream(StreamJob):
             _DAY,
             "province_state string, report_date date, total_cases bigint, new_cases bigint, is_correction boolean, "
             "batch date, line_id bigint",
+            partition=f"pmod(xxhash64(province_state), {_STATE_BUCKETS})",
         )
 
     def writer(self, cases: DataFrame) -> DataStreamWriter:
@@ -54,7 +56,8 @@ class CaseDeltasStream(StreamJob):
     def _absorb(self, totals: DataFrame, epoch: int) -> None:
         arrived = totals.withColumn("epoch", F.lit(epoch).cast("bigint"))
         states = totals.select("province_state").distinct()
-        known = keep_matching(self.days.stored().select(*arrived.columns), states, ["province_state"])
+        stored = self.days.stored(self.days.partitions_of(totals))
+        known = keep_matching(stored.select(*arrived.columns), states, ["province_state"])
         newest = keep_last(known.unionByName(arrived), _DAY, _RECENCY)
         earlier = {"total_before": "total_cases", "epoch_before": "epoch"}
         days = with_previous(newest, ["province_state"], ["report_date"], earlier, split=False)
@@ -126,10 +129,10 @@ class HealthJoinStream(StreamJob):
 
 def stream_case_deltas(spark: SparkSession, tables: str) -> DataFrame:
     """Daily new cases after all running totals have streamed in, late, out of order and restated."""
-    return CaseDeltasStream(spark, scratch_folder(spark, "stream")).backfill(load_table(spark, tables, "case_reports"))
+    return CaseDeltasStream(spark, output_folder(spark, "stream")).backfill(load_table(spark, tables, "case_reports"))
 
 
 def stream_health_join(spark: SparkSession, tables: str) -> DataFrame:
     """The case stream paired with the vaccination stream by state and day, keeping unpaired reports."""
     cases, vaccines = load_table(spark, tables, "case_reports"), load_table(spark, tables, "vaccine_reports")
-    return HealthJoinStream(spark, scratch_folder(spark, "stream")).backfill(cases, vaccines)
+    return HealthJoinStream(spark, output_folder(spark, "stream")).backfill(cases, vaccines)

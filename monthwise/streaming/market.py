@@ -10,7 +10,7 @@ from monthwise.functions.dates import month_start
 from monthwise.operators.filters import require_values
 from monthwise.plans.market.monthly import dated_quotes
 from monthwise.sources.tables import load_table
-from monthwise.storage import scratch_folder
+from monthwise.storage import output_folder
 from monthwise.streaming.runner import StreamJob, upsert_into
 
 
@@ -45,6 +45,6 @@ class MarketMonthsStream(StreamJob):
 
 def stream_market_monthly(spark: SparkSession, tables: str) -> DataFrame:
     """Each ticker's first, last, lowest and highest midpoint of the month after all quotes have streamed in."""
-    return MarketMonthsStream(spark, scratch_folder(spark, "stream")).backfill(
+    return MarketMonthsStream(spark, output_folder(spark, "stream")).backfill(
         load_table(spark, tables, "price_quotes")
     )

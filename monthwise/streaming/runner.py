@@ -15,7 +15,7 @@ from monthwise.execution import empty_frame, run_together
 from monthwise.operators.aggregates import each
 from monthwise.plans.incremental import delivery_days
 from monthwise.settings import task_count
-from monthwise.sources.keyed_table import KeyedTable
+from monthwise.sources.keyed_table import WHOLE, KeyedTable
 from monthwise.storage import exists, make_folder, move, scratch_folder
 
 # The number of micro-batches in which a backfill delivers a table.
@@ -68,14 +68,14 @@ class StreamJob(ABC):
                 for key in added:
                     self.spark.conf.unset(key)
 
-    def latest_rows(self, name: str, keys: Sequence[str], columns: str) -> KeyedTable:
+    def latest_rows(self, name: str, keys: Sequence[str], columns: str, partition: str = WHOLE) -> KeyedTable:
         """A stored table in which the row from the latest micro-batch (``epoch``) counts for each key."""
 
         def merge(rows: DataFrame) -> DataFrame:
             values = [column for column in rows.columns if column not in keys]
             return rows.groupBy(*keys).agg(*each("max_by({0}, epoch)", values)).select(*rows.columns)
 
-        return KeyedTable(self.spark, f"{self.folder}/{name}", f"{columns}, epoch bigint", merge)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", f"{columns}, epoch bigint", merge, partition=partition)
 
     def appended_rows(self, name: str, columns: str) -> DataFrame:
         """All that has been appended to the Parquet folder ``name``."""

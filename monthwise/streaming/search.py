@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from monthwise.plans.search.monthly import CLEANED_COLUMNS, ROW_IDENTITY, as_cleaned
 from monthwise.sources.tables import load_table
 from monthwise.sources.typed_csv import write_table
-from monthwise.storage import scratch_folder
+from monthwise.storage import output_folder
 from monthwise.streaming.runner import StreamJob
 
 
@@ -35,6 +35,6 @@ class DistinctWeeksStream(StreamJob):
 
 def stream_search_dedupe(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct weekly search rows after all extracts have streamed in."""
-    return DistinctWeeksStream(spark, scratch_folder(spark, "stream")).backfill(
+    return DistinctWeeksStream(spark, output_folder(spark, "stream")).backfill(
         load_table(spark, tables, "search_interest")
     )

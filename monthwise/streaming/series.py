@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthwise.plans.series.cells import file_cells
-from monthwise.sources.file_store import ListedFiles
+from monthwise.sources.file_store import FolderTree, ListedFiles
 from monthwise.sources.tables import load_table
-from monthwise.storage import scratch_folder
+from monthwise.sources.typed_csv import write_table
+from monthwise.storage import output_folder
 from monthwise.streaming.runner import StreamJob
 
 _CELL_COLUMNS = (
@@ -20,7 +21,7 @@ _CELL_COLUMNS = (
 class FileIngestStream(StreamJob):
     """Append the cells of each arriving raw file to one long table, exactly once. It needs no state.
 
-    For a real folder, start it on :meth:`monthwise.sources.file_store.FolderTree.arrivals`.
+    The files arrive as rows with their ``body``. For a real folder, see :class:`TreeIngestStream`.
     """
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
@@ -31,6 +32,24 @@ class FileIngestStream(StreamJob):
         return self.appended_rows("cells", _CELL_COLUMNS)
 
 
+class TreeIngestStream(StreamJob):
+    """As :class:`FileIngestStream`, started on the ``arrivals()`` of a folder tree. Large files are read in splits."""
+
+    def __init__(self, spark: SparkSession, folder: str, tree: FolderTree) -> None:
+        super().__init__(spark, folder)
+        self.tree = tree
+
+    def writer(self, files: DataFrame) -> DataStreamWriter:
+        return files.writeStream.foreachBatch(self._absorb)
+
+    def _absorb(self, files: DataFrame, epoch: int) -> None:
+        cells = file_cells(self.tree.blocks_of(files)).withColumn("epoch", F.lit(epoch))
+        write_table(cells, f"{self.folder}/cells", "parquet", ["epoch"])
+
+    def result(self) -> DataFrame:
+        return self.appended_rows("cells", _CELL_COLUMNS).drop("epoch")
+
+
 def series_extents(cells: DataFrame) -> DataFrame:
     """Per feed and series, its numbers of files, cells and values, and its first and last date."""
     return cells.groupBy("feed", "series_code").agg(
@@ -44,5 +63,5 @@ def series_extents(cells: DataFrame) -> DataFrame:
 
 def stream_raw_file_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """What the long table holds of each series after all raw files have streamed in."""
-    job = FileIngestStream(spark, scratch_folder(spark, "stream"))
+    job = FileIngestStream(spark, output_folder(spark, "stream"))
     return series_extents(job.backfill(load_table(spark, tables, "lake_files")))

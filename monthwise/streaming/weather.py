@@ -16,7 +16,7 @@ from monthwise.plans.weather.extract import REFRESH_MONTHS
 from monthwise.plans.weather.monthly import INDICATORS, STATION_MONTH, reports
 from monthwise.sources.keyed_table import KeyedTable
 from monthwise.sources.tables import load_table
-from monthwise.storage import scratch_folder
+from monthwise.storage import output_folder
 from monthwise.streaming.runner import StreamJob, upsert_into
 
 _VERSION = (*STATION_MONTH, "batch")
@@ -32,14 +32,14 @@ class NationalWeatherStream(StreamJob):
     """National monthly statistics in which a station's newest batch replaces its older ones.
 
     A minimum cannot be taken back by an aggregation, so each micro-batch stores sums and counts per
-    station, month and batch, and then works out again only the months that it touched.
+    station, month and batch. It then reads the years that it touched and works out its months again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         tallies = ", ".join(f"{name} {kind}" for name, kind in _TALLIES.items())
         columns = f"station_id string, obs_month date, batch date, epoch bigint, {tallies}"
-        self.tallies = KeyedTable(spark, f"{folder}/tallies", columns, _add_tallies)
+        self.tallies = KeyedTable(spark, f"{folder}/tallies", columns, _add_tallies, partition="year(obs_month)")
         self.months = self.latest_rows(
             "months",
             ["obs_month", "indicator"],
@@ -54,10 +54,9 @@ class NationalWeatherStream(StreamJob):
         arrived = readings.groupBy(*_VERSION).agg(
             *each("sum({0})", INDICATORS, "sum_"), *each("count({0})", INDICATORS, "n_")
         )
-        # Sorted files let the read below skip the months that it does not need.
-        self.tallies.upsert(arrived.withColumn("epoch", F.lit(epoch)).sortWithinPartitions("obs_month"), epoch)
-        stored = self.tallies.stored()
-        touched = [row.obs_month for row in stored.where(f"epoch = {epoch}").select("obs_month").distinct().collect()]
+        self.tallies.upsert(arrived.withColumn("epoch", F.lit(epoch)), epoch)
+        touched = [row.obs_month for row in readings.select("obs_month").distinct().collect()]
+        stored = self.tallies.stored({str(month.year) for month in touched})
 
         means = [F.expr(f"max_by(try_divide(sum_{name}, n_{name}), batch) AS {name}") for name in INDICATORS]
         versions = _add_tallies(keep_values(stored, "obs_month", touched).repartition(*STATION_MONTH))
@@ -151,18 +150,18 @@ class SilentStationsStream(StreamJob):
 
 def stream_weather_monthly(spark: SparkSession, tables: str) -> DataFrame:
     """National monthly weather statistics after all snapshots have streamed in."""
-    job = NationalWeatherStream(spark, scratch_folder(spark, "stream"))
+    job = NationalWeatherStream(spark, output_folder(spark, "stream"))
     return job.backfill(load_table(spark, tables, "weather_readings"))
 
 
 def stream_region_quarters(spark: SparkSession, tables: str) -> DataFrame:
     """Weather per region and calendar quarter after all readings have streamed in."""
     stations, regions = load_table(spark, tables, "weather_stations"), load_table(spark, tables, "state_regions")
-    job = RegionQuartersStream(spark, scratch_folder(spark, "stream"), stations, regions)
+    job = RegionQuartersStream(spark, output_folder(spark, "stream"), stations, regions)
     return job.backfill(load_table(spark, tables, "weather_readings"))
 
 
 def stream_silent_stations(spark: SparkSession, tables: str) -> DataFrame:
     """The listed stations that are silent after all readings have streamed in."""
-    job = SilentStationsStream(spark, scratch_folder(spark, "stream"), load_table(spark, tables, "weather_stations"))
+    job = SilentStationsStream(spark, output_folder(spark, "stream"), load_table(spark, tables, "weather_stations"))
     return job.backfill(load_table(spark, tables, "weather_readings"))

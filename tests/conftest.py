@@ -42,7 +42,7 @@ def tight(spark) -> SparkSession:
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     for setting, value in (
         (settings.HOT_GROUP_ROWS, 1),
-        (settings.SHEET_COLUMNS, 3),
+        (settings.PART_CELLS, 200),
         (settings.TILE_SERIES, 4),
         (settings.BLOCK_BYTES, 100),
         (settings.WHOLE_FILE_BYTES, 40),
@@ -57,14 +57,20 @@ def frame(spark):
     return partial(small_frame, spark)
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,8 @@
 
 WEATHER_HEADER = "time,tavg,tmin,tmax,prcp,wspd,pres,tsun,stationID\n"
 
+LONG_NAMES = ("Ежемесячный отчёт по ценам и закупкам.csv", "x" * 300, "x" * 299 + "y")
+
 SIDE_TABLES = {
     "weather_stations.csv": ",StationID,region\n0,00123,AA\n1,00123,BB\n2,00123,AA\n3,KXYZ0,ZZ\n",
     "state_regions.csv": "State,State Code,Region\nAaland,AA,North\nBeeland,BB,South\n",

@@ -20,9 +20,9 @@ def fingerprint(root: str | Path) -> dict[Path, int]:
 
 
 def csv_files(root: str | Path) -> list[list[list[str]]]:
-    """The records of each CSV file under ``root``, in order of path."""
+    """The records of each CSV file written under ``root``, in order of path."""
     tables = []
-    for path in sorted(path for path in Path(root).rglob("*.csv") if path.is_file()):
+    for path in sorted(path for path in Path(root).rglob("part-*") if path.is_file()):
         with path.open(encoding="utf-8", newline="") as text:
             tables.append(list(csv.reader(text)))
     return tables

@@ -8,6 +8,7 @@ import pytest
 
 from monthwise.cli import main
 from monthwise.plans.features.export import read_export
+from monthwise.plans.features.publish import merge_new_runs
 from monthwise.plans.web.monthly import wide_sites
 from monthwise.sources.lake import Lake
 from tests.comparing import assert_rows
@@ -15,6 +16,8 @@ from tests.deliveries import DELIVERIES
 from tests.files import csv_files, fingerprint, write_files
 from tests.odd_archive import day
 
+ONE_VALUE = "Date,A\n2020-05-31,{}\n"
+
 
 def command(lake: Lake, *words: str) -> int:
     return main([*words, "--input", lake.input_root, "--output", lake.output_root, "--table-prefix", lake.table_prefix])
@@ -45,7 +48,7 @@ def test_epidemic(spark, lake):
     assert [row.new_cases for row in panel] == [0, 2, 3, 6, 6, 7, 8, 0, 4, 3]
     assert [row.inverse_risk_metric for row in panel] == [0.5] * 7 + [None, None, 0.9]
     assert_rows(
-        spark.table("worked.epidemic_transformed").drop("batch"),
+        spark.table("worked.epidemic_transformed").drop("batch", "folder", "delivery"),
         [
             (day("2021-01-01"), 50, 0, 6400, 42, 0, 150, 17.5, 10, 24 / 7),
             (day("2021-02-01"), 0, 0, 1200, 53, 0, 0, None, None, 32 / 7),
@@ -113,6 +116,16 @@ def test_web_in_wide_form(spark, lake):
     assert (row["SW_visits_shop.example-Tools"], row["shop_traffic"], len(row)) == (7, 12500, 6)
 
 
+def test_the_wide_web_table_is_written_for_chosen_sites(lake, tmp_path):
+    wide = Lake(lake.spark, lake.input_root, str(tmp_path), "wide_")
+    options = ["--segmented-site", "shop.example", "--site", "shop.example", "--rename", "shop.example=shop traffic"]
+    assert command(wide, "run", "web_traffic_wide", *options) == 0
+    measures = [f"SW_{name}_shop.example-Tools" for name in ("visits", "converted_visits", "conversion_rate")]
+    assert csv_files(wide.path("transformed-data/web-wide/sheets")) == [
+        [["Date", *measures, "shop traffic"], ["2023-01-01", "7.0", "", "", "12500.0"]]
+    ]
+
+
 def test_features_are_built_from_the_layers(spark, lake):
     assert command(lake, "features", "--benchmark", "AAA") == 0
     january = spark.table("worked.monthly_features").where("month_start = '2023-01-01'")
@@ -157,3 +170,21 @@ def test_a_named_query_runs_on_a_folder_tree(spark, lake, tmp_path, capsys):
     assert main(["query", "series_quarantine", "--input", lake.input_root, "--output", str(tmp_path)]) == 0
     set_aside = spark.read.parquet(capsys.readouterr().out.strip()).where("row_no IS NOT NULL")
     assert_rows(set_aside, [("raw-data/dated/2020-03-01/a.csv", 2, "empty date")])
+
+
+def test_what_a_query_stores_stays_under_the_output_root(spark, lake, tmp_path):
+    assert main(["query", "series_file_cells", "--input", lake.input_root, "--output", str(tmp_path)]) == 0
+    (quarantine,) = tmp_path.rglob("quarantine")
+    assert spark.read.parquet(str(quarantine)).where("reason = 'empty date'").count() == 1
+
+
+def test_a_finished_batch_at_its_own_location_is_reloaded_on_request(spark, lake, tmp_path, capsys):
+    own = Lake(spark, lake.input_root, str(tmp_path / "out"), "located_")
+    location = ["--location", f"dated={write_files(tmp_path / 'else where', {'may/a.csv': ONE_VALUE.format(900)})}"]
+    assert command(own, "run", "dated_series_monthly", *location) == 0
+    merge_new_runs(own)
+    write_files(tmp_path / "else where", {"may/a.csv": ONE_VALUE.format(9)})
+    assert command(own, "reload", "dated_series_monthly", "june", *location) == 2
+    assert command(own, "reload", "dated_series_monthly", "raw-data/dated/may", *location) == 0
+    changes = spark.read.parquet(capsys.readouterr().out.splitlines()[-1])
+    assert_rows(changes.select("change_kind", "old_amount", "new_amount"), [("updated", 900, 9)])

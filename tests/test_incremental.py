@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import dataclasses
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
+from monthwise.execution import run_together
 from monthwise.plans.features.publish import merge_new_runs
 from monthwise.plans.features.store import merge_deliveries
-from monthwise.plans.jobs import JOBS
+from monthwise.plans.jobs import JOBS, WIDE_JOBS
 from monthwise.plans.matrix.dictionary import open_dictionary, upsert_dictionary
-from monthwise.plans.store.progress import adopt_finished_folders, batch_progress, folder_progress
+from monthwise.plans.store.progress import adopt_finished_folders, batch_progress, folder_outputs, folder_progress
 from monthwise.plans.weather.extract import extract_and_transform
 from monthwise.plans.weather.history import current_readings, merge_snapshots
 from monthwise.sources.lake import Lake
 from monthwise.sources.tables import load_table
 from monthwise.statements import PACKAGE_FOLDER, find_statements
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.deliveries import DELIVERIES, RAW_FILES, WEATHER_HEADER
+from tests.deliveries import DELIVERIES, LONG_NAMES, RAW_FILES, WEATHER_HEADER
 from tests.failures import WRITE_FAILURE, LakeThatStops, failing
-from tests.files import fingerprint, write_files
+from tests.files import csv_files, fingerprint, write_files
 from tests.odd_archive import day, write_archive
 
 
@@ -74,6 +78,95 @@ def test_bad_weather_batches_stay_pending_until_they_are_repaired(lake):
     assert finished.items() <= fingerprint(lake.output_root).items()
 
 
+def test_any_folder_is_a_batch_and_an_unclosed_quote_rejects_only_its_own(lake):
+    lake = dataclasses.replace(lake, spark=lake.spark.newSession())
+    lake.spark.conf.set("spark.monthwise.batchesPerPlan", 3)
+    job, row = JOBS["weather_monthly"], "2023-04-01,20,,,,,,,X\n"
+    job.run(lake)
+    folders = ["data2023-03-01_2", "march", "march/[Ежемесячный] отчёт по ценам 100%"]
+    deliver(lake, {f"weather/{folder}/r.csv": WEATHER_HEADER + row for folder in folders})
+    # The stray quote is made up for the test.
+    deliver(lake, {"weather/broken/r.csv": WEATHER_HEADER + row * 2 + '"' + row * 998, "weather/empty/r.csv": ""})
+    job.run(lake)
+    assert problems(lake, job) == [
+        ("broken", "rejected", "r.csv", "unclosed quote"),
+        ("empty", "waiting", None, "no weather rows"),
+    ]
+    assert_rows(
+        folder_outputs(lake, job).select("folder", "done_in_run", "output_rows"),
+        [("data2023-03-01", 1, 2), *[(folder, 2, 1) for folder in folders], ("broken", None, 0), ("empty", None, 0)],
+    )
+
+
+def test_long_and_foreign_names_are_kept_whole(lake):
+    folder, name = "2023-01-01_Ежемесячный отчёт по ценам", LONG_NAMES[0]
+    files = {"price": "price/2023-03-02/watchlist.csv", "matrix": "matrix/2022-04-05/outlook.csv"}
+    deliver(lake, {f"{feed}/{folder}/{name}": RAW_FILES[path] for feed, path in files.items()})
+    deliver(lake, {f"macro/{folder}/{name}": RAW_FILES["macro/2020-05-01/G.csv"]})
+    jobs = [JOBS[job] for job in ("market_monthly", "matrix_features", "macro_aligned")]
+    run_together(lake.spark, *[partial(job.run, lake) for job in jobs])
+    for job in jobs[:2]:
+        assert (folder, name) in job.stored(lake).select("folder", "file_name").collect()
+    assert (f"raw-data/macro/{folder}",) in jobs[2].result(lake).select("folder").collect()
+
+
+def test_a_rerun_replaces_a_batch_whole_in_the_layers_and_the_store(lake):
+    job = JOBS["dated_series_monthly"]
+    files = {"a": "Date,A\n2020-02-29,900\n", "b": "Date,A,B\n2020-01-31,5,6\n", "bad": "no,date\n"}
+    deliver(lake, {f"dated/2020-04-01/{name}.csv": text for name, text in files.items()})
+    job.run(lake)
+    assert sorted(row.amount for row in merge_new_runs(lake).collect()) == [5, 6, 900]
+
+    deliver(lake, {"dated/2020-04-01/a.csv": "Date,A\n2020-02-29,9\n", "dated/2020-04-01/b.csv": files["bad"]})
+    job.run(lake)
+    stored = merge_new_runs(lake).selectExpr("series_code", "month(month_start)", "amount")
+    assert_rows(stored, [("A", 1, 2), ("A", 2, 9)])
+
+    deliver(lake, {"dated/2020-04-01/a.csv": files["bad"]})
+    job.run(lake)
+    assert job.result(lake).where("file_path LIKE '%2020-04-01%'").isEmpty()
+    assert sorted(row.amount for row in merge_new_runs(lake).collect()) == [1, 2]
+
+
+def test_a_shrunken_file_leaves_no_old_parts(lake):
+    lake = dataclasses.replace(lake, spark=lake.spark.newSession())
+    lake.spark.conf.set("spark.monthwise.partCells", 2)
+    job, sheets = JOBS["market_monthly"], lake.path("cleaned-data/price/sheets")
+    job.run(lake)
+    assert len(csv_files(sheets)) == 3
+    deliver(lake, {"price/2023-03-02/watchlist.csv": "Date,colname,open,close\n2023-01-03,Z,1,1\n"})
+    job.reload(lake, ["2023-03-02"])
+    assert csv_files(sheets) == [[["Date", "Z"], ["2023-01-03", "1.0"]]]
+
+
+def test_further_columns_reach_the_cleaned_layer_whatever_their_names(lake):
+    job, header, row = JOBS["weather_monthly"], WEATHER_HEADER.strip(), "2023-04-01,20,,,,,,,X"
+    deliver(lake, {"weather/april/r.csv": f"{header},snow.depth,Folder\n{row},1.5,mine\n"})
+    job.run(lake)
+    deliver(lake, {"weather/may/r.csv": f'"a `note`",{header},snow.depth\n"wet, cold",{row},2\n'})
+    job.run(lake)
+    further = lake.table(job.cleaned).drop(*StructType.fromDDL(job.cleaned.columns).names).distinct()
+    assert further.columns == ["snow.depth", "Folder_2", "a `note`"]
+    assert_rows(further, [(None, None, None), ("1.5", "mine", None), ("2", None, "wet, cold")])
+
+
+def test_a_series_file_becomes_a_wide_table_with_its_own_types(lake):
+    job, path = WIDE_JOBS["quarterly_wide_tables"], "quarterly/2011-01-01/a.csv"
+    deliver(lake, {path: "note,date,A\nlate,2010Q4,1\nNA,,2\n7,2010Q1\n", f"{path}.csv": "date,Date\n2010Q1,1\n"})
+    job.run(lake)
+    assert [reason for *_, reason in problems(lake, job)] == ["a series is called Date"]
+    (location,) = {row.location for row in job.stored(lake).collect()}
+    assert list(pq.read_table(location).to_pydict().items()) == [
+        ("note", ["7", "late", None]),
+        ("Date", [day("2010-03-01"), day("2010-12-01"), None]),
+        ("A", [None, 1, 2]),
+        ("row_no", [3, 1, 2]),
+    ]
+    deliver(lake, {path: "date,row_no\n2010Q2,5\n"})
+    job.run(lake)
+    assert_rows(job.result(lake), [(f"raw-data/{path}", 1, 2, "row_no", day("2010-06-01"), False, 5, None)])
+
+
 def test_a_batch_waits_for_its_second_input(lake):
     job = JOBS["web_traffic_monthly"]
     deliver(lake, {"web/2023-03-01/conversion_dashboard.csv": RAW_FILES["web/2023-02-01/conversion_dashboard.csv"]})
@@ -167,9 +260,9 @@ def test_the_feature_store_keeps_the_newest_delivery_and_survives_a_failed_merge
     with pytest.raises(WRITE_FAILURE):
         merge_deliveries(lake, {"macro": failing(delivery("2023-03", ("2020-01-01", 9.0)))})
     name = f"{lake.table_prefix}feature_store"
-    assert [column.name for column in lake.spark.catalog.listColumns(name) if column.isPartition] == ["feed"]
+    assert [column.name for column in lake.spark.catalog.listColumns(name) if column.isPartition] == ["feed", "bucket"]
     assert_rows(
-        lake.spark.table(name),
+        lake.spark.table(name).drop("bucket"),
         [("G", day("2020-01-01"), 2, "2023-02", "macro"), ("G", day("2019-12-01"), 0, "2023-01", "macro")],
     )
 

@@ -148,13 +148,13 @@ def test_sorting_puts_nulls_last(frame):
 
 
 def test_column_names_are_distinct_even_ignoring_case(frame):
-    names = {"a": "Same", "b": "SAME", "c": "Same [a]", "d": "date", "e": "two\nlines", "f": "Alone"}
+    names = {"a": "Same", "b": "SAME", "c": "Same [a]", "d": "date", "e": "two\nlines", "f": "Alone [real]"}
     named = labels.column_names(frame(names.items(), "code string, series_name string"), [], "code", "Date")
     assert {row.code: row.column_name for row in named.collect()} == {
         "a": "Same [a]",
         "b": "SAME [b]",
         "c": "Same [a] [c]",
         "d": "date [d]",
-        "e": "two lines",
-        "f": "Alone",
+        "e": "two\nlines",
+        "f": "Alone [real]",
     }
