@@ -73,8 +73,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     They replace any columns of these names. A null or empty text has no tokens.
     """
     tokenizer = Tokenizer(read_ranks(VOCABULARY))
-    decoded = decode_tokens(encode_texts(_wrapped(docs.drop("token_ids", "n_tokens", "round_trip")), tokenizer), tokenizer)
-    return decoded.select(
+    encoded = encode_texts(_wrapped(docs.drop("token_ids", "n_tokens", "round_trip")), tokenizer)
+    return decode_tokens(encoded, tokenizer).select(
         "row.*",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
