@@ -75,7 +75,7 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
 
 
 def merge_sets(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Unite the sets of each ``left`` and ``right``, in place. ``leaders`` holds the lowest member of each one's set."""
+    """Unite the sets of each ``left`` and ``right``, in place. ``leaders`` holds each set's lowest member."""
     while (apart := leaders[left] != leaders[right]).any():
         left, right = leaders[left[apart]], leaders[right[apart]]
         np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
@@ -117,4 +117,5 @@ def anchored_runs(values: np.ndarray, bounds: np.ndarray, width: int, anchor_wid
     end = np.minimum(np.append(start, windows)[1:] + width - 1, bounds[owner + 1])
     whole = end - start >= width
     run = owners_at(change, start[whole])
-    return AnchoredRuns(owner[whole], start[whole], end[whole], np.concatenate(places)[run], np.concatenate(hashes)[run])
+    anchor_start, anchor = np.concatenate(places)[run], np.concatenate(hashes)[run]
+    return AnchoredRuns(owner[whole], start[whole], end[whole], anchor_start, anchor)

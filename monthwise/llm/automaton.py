@@ -63,7 +63,7 @@ class Automaton:
         return states[: len(data)]
 
     def longest_match(self, data: bytes, start: int, pattern: int) -> tuple[int, int]:
-        """The end of the longest match of ``pattern`` at ``start``, and the state there. Needs an anchored automaton."""
+        """For an anchored automaton: where the longest match of ``pattern`` at ``start`` ends, and in what state."""
         classes, moves, accepts = memoryview(self.classes), memoryview(self.moves), memoryview(self.accepts)
         dead = moves[START, classes[BOUNDARY]]
         state, longest = START, (start, START)

@@ -39,8 +39,8 @@ def characters(texts: pa.Array) -> Characters:
     strings = texts.to_pylist()
     codes = np.frombuffer("\n".join([*strings, ""]).encode("utf-32-le"), "<u4")
     alphabet = np.arange(codes.max(initial=0) + 1, dtype="<u4").view("<U1")
-    is_letter = np.strings.isalpha(alphabet)
-    tests = [is_letter & np.strings.isupper(alphabet), is_letter, np.strings.isdigit(alphabet), np.strings.isspace(alphabet)]
+    is_letter, is_upper = np.strings.isalpha(alphabet), np.strings.isupper(alphabet)
+    tests = [is_letter & is_upper, is_letter, np.strings.isdigit(alphabet), np.strings.isspace(alphabet)]
     kinds = np.select(tests, [CAPITAL, LETTER, DIGIT, SPACE], SYMBOL).astype(np.uint8)
     return Characters(codes, kinds.take(codes), bounds_of([len(string) + 1 for string in strings]))
 

@@ -117,8 +117,8 @@ def find_benchmark_leaks(
     Repeated items count once. Each row of ``docs`` is judged on its text alone.
     """
     whole = F.concat_ws(" ", whole_text(question), whole_text(answer))
-    named = [column(item_key).cast("long").alias("item_id"), whole_text(question).alias("question"), whole.alias("text")]
-    distinct = items.select(*named).distinct()
+    named = items.select(column(item_key).cast("long"), whole_text(question), whole).toDF("item_id", "question", "text")
+    distinct = named.distinct()
     ((size,),) = distinct.agg(F.sum(F.octet_length("text"))).collect()
     shards = max(math.ceil((size or 0) / index_bytes), 1)
 

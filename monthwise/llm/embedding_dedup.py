@@ -132,7 +132,7 @@ def _search_shards(distinct: DataFrame, threshold: float, search: GraphSearch) -
 
 
 class _Vectors:
-    """Vectors in double precision, scaled by powers of two so that no square overflows, and as single-precision units."""
+    """Vectors as doubles, scaled by powers of two so that no square overflows, and as single-precision units."""
 
     def __init__(self, values: np.ndarray) -> None:
         self.exact = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])

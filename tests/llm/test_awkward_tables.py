@@ -23,12 +23,14 @@ TEXT, OTHER = ("\n".join(prose(seed + line, 30) for line in range(4)) for seed i
 LONG = prose(20, 150_000)
 TEXTS = [(1, TEXT), (1, TEXT), (1, OTHER), (None, TEXT), (2, None), (3, ""), (4, LONG), (5, TEXT), (None, None)]
 
-CLASHING = ["version", "start", "count", "digest", "row", "_WORK0", "_work1", "a.b", "kept_text", "leaks", "fingerprint"]
+CLASHING = "version start count digest row _WORK0 _work1 a.b kept_text leaks fingerprint".split()
 COLUMNS = ", ".join(["doc_id long, text string, lang string, n_chars long", *[f"`{name}` string" for name in CLASHING]])
 ROWS = [(doc_id, text, text and "en", text and len(text) or None, *CLASHING) for doc_id, text in TEXTS]
 
 OPERATORS = {
-    "quality_score": lambda docs: score_quality(docs, train_quality_model(docs, docs.selectExpr("doc_id", "1 quality"))),
+    "quality_score": lambda docs: score_quality(
+        docs, train_quality_model(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    ),
     "secrets": lambda docs: find_secrets(docs, BASE_RULES),
     "leaks": lambda docs: find_benchmark_leaks(
         docs, docs.where("doc_id < 4").selectExpr("doc_id item_id", "text question", "lang answer")

@@ -60,11 +60,13 @@ def test_quality_is_predicted_on_held_out_documents_without_their_labels(spark,
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
     for label, least in ((0, 0.75), (1, 0.95)):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) >= least
+        hits = [row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean(hits) >= least
 
     flipped = "IF(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
     read_table(spark, medium_tables, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, medium_tables).select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = read_table(spark, medium_tables).select("doc_id", "text")
+    texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(quality_classifier(spark, str(tmp_path)), scored)
 
 

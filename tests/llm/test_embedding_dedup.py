@@ -18,7 +18,8 @@ def clustered(seed: int) -> np.ndarray:
     """Unrelated vectors, pairs on both sides of a cosine of 0.9, a dense cluster and exact copies, shuffled."""
     draw = np.random.default_rng(seed)
     lone = units(draw.standard_normal((1500, 32)))
-    pairs, dense = lone[:300] + 0.08 * draw.standard_normal((300, 32)), lone[-1] + 0.03 * draw.standard_normal((400, 32))
+    pairs = lone[:300] + 0.08 * draw.standard_normal((300, 32))
+    dense = lone[-1] + 0.03 * draw.standard_normal((400, 32))
     return draw.permutation(np.vstack((lone, pairs, dense, [dense[0]] * 50)))
 
 

@@ -10,8 +10,12 @@ from tests.comparing import assert_rows
 from tests.llm.texts import DOCS, edited, lowest_reachable, prose
 
 
+def shingles(words: list[str]) -> set[tuple]:
+    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+
 def jaccard(left: str, right: str) -> float:
-    one, other = ({tuple(words[at : at + 5]) for at in range(len(words) - 4)} for words in (left.split(), right.split()))
+    one, other = shingles(left.split()), shingles(right.split())
     return len(one & other) / len(one | other)
 
 

@@ -60,6 +60,7 @@ def test_exactly_one_row_of_a_group_stays(frame):
 
 def test_the_sample_corpus_matches_brute_force(spark, small_tables):
     prints = {row.doc_id: plain_fingerprint(row.text) for row in read_table(spark, small_tables).collect()}
-    groups = lowest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3])
+    close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
+    groups = lowest_reachable(prints, close)
     expected = [(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items()]
     assert_rows(simhash_near_dedup(spark, small_tables), expected)
