@@ -18,13 +18,13 @@ from monthwise.storage import scratch_folder
 T = TypeVar("T")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into shared storage and read it from there.
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
     """
     path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
