@@ -219,11 +219,9 @@ class BatchJob(RawCsvJob, PendingBatchesJob):
 
     def _check(self, reads: Sequence[CsvRead], batches: Batches) -> list[tuple]:
         """The batches with a faulty file, each with its first one, and the others that lack an input."""
-        splits = union_feeds([read.splits.withColumn("input_no", F.lit(no)) for no, read in enumerate(reads)])
-        totals = splits.groupBy("batch").agg(
-            F.expr("collect_set(IF(n_rows > 0, input_no, NULL))"),
-            F.expr("min(IF(fault IS NULL, NULL, struct(source, fault)))"),
-        )
+        findings = [read.filled_batches.withColumn("input_no", F.lit(no)) for no, read in enumerate(reads)]
+        findings += [read.faults.selectExpr("batch", "struct(source, reason) AS fault") for read in reads]
+        totals = union_feeds(findings).groupBy("batch").agg(F.collect_set("input_no"), F.min("fault"))
         found = {batch: (present, fault) for batch, present, fault in totals.collect()}
         problems = []
         for batch in range(len(batches.folders)):

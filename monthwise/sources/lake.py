@@ -147,7 +147,8 @@ class Lake:
 
     def replacing(self, layers: Sequence[Layer | WideLayer], batches: DataFrame) -> AbstractContextManager[None]:
         """A ``with`` block whose writes replace all that ``layers`` hold of some ``delivery``, even with nothing."""
-        return replacing([self.path(layer.folder) for layer in layers], batches.select("delivery"))
+        tables = [self.path(layer.folder) for layer in layers]
+        return replacing(tables, batches.select("delivery"), self.path("run-state/replaced"))
 
     def write(self, layer: Layer, rows: DataFrame) -> None:
         """Replace the partitions of ``layer`` that ``rows`` belong to, or all of an unpartitioned layer."""

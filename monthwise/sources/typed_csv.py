@@ -9,14 +9,16 @@ header is. Only files with another header, or with a quote open at the end of a
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +36,16 @@ from monthwise.sources.csv_splits import (
     spanning_records,
     split_summaries,
 )
-from monthwise.storage import child_names, escape_pattern, exists, file_uris, literal_path, relative_path
+from monthwise.storage import (
+    child_names,
+    escape_pattern,
+    exists,
+    file_uris,
+    literal_path,
+    make_folder,
+    move,
+    relative_path,
+)
 
 # The texts with which suppliers mark a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "null")
@@ -48,11 +59,14 @@ WRITE_OPTIONS = {
 }
 
 # For reading layers as tables. A null text that no value has keeps ``""`` (empty text) apart from no text (null).
-READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "￿no value￿", "multiLine": "true"}
+READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\uffffno value\uffff", "multiLine": "true"}
 
 _MARKS = ", ".join(map(sql_text, MISSING_MARKS))
 _ORIGIN = ("batch", "file_name", "line_id")
 
+# Put before the name of a declared column while it is read, so that it can clash with no working column.
+_VALUE = "_value_"
+
 # A file that Spark wrote is a folder of parts with this name.
 _PARTS_FOLDER = "(^|/)file=[^/]*"
 
@@ -101,10 +115,11 @@ class CsvSchema:
 
 
 class CsvRead(NamedTuple):
-    """Typed ``rows``, and the ``splits`` they are from, with ``batch``, ``source``, ``n_rows`` and any ``fault``."""
+    """Typed ``rows``, each ``batch`` that has any, and ``faults`` with their ``batch``, ``source`` and ``reason``."""
 
     rows: DataFrame
-    splits: DataFrame
+    filled_batches: DataFrame
+    faults: DataFrame
 
 
 def list_batches(spark: SparkSession, root: str) -> dict[str, dt.date]:
@@ -126,43 +141,48 @@ def read_files(lines: DataFrame, root: str, schema: CsvSchema, choose: Callable[
     type are faults. The parsed rows are stored, so that no later step reads the text again.
     """
 
-    def located(splits: DataFrame) -> DataFrame:
-        return choose(with_folder(splits, root))
+    def survey(parsed: DataFrame) -> tuple[DataFrame, list[Row]]:
+        splits = choose(with_folder(_summaries(parsed), root))
+        if "line_id" in schema.types():
+            in_batch = F.sum("n_records").over(Window.partitionBy("batch").orderBy(*SPLIT))
+            splits = splits.withColumn("line_shift", in_batch - F.col("last_place"))
+        splits = materialize(splits.withColumnRenamed("file_name", "path_name"))
+        suspect = splits.where("unusual OR fault_place IS NOT NULL")
+        return splits, suspect.select("uri", "unusual", "irregular").collect()
 
     parsed = _parse_alike(line_records(lines), schema)
-    splits = materialize(located(_summaries(parsed)))
-    if others := splits.where("unusual").groupBy("uri").agg(F.max("irregular")).collect():
+    splits, suspects = survey(parsed)
+    if again := {row.uri: row.irregular for row in sorted(suspects) if row.unusual}:
         usual = parsed.join(splits.where("unusual").select("uri"), "uri", "left_anti")
-        parsed = union_feeds([usual, _parse_each(_records_of(lines.sparkSession, dict(others)), schema)])
-        splits = materialize(located(_summaries(parsed)))
-
-    origins = splits.select(*SPLIT, "batch", "shift", F.col("file_name").alias("_file_name"), "n_records", "last_place")
-    filled = {"file_name": F.expr("IF(_is_named, file_name, _file_name)")} if "file_name" in schema.types() else {}
-    if "line_id" in schema.types():
-        in_batch = F.sum("n_records").over(Window.partitionBy("batch").orderBy(*SPLIT))
-        origins = origins.withColumn("_line_shift", in_batch - F.col("last_place"))
-        filled["line_id"] = F.expr("coalesce(line_id, place + _line_shift)")
-    rows = parsed.join(origins, SPLIT).where("place + shift > 0").withColumns(filled)
-    n_rows = F.expr("least(n_records, last_place + shift) AS n_rows")
+        parsed = union_feeds([usual, _parse_each(_records_of(lines.sparkSession, again), schema)])
+        splits, suspects = survey(parsed)
+
+    values = {name: quoted(_VALUE + name) for name in schema.types()}
+    origins = {
+        "batch": "batch",
+        "file_name": f"IF(_is_named, {values.get('file_name', 'NULL')}, path_name)",
+        "line_id": f"coalesce({_VALUE}line_id, place + line_shift)",
+    }
+    declared = [f"{origins.get(name, value)} AS {quoted(name)}" for name, value in values.items()]
+    rows = parsed.join(splits, SPLIT)
+    faults = rows.where("_fault IS NOT NULL AND place = fault_place" if suspects else "false")
     return CsvRead(
-        rows.select(*map(quoted, schema.types()), *further_columns(rows)),
-        splits.select("uri", "batch", F.coalesce("source", "file_name").alias("source"), n_rows, "fault"),
+        rows.where("place + shift > 0").selectExpr(*declared, *further_columns(rows)),
+        splits.where("last_place + shift > 0").select("batch"),
+        faults.selectExpr("batch", "uri", f"{origins['file_name']} AS source", "_fault AS reason"),
     )
 
 
 def _summaries(parsed: DataFrame) -> DataFrame:
-    """The splits with their first ``fault``. One is ``unusual`` if its file does not fit the way it was parsed."""
+    """The splits with their first fault's place. One is ``unusual`` if its file does not fit how it was parsed."""
     splits = split_summaries(
         parsed,
         F.expr("bool_or(irregular) AS irregular"),
         F.expr("max(IF(_is_header, place, NULL)) AS last_header"),
+        F.expr("min(IF(_fault IS NULL, NULL, place)) AS fault_place"),
     )
-    name = "file_name" if "file_name" in parsed.columns else "string(NULL)"
-    first_fault = F.expr(f"min(struct(place, _fault AS fault, {name} AS source)) AS first")
-    faults = parsed.where("_fault IS NOT NULL").groupBy(*SPLIT).agg(first_fault).select(*SPLIT, "first.*")
     is_first = "last_place + shift < n_records"
-    unusual = F.expr(f"irregular OR NOT (last_header + shift <=> IF({is_first}, 0, NULL))")
-    return splits.withColumn("unusual", unusual).join(faults.drop("place"), SPLIT, "left")
+    return splits.withColumn("unusual", F.expr(f"irregular OR NOT (last_header + shift <=> IF({is_first}, 0, NULL))"))
 
 
 def _parse_alike(records: DataFrame, schema: CsvSchema) -> DataFrame:
@@ -208,10 +228,10 @@ def _parse(records: DataFrame, schema: CsvSchema, positions: Mapping[str, str])
     further = [name for name in positions if name not in types]
     texts = {name: f"_text{number}" for number, name in enumerate([*types, *further])}
     fields = {texts[name]: field_text(F.expr(f"get(_fields, {positions.get(name, 'NULL')})")) for name in texts}
-    values = {name: _typed(texts[name], kind, schema.marks_in_text) for name, kind in types.items()}
+    values = {_VALUE + name: _typed(texts[name], kind, schema.marks_in_text) for name, kind in types.items()}
     values |= {name: _typed(texts[name], "string", marks_in_text=False) for name in further}
     unreadable = [
-        f"WHEN {quoted(name)} IS NULL AND lower(trim({texts[name]})) NOT IN ({_MARKS.lower()}) "
+        f"WHEN {quoted(_VALUE + name)} IS NULL AND lower(trim({texts[name]})) NOT IN ({_MARKS.lower()}) "
         f"THEN concat({sql_text(f'unreadable {name}: ')}, {texts[name]})"
         for name, kind in types.items()
         if kind != "string"
@@ -261,8 +281,8 @@ def read_csv(spark: SparkSession, root: str, schema: CsvSchema) -> DataFrame:
         return empty_frame(spark, schema.columns)
     lines = scan_lines(spark, [escape_pattern(root)])
     read = read_files(lines, root, schema, lambda files: files.withColumn("batch", day_in_name("folder")))
-    if faulty := read.splits.where("fault IS NOT NULL").orderBy("uri").first():
-        raise ValueError(f"{faulty.fault} in {unquote(faulty.uri)}")
+    if fault := read.faults.orderBy("uri").first():
+        raise ValueError(f"{fault.reason} in {unquote(fault.uri)}")
     return read.rows
 
 
@@ -273,23 +293,23 @@ def write_table(df: DataFrame, path: str, file_format: str, partition_by: Sequen
 
 
 @contextmanager
-def replacing(tables: Sequence[str], partitions: DataFrame) -> Iterator[None]:
+def replacing(tables: Sequence[str], partitions: DataFrame, attic: str) -> Iterator[None]:
     """Make the writes of a ``with`` block replace some outermost partitions of ``tables`` whole.
 
     ``partitions`` has one column, named as the partition column. A write only replaces the innermost
-    folders that it has rows for, so those that are left as they were get overwritten with no rows.
+    folders that it has rows for. The files that it leaves behind are set aside and kept under ``attic``.
     """
     spark, (column,) = partitions.sparkSession, partitions.columns
-    written = [path for path in tables if exists(spark, path)]
-    earlier = file_uris(spark, *written)
+    earlier = {table: file_uris(spark, table) for table in tables if exists(spark, table)}
     yield
-    if written:
-        folders = earlier.join(file_uris(spark, *written), "uri", "left_semi").select(parent_folder("uri").alias("uri"))
-        placed = folders.withColumn(column, F.regexp_extract("uri", f".*/{column}=([^/]*)", 1))
-        stale = placed.join(partitions.select(F.col(column).cast("string")), column, "left_semi").distinct()
-        nothing = empty_frame(spark, "value int, part int").write.partitionBy("part")
-        for folder in stale.toLocalIterator():
-            nothing.option("partitionOverwriteMode", "static").csv(unquote(folder.uri), "overwrite")
+    replaced = partitions.select(F.col(column).cast("string"))
+    for table, files in earlier.items():
+        left = files.join(file_uris(spark, table), "uri").select(relative_path(spark, table, "uri").alias("path"))
+        placed = left.withColumn(column, F.regexp_extract("path", f"(?:^|/){column}=([^/]*)", 1))
+        shelf = f"{attic}/{uuid.uuid4().hex}"
+        for stale in placed.join(replaced, column, "left_semi").toLocalIterator():
+            make_folder(spark, posixpath.dirname(f"{shelf}/{stale.path}"))
+            move(spark, f"{table}/{stale.path}", f"{shelf}/{stale.path}")
 
 
 def write_batches(df: DataFrame, root: str, markers: Sequence[str] = ()) -> None:
@@ -302,7 +322,7 @@ def write_batches(df: DataFrame, root: str, markers: Sequence[str] = ()) -> None
         write_table(df, root, "csv", ["batch"])
         return
     kind = [route_by_path("file_name", {marker: marker for marker in markers})] if markers else []
-    with replacing([root], df.select("batch")):
+    with replacing([root], df.select("batch"), f"{root}/_replaced"):
         write_table(df.withColumn("file", F.concat_ws("_", *kind, F.md5("file_name"))), root, "csv", ["batch", "file"])
 
 

@@ -60,12 +60,11 @@ def literal_path(uri: str) -> str:
     return escape_pattern(unquote(uri))
 
 
-def file_uris(spark: SparkSession, *folders: str, pattern: str = "*") -> DataFrame:
-    """The ``uri`` of every visible file under ``folders`` as of now, empty ones too. The list stays in the JVM."""
-    present = [escape_pattern(folder) for folder in folders if exists(spark, folder)]
-    if not present:
+def file_uris(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``uri`` of every visible file under ``folder`` as of now, empty ones too. The list stays in the JVM."""
+    if not exists(spark, folder):
         return spark.sql("SELECT '' AS uri LIMIT 0")
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(present)
+    scan = spark.read.load(escape_pattern(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).toDF("uri")
