@@ -59,11 +59,12 @@ def with_findings(docs: DataFrame, findings: DataFrame, finding: Column, key: st
 
     ``findings`` has the ``DOCUMENT`` columns. A list is bounded by the length of its own document.
     """
-    listed = findings.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(finding)).alias("found"))
-    partner = F.col(name)
-    same_document = (column(key) == partner["doc_id"]) & (_version(text) == partner["version"])
-    joined = docs.join(listed.select(F.struct("*").alias(name)).hint("shuffle_hash"), same_document, "left")
-    return joined.withColumn(name, F.coalesce(partner["found"], F.array()))
+    own_id = free_name(docs, name)
+    own_version = free_name(docs, name, own_id)
+    listed = findings.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(finding))).toDF(own_id, own_version, name)
+    same_document = (column(key) == F.col(own_id)) & (_version(text) == F.col(own_version))
+    joined = docs.join(listed.hint("shuffle_hash"), same_document, "left").drop(own_id, own_version)
+    return joined.withColumn(name, F.coalesce(name, F.array()))
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -27,7 +27,7 @@ def stored(df: DataFrame) -> DataFrame:
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(df)
+        return materialize(df, compression="zstd")
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
 

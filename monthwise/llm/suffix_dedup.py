@@ -18,6 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ from monthwise.llm.grouping import map_groups, shared_keys, stored
 from monthwise.llm.suffix_array import NO_BYTE, maximal_repeats, sort_suffixes
 
 _FRAGMENT = "start int, size int, anchor long, digest binary, text binary"
-_MEMBER = "digest binary, offset int, length int, first struct<doc_id long, version int, start int>"
+_PLACE = "struct<doc_id long, version int, start int>"
+_MEMBER = f"digest binary, offset int, length int, is_whole boolean, place {_PLACE}, first {_PLACE}"
 _FRAGMENTS_AT_ONCE = 20_000
 
 
@@ -56,11 +58,13 @@ def remove_repeated_bytes(
     A null text is empty, and a row with a null id is left as it is. Repeated rows get the same result
     and do not count as repeats of each other. ``shard_fragments`` only shapes the work.
     """
-    corpus = identified(docs, key, text)
-    fragments = _shard_fragments(corpus, min_bytes, shard_fragments)
-    found = _occurrences(fragments, _group_members(fragments, min_bytes, outermost=True))
-    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    later = stored(found.where("NOT is_first").select(*DOCUMENT, span.alias("span")))
+    fragments = _shard_fragments(identified(docs, key, text), min_bytes, shard_fragments)
+    members = _group_members(fragments, min_bytes, outermost=True)
+    # Further copies of a fragment go whole, so the groups inside it matter only in its first copy.
+    in_copies = _occurrences(fragments, members.where("is_whole"))
+    found = in_copies.unionByName(members.where("NOT is_whole").select(*in_copies.columns))
+    span = F.struct("place.start", (F.col("place.start") + F.col("length")).alias("end"))
+    later = stored(found.where("place != first").select("place.doc_id", "place.version", span.alias("span")))
     spans = free_name(docs)
     marked = with_findings(docs, later, F.col("span"), key, text, spans)
     schema = f"n_bytes long, removed_spans {SPANS}, kept_bytes binary"
@@ -77,7 +81,7 @@ def repeat_groups(
     fragments = _shard_fragments(identified(docs, key, text), min_bytes, shard_fragments)
     found = _occurrences(fragments, _group_members(fragments, min_bytes, outermost=False))
     group = [F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), "length"]
-    return found.select(*group, "doc_id", "start").distinct()
+    return found.select(*group, "place.doc_id", "place.start").distinct()
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> Columns:
@@ -135,16 +139,17 @@ def _with_content(texts: pa.Array, *places: np.ndarray) -> Iterator[Columns]:
 
 
 def _group_members(fragments: DataFrame, min_bytes: int, outermost: bool) -> DataFrame:
-    """Where each repeat lies in each distinct fragment, with the repeat's ``first`` place in the corpus."""
+    """Each repeat in each distinct fragment: its ``place`` in that fragment's first copy, and its ``first`` of all."""
     place = F.struct(*DOCUMENT, "start")
     distinct = fragments.groupBy("anchor", "text").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     shards = distinct.select("anchor", "text", "first.*", F.expr("first != last AS has_copies"))
-    return map_groups(shards, "anchor", partial(_scan_shards, min_bytes, outermost), _MEMBER)
+    return stored(map_groups(shards, "anchor", partial(_scan_shards, min_bytes, outermost), _MEMBER))
 
 
 def _occurrences(fragments: DataFrame, members: DataFrame) -> DataFrame:
-    placed = fragments.join(stored(members), "digest").withColumn("start", F.col("start") + F.col("offset"))
-    return placed.withColumn("is_first", F.struct(*DOCUMENT, "start") == F.col("first"))
+    """The ``place``, ``length`` and ``first`` place of members in every copy of their fragment."""
+    place = F.struct(*DOCUMENT, (F.col("start") + F.col("offset")).alias("start"))
+    return fragments.join(members, "digest").select(place.alias("place"), "length", "first")
 
 
 def _scan_shards(min_bytes: int, outermost: bool, rows: pa.RecordBatch) -> Columns:
@@ -157,9 +162,10 @@ def _scan_shards(min_bytes: int, outermost: bool, rows: pa.RecordBatch) -> Colum
     kept = _outermost(fragment, offset, length, leads) if outermost else np.arange(len(first))
 
     digests = pa.array([xxhash.xxh3_128_digest(content) for content in rows["text"].to_pylist()], pa.binary())
-    place = [values[first[kept]] for values in (doc_id, version, start)]
-    first_place = pa.StructArray.from_arrays(place, [*DOCUMENT, "start"])
-    return digests.take(fragment[kept]), offset[kept], length[kept], first_place
+    is_whole = length == pc.binary_length(rows["text"]).to_numpy()[fragment]
+    places = pa.StructArray.from_arrays([doc_id, version, start], [*DOCUMENT, "start"])
+    member = digests.take(fragment[kept]), offset[kept], length[kept], is_whole[kept]
+    return *member, places.take(kept), places.take(first[kept])
 
 
 def _repeat_members(min_bytes: int, rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
