@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.execution import materialize
 from monthwise.llm.arrays import run_bounds
 from monthwise.llm.corpus import Columns, arrow_schema, record_batch
+from monthwise.operators.components import connected_components
 from monthwise.settings import task_count
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -37,18 +38,43 @@ def shared_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stored(rows.groupBy(*keys).count().where("count > 1"))
 
 
-def in_tiles(rows: DataFrame, keys: Sequence[str], member: str, block_rows: int) -> DataFrame:
-    """Give the rows a ``tile``, such that any two with equal keys meet in one. Rows without a partner go.
+def colliding(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that share their keys, their *bucket*, with another, each with the bucket's ``count``."""
+    return stored(postings.join(shared_keys(postings, keys), list(keys)))
 
-    A group of up to ``block_rows`` is one tile. A larger group is dealt into blocks of about that
-    size by a hash of ``member``, and every two blocks make a tile, so nothing is capped or lost.
+
+def bucket_components(
+    buckets: DataFrame, keys: Sequence[str], block_rows: int, link: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``(node, leader)``: the components that comparing every two nodes of each :func:`colliding` bucket would give.
+
+    ``link`` gets rows with a ``tile`` of bounded size and returns the links within the tiles. First, a
+    crowded bucket is dealt into blocks that are searched on their own. Each bucket deals differently,
+    so this linear pass already ties a crowd of near-copies together. Two nodes of one component need
+    no comparison. So only the nodes outside a bucket's largest component then meet all its blocks.
     """
-    blocks = F.ceil(F.col("count") / block_rows)
-    own, other = F.pmod(F.xxhash64(member), blocks), F.col("_other_block")
-    sized = rows.join(shared_keys(rows, keys), list(keys))
-    paired = sized.withColumn("_other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tile = F.xxhash64(*keys, F.least(own, other), F.greatest(own, other))
-    return paired.where((own != other) | (blocks == 1)).select(*rows.columns, tile.alias("tile"))
+    deal = F.xxhash64(*keys, "node")
+
+    def blocks(size: Column) -> Column:
+        return F.ceil(size / block_rows)
+
+    alone = buckets.withColumn("tile", F.xxhash64(*keys, F.pmod(deal, blocks(F.col("count")))))
+    leaders = connected_components(link(alone), [])
+    crowded = buckets.where(F.col("count") > block_rows)
+    if crowded.isEmpty():
+        return leaders
+
+    placed = crowded.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    sizes = placed.groupBy(*keys, "leader").agg(F.count("*").alias("size"))
+    largest = stored(sizes.groupBy(*keys).agg(F.max(F.struct("size", "leader")).alias("largest")))
+    is_outside, inside = F.col("leader") != F.col("largest.leader"), F.col("largest.size")
+    outer, inner = blocks(F.col("count") - inside), blocks(inside)
+    own = F.when(is_outside, F.pmod(deal, outer)).otherwise(outer + F.pmod(deal, inner))
+    partners = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
+    unsettled = placed.join(largest, list(keys)).where(inside < F.col("count"))
+    paired = unsettled.withColumn("other", F.explode(partners)).where(own != F.col("other"))
+    tiles = paired.withColumn("tile", F.xxhash64(*keys, F.least(own, "other"), F.greatest(own, "other")))
+    return connected_components(leaders.unionByName(link(tiles)), [])
 
 
 def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:

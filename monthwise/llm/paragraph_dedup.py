@@ -37,8 +37,7 @@ from monthwise.llm.corpus import (
     whole_text,
     with_findings,
 )
-from monthwise.llm.grouping import in_tiles, map_groups, stored
-from monthwise.operators.components import connected_components
+from monthwise.llm.grouping import bucket_components, colliding, map_groups, stored
 
 _PLACE = "struct<doc_id long, version int, start int, end int>"
 
@@ -184,21 +183,24 @@ def _clustered(corpus: DataFrame, matching: ParagraphMatching) -> DataFrame:
             F.min("place").alias("node"), F.first("bands").alias("bands"), F.count("*").alias("copies")
         )
     )
-    leaders = connected_components(_similar_paragraphs(corpus, distinct, matching), [])
+    leaders = _cluster_leaders(corpus, distinct, matching)
     repeated = distinct.join(leaders, "node", "left").where("copies > 1 OR leader IS NOT NULL")
     keepers = repeated.select("digest", F.coalesce("leader", "node").alias("keeper"))
     return paragraphs.join(keepers, "digest").select("place", "keeper")
 
 
-def _similar_paragraphs(corpus: DataFrame, distinct: DataFrame, matching: ParagraphMatching) -> DataFrame:
-    """Links ``(node, leader)`` between places. Only the paragraphs that collide have their text fetched."""
-    postings = distinct.select("node", F.explode("bands").alias("band"))
-    colliding = stored(in_tiles(postings, ["band"], "node", matching.block_rows).select("node.*", "tile"))
-    listed = with_findings(corpus, colliding, F.struct("start", "end"), "doc_id", "text", "spans")
-    texts = stored(extract(listed.where("size(spans) > 0"), _read_spans, "start int, end int, text string"))
-    place = [*DOCUMENT, "start", "end"]
-    tiles = colliding.join(texts, place).select("tile", F.struct(*place).alias("place"), "text")
-    return stored(map_groups(tiles, "tile", matching.link_tiles, f"node {_PLACE}, leader {_PLACE}").distinct())
+def _cluster_leaders(corpus: DataFrame, distinct: DataFrame, matching: ParagraphMatching) -> DataFrame:
+    """``(node, leader)``: a place and its cluster's earliest. Only colliding paragraphs have their text fetched."""
+    buckets = colliding(distinct.select("node", F.explode("bands").alias("band")), ["band"])
+    listed = with_findings(corpus, buckets.select("node.*"), F.struct("start", "end"), "doc_id", "text", "spans")
+    read = extract(listed.where("size(spans) > 0"), _read_spans, "start int, end int, text string")
+    texts = stored(read.select(F.struct(*DOCUMENT, "start", "end").alias("node"), "text"))
+
+    def link(tiles: DataFrame) -> DataFrame:
+        rows = tiles.join(texts, "node").select("tile", F.col("node").alias("place"), "text")
+        return stored(map_groups(rows, "tile", matching.link_tiles, f"node {_PLACE}, leader {_PLACE}").distinct())
+
+    return bucket_components(buckets, ["band"], matching.block_rows, link)
 
 
 def _read_spans(rows: pa.RecordBatch) -> Iterator[Columns]:

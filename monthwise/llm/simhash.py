@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import merge_sets, owners, ranges, run_bounds
 from monthwise.llm.corpus import Columns, annotate, column, free_name, whole_text
-from monthwise.llm.grouping import in_tiles, map_groups, stored
-from monthwise.operators.components import connected_components
+from monthwise.llm.grouping import bucket_components, colliding, map_groups, stored
 
 _BYTES = 8
 _SEED = 42
@@ -73,8 +72,7 @@ def near_duplicate_groups(
     members = stored(hashed.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"))
     distinct = stored(members.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest_id")))
 
-    links = fingerprint_links(distinct.select("fingerprint"), max_distance, route_bytes, block_rows)
-    leaders = connected_components(links, []).withColumnRenamed("node", "fingerprint")
+    leaders = fingerprint_components(distinct.select("fingerprint"), max_distance, route_bytes, block_rows)
     placed = distinct.join(leaders, "fingerprint", "left").withColumn("component", F.coalesce("leader", "fingerprint"))
     lowest = stored(placed.groupBy("component").agg(F.min("lowest_id").alias("component_id")))
     groups = placed.join(lowest, "component").select("fingerprint", "component", "component_id")
@@ -109,22 +107,27 @@ def byte_routes(max_distance: int, route_bytes: int) -> list[tuple[int, ...]]:
     return [route for part in range(parts) for route in combinations(range(part, _BYTES, parts), width)]
 
 
-def fingerprint_links(
+def fingerprint_components(
     fingerprints: DataFrame, max_distance: int = 3, route_bytes: int = 3, block_rows: int = 512
 ) -> DataFrame:
-    """Links ``(node, leader)`` among distinct fingerprints that connect exactly what all close pairs connect."""
+    """Each distinct ``fingerprint`` that close pairs connect to a lower one, with the lowest as its ``leader``."""
     masks = [
         int.from_bytes(bytes(255 * (position in route) for position in range(_BYTES)), signed=True)
         for route in byte_routes(max_distance, route_bytes)
     ]
     routed = fingerprints.withColumn("route", F.explode(F.array(*[F.lit(mask).cast("long") for mask in masks])))
     cells = routed.withColumn("cell", F.col("fingerprint").bitwiseAND(F.col("route")))
-    tiles = in_tiles(cells, ["route", "cell"], "fingerprint", block_rows).drop("cell")
-    return map_groups(tiles, "tile", partial(_link_tiles, max_distance), "node long, leader long").distinct()
+    buckets = colliding(cells.withColumnRenamed("fingerprint", "node"), ["route", "cell"])
+
+    def link(tiles: DataFrame) -> DataFrame:
+        rows = tiles.select("tile", "route", "node")
+        return map_groups(rows, "tile", partial(_link_tiles, max_distance), "node long, leader long")
+
+    return bucket_components(buckets, ["route", "cell"], block_rows, link).withColumnRenamed("node", "fingerprint")
 
 
 def _link_tiles(max_distance: int, rows: pa.RecordBatch) -> Columns:
-    values = rows["fingerprint"].to_numpy()
+    values = rows["node"].to_numpy()
     digits = values.view(np.uint8).reshape(-1, _BYTES)
     on_route = rows["route"].to_numpy().view(np.uint8).reshape(-1, _BYTES) > 0
     tiles = owners(run_bounds(rows["tile"].to_numpy()))

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from monthwise.llm.queries import read_table, simhash_near_dedup
-from monthwise.llm.simhash import byte_routes, drop_near_duplicates, fingerprint, fingerprint_links
+from monthwise.llm.simhash import byte_routes, drop_near_duplicates, fingerprint, fingerprint_components
 from tests.comparing import assert_rows
 from tests.llm.texts import lowest_reachable, prose
 
@@ -41,14 +41,14 @@ def test_some_route_avoids_any_differing_bytes(max_distance, route_bytes):
 
 
 @pytest.mark.parametrize(("max_distance", "route_bytes", "block_rows"), [(3, 3, 512), (3, 4, 6), (5, 0, 100)])
-def test_links_connect_what_all_close_pairs_connect(frame, max_distance, route_bytes, block_rows):
+def test_components_are_those_of_all_close_pairs(frame, max_distance, route_bytes, block_rows):
     draw, values = random.Random(3), set()
     for centre in (draw.getrandbits(64) for _ in range(12)):
         values |= {(centre ^ sum(1 << bit for bit in draw.sample(range(64), n % 7))) - 2**63 for n in range(40)}
     prints = frame([(value,) for value in values], "fingerprint long")
-    links = fingerprint_links(prints, max_distance, route_bytes, block_rows).collect()
+    leaders = dict(fingerprint_components(prints, max_distance, route_bytes, block_rows).collect())
     close = [pair for pair in combinations(values, 2) if distance(*pair) <= max_distance]
-    assert lowest_reachable(values, links) == lowest_reachable(values, close)
+    assert {value: leaders.get(value, value) for value in values} == lowest_reachable(values, close)
 
 
 def test_exactly_one_row_of_a_group_stays(frame):
