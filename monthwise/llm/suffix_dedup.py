@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import anchored_runs, bounds_of, owners, ranges, run_bounds
@@ -76,12 +76,29 @@ def repeat_groups(
 ) -> DataFrame:
     """Every occurrence ``(doc_id, start)`` of every repeat, under the repeat's first place and ``length``.
 
-    A repeat is maximal within its fragments: a longer one comes as a chain of overlapping groups.
+    Shards find repeats that are maximal within fragments. Those that touch and have the same occurrences
+    are joined here, so a group is as long as exactly these places share it. Where some further place
+    shares a part of it, that part is a group of its own and may divide the longer one.
     """
     fragments = _shard_fragments(identified(docs, key, text), min_bytes, shard_fragments)
     found = _occurrences(fragments, _group_members(fragments, min_bytes, outermost=False))
-    group = [F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), "length"]
-    return found.select(*group, "place.doc_id", "place.start").distinct()
+    shift = F.col("place.start") - F.col("first.start")
+    pieces = stored(found.select("first", "length", "place.doc_id", "place.version", shift.alias("shift")).distinct())
+
+    shapes = pieces.groupBy("first", "length").agg(F.bit_xor(F.xxhash64(*DOCUMENT, "shift")).alias("shape"))
+    alike, start, end = ["first.doc_id", "first.version", "shape"], F.col("first.start"), F.expr("first.start + length")
+    along = Window.partitionBy(*alike).orderBy(start, "length")
+    touches = start <= F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opened = shapes.withColumn("opens", F.coalesce(~touches, F.lit(True)))
+    chains = opened.withColumn("chain", F.count_if("opens").over(along)).groupBy(*alike, "chain")
+    repeats = chains.agg(F.min(F.struct("first", "length")).alias("head"), F.max(end).alias("end"))
+    return pieces.join(repeats.select("head.*", "end"), ["first", "length"]).select(
+        F.col("first.doc_id").alias("first_doc_id"),
+        start.alias("first_start"),
+        (F.col("end") - start).alias("length"),
+        "doc_id",
+        (start + F.col("shift")).alias("start"),
+    )
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> Columns:

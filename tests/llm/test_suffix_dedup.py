@@ -86,6 +86,12 @@ def test_a_group_lists_all_occurrences_and_nested_repeats_have_their_own(frame):
     assert [(repeat[-1], {doc_id for doc_id, _ in at}) for repeat, at in members.items()] == [("X", {1, 2})]
 
 
+def test_a_repeat_longer_than_any_fragment_is_one_group(frame):
+    passage = prose(1, 400)
+    rows = [(1, f"A{passage}B"), (2, f"CC{passage}D"), (2, f"CC{passage}D"), (3, passage)]
+    assert_rows(repeat_groups(frame(rows, DOCS)), [(1, 1, len(passage), *place) for place in ((1, 1), (2, 2), (3, 0))])
+
+
 def test_the_sample_corpus_matches_brute_force(spark, small_tables):
     rows = read_table(spark, small_tables).select("doc_id", "text").collect()
     expected = [(*figures, hashlib.sha256(kept).hexdigest()) for *figures, kept in by_brute_force(rows, 100)]
