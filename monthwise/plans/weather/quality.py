@@ -51,8 +51,8 @@ def coverage(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
     read = counts(readings, "count(*) AS n_readings", "count(DISTINCT obs_month) AS n_months")
     listed = counts(stations, "count(*) AS n_listings", "count(DISTINCT state_code) AS n_states")
-    verdict = F.expr("CASE WHEN n_listings = 0 THEN 'unlisted' WHEN n_readings = 0 THEN 'silent' ELSE 'covered' END")
-    return merge_panels(read, listed, ["station_id"], check_skew=False).fillna(0).withColumn("coverage", verdict)
+    coverage = F.expr("CASE WHEN n_listings = 0 THEN 'unlisted' WHEN n_readings = 0 THEN 'silent' ELSE 'covered' END")
+    return merge_panels(read, listed, ["station_id"], check_skew=False).fillna(0).withColumn("coverage", coverage)
 
 
 def indicator_counts(readings: DataFrame) -> DataFrame:

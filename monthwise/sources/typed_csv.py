@@ -99,17 +99,19 @@ class CsvSchema:
     def positions(self, header: Sequence[str]) -> dict[str, int]:
         """Where each column that is read stands in ``header``. Of a repeated header the first counts."""
         declared, found = self.types(), {}
+        # A first line that lacks required columns may be no header at all, so it names no new columns.
+        keep_further = self.keep_further and not self.header_fault(header)
         for position, written in enumerate(header):
             name = self.aliases.get(written, written)
             if name in declared and name != "batch":
                 found.setdefault(name, position)
-            elif self.keep_further and name not in (*_ORIGIN[1:], *self.ignored) and not _UNNAMED.fullmatch(name):
+            elif keep_further and name not in self.ignored and not _UNNAMED.fullmatch(name):
                 found.setdefault(further_name(written), position)
         return found
 
     def header_fault(self, header: Sequence[str]) -> str | None:
         """The required columns that ``header`` lacks, in words."""
-        available = {*self.positions(header), *self.optional, *_ORIGIN}
+        available = {*[self.aliases.get(name, name) for name in header], *self.optional, *_ORIGIN}
         lacking = [name for name in self.types() if name not in available]
         return f"missing column {', '.join(lacking)}" if lacking else None
 
@@ -141,7 +143,7 @@ def read_files(lines: DataFrame, root: str, schema: CsvSchema, choose: Callable[
     type are faults. The parsed rows are stored, so that no later step reads the text again.
     """
 
-    def survey(parsed: DataFrame) -> tuple[DataFrame, list[Row]]:
+    def summarise(parsed: DataFrame) -> tuple[DataFrame, list[Row]]:
         splits = choose(with_folder(_summaries(parsed), root))
         if "line_id" in schema.types():
             in_batch = F.sum("n_records").over(Window.partitionBy("batch").orderBy(*SPLIT))
@@ -151,11 +153,11 @@ def read_files(lines: DataFrame, root: str, schema: CsvSchema, choose: Callable[
         return splits, suspect.select("uri", "unusual", "irregular").collect()
 
     parsed = _parse_alike(line_records(lines), schema)
-    splits, suspects = survey(parsed)
+    splits, suspects = summarise(parsed)
     if again := {row.uri: row.irregular for row in sorted(suspects) if row.unusual}:
         usual = parsed.join(splits.where("unusual").select("uri"), "uri", "left_anti")
         parsed = union_feeds([usual, _parse_each(_records_of(lines.sparkSession, again), schema)])
-        splits, suspects = survey(parsed)
+        splits, suspects = summarise(parsed)
 
     values = {name: quoted(_VALUE + name) for name in schema.types()}
     origins = {

@@ -142,6 +142,7 @@ def test_a_shrunken_file_leaves_no_old_parts(lake):
 def test_further_columns_reach_the_cleaned_layer_whatever_their_names(lake):
     job, header, row = JOBS["weather_monthly"], WEATHER_HEADER.strip(), "2023-04-01,20,,,,,,,X"
     deliver(lake, {"weather/april/r.csv": f"{header},snow.depth,Folder\n{row},1.5,mine\n"})
+    deliver(lake, {"weather/no header/r.csv": f"{row}\n"})
     job.run(lake)
     deliver(lake, {"weather/may/r.csv": f'"a `note`",{header},snow.depth\n"wet, cold",{row},2\n'})
     job.run(lake)
