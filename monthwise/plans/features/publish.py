@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.execution import run_together, small_frame
+from monthwise.execution import materialize, run_together, small_frame
 from monthwise.operators.columns import union_feeds
 from monthwise.operators.filters import exclude_values, keep_values
 from monthwise.plans.features.export import current_labels, export_wide, web_series
@@ -42,9 +42,12 @@ def merge_new_runs(lake: Lake) -> DataFrame:
         entries = exclude_values(lake.ledger(job.name).entries(), "status", [REOPENED])
         entries = entries.withColumn("run", F.concat(F.lit(f"{job.feed} run "), "run_no"))
         if runs := {row.run for row in entries.select("run").distinct().collect()} - merged:
-            folders = keep_values(entries, "run", runs).selectExpr("batch AS folder")
+            folders = entries.groupBy(F.col("batch").alias("folder")).agg(
+                F.expr("max_by(run, run_no) AS run"), F.expr("min(run_no) < max(run_no) AS republished")
+            )
+            deliveries = with_delivery(keep_values(folders, "run", runs)).select("delivery", "republished")
             job.register(lake)
-            replace_deliveries(lake, job.feed, job.stored(lake), with_delivery(folders).select("delivery"))
+            replace_deliveries(lake, job.feed, job.stored(lake), materialize(deliveries))
         return runs
 
     new_runs = run_together(lake.spark, *[partial(merge, job) for job in JOBS.values() if job.feed in STORE_FEEDS])

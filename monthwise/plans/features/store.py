@@ -72,13 +72,14 @@ def feed_table(lake: Lake, feed: str) -> KeyedTable:
 def replace_deliveries(lake: Lake, feed: str, layer: DataFrame, deliveries: DataFrame) -> None:
     """Bring a feed's part of the store in line with what its transformed ``layer`` now holds of some ``delivery``.
 
-    Whatever those deliveries offered before is withdrawn. Only the series and months that this leaves
-    open are looked up in the rest of the layer, and only the buckets that change are read and written.
+    Whatever those that are ``republished`` offered before is withdrawn, and only the series and months
+    that this leaves open are looked up in the rest of the layer. Only the buckets that change are rewritten.
     """
     table = feed_table(lake, feed)
     offers = candidates(feed, layer.join(deliveries, "delivery", "left_semi"))
-    withdrawn = table.stored().join(deliveries, "delivery", "left_semi")
-    if touched := table.partitions_of(withdrawn):
+    republished = deliveries.where("republished")
+    withdrawn = table.stored().join(republished, "delivery", "left_semi")
+    if touched := set() if republished.isEmpty() else table.partitions_of(withdrawn):
         offers = offers.unionByName(candidates(feed, layer).join(withdrawn, _KEY, "left_semi"))
     touched |= table.partitions_of(offers)
     table.replace(table.stored(touched).join(deliveries, "delivery", "left_anti").unionByName(offers), touched)
