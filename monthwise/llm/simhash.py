@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import merge_sets, owners, ranges, run_bounds
-from monthwise.llm.corpus import Columns, annotate, column, free_name, whole_text
+from monthwise.llm.corpus import Columns, annotate, column, whole_text
 from monthwise.llm.grouping import bucket_components, colliding, map_groups, stored
 
 _BYTES = 8
@@ -87,13 +87,12 @@ def drop_near_duplicates(
     Null ids come last. Among rows with the same id, hashes of their content decide.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, key, text)
-    name = free_name(docs)
-    keepers = groups.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias(name))
-    is_keeper = column(key).eqNullSafe(F.col(name)["doc_id"]) & (F.xxhash64(column(text)) == F.col(name)["text_hash"])
-    kept = docs.join(keepers.select(name).hint("shuffle_hash"), is_keeper, "left_semi")
-    row = F.struct(*map(column, docs.columns))
-    same_document = kept.groupBy(column(key).alias("id"), F.xxhash64(column(text)).alias("text_hash"))
-    return same_document.agg(F.min_by(row, F.xxhash64(row.cast("string"))).alias("row")).select("row.*")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
+    keepers = groups.groupBy("component").agg(F.min_by(F.concat_ws(" ", "doc_id", "text_hash"), order).alias("name"))
+    # Repeated rows collapse before the shuffle, and the join then uses the same partitioning.
+    row, name = F.struct(*map(column, docs.columns)), F.concat_ws(" ", column(key), F.xxhash64(column(text)))
+    distinct = docs.groupBy(name.alias("name")).agg(F.min_by(row, F.xxhash64(row.cast("string"))).alias("row"))
+    return distinct.join(keepers.hint("shuffle_hash"), "name", "left_semi").select("row.*")
 
 
 def byte_routes(max_distance: int, route_bytes: int) -> list[tuple[int, ...]]:
