@@ -9,7 +9,7 @@ from typing import Any, AnyStr
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,9 @@ SPANS = "array<struct<start int, end int>>"
 _SLICE_BYTES = 1 << 18
 _ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 Columns = Sequence[Any]
 
 
@@ -88,8 +91,18 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return (slice(low, high) for low, high in pairwise(run_bounds(filled).tolist()))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session has a size of its own.
+
+    Several copies of a batch are in flight outside the JVM's heap, and Spark's default size is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def annotate(docs: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from Arrow arrays of the ``inputs``, row for row."""
+    limit_arrow_batches(docs.sparkSession)
     result = arrow_schema(schema)
 
     def evaluate(*arrays: pa.Array) -> pa.Array:
@@ -107,6 +120,7 @@ def extract(corpus: DataFrame, find: Callable[[pa.RecordBatch], Iterable[Columns
 
     ``find`` yields lists of columns. The first column says which row of its batch each result is from.
     """
+    limit_arrow_batches(corpus.sparkSession)
     schema = f"doc_id long, version int, {schema}"
     result = arrow_schema(schema)
 

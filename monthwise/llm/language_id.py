@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import owners, window_hashes
 from monthwise.llm.characters import LETTER, characters
-from monthwise.llm.corpus import Columns, annotate, column, slices, whole_text
+from monthwise.llm.corpus import Columns, annotate, column, limit_arrow_batches, slices, whole_text
 from monthwise.llm.grouping import stored
 
 UNDETERMINED = "und"
@@ -90,6 +90,7 @@ def train_language_filters(
     """
     if 1 not in orders:
         raise ValueError("the orders must include 1, so that every text with a letter has an n-gram")
+    limit_arrow_batches(docs.sparkSession)
     labelled = docs.select(column(label).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
     partial_counts = labelled.mapInArrow(partial(_count_ngrams, orders), "lang string, ngram long, count long")
     counts = stored(partial_counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count")))
