@@ -162,6 +162,20 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> D
     return annotate(docs, encode, _TOKEN_IDS, whole_text(text))
 
 
+def round_trip_texts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, in one Python worker per task instead of two.
+
+    Also adds ``packed_ids``: the ids as little-endian 32-bit integers, as training loaders read them.
+    """
+
+    def round_trip(texts: pa.Array) -> Columns:
+        rows = [tokenizer.encode(value) for value in texts.to_pylist()]
+        lists = _id_lists(rows)
+        return lists, [row.astype("<u4").tobytes() for row in rows], tokenizer.decode(lists)
+
+    return annotate(docs, round_trip, f"{_TOKEN_IDS}, packed_ids binary, decoded binary", whole_text(text))
+
+
 def reencode_texts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """As :func:`encode_texts`, for texts that were edited or appended to since ``ids`` were made. Null ids are none."""
 

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm.byte_bpe import Tokenizer, decode_tokens, encode_texts, read_ranks
-from monthwise.llm.corpus import Columns, annotate
+from monthwise.llm.byte_bpe import Tokenizer, read_ranks, round_trip_texts
 from monthwise.llm.decontamination import find_benchmark_leaks, split_final_sentence
 from monthwise.llm.embedding_dedup import group_similar_embeddings
 from monthwise.llm.language_id import identify_languages, train_language_filters
@@ -119,15 +115,11 @@ def benchmark_decontamination(spark: SparkSession, tables: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-
-    def digests(lists: pa.Array) -> Columns:
-        return [[hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]]
-
-    tokenizer = Tokenizer(read_ranks(VOCABULARY))
-    decoded = decode_tokens(encode_texts(read_table(spark, tables), tokenizer), tokenizer)
-    checked = decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    return annotate(checked, digests, "ids_sha256 string", F.col("token_ids")).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256"
+    return round_trip_texts(read_table(spark, tables), Tokenizer(read_ranks(VOCABULARY))).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
