@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm.byte_bpe import Tokenizer, decode_tokens, encode_texts, read_ranks
+from monthwise.llm.byte_bpe import Tokenizer, read_ranks, round_trip_texts
 from monthwise.llm.corpus import whole_text
 from monthwise.llm.decontamination import find_benchmark_leaks
 from monthwise.llm.grouping import stored
@@ -72,9 +72,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     They replace any columns of these names. A null or empty text has no tokens.
     """
-    tokenizer = Tokenizer(read_ranks(VOCABULARY))
-    encoded = encode_texts(_wrapped(docs.drop("token_ids", "n_tokens", "round_trip")), tokenizer)
-    return decode_tokens(encoded, tokenizer).select(
+    rows = _wrapped(docs.drop("token_ids", "n_tokens", "round_trip"))
+    return round_trip_texts(rows, Tokenizer(read_ranks(VOCABULARY))).select(
         "row.*",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
