@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run of all jobs generates several hundred classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot only interprets a longer method, so such a stage runs faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

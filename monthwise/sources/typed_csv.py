@@ -133,7 +133,9 @@ def list_batches(spark: SparkSession, root: str) -> dict[str, dt.date]:
 def with_folder(files: DataFrame, root: str, name: str = "file_name") -> DataFrame:
     """Add the ``folder`` below ``root`` that holds each ``uri``, and the file's ``name`` there."""
     path = F.regexp_replace(relative_path(files.sparkSession, root, "uri"), rf"({_PARTS_FOLDER})/[^/]*\z", "$1")
-    return files.withColumns({"folder": parent_folder(path), name: F.substring_index(path, "/", -1)})
+    placed = F.struct(parent_folder(path).alias("folder"), F.substring_index(path, "/", -1).alias(name))
+    # A generator, since a filter on these columns would otherwise sink into the scan and decode a path for every line.
+    return files.select("*", F.inline(F.array(placed)))
 
 
 def read_files(lines: DataFrame, root: str, schema: CsvSchema, choose: Callable[[DataFrame], DataFrame]) -> CsvRead:
@@ -229,7 +231,7 @@ def _parse(records: DataFrame, schema: CsvSchema, positions: Mapping[str, str])
     types = {name: kind for name, kind in schema.types().items() if name != "batch"}
     further = [name for name in positions if name not in types]
     texts = {name: f"_text{number}" for number, name in enumerate([*types, *further])}
-    fields = {texts[name]: field_text(F.expr(f"get(_fields, {positions.get(name, 'NULL')})")) for name in texts}
+    fields = {texts[name]: F.expr(f"get(_fields, {positions.get(name, 'NULL')})") for name in texts}
     values = {_VALUE + name: _typed(texts[name], kind, schema.marks_in_text) for name, kind in types.items()}
     values |= {name: _typed(texts[name], "string", marks_in_text=False) for name in further}
     unreadable = [
@@ -244,7 +246,9 @@ def _parse(records: DataFrame, schema: CsvSchema, positions: Mapping[str, str])
         WHEN size(_fields) != _width THEN concat(size(_fields), ' fields instead of ', _width)
         {" ".join(unreadable)}
     END AS _fault"""
-    converted = records.withColumn("_fields", written_fields("record")).withColumns(fields).withColumns(values)
+    # One loop unquotes all fields. Code for each column would make a method too long for the JVM to compile.
+    unquoted = F.transform(written_fields("record"), field_text)
+    converted = records.withColumn("_fields", unquoted).withColumns(fields).withColumns(values)
     is_named = f"{positions.get('file_name', 'NULL')} IS NOT NULL AS _is_named"
     return materialize(
         converted.selectExpr(*SPLIT, "place", "irregular", "_is_header", is_named, fault, *map(quoted, values))

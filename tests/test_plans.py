@@ -8,8 +8,11 @@ import pytest
 
 from monthwise.named_queries import named_queries
 from monthwise.plans.weather.extract import extract_observations
+from monthwise.sources.csv_splits import line_records, scan_lines, split_summaries
 from monthwise.sources.tables import load_table
+from monthwise.sources.typed_csv import with_folder
 from tests.comparing import plan_of
+from tests.files import write_files
 from tests.odd_archive import day
 
 QUERIES = named_queries()
@@ -62,5 +65,12 @@ def test_a_hot_group_is_sliced(tight, odd_tables, name):
     assert "_slice" in plan_of(QUERIES[name](tight, odd_tables))
 
 
+def test_a_path_is_decoded_for_each_split_and_not_for_each_line(spark, tmp_path):
+    root = write_files(tmp_path, {"march/counts.csv": "n\n1\n"})
+    splits = with_folder(split_summaries(line_records(scan_lines(spark, [root]))), root)
+    from_scan_upwards = plan_of(splits.where("folder = 'march'")).partition("(1) Scan")[2]
+    assert from_scan_upwards.index("decode(") > from_scan_upwards.rindex("HashAggregate")
+
+
 def test_a_top_list_is_trimmed_before_its_shuffle(spark, small_tables):
     assert "10, Partial" in plan_of(QUERIES["top_incidence_states"](spark, small_tables))
