@@ -9,6 +9,8 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import owners, run_bounds
 
@@ -19,25 +21,41 @@ _B = 0.75
 _SIEVE_CELLS_PER_TERM = 16
 
 
+def weighted_postings(items: DataFrame) -> DataFrame:
+    """``item, term, weight``: the BM25 weight of each distinct term in each ``item``'s array ``terms``.
+
+    The statistics are those of all rows, so an item scores the same in whichever index it ends up.
+    """
+    sized = items.withColumn("length", F.size("terms"))
+    ((count, mean_length),) = sized.agg(F.count("*"), F.avg("length")).collect()
+    occurrences = sized.select("item", "length", F.explode("terms").alias("term"))
+    postings = occurrences.groupBy("item", "length", "term").agg(F.count("*").alias("frequency"))
+    spread = postings.groupBy("term").agg(F.count("frequency").alias("holders"))
+
+    holders, frequency = F.col("holders"), F.col("frequency")
+    rarity = F.log1p((count - holders + 0.5) / (holders + 0.5))
+    damping = _K1 * (1 - _B + _B * F.col("length") / F.lit(mean_length))
+    weight = rarity * frequency * (_K1 + 1) / (frequency + damping)
+    return postings.join(spread, "term").select("item", "term", weight.alias("weight"))
+
+
 class InvertedIndex:
     """Posting lists in order of item, cut into blocks that know their last item and highest impact.
 
     Scores are relative: a query with all the terms of an item scores 1 on it, so one threshold suits
-    short and long items. An item of more than ``full_terms`` scores 1 with about that many of them.
+    short and long items. One of more than ``full_terms`` distinct terms scores 1 with about that many.
     """
 
-    def __init__(self, item: np.ndarray, term: np.ndarray, full_terms: int, block_postings: int = 16) -> None:
-        """Index the occurrences ``(item, term)`` of hashed terms in items numbered from 0."""
-        lengths = np.bincount(item, minlength=1)
-        self.terms, numbers = np.unique(term, return_inverse=True)
-        postings, frequency = np.unique(numbers * len(lengths) + item, return_counts=True)
-        posting_term, self.items = np.divmod(postings, len(lengths))
+    def __init__(
+        self, item: np.ndarray, term: np.ndarray, weight: np.ndarray, full_terms: int, block_postings: int = 16
+    ) -> None:
+        """Index some items' :func:`weighted_postings`, with hashed terms and the items numbered from 0."""
+        postings = np.lexsort((item, term))
+        self.items, weights = item[postings], weight[postings]
+        self.terms, posting_term = np.unique(term[postings], return_inverse=True)
         self.lists = run_bounds(posting_term)
 
-        holders = np.diff(self.lists)[posting_term]
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        damping = _K1 * (1 - _B + _B * lengths[self.items] / lengths.mean())
-        weights = rarity * frequency * (_K1 + 1) / (frequency + damping)
+        lengths = np.bincount(item, minlength=1)
         full_scores = np.bincount(self.items, weights, len(lengths)) * full_terms / np.maximum(lengths, full_terms)
         self.impacts = weights / full_scores[self.items]
 

@@ -2,13 +2,14 @@
 
 The items go into a BM25 index. Every document is cut into half-overlapping passages, each passage
 is a query, and every item that it retrieves is verified by how much of its question and of its
-answer stands in the document at that place. The corpus is read once per index and never shuffled.
+answer stands in the document at that place. The corpus is read once per index.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import bounds_of, owners, owners_at, window_hashes
-from monthwise.llm.bm25 import InvertedIndex
+from monthwise.llm.bm25 import InvertedIndex, weighted_postings
 from monthwise.llm.characters import words
 from monthwise.llm.corpus import Columns, annotate, column, free_name, whole_text
+from monthwise.llm.grouping import stored
 
 _LEAKS = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
 
@@ -39,19 +41,28 @@ class LeakMatching:
     min_overlap: float = 0.5
     min_words: int = 10
 
+    def terms(self, texts: pa.Array) -> Columns:
+        """The hashed index terms of each text."""
+        found = words(texts)
+        terms, row = window_hashes(found.hashes, self.term_words), owners(found.bounds)
+        whole = np.flatnonzero(row[: len(terms)] == row[self.term_words - 1 :])
+        bounds = np.searchsorted(whole, found.bounds).astype(np.int32)
+        return [pa.ListArray.from_arrays(bounds, terms[whole].view(np.int64))]
+
 
 class BenchmarkIndex:
     """The items of one shard of a benchmark, ready to be searched for."""
 
-    def __init__(self, items: pa.Table, matching: LeakMatching) -> None:
+    def __init__(self, items: pa.Table, postings: pa.Table, matching: LeakMatching) -> None:
+        items = items.sort_by("item")
         self.matching = matching
         self.ids = items["item_id"].to_pylist()
         self.question_words = np.diff(words(items["question"].combine_chunks()).bounds)
         found = words(items["text"].combine_chunks())
         self.words, self.bounds = found.hashes, found.bounds
-        terms, item = window_hashes(self.words, matching.term_words), owners(self.bounds)
-        whole = np.flatnonzero(item[: len(terms)] == item[matching.term_words - 1 :])
-        self.index = InvertedIndex(item[whole], terms[whole], matching.stride_words)
+        item, term, weight = (postings[name].to_numpy() for name in ("item", "term", "weight"))
+        numbers = np.searchsorted(items["item"].to_numpy(), item)
+        self.index = InvertedIndex(numbers, term.view(np.uint64), weight, matching.stride_words)
 
     def leaks(self, texts: pa.Array) -> Columns:
         """For each text, ``(item_id, score, question_overlap, answer_overlap)`` of the items verified in it."""
@@ -109,8 +120,9 @@ def find_benchmark_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the id, score, question overlap and answer overlap of each item in the document, by id.
 
-    One index holds about ``index_bytes`` of item text. A larger benchmark is dealt into several, each
-    with its own term statistics, and every passage queries all of them.
+    One index holds about ``index_bytes`` of item text, and with one the corpus is not shuffled. A larger
+    benchmark is dealt into several, which are built and queried in turn, so that only one is ever in
+    memory. Term statistics cover the whole benchmark, so ``index_bytes`` changes no result.
 
     A null text, question or answer is empty, and an empty part overlaps by 0. An item with fewer words
     than ``min_words`` must overlap wholly, and one with fewer than ``term_words`` is never found.
@@ -118,14 +130,22 @@ def find_benchmark_leaks(
     """
     whole = F.concat_ws(" ", whole_text(question), whole_text(answer))
     named = items.select(column(item_key).cast("long"), whole_text(question), whole).toDF("item_id", "question", "text")
-    distinct = named.distinct()
-    ((size,),) = distinct.agg(F.sum(F.octet_length("text"))).collect()
+    distinct = named.distinct().withColumn("item", F.xxhash64(*named.columns))
+    indexed = stored(annotate(distinct, matching.terms, "terms array<long>", F.col("text")).where("size(terms) > 0"))
+    postings = weighted_postings(indexed)
+    ((size,),) = indexed.agg(F.sum(F.octet_length("text"))).collect()
     shards = max(math.ceil((size or 0) / index_bytes), 1)
 
-    parts = []
-    for shard in range(shards):
-        own = distinct.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        index = BenchmarkIndex(own.sort_by([(name, "ascending") for name in own.column_names]), matching)
-        parts.append(free_name(docs))
-        docs = annotate(docs, index.leaks, f"{parts[-1]} {_LEAKS}", whole_text(text))
-    return docs.withColumn("leaks", F.sort_array(F.concat(*parts))).drop(*parts)
+    def search(shard: int) -> DataFrame:
+        own = F.pmod("item", F.lit(shards)) == shard
+        index = BenchmarkIndex(indexed.drop("terms").where(own).toArrow(), postings.where(own).toArrow(), matching)
+        return annotate(docs, index.leaks, f"leaks {_LEAKS}", whole_text(text))
+
+    if shards == 1:
+        return search(0).withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
+
+    postings, digest, name = stored(postings), F.md5(whole_text(text)), free_name(docs)
+    found = [stored(search(shard).select(digest.alias(name), F.explode("leaks"))) for shard in range(shards)]
+    listed = reduce(DataFrame.union, found).groupBy(name).agg(F.sort_array(F.collect_set("col")).alias("leaks"))
+    joined = docs.drop("leaks").join(stored(listed), digest == F.col(name), "left").drop(name)
+    return joined.withColumn("leaks", F.coalesce("leaks", F.array()))

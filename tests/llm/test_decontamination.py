@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from monthwise.llm.bm25 import InvertedIndex
+from monthwise.llm.bm25 import InvertedIndex, weighted_postings
 from monthwise.llm.decontamination import find_benchmark_leaks, split_final_sentence
 from monthwise.llm.queries import benchmark_decontamination, read_table
 from tests.comparing import assert_rows
@@ -29,11 +29,12 @@ def relative_scores(items: list[list[int]], query: set[int]) -> list[float]:
 
 
 @pytest.mark.parametrize(("threshold", "block_postings"), [(0.2, 1), (0.45, 4), (0.8, 16)])
-def test_block_max_wand_retrieves_exactly_what_scoring_every_item_does(threshold, block_postings):
+def test_block_max_wand_retrieves_exactly_what_scoring_every_item_does(frame, threshold, block_postings):
     draw = np.random.default_rng(4)
     items = [(draw.zipf(1.3, draw.integers(2, 30)) % 150).tolist() for _ in range(300)]
-    owner = np.repeat(np.arange(300), [*map(len, items)])
-    index = InvertedIndex(owner, np.concatenate(items).astype(np.uint64), 64, block_postings)
+    postings = weighted_postings(frame(enumerate(items), "item long, terms array<long>")).toArrow()
+    owner, term, weight = (values.to_numpy() for values in postings.columns)
+    index = InvertedIndex(owner, term.view(np.uint64), weight, 64, block_postings)
     for _ in range(20):
         query = (draw.zipf(1.2, 40) % 200).astype(np.uint64)
         _, terms = index.look_up(query)
@@ -60,6 +61,18 @@ def test_leaks_are_found_wherever_they_stand(frame, index_bytes):
     assert [rows[n].leaks[0][2:] for n in (0, 16)] == [(1, 1), (39 / 40, 0)]
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_divided(frame):
+    stock = prose(0, 12)
+    items = [(n, f"{stock} {prose(n, 10 + 3 * n)}" if n % 2 else prose(n, 30), prose(50 + n, 5)) for n in range(1, 13)]
+    texts = [None, prose(99, 80), *[f"{prose(70 + n, 30)} {edited(question, 15)}" for n, question, _ in items]]
+    docs = frame([(n, text, "stale") for n, text in enumerate([*texts, texts[-1]])], f"{DOCS}, leaks string")
+    whole = find_benchmark_leaks(docs, frame(items, ITEMS)).orderBy("doc_id").collect()
+    divided = find_benchmark_leaks(docs, frame(items, ITEMS), index_bytes=1000).orderBy("doc_id").collect()
+    assert [len(row.leaks) for row in whole] == [0, 0, *[1] * 13]
+    for one, other in zip(whole, divided, strict=True):
+        assert one[:2] == other[:2] and [*map(tuple, one.leaks)] == [pytest.approx(tuple(leak)) for leak in other.leaks]
+
+
 def test_an_empty_benchmark_has_no_leaks(frame):
     assert find_benchmark_leaks(frame([(1, prose(1, 50))], DOCS), frame([], ITEMS)).first().leaks == []
 
