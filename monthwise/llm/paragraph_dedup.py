@@ -5,8 +5,9 @@ agrees, are linked if the exact Jaccard similarity of their shingles reaches the
 connected component keeps only its earliest paragraph.
 
 A passage pasted into the middle of other text is no paragraph, and too small a part of one to make
-it similar. So every run of ``passage_words`` also offers its lowest-hashing *excerpt*, a MinHash of
-the run, and excerpts that an earlier document has are removed too.
+it similar. So every run of ``passage_words`` also counts as a paragraph, with a signature of one
+MinHash: that of its lowest-hashing *excerpt*. Runs that collide are verified to have the same words,
+and those that an earlier document has are removed too.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import anchored_runs, bounds_of, mix, owners, owners_at, ranges, run_bounds, window_hashes
-from monthwise.llm.characters import NEWLINE, words
+from monthwise.llm.characters import NEWLINE, span_hashes, words
 from monthwise.llm.corpus import (
     DOCUMENT,
     SPANS,
@@ -37,7 +38,7 @@ from monthwise.llm.corpus import (
     whole_text,
     with_findings,
 )
-from monthwise.llm.grouping import bucket_components, colliding, map_groups, stored
+from monthwise.llm.grouping import bucket_components, colliding, map_groups, shared_keys, stored
 
 _PLACE = "struct<doc_id long, version int, start int, end int>"
 
@@ -97,15 +98,26 @@ class ParagraphMatching:
         end = np.minimum(lines[long + 1], bounds[row + 1] - 1)
         yield row, lines[long] - bounds[row], end - bounds[row], digests, pa.FixedSizeListArray.from_arrays(keys, bands)
 
-    def choose_excerpts(self, rows: pa.RecordBatch) -> Iterator[Columns]:
-        """The span and two independent hashes of the lowest-hashing excerpt of every run of ``passage_words``."""
+    def sign_stretches(self, rows: pa.RecordBatch) -> Iterator[Columns]:
+        """The span, the MinHash and a digest of each *stretch*: neighbouring runs that have the same MinHash."""
         found = words(rows["text"])
         runs = anchored_runs(found.hashes, found.bounds, self.passage_words, self.excerpt_words)
-        first, last = runs.anchor_start, runs.anchor_start + self.excerpt_words - 1
-        sums = np.cumsum(found.hashes)
-        check = (sums[last] - sums[first]).astype(np.int32)
         origin = found.characters.bounds[runs.owner]
-        yield runs.owner, found.starts[first] - origin, found.ends[last] - origin, runs.anchor.view(np.int64), check
+        span = found.starts[runs.start] - origin, found.ends[runs.end - 1] - origin
+        digests = span_hashes(found.hashes, runs.start, runs.end)
+        yield runs.owner, *span, runs.anchor.view(np.int64), digests.view(np.int64)
+
+    def hash_runs(self, rows: pa.RecordBatch) -> Iterator[Columns]:
+        """The span and two independent hashes of every run of ``passage_words`` inside the ``spans`` of each text."""
+        found, (row, starts, ends) = words(rows["text"]), _listed_spans(rows)
+        origins = found.characters.bounds
+        lowest = np.searchsorted(found.starts, origins[row] + starts)
+        counts = np.searchsorted(found.starts, origins[row] + ends) - lowest - self.passage_words + 1
+        row, first = np.repeat(row, counts), ranges(lowest, counts)
+        last = first + self.passage_words - 1
+        digests, sums = window_hashes(found.hashes, self.passage_words)[first], np.cumsum(found.hashes)
+        span = found.starts[first] - origins[row], found.ends[last] - origins[row]
+        yield row, *span, digests.view(np.int64), (sums[last] - sums[first]).astype(np.int32)
 
     def link_tiles(self, rows: pa.RecordBatch) -> Columns:
         """Verified links that connect, within each tile, exactly what all its similar pairs connect."""
@@ -143,8 +155,8 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Remove all but the earliest of each cluster of similar paragraphs, and passages of earlier documents.
 
-    A paragraph is a line with its line break. Earliest means under the lowest id, then highest up. Of
-    a pasted passage, up to ``passage_words - excerpt_words`` words may remain at either end.
+    A paragraph is a line with its line break. Earliest means under the lowest id, then highest up. A
+    passage is a run of at least ``passage_words``, wherever it stands, and goes from first to last word.
 
     Adds ``removed_spans`` (the maximal runs, in code points) and ``kept_text``. A null text stays null,
     and a row with a null id is left as it is. Repeated rows get the same result and do not count as
@@ -152,7 +164,7 @@ def remove_repeated_paragraphs(
     """
     corpus = identified(docs, key, text)
     paragraphs = stored(_clustered(corpus, matching).where("place != keeper").select("place.*"))
-    later = paragraphs.unionByName(_later_excerpts(corpus, matching))
+    later = paragraphs.unionByName(_later_passages(corpus, matching))
     spans = free_name(docs)
     marked = with_findings(docs, later, F.struct("start", "end"), key, text, spans)
     texts = F.when(column(text).isNotNull(), whole_text(text))
@@ -192,8 +204,7 @@ def _clustered(corpus: DataFrame, matching: ParagraphMatching) -> DataFrame:
 def _cluster_leaders(corpus: DataFrame, distinct: DataFrame, matching: ParagraphMatching) -> DataFrame:
     """``(node, leader)``: a place and its cluster's earliest. Only colliding paragraphs have their text fetched."""
     buckets = colliding(distinct.select("node", F.explode("bands").alias("band")), ["band"])
-    listed = with_findings(corpus, buckets.select("node.*"), F.struct("start", "end"), "doc_id", "text", "spans")
-    read = extract(listed.where("size(spans) > 0"), _read_spans, "start int, end int, text string")
+    read = extract(_with_spans(corpus, buckets.select("node.*")), _read_spans, "start int, end int, text string")
     texts = stored(read.select(F.struct(*DOCUMENT, "start", "end").alias("node"), "text"))
 
     def link(tiles: DataFrame) -> DataFrame:
@@ -203,16 +214,43 @@ def _cluster_leaders(corpus: DataFrame, distinct: DataFrame, matching: Paragraph
     return bucket_components(buckets, ["band"], matching.block_rows, link)
 
 
-def _read_spans(rows: pa.RecordBatch) -> Iterator[Columns]:
-    texts = rows["text"].to_pylist()
+def _with_spans(corpus: DataFrame, places: DataFrame) -> DataFrame:
+    """The documents that have some of ``places``, with those as the list ``spans``."""
+    return with_findings(corpus, places, F.struct("start", "end"), "doc_id", "text", "spans").where("size(spans) > 0")
+
+
+def _listed_spans(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The row, start and end of all ``spans``."""
     row = owners(bounds_of(rows["spans"].value_lengths().to_numpy()))
-    starts, ends = (field.to_pylist() for field in rows["spans"].flatten().flatten())
+    return row, *[field.to_numpy() for field in rows["spans"].flatten().flatten()]
+
+
+def _read_spans(rows: pa.RecordBatch) -> Iterator[Columns]:
+    texts, (row, starts, ends) = rows["text"].to_pylist(), _listed_spans(rows)
     yield row, starts, ends, [texts[number][start:end] for number, start, end in zip(row, starts, ends, strict=True)]
 
 
-def _later_excerpts(corpus: DataFrame, matching: ParagraphMatching) -> DataFrame:
-    content = ["digest", "check"]
-    excerpts = extract(corpus, matching.choose_excerpts, "start int, end int, digest long, check int")
-    owned = excerpts.groupBy(*content).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = stored(owned.where("first_id < last_id").drop("last_id"))
-    return stored(excerpts.join(shared, content).where("doc_id > first_id").select(*DOCUMENT, "start", "end"))
+def _later_passages(corpus: DataFrame, matching: ParagraphMatching) -> DataFrame:
+    """Spans that cover exactly the runs of ``passage_words`` which a document with a lower id has too.
+
+    Copies of a stretch go whole. Only where different stretches collide, as at the ends of a passage,
+    are their first copies compared run by run.
+    """
+    place, content = [*DOCUMENT, "start", "end"], ["minhash", "digest"]
+    stretches = extract(corpus, matching.sign_stretches, "start int, end int, minhash long, digest long")
+    suspects = stored(stretches.join(_first_holders(stretches, ["minhash"]), "minhash", "left_semi"))
+    variants = stored(suspects.groupBy(*content).agg(F.min("doc_id").alias("first_id")))
+    placed = suspects.join(variants, content)
+
+    differing = placed.where("doc_id = first_id").join(shared_keys(variants, ["minhash"]), "minhash", "left_semi")
+    listed = _with_spans(corpus, stored(differing.select(*place)))
+    runs = stored(extract(listed, matching.hash_runs, "start int, end int, digest long, check int"))
+    compared = runs.join(_first_holders(runs, ["digest", "check"]), ["digest", "check"])
+    copies, parts = (rows.where("doc_id > first_id").select(*place) for rows in (placed, compared))
+    return stored(copies.union(parts))
+
+
+def _first_holders(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that several documents have, with the lowest of their ids as ``first_id``."""
+    owned = rows.groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return stored(owned.where("first_id < last_id").drop("last_id"))

@@ -49,7 +49,24 @@ def test_repeats_are_cut_out_and_everything_else_stays(frame):
     rows = remove_repeated_paragraphs(frame(enumerate(texts), DOCS)).orderBy("doc_id").collect()
     kept = [row.kept_text for row in rows]
     assert kept[:3] == [texts[0], f"İstanbul 😀\n{short}", f"{prose(6, 30)}\nbetween\n"] and kept[4] == texts[4]
-    assert kept[3].startswith(prose(7, 80)) and kept[3].endswith(prose(8, 80))
-    assert len(kept[3].split()) <= 160 + 51 - 36
+    assert kept[3] == f"{prose(7, 80)}  {prose(8, 80)}"
     ((start, end),) = rows[3].removed_spans
     assert texts[3][:start] + texts[3][end:] == kept[3]
+
+
+def test_exactly_the_words_in_a_long_run_of_an_earlier_document_go(frame):
+    draw, source = random.Random(5), prose(0, 600).split()
+    texts = []
+    for number in range(1, 61):
+        start, size = draw.randrange(450), draw.choice([36, 45, 49, 50, 51, 70, 150])
+        texts.append(" ".join([prose(number, 100), *source[start : start + size], prose(100 + number, 100)]))
+
+    expected, earlier = [], set()
+    for words in map(str.split, texts):
+        runs = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        covered = {at + offset for at, run in enumerate(runs) if run in earlier for offset in range(50)}
+        expected.append([word for at, word in enumerate(words) if at not in covered])
+        earlier.update(runs)
+    assert 10 < sum(kept != text.split() for kept, text in zip(expected, texts, strict=True)) < 40
+    rows = remove_repeated_paragraphs(frame(enumerate(texts), DOCS)).orderBy("doc_id").collect()
+    assert [row.kept_text.split() for row in rows] == expected
