@@ -10,8 +10,9 @@ reach the guaranteed minimum have their bits compared.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, combinations, islice, repeat
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ def near_duplicate_groups(
     max_distance: int = 3,
     key: str = "doc_id",
     text: str = "text",
-    route_bytes: int = 3,
+    route_bytes: int | None = None,
     block_rows: int = 512,
 ) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``text_hash``, ``fingerprint`` and its group.
@@ -61,7 +62,7 @@ def near_duplicate_groups(
     and link like any other. Repeated rows are in the same group.
 
     ``route_bytes`` and ``block_rows`` only shape the work. A cell holds one in ``256 ** route_bytes``
-    of the distinct fingerprints, so use 4 beyond some billions of them.
+    of the distinct fingerprints. By default routes have three bytes, and four once cells would be crowded.
     """
 
     def fingerprints(texts: pa.Array) -> Columns:
@@ -103,13 +104,19 @@ def byte_routes(max_distance: int, route_bytes: int) -> list[tuple[int, ...]]:
     width = min(route_bytes, agreeing - 1)
     # Deal the positions into as many parts as still leaves some part with ``width`` agreeing bytes.
     parts = (agreeing - 1) // (width - 1) if width > 1 else 1
-    return [route for part in range(parts) for route in combinations(range(part, _BYTES, parts), width)]
+    routes = [route for part in range(parts) for route in combinations(range(part, _BYTES, parts), width)]
+    if width == 4 and parts == 1:
+        # Among any five positions there are four whose XOR is zero, so 14 routes do the work of 70.
+        return [route for route in routes if reduce(xor, route) == 0]
+    return routes
 
 
 def fingerprint_components(
-    fingerprints: DataFrame, max_distance: int = 3, route_bytes: int = 3, block_rows: int = 512
+    fingerprints: DataFrame, max_distance: int = 3, route_bytes: int | None = None, block_rows: int = 512
 ) -> DataFrame:
     """Each distinct ``fingerprint`` that close pairs connect to a lower one, with the lowest as its ``leader``."""
+    if route_bytes is None:
+        route_bytes = 3 if fingerprints.count() / 256**3 < block_rows / 2 else 4
     masks = [
         int.from_bytes(bytes(255 * (position in route) for position in range(_BYTES)), signed=True)
         for route in byte_routes(max_distance, route_bytes)

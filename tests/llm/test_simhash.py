@@ -40,6 +40,10 @@ def test_some_route_avoids_any_differing_bytes(max_distance, route_bytes):
     assert all(any(map(set(differing).isdisjoint, routes)) for differing in combinations(range(8), max_distance))
 
 
+def test_wider_routes_need_few_more_copies_of_a_fingerprint():
+    assert [len(byte_routes(3, route_bytes)) for route_bytes in (3, 4)] == [8, 14]
+
+
 @pytest.mark.parametrize(("max_distance", "route_bytes", "block_rows"), [(3, 3, 512), (3, 4, 6), (5, 0, 100)])
 def test_components_are_those_of_all_close_pairs(frame, max_distance, route_bytes, block_rows):
     draw, values = random.Random(3), set()
