@@ -27,6 +27,7 @@ STATION_SUMMARIES = Layer(
     "summaries/stations",
     "batch date, month_start date, n_readings bigint, stations binary",
     "parquet",
+    partition_by=("batch",),
 )
 
 
