@@ -16,6 +16,7 @@ from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -42,16 +43,17 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """The values of a function, forgotten all at once when there are too many."""
+    """The values of a method, forgotten all at once when there are too many."""
 
-    def __init__(self, function: Callable[[Any], Any]) -> None:
+    def __init__(self, method: Callable[[Any], Any]) -> None:
         super().__init__()
-        self.function = function
+        # A strong reference would close a cycle, and a reused worker would keep the tables of finished tasks.
+        self.method = WeakMethod(method)
 
     def __missing__(self, key: Hashable) -> Any:
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        value = self[key] = self.function(key)
+        value = self[key] = self.method()(key)
         return value
 
 
@@ -138,6 +140,9 @@ class Tokenizer:
             end -= len(tokens[token])
         return ids[::-1].tobytes()
 
+    def _stem_table(self, stem: bytes) -> tuple[int, ...]:
+        return tuple(self.last_tokens(stem))
+
     @cached_property
     def _token_array(self) -> pa.Array:
         """The tokens by id, with a null at the end."""
@@ -146,7 +151,7 @@ class Tokenizer:
     @cached_property
     def _stem_tables(self) -> _Memo:
         """Pieces that begin alike append to the same table."""
-        return _Memo(lambda stem: tuple(self.last_tokens(stem)))
+        return _Memo(self._stem_table)
 
     @cached_property
     def _piece_ids(self) -> _Memo:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import struct
+import weakref
 
 import pytest
 import tiktoken
@@ -53,6 +54,14 @@ def test_a_token_that_no_merge_reaches_is_used_only_for_a_whole_piece():
     assert Tokenizer(BYTES | {b"xyz": 256}).encode("xyz.xyzx").tolist() == [256, *b".xyzx"]
 
 
+def test_a_used_tokenizer_is_freed_at_once():
+    used = Tokenizer(BYTES)
+    used.encode("some words")
+    watcher = weakref.ref(used)
+    del used
+    assert watcher() is None
+
+
 @pytest.mark.parametrize("ranks", [{b"a": 0}, BYTES | {b"abc": 256, b"ab": 257}])
 def test_an_unusable_vocabulary_is_refused(ranks):
     with pytest.raises(ValueError):
