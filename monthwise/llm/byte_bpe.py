@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Callable, Hashable, Sequence
 from functools import cached_property
@@ -30,6 +31,20 @@ from monthwise.llm.corpus import Columns, annotate, column, whole_text
 # How the public 50k byte-level vocabularies split a text into pieces, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits assigned after Unicode 16.0. ``regex`` knows them, but tiktoken splits them as symbols.
+_RECENT_CHARACTER = re.compile(
+    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_UNASSIGNED = "￿"
+
 _NO_TOKEN = -1
 _STEM_BYTES = 6
 _MEMO_ENTRIES = 300_000
@@ -104,14 +119,21 @@ class Tokenizer:
             table.append(token)
         return table[1:]
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the pattern, with letters and digits as Unicode 16.0 defines them."""
+        if text.isascii() or not _RECENT_CHARACTER.search(text):
+            return self.pattern.findall(text, concurrent=False)
+        matches = self.pattern.finditer(_RECENT_CHARACTER.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. No string is treated as a special token."""
-        return self._encode_pieces(self.pattern.findall(text, concurrent=False))
+        return self._encode_pieces(self.split(text))
 
     def reencode(self, ids: np.ndarray, edited: str) -> np.ndarray:
         """The ids of ``edited``, given those of an earlier version. Only the pieces around the change are encoded."""
         tokens = [self.tokens[number] for number in ids.tolist()]
-        old, new = self.pattern.findall(b"".join(tokens).decode()), self.pattern.findall(edited)
+        old, new = self.split(b"".join(tokens).decode()), self.split(edited)
         head = _common_prefix(old, new)
         tail = _common_prefix(old[head:][::-1], new[head:][::-1])
         unchanged = [len("".join(old[:pieces]).encode()) for pieces in (head, len(old) - tail)]

@@ -14,7 +14,7 @@ from monthwise.llm.queries import VOCABULARY, byte_bpe_round_trip, read_table
 from tests.comparing import assert_rows
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-TEXTS = st.text("aehnst é'.-01\n日😀", max_size=80) | st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=30)
+TEXTS = st.text("aehnst é'.-01\n日😀", max_size=80) | st.text(st.characters(exclude_categories=["Cs"]), max_size=30)
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,19 @@ def test_reencoding_an_edit_equals_encoding_afresh(tokenizer, library, before, o
     assert ids.tolist() == library.encode_ordinary(before + new + after)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_classified_as_the_library_does(pattern):
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    matched = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
+    assert not set(Tokenizer(BYTES, pattern).split(text)) ^ set(bytes(matched.encode_ordinary(text)).decode())
+
+
+def test_a_recently_assigned_letter_is_split_as_a_symbol(tokenizer, library):
+    text = "it\U000323b0's 1\U00011de0."
+    assert tokenizer.split(text) == ["it", "\U000323b0'", "s", " 1", "\U00011de0."]
+    assert tokenizer.encode(text).tolist() == library.encode_ordinary(text)
+
+
 def test_a_token_that_no_merge_reaches_is_used_only_for_a_whole_piece():
     assert Tokenizer(BYTES | {b"xyz": 256}).encode("xyz.xyzx").tolist() == [256, *b".xyzx"]
 
