@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import bounds_of, owners, owners_at, window_hashes
 from monthwise.llm.bm25 import InvertedIndex, weighted_postings
-from monthwise.llm.characters import words
+from monthwise.llm.characters import true_runs, words
 from monthwise.llm.corpus import Columns, annotate, column, free_name, whole_text
 from monthwise.llm.grouping import stored
 
@@ -40,6 +40,8 @@ class LeakMatching:
     # The question, or question and answer together, must overlap by this share and by this many words.
     min_overlap: float = 0.5
     min_words: int = 10
+    # This many overlapping words in a row are a leak too, however small a share of the item they are.
+    quotation_words: int = 50
 
     def terms(self, texts: pa.Array) -> Columns:
         """The hashed index terms of each text."""
@@ -95,7 +97,9 @@ class BenchmarkIndex:
         overlaps = np.convolve(shared, np.ones(width)) > 0
         question, answer = np.split(overlaps, [self.question_words[item]])
         least = min(self.matching.min_words, len(item_words))
-        if all(part.sum() < max(least, self.matching.min_overlap * len(part)) for part in (question, overlaps)):
+        covered = (part.sum() >= max(least, self.matching.min_overlap * len(part)) for part in (question, overlaps))
+        starts, ends = true_runs(overlaps)
+        if not any(covered) and (ends - starts < self.matching.quotation_words).all():
             return None
         return question.sum() / max(len(question), 1), answer.sum() / max(len(answer), 1)
 

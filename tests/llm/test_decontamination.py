@@ -43,6 +43,16 @@ def test_block_max_wand_retrieves_exactly_what_scoring_every_item_does(frame, th
         assert found and found == pytest.approx({n: score for n, score in enumerate(scores) if score >= threshold})
 
 
+def test_a_long_quotation_is_a_leak_however_long_its_item_is(frame):
+    question, answer = prose(1, 600).split(), prose(2, 200).split()
+    quoted = [question[100:150], answer[20:120], question[100:149], question[:30] + question[300:330]]
+    docs = frame(enumerate(" ".join([prose(3, 70), "0", *part, "0", prose(4, 70)]) for part in quoted), DOCS)
+    items = frame([(1, " ".join(question), " ".join(answer))], ITEMS)
+    rows = find_benchmark_leaks(docs, items).orderBy("doc_id").collect()
+    overlaps = [[(leak.question_overlap, leak.answer_overlap) for leak in row.leaks] for row in rows]
+    assert overlaps == [[(50 / 600, 0)], [(0, 0.5)], [], []]
+
+
 @pytest.mark.parametrize("index_bytes", [8 << 20, 2000])
 def test_leaks_are_found_wherever_they_stand(frame, index_bytes):
     question, answer, long = prose(1, 40), prose(2, 8), prose(3, 600)
