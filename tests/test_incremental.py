@@ -288,3 +288,21 @@ def test_jobs_without_any_delivery_register_empty_tables(spark, tmp_path):
         job.run(lake)
         assert job.result(lake).isEmpty()
         assert lake.ledger(job.name).last_run() == 0
+
+
+def test_reloading_a_corrected_sheet_withdraws_its_old_labels(lake):
+    job, header = JOBS["matrix_features"], "New Mnemonic,Short Label,2022-01-01,2022-02-01\n"
+
+    def labels() -> dict[str, str]:
+        stored = lake.spark.table(f"{lake.table_prefix}matrix_dictionary")
+        return dict(stored.select("series_code", "series_label").collect())
+
+    earlier = {"x1": "one", "x2": None, "x3": "three-bis", "x4": "four", "x5": "five", "kept": "as before"}
+    wrong = dict.fromkeys(["x1", "x4", "kept", "stray"], "wrong")
+    deliver(lake, {"matrix/2022-05-05/outlook.csv": header + "".join(f"{code},wrong,1,2\n" for code in wrong)})
+    job.run(lake)
+    assert labels() == earlier | wrong
+
+    deliver(lake, {"matrix/2022-05-05/outlook.csv": header + "x1,amended,1,2\n"})
+    job.reload(lake, ["2022-05-05"])
+    assert labels() == earlier | {"x1": "amended"}
