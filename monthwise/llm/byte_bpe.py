@@ -43,6 +43,8 @@ _RECENT_CHARACTER = re.compile(
     "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
     "\U0003d000-\U0003fc3f]"
 )
+# A superset that is searched far faster, since ``re`` tries each range beyond U+FFFF in turn.
+_MAYBE_RECENT = re.compile("[\u0558-\u058c\u088f\u0c5c\u0cdc\u208f-\u209f\ua7ce-\uab6d\U00010000-\U0010ffff]")
 _UNASSIGNED = "￿"
 
 _NO_TOKEN = -1
@@ -121,7 +123,7 @@ class Tokenizer:
 
     def split(self, text: str) -> list[str]:
         """The matches of the pattern, with letters and digits as Unicode 16.0 defines them."""
-        if text.isascii() or not _RECENT_CHARACTER.search(text):
+        if text.isascii() or not (_MAYBE_RECENT.search(text) and _RECENT_CHARACTER.search(text)):
             return self.pattern.findall(text, concurrent=False)
         matches = self.pattern.finditer(_RECENT_CHARACTER.sub(_UNASSIGNED, text))
         return [text[match.start() : match.end()] for match in matches]

@@ -54,7 +54,9 @@ def test_reencoding_an_edit_equals_encoding_afresh(tokenizer, library, before, o
 def test_every_character_is_classified_as_the_library_does(pattern):
     text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
     matched = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
-    assert not set(Tokenizer(BYTES, pattern).split(text)) ^ set(bytes(matched.encode_ordinary(text)).decode())
+    expected, split = set(bytes(matched.encode_ordinary(text)).decode()), Tokenizer(BYTES, pattern).split
+    assert not expected.symmetric_difference(split(text))
+    assert not expected.symmetric_difference(filter(split, text))
 
 
 def test_a_recently_assigned_letter_is_split_as_a_symbol(tokenizer, library):
