@@ -4,6 +4,9 @@ Equal paragraphs are collapsed first. The distinct ones meet where a band of the
 agrees, are linked if the exact Jaccard similarity of their shingles reaches the threshold, and each
 connected component keeps only its earliest paragraph.
 
+Consecutive short lines are joined into one paragraph. As only some of them may repeat, every *window*
+of them that is just long enough is also looked up among the equal ones.
+
 A passage pasted into the middle of other text is no paragraph, and too small a part of one to make
 it similar. So every run of ``passage_words`` also counts as a paragraph, with a signature of one
 MinHash: that of its lowest-hashing *excerpt*. Runs that collide are verified to have the same words,
@@ -49,8 +52,8 @@ class ParagraphMatching:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    # Shorter paragraphs, such as headings and stock phrases, are left alone.
-    min_words: int = 25
+    # Consecutive shorter lines are joined. What is still shorter, such as a lone heading or stock phrase, stays.
+    min_words: int = 10
     # Every shared run of this many words is found, whatever surrounds it, through excerpts of the next size.
     passage_words: int = 50
     excerpt_words: int = 36
@@ -75,28 +78,50 @@ class ParagraphMatching:
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall} at {self.threshold}")
 
     def sign_paragraphs(self, rows: pa.RecordBatch) -> Iterator[Columns]:
-        """The span, the digest of the words and the band keys of each paragraph that is long enough."""
+        """The span, the digest of the words and the band keys of each paragraph, and of each window of short lines."""
         found = words(rows["text"])
-        lines = np.append(0, np.flatnonzero(found.characters.codes == NEWLINE) + 1)
-        line_words = np.searchsorted(found.starts, lines)
-        long = np.flatnonzero(np.diff(line_words) >= self.min_words)
-        if not len(long):
+        bounds, breaks = found.characters.bounds, np.append(0, np.flatnonzero(found.characters.codes == NEWLINE) + 1)
+        sizes = np.diff(np.searchsorted(found.starts, breaks))
+        lines = np.flatnonzero(sizes)
+        if not len(lines):
             return
-        first, last = line_words[long], line_words[long + 1]
+        line_words, row = bounds_of(sizes[lines]), owners_at(bounds, breaks[lines])
+        start, end = breaks[lines] - bounds[row], np.minimum(breaks[lines + 1], bounds[row + 1] - 1) - bounds[row]
+        short = sizes[lines] < self.min_words
+        paragraphs = run_bounds(bounds_of(~(short[1:] & short[:-1] & (row[1:] == row[:-1]))))
+
+        def digested(low: np.ndarray, high: np.ndarray, seed: int) -> Columns:
+            spans = zip(line_words[low].tolist(), line_words[high].tolist(), strict=True)
+            digests = [xxhash.xxh3_128_digest(found.hashes[first:last], seed) for first, last in spans]
+            return row[low], start[low], end[high - 1], digests
+
+        long = np.flatnonzero(np.diff(line_words[paragraphs]) >= self.min_words)
+        if len(long):
+            low, high = paragraphs[long], paragraphs[long + 1]
+            yield *digested(low, high, seed=0), self._band_keys(found.hashes, line_words[low], line_words[high])
+        # Windows have no bands and a seed of their own, or a paragraph could go for resembling a part of itself.
+        low, high = self._windows(line_words, paragraphs)
+        if len(low):
+            yield *digested(low, high, seed=1), [[]] * len(low)
+
+    def _windows(self, line_words: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:
+        """The bounds of the fewest joined lines that hold ``min_words``, from each line on and up to each line."""
+        line, own = np.arange(len(line_words) - 1), np.tile(owners(paragraphs), 2)
+        low = np.append(line, owners_at(line_words, line_words[1:] - self.min_words))
+        high = np.append(np.searchsorted(line_words, line_words[:-1] + self.min_words), line + 1)
+        joined = (low >= paragraphs[own]) & (high <= paragraphs[own + 1]) & (high - low > 1)
+        return np.array(np.divmod(np.unique(low[joined] << 32 | high[joined]), 1 << 32))
+
+    def _band_keys(self, hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+        """A key for each band of the MinHash signature of the words from each ``first`` up to its ``last``."""
         counts = last - first - self.shingle_words + 1
-        shingles = window_hashes(found.hashes, self.shingle_words)[ranges(first, counts)]
-
+        shingles = window_hashes(hashes, self.shingle_words)[ranges(first, counts)]
         bands, band_rows = self.banding()
         orders = mix(np.arange(1, bands * band_rows + 1, dtype=np.uint64)) | np.uint64(1)
         starts = bounds_of(counts)[:-1]
         signatures = np.stack([np.minimum.reduceat(shingles * order, starts) for order in orders], axis=1)
         keys = mix(signatures).reshape(-1, band_rows).sum(axis=1).view(np.int64)
-        digests = [xxhash.xxh3_128_digest(found.hashes[low:high]) for low, high in zip(first, last, strict=True)]
-
-        bounds = found.characters.bounds
-        row = owners_at(bounds, lines[long])
-        end = np.minimum(lines[long + 1], bounds[row + 1] - 1)
-        yield row, lines[long] - bounds[row], end - bounds[row], digests, pa.FixedSizeListArray.from_arrays(keys, bands)
+        return pa.FixedSizeListArray.from_arrays(keys, bands)
 
     def sign_stretches(self, rows: pa.RecordBatch) -> Iterator[Columns]:
         """The span, the MinHash and a digest of each *stretch*: neighbouring runs that have the same MinHash."""
@@ -155,8 +180,10 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Remove all but the earliest of each cluster of similar paragraphs, and passages of earlier documents.
 
-    A paragraph is a line with its line break. Earliest means under the lowest id, then highest up. A
-    passage is a run of at least ``passage_words``, wherever it stands, and goes from first to last word.
+    A paragraph is a line, or consecutive lines of under ``min_words`` each, with the last line break. Of
+    such short lines, any that repeat earlier ones for ``min_words`` in a row go too. Earliest means under
+    the lowest id, then highest up. A passage is a run of at least ``passage_words``, wherever it stands,
+    and goes from first to last word.
 
     Adds ``removed_spans`` (the maximal runs, in code points) and ``kept_text``. A null text stays null,
     and a row with a null id is left as it is. Repeated rows get the same result and do not count as
@@ -174,7 +201,7 @@ def remove_repeated_paragraphs(
 def paragraph_clusters(
     docs: DataFrame, matching: ParagraphMatching = ParagraphMatching(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``doc_id, start, end`` of each paragraph that repeats another, and the place of the one its cluster keeps."""
+    """``doc_id, start, end`` of each repeated paragraph or window, and the place of the one its cluster keeps."""
     repeats = _clustered(identified(docs, key, text), matching).where("place != keeper")
     keeper = [F.col("keeper.doc_id").alias("kept_doc_id"), F.col("keeper.start").alias("kept_start")]
     return repeats.select("place.doc_id", "place.start", "place.end", *keeper).distinct()

@@ -48,12 +48,32 @@ def test_repeats_are_cut_out_and_everything_else_stays(frame):
     ]
     rows = remove_repeated_paragraphs(frame(enumerate(texts), DOCS)).orderBy("doc_id").collect()
     kept = [row.kept_text for row in rows]
-    assert kept[:3] == [texts[0], f"İstanbul 😀\n{short}", f"{prose(6, 30)}\nbetween\n"] and kept[4] == texts[4]
+    assert kept[:3] == [texts[0], "İstanbul 😀\n", f"{prose(6, 30)}\nbetween\n"] and kept[4] == texts[4]
     assert kept[3] == f"{prose(7, 80)}  {prose(8, 80)}"
     ((start, end),) = rows[3].removed_spans
     assert texts[3][:start] + texts[3][end:] == kept[3]
 
 
+def in_lines(text: str, width: int) -> str:
+    words = text.split()
+    return "".join(" ".join(words[at : at + width]) + "\n" for at in range(0, len(words), width))
+
+
+def test_repeats_in_short_lines_go_and_lone_stock_phrases_stay(frame):
+    note, verse, refrain, stock = in_lines(prose(1, 43), 24), prose(2, 60), in_lines(prose(3, 13), 4), prose(4, 9)
+    first, second, third = (in_lines(prose(seed, 12), 3) for seed in (5, 6, 7))
+    originals = [note, in_lines(verse, 4), prose(8, 20), in_lines(prose(9, 11), 1), stock, stock, "?!\n"]
+    originals += [f"{stock}\n{prose(seed, 30)}\n{stock}" for seed in (10, 11)]
+    cases = [(text, text) for text in originals] + [
+        (note, ""),
+        (in_lines(edited(verse, 30), 7).replace("\n", "\n\n", 3), ""),
+        (edited(prose(8, 20), 19), ""),
+        (first + refrain + second + refrain + third, first + refrain + second + third),
+    ]
+    rows = remove_repeated_paragraphs(frame(enumerate(text for text, _ in cases), DOCS)).orderBy("doc_id").collect()
+    assert [row.kept_text for row in rows] == [kept for _, kept in cases]
+
+
 def test_exactly_the_words_in_a_long_run_of_an_earlier_document_go(frame):
     draw, source = random.Random(5), prose(0, 600).split()
     texts = []
