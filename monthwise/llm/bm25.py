@@ -39,6 +39,23 @@ def weighted_postings(items: DataFrame) -> DataFrame:
     return postings.join(spread, "term").select("item", "term", weight.alias("weight"))
 
 
+class HashSet:
+    """Distinct 64-bit hashes, numbered in rising order."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = np.unique(hashes)
+        # Most hashes of a corpus are in no item. One lookup here rules nearly all of those out.
+        self.sieve = np.zeros(1 << (_SIEVE_CELLS_PER_TERM * len(self.hashes)).bit_length(), bool)
+        self.sieve[self.hashes.view(np.int64) & (len(self.sieve) - 1)] = True
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the hashes that are in the set, and their numbers."""
+        positions = np.flatnonzero(self.sieve.take(hashes.view(np.int64) & (len(self.sieve) - 1)))
+        numbers = np.searchsorted(self.hashes[:-1], hashes[positions])
+        known = self.hashes[numbers] == hashes[positions]
+        return positions[known], numbers[known]
+
+
 class InvertedIndex:
     """Posting lists in order of item, cut into blocks that know their last item and highest impact.
 
@@ -52,7 +69,8 @@ class InvertedIndex:
         """Index some items' :func:`weighted_postings`, with hashed terms and the items numbered from 0."""
         postings = np.lexsort((item, term))
         self.items, weights = item[postings], weight[postings]
-        self.terms, posting_term = np.unique(term[postings], return_inverse=True)
+        self.terms = HashSet(term)
+        _, posting_term = self.look_up(term[postings])
         self.lists = run_bounds(posting_term)
 
         lengths = np.bincount(item, minlength=1)
@@ -63,19 +81,25 @@ class InvertedIndex:
         blocks = np.append(starts, len(postings))
         self.block_of = owners(blocks)
         self.block_last = self.items[blocks[1:] - 1]
-        self.block_max = np.maximum.reduceat(self.impacts, starts)
+        self._find_maxima()
+
+    def _find_maxima(self) -> None:
+        self.block_max = np.maximum.reduceat(self.impacts, run_bounds(self.block_of)[:-1])
         self.list_max = np.maximum.reduceat(self.impacts, self.lists[:-1])
 
-        # Most terms of a corpus are in no item. One lookup here rules nearly all of those out.
-        self.sieve = np.zeros(1 << (_SIEVE_CELLS_PER_TERM * len(self.terms)).bit_length(), bool)
-        self.sieve[self.terms.view(np.int64) & (len(self.sieve) - 1)] = True
+    def rescale(self, units: np.ndarray) -> None:
+        """Divide each item's scores by its unit, so that a search at 1 holds every item to a threshold of its own."""
+        self.impacts = self.impacts / units[self.items]
+        self._find_maxima()
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the hashes that are terms of the index, and the numbers of those terms."""
-        positions = np.flatnonzero(self.sieve.take(hashes.view(np.int64) & (len(self.sieve) - 1)))
-        numbers = np.searchsorted(self.terms[:-1], hashes[positions])
-        known = self.terms[numbers] == hashes[positions]
-        return positions[known], numbers[known]
+        return self.terms.look_up(hashes)
+
+    def impacts_of(self, item: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """What each hashed term adds to the score of its ``item``, which must have it."""
+        _, term = self.look_up(hashes)
+        return self.impacts[np.searchsorted(owners(self.lists) << 32 | self.items, term << 32 | item)]
 
     def search(self, query: np.ndarray, term: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
         """``(query, item, score)`` for all scores of at least ``threshold``, given pairs of query and term number."""

@@ -3,6 +3,9 @@
 The items go into a BM25 index. Every document is cut into half-overlapping passages, each passage
 is a query, and every item that it retrieves is verified by how much of its question and of its
 answer stands in the document at that place. The corpus is read once per index.
+
+Overlap is made of shingles, which may be spread over several passages. So an item's threshold is
+the score of its lightest shingle, and every passage that holds any part of a leak retrieves it.
 """
 
 from __future__ import annotations
@@ -16,14 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.arrays import bounds_of, owners, owners_at, window_hashes
-from monthwise.llm.bm25 import InvertedIndex, weighted_postings
+from monthwise.llm.arrays import bounds_of, owners, owners_at, ranges, window_hashes
+from monthwise.llm.bm25 import HashSet, InvertedIndex, weighted_postings
 from monthwise.llm.characters import true_runs, words
 from monthwise.llm.corpus import Columns, annotate, column, free_name, whole_text
 from monthwise.llm.grouping import stored
 
 _LEAKS = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
 
+# A score exactly at its threshold must pass in whichever order its terms are added up.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class LeakMatching:
@@ -33,8 +39,6 @@ class LeakMatching:
     term_words: int = 2
     # Passages start this many words apart and are twice as long.
     stride_words: int = 64
-    # A passage retrieves every item on which it reaches this share of the item's own BM25 score.
-    min_score: float = 0.35
     # A word of an item overlaps if it lies in a run of this many words that the document has too.
     shingle_words: int = 5
     # The question, or question and answer together, must overlap by this share and by this many words.
@@ -43,6 +47,10 @@ class LeakMatching:
     # This many overlapping words in a row are a leak too, however small a share of the item they are.
     quotation_words: int = 50
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.term_words <= self.shingle_words <= self.stride_words:
+            raise ValueError("a term must fit into a shingle, and a shingle into a stride")
+
     def terms(self, texts: pa.Array) -> Columns:
         """The hashed index terms of each text."""
         found = words(texts)
@@ -66,13 +74,30 @@ class BenchmarkIndex:
         numbers = np.searchsorted(items["item"].to_numpy(), item)
         self.index = InvertedIndex(numbers, term.view(np.uint64), weight, matching.stride_words)
 
+        # What the term that starts at each word adds to its item's relative score.
+        terms = window_hashes(self.words, matching.term_words)
+        lengths, owner = np.diff(self.bounds), owners(self.bounds)
+        starts = ranges(self.bounds[:-1], lengths - matching.term_words + 1)
+        self.shares = np.zeros(len(terms))
+        self.shares[starts] = self.index.impacts_of(owner[starts], terms[starts])
+
+        self.shingles: dict[int, HashSet] = {}
+        widths, thresholds = np.minimum(lengths, matching.shingle_words), np.full(len(lengths), np.inf)
+        for width in np.unique(widths).tolist():
+            starts = ranges(self.bounds[:-1][widths == width], lengths[widths == width] - width + 1)
+            self.shingles[width] = HashSet(window_hashes(self.words, width)[starts])
+            scores = self.shares[starts]
+            for offset in range(1, width - matching.term_words + 1):
+                is_new = np.all([terms[starts + offset] != terms[starts + before] for before in range(offset)], axis=0)
+                scores += self.shares[starts + offset] * is_new
+            np.minimum.at(thresholds, owner[starts], scores)
+        self.index.rescale(thresholds)
+
     def leaks(self, texts: pa.Array) -> Columns:
         """For each text, ``(item_id, score, question_overlap, answer_overlap)`` of the items verified in it."""
         found, stride = words(texts), self.matching.stride_words
-        position, term = self.index.look_up(window_hashes(found.hashes, self.matching.term_words))
+        position, term = self._query_terms(found.hashes, found.bounds)
         row = owners_at(found.bounds, position)
-        whole = position + self.matching.term_words <= found.bounds[row + 1]
-        row, position, term = row[whole], position[whole], term[whole]
 
         # A term is in the passage that starts in its own stride, and in the one before.
         passages = bounds_of(np.diff(found.bounds) // stride + 1)
@@ -80,14 +105,32 @@ class BenchmarkIndex:
         queries = np.concatenate((own, np.maximum(own - 1, passages[row])))
 
         verified: list[dict[int, tuple[float, float, float]]] = [{} for _ in range(len(texts))]
-        for passage, item, score in self.index.search(queries, np.tile(term, 2), self.matching.min_score):
+        for passage, item, _ in self.index.search(queries, np.tile(term, 2), 1 - _ROUNDING):
             text = owners_at(passages, passage)
             document = found.hashes[found.bounds[text] : found.bounds[text + 1]]
             start, reach = (passage - passages[text]) * stride, self.bounds[item + 1] - self.bounds[item]
             if overlaps := self._verify(item, document[max(start - reach, 0) : start + 2 * stride + reach]):
+                score = self._score(item, document[start : start + 2 * stride + self.matching.term_words - 1])
                 verified[text][item] = max((score, *overlaps), verified[text].get(item, ()))
         return [[[(self.ids[item], *figures) for item, figures in leaks.items()] for leaks in verified]]
 
+    def _query_terms(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position and number of each term inside a shingle of some item. No other term adds to an overlap."""
+        inside = np.zeros(len(hashes), bool)
+        for width, shingles in self.shingles.items():
+            starts, _ = shingles.look_up(window_hashes(hashes, width))
+            starts = starts[starts + width <= bounds[owners_at(bounds, starts) + 1]]
+            inside[starts[:, None] + np.arange(width - self.matching.term_words + 1)] = True
+        position = np.flatnonzero(inside)
+        known, term = self.index.look_up(window_hashes(hashes, self.matching.term_words)[position])
+        return position[known], term
+
+    def _score(self, item: int, passage: np.ndarray) -> float:
+        """The relative BM25 score of all terms of ``passage`` on the item."""
+        low, high, width = self.bounds[item], self.bounds[item + 1], self.matching.term_words
+        terms, first = np.unique(window_hashes(self.words[low:high], width), return_index=True)
+        return self.shares[low + first[np.isin(terms, window_hashes(passage, width))]].sum()
+
     def _verify(self, item: int, context: np.ndarray) -> tuple[float, float] | None:
         """The overlap of the item's question and of its answer with ``context``, if they amount to a leak."""
         item_words = self.words[self.bounds[item] : self.bounds[item + 1]]

@@ -71,6 +71,24 @@ def test_leaks_are_found_wherever_they_stand(frame, index_bytes):
     assert [rows[n].leaks[0][2:] for n in (0, 16)] == [(1, 1), (39 / 40, 0)]
 
 
+def test_a_short_question_is_a_leak_without_its_long_answer(frame):
+    question, answer = prose(1, 20).split(), prose(2, 90)
+    quoted = [question, question[5:15], question[:5] + ["0"] + question[15:], question[:9]]
+    docs = frame(enumerate(" ".join([prose(3, 58), *part, prose(4, 70)]) for part in quoted), DOCS)
+    rows = find_benchmark_leaks(docs, frame([(1, " ".join(question), answer)], ITEMS)).orderBy("doc_id").collect()
+    assert [[leak[2:] for leak in row.leaks] for row in rows] == [[(1, 0)], [(0.5, 0)], [(0.5, 0)], []]
+    assert rows[0].leaks[0].score == pytest.approx(19 / 64)
+
+
+def test_a_leak_is_found_however_little_its_terms_weigh(frame):
+    stock = prose(0, 12)
+    items = [(n, f"{stock} {prose(n, 12)}", prose(50 + n, 4)) for n in range(1, 31)]
+    items.append((31, "no " * 12 + prose(31, 12), prose(32, 30)))
+    docs = frame(enumerate(f"{prose(98, 70)} {part} {prose(99, 70)}" for part in (stock, "no " * 12)), DOCS)
+    rows = find_benchmark_leaks(docs, frame(items, ITEMS)).orderBy("doc_id").collect()
+    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[*range(1, 31)], [31]]
+
+
 def test_scores_do_not_depend_on_how_the_benchmark_is_divided(frame):
     stock = prose(0, 12)
     items = [(n, f"{stock} {prose(n, 10 + 3 * n)}" if n % 2 else prose(n, 30), prose(50 + n, 5)) for n in range(1, 13)]
