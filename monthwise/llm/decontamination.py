@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import bounds_of, owners, owners_at, ranges, window_hashes
@@ -24,11 +27,14 @@ from monthwise.llm.bm25 import HashSet, InvertedIndex, weighted_postings
 from monthwise.llm.characters import true_runs, words
 from monthwise.llm.corpus import Columns, annotate, column, free_name, whole_text
 from monthwise.llm.grouping import stored
+from monthwise.storage import scratch_folder
 
 _LEAKS = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
 
 # A score exactly at its threshold must pass in whichever order its terms are added up.
 _ROUNDING = 1e-9
+# An index is stored in rows of this size.
+_PIECE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -147,6 +153,52 @@ class BenchmarkIndex:
         return question.sum() / max(len(question), 1), answer.sum() / max(len(answer), 1)
 
 
+class _StoredIndex:
+    """A :class:`BenchmarkIndex` in the checkpoint folder, which each task loads when it first needs it."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = folder
+        # From a store that only Spark can read, the finished index has to travel with the tasks.
+        self.pieces = None if _arrow_reaches(folder) else spark.read.parquet(folder).toArrow()
+
+    @cached_property
+    def _index(self) -> BenchmarkIndex:
+        pieces = self.pieces
+        if pieces is None:
+            system, path = pyarrow.fs.FileSystem.from_uri(self.folder)
+            pieces = pq.read_table(path, filesystem=system, partitioning=None, use_threads=False)
+        return cloudpickle.loads(b"".join(pieces.sort_by("offset")["piece"].to_pylist()))
+
+    def leaks(self, texts: pa.Array) -> Columns:
+        return self._index.leaks(texts)
+
+
+def _arrow_reaches(folder: str) -> bool:
+    try:
+        system, path = pyarrow.fs.FileSystem.from_uri(folder)
+        return system.get_file_info(path).type == pyarrow.fs.FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _build_indexes(indexed: DataFrame, matching: LeakMatching, shards: int) -> list[str]:
+    """Build the index of each shard that has items in a task, and list the folders that hold them."""
+
+    def build(items: pa.Table, postings: pa.Table) -> pa.Table:
+        index = cloudpickle.dumps(BenchmarkIndex(items, postings, matching))
+        offsets = range(0, len(index), _PIECE_BYTES)
+        pieces = [index[offset : offset + _PIECE_BYTES] for offset in offsets]
+        return pa.table({"shard": pa.repeat(items["shard"][0], len(pieces)), "offset": offsets, "piece": pieces})
+
+    parts = indexed.drop("terms"), stored(weighted_postings(indexed))
+    dealt = [rows.withColumn("shard", F.pmod("item", F.lit(shards))) for rows in parts]
+    items, postings = (rows.repartition(shards, "shard").groupBy("shard") for rows in dealt)
+    folder = f"{scratch_folder(indexed.sparkSession, 'index')}/shards"
+    built = items.cogroup(postings).applyInArrow(build, "shard long, offset long, piece binary")
+    built.write.parquet(folder, partitionBy="shard", compression="zstd")
+    return [f"{folder}/shard={shard}" for (shard,) in dealt[0].select("shard").distinct().collect()]
+
+
 def split_final_sentence(items: DataFrame, text: str = "text") -> DataFrame:
     """Read each item as a completion task: add its last sentence as ``answer`` and the rest as ``question``."""
     content = whole_text(text)
@@ -168,8 +220,8 @@ def find_benchmark_leaks(
     """Add ``leaks``: the id, score, question overlap and answer overlap of each item in the document, by id.
 
     One index holds about ``index_bytes`` of item text, and with one the corpus is not shuffled. A larger
-    benchmark is dealt into several, which are built and queried in turn, so that only one is ever in
-    memory. Term statistics cover the whole benchmark, so ``index_bytes`` changes no result.
+    benchmark is dealt into several. Tasks build and store them, and they are queried in turn, so that a task
+    holds only one. Term statistics cover the whole benchmark, so ``index_bytes`` changes no result.
 
     A null text, question or answer is empty, and an empty part overlaps by 0. An item with fewer words
     than ``min_words`` must overlap wholly, and one with fewer than ``term_words`` is never found.
@@ -179,20 +231,19 @@ def find_benchmark_leaks(
     named = items.select(column(item_key).cast("long"), whole_text(question), whole).toDF("item_id", "question", "text")
     distinct = named.distinct().withColumn("item", F.xxhash64(*named.columns))
     indexed = stored(annotate(distinct, matching.terms, "terms array<long>", F.col("text")).where("size(terms) > 0"))
-    postings = weighted_postings(indexed)
     ((size,),) = indexed.agg(F.sum(F.octet_length("text"))).collect()
-    shards = max(math.ceil((size or 0) / index_bytes), 1)
+    if not size:
+        return docs.withColumn("leaks", F.array().cast(_LEAKS))
+    folders = _build_indexes(indexed, matching, math.ceil(size / index_bytes))
 
-    def search(shard: int) -> DataFrame:
-        own = F.pmod("item", F.lit(shards)) == shard
-        index = BenchmarkIndex(indexed.drop("terms").where(own).toArrow(), postings.where(own).toArrow(), matching)
-        return annotate(docs, index.leaks, f"leaks {_LEAKS}", whole_text(text))
+    def search(folder: str) -> DataFrame:
+        return annotate(docs, _StoredIndex(docs.sparkSession, folder).leaks, f"leaks {_LEAKS}", whole_text(text))
 
-    if shards == 1:
-        return search(0).withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
+    if len(folders) == 1:
+        return search(folders[0]).withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
 
-    postings, digest, name = stored(postings), F.md5(whole_text(text)), free_name(docs)
-    found = [stored(search(shard).select(digest.alias(name), F.explode("leaks"))) for shard in range(shards)]
+    digest, name = F.md5(whole_text(text)), free_name(docs)
+    found = [stored(search(folder).select(digest.alias(name), F.explode("leaks"))) for folder in folders]
     listed = reduce(DataFrame.union, found).groupBy(name).agg(F.sort_array(F.collect_set("col")).alias("leaks"))
     joined = docs.drop("leaks").join(stored(listed), digest == F.col(name), "left").drop(name)
     return joined.withColumn("leaks", F.coalesce("leaks", F.array()))

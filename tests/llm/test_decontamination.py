@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from monthwise.llm.bm25 import InvertedIndex, weighted_postings
 from monthwise.llm.decontamination import find_benchmark_leaks, split_final_sentence
@@ -101,6 +102,26 @@ def test_scores_do_not_depend_on_how_the_benchmark_is_divided(frame):
         assert one[:2] == other[:2] and [*map(tuple, one.leaks)] == [pytest.approx(tuple(leak)) for leak in other.leaks]
 
 
+@pytest.mark.parametrize("arrow_reaches", [True, False])
+def test_indexes_are_built_in_tasks(frame, monkeypatch, arrow_reaches):
+    items = [(n, prose(n, 900), prose(50 + n, 5)) for n in range(6)]
+    docs = frame([item[:2] for item in items], DOCS)
+    build = InvertedIndex.__init__
+
+    def build_in_task(*arguments):
+        if TaskContext.get() is None:
+            pytest.fail("an index was built outside a task")
+        build(*arguments)
+
+    monkeypatch.setattr(InvertedIndex, "__init__", build_in_task)
+    if arrow_reaches:
+        monkeypatch.setattr(type(docs), "toArrow", lambda _: pytest.fail("the benchmark was collected"))
+    else:
+        monkeypatch.setattr("monthwise.llm.decontamination._arrow_reaches", lambda _: False)
+    rows = find_benchmark_leaks(docs, frame(items, ITEMS), index_bytes=15_000).orderBy("doc_id").collect()
+    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[n] for n in range(6)]
+
+
 def test_an_empty_benchmark_has_no_leaks(frame):
     assert find_benchmark_leaks(frame([(1, prose(1, 50))], DOCS), frame([], ITEMS)).first().leaks == []
 
