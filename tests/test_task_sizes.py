@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from monthwise.execution import materialize
 from monthwise.operators.skew import spread_in_order
+from monthwise.operators.windows import number_rows
 from monthwise.plans.market.monthly import check_files, ticker_months, ticker_series
 
 
@@ -46,3 +47,9 @@ def test_series_are_named_before_they_are_padded(sized):
     series = ticker_series(months, materialize(check_files(months)), "month_start", lookup)
     assert "series_label" not in plan(series).split("Exchange rangepartitioning")[0]
     assert dict(series.select("series_name", "amounts").collect()) == {"First": [2, None], "T1": [None, 2]}
+
+
+def test_numbering_a_large_group_does_not_shuffle_its_sorted_rows_again(spark):
+    numbered = number_rows(stored(spark, 50, "0 AS sheet", "id"), ["sheet"], ["id"], "place", "size", split=True)
+    assert "Exchange hashpartitioning" not in plan(numbered)
+    assert sorted(map(tuple, numbered.collect())) == [(0, number, number + 1, 50) for number in range(50)]
