@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from monthwise.execution import materialize
 from monthwise.operators.skew import spread_in_order
 from monthwise.operators.windows import number_rows
 from monthwise.plans.market.monthly import check_files, ticker_months, ticker_series
+from monthwise.plans.weather.monthly import INDICATORS, clean_readings
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +56,27 @@ def test_numbering_a_large_group_does_not_shuffle_its_sorted_rows_again(spark):
     numbered = number_rows(stored(spark, 50, "0 AS sheet", "id"), ["sheet"], ["id"], "place", "size", split=True)
     assert "Exchange hashpartitioning" not in plan(numbered)
     assert sorted(map(tuple, numbered.collect())) == [(0, number, number + 1, 50) for number in range(50)]
+
+
+def readings(spark: SparkSession, count: int) -> DataFrame:
+    """Half of them repeat one station and month, and a few have no station."""
+    return stored(
+        spark,
+        count,
+        "CASE WHEN id % 2 = 0 THEN '0' WHEN id % 101 > 0 THEN string(id div 20) END AS station_id",
+        "add_months(date'2022-01-01', int(IF(id % 2 = 0, 0, id % 5))) AS obs_month",
+        "IF(id % 4 = 1, date'2023-02-01', date'2023-01-01') AS batch",
+        "double(id) AS tavg",
+        *[f"1D AS {name}" for name in INDICATORS[1:]],
+    )
+
+
+def test_an_over_fetched_station_is_cleaned_by_many_tasks(spark, sized):
+    def cleaned(session: SparkSession) -> DataFrame:
+        stations = stored(session, 500, "string(id div 2) AS station_id", "string(id % 3) AS state_code")
+        regions = stored(session, 2, "string(id) AS state_code", "'R' AS region_name", "'S' || id AS state_name")
+        return clean_readings(readings(session, 20_000), stations, regions)
+
+    rows = cleaned(sized).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+    assert Counter(row[:-1] for row in rows) == Counter(map(tuple, cleaned(spark).collect()))
