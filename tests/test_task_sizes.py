@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.execution import materialize
+from monthwise.operators.labels import column_names
 from monthwise.operators.skew import spread_in_order
 from monthwise.operators.windows import number_rows
 from monthwise.plans.market.monthly import check_files, ticker_months, ticker_series
@@ -80,3 +81,10 @@ def test_an_over_fetched_station_is_cleaned_by_many_tasks(spark, sized):
     rows = cleaned(sized).withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
     assert Counter(row[:-1] for row in rows) == Counter(map(tuple, cleaned(spark).collect()))
+
+
+def test_naming_the_columns_of_a_large_sheet_does_not_shuffle_its_series(spark):
+    series = stored(spark, 3, "0 AS sheet", "'T' || id AS code", "IF(id < 2, 'Same', 'Other') AS series_name")
+    named = column_names(series, ["sheet"], "code", "Date", split=True)
+    assert "Exchange hashpartitioning" not in plan(named)
+    assert sorted(row.column_name for row in named.collect()) == ["Other", "Same [T0]", "Same [T1]"]
