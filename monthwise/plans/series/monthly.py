@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monthwise.execution import tasks_for
 from monthwise.operators.aggregates import keep_last
 from monthwise.operators.correlation import similar_pairs
 from monthwise.operators.filters import lookback_window
 from monthwise.operators.series_rows import series_variance
 from monthwise.operators.windows import fill_calendar
 from monthwise.plans.series.cells import file_cells
-from monthwise.sources.file_store import FileStore, open_store
+from monthwise.sources.file_store import CELL_WEIGHT, FileStore, open_store
 
 SERIES = ("feed", "series_code")
 
@@ -32,9 +33,11 @@ def monthly_calendar(store: FileStore) -> DataFrame:
         .where("amount IS NOT NULL")
         .selectExpr("*", "trunc(obs_date, 'month') AS month_start", "-day(obs_date) AS earliness")
     )
-    months = keep_last(values, [*SERIES, "month_start"], ["earliness", "file_path", "row_no", "column_no"])
+    keys, tasks = [*SERIES, "month_start"], tasks_for(values, CELL_WEIGHT)
+    # Choosing a cell sorts a task's rows. They are dealt by month too, so that a much-delivered series spreads.
+    months = keep_last(values.repartition(tasks, *keys), keys, ["earliness", "file_path", "row_no", "column_no"])
     chosen = months.selectExpr(*SERIES, "month_start", "amount", "obs_date AS source_date")
-    return fill_calendar(chosen, SERIES, "month_start", "month")
+    return fill_calendar(chosen.repartition(tasks, *SERIES), SERIES, "month_start", "month")
 
 
 def lag_features(months: DataFrame) -> DataFrame:

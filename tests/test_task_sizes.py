@@ -13,7 +13,9 @@ from monthwise.operators.labels import column_names
 from monthwise.operators.skew import spread_in_order
 from monthwise.operators.windows import number_rows
 from monthwise.plans.market.monthly import check_files, ticker_months, ticker_series
+from monthwise.plans.series.monthly import monthly_calendar
 from monthwise.plans.weather.monthly import INDICATORS, clean_readings
+from monthwise.sources.file_store import ListedFiles
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +90,16 @@ def test_naming_the_columns_of_a_large_sheet_does_not_shuffle_its_series(spark):
     named = column_names(series, ["sheet"], "code", "Date", split=True)
     assert "Exchange hashpartitioning" not in plan(named)
     assert sorted(row.column_name for row in named.collect()) == ["Other", "Same [T0]", "Same [T1]"]
+
+
+def series_files(spark: SparkSession, count: int) -> ListedFiles:
+    """One series per file, with values in January and March."""
+    body = r"'date,' || md5(string(id)) || '\n2022-01-20,9\n2022-01-05,1\n2022-03-01,3' AS body"
+    return ListedFiles(stored(spark, count, "'raw-data/f/' || id || '.csv' AS file_path", "now() AS modified_at", body))
+
+
+def test_calendar_tasks_do_not_grow_with_the_files(sized):
+    small, large = (monthly_calendar(series_files(sized, count)) for count in (200, 800))
+    assert max(task_rows(large)) < 2 * max(task_rows(small))
+    months = Counter((row.month_start.month, row.amount, row.is_filled) for row in large.collect())
+    assert months == {(1, 1, False): 800, (2, 1, True): 800, (3, 3, False): 800}
