@@ -13,7 +13,7 @@ from monthwise.operators.labels import column_names
 from monthwise.operators.skew import spread_in_order
 from monthwise.operators.windows import number_rows
 from monthwise.plans.market.monthly import check_files, ticker_months, ticker_series
-from monthwise.plans.series.monthly import monthly_calendar
+from monthwise.plans.series.monthly import lag_features, monthly_calendar
 from monthwise.plans.weather.monthly import INDICATORS, clean_readings
 from monthwise.sources.file_store import ListedFiles
 
@@ -103,3 +103,10 @@ def test_calendar_tasks_do_not_grow_with_the_files(sized):
     assert max(task_rows(large)) < 2 * max(task_rows(small))
     months = Counter((row.month_start.month, row.amount, row.is_filled) for row in large.collect())
     assert months == {(1, 1, False): 800, (2, 1, True): 800, (3, 3, False): 800}
+
+
+def test_lags_are_taken_in_the_small_tasks_of_the_calendar(sized):
+    features = lag_features(monthly_calendar(series_files(sized, 800)))
+    rows = features.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 8
+    assert Counter(row.lag_1 for row in rows) == {None: 800, 1: 1_600}
