@@ -56,23 +56,28 @@ def lag_features(months: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(
-    months: DataFrame, end: dt.date = PROFILE_END, length: int = PROFILE_MONTHS, threshold: float = 0.95
-) -> DataFrame:
-    """Pairs of series, named ``feed:code``, whose ``length`` monthly changes up to ``end`` correlate by ``threshold``.
-
-    Changes are compared, not levels, because any two trending series correlate.
-    """
+def change_profiles(months: DataFrame, end: dt.date, length: int) -> DataFrame:
+    """The ``name`` of each series that has ``length`` monthly changes up to ``end``, and these as ``amounts``."""
     levels = (
         lookback_window(months, "month_start", end, length)
         .groupBy(*SERIES)
         .agg(F.expr("sort_array(collect_list(struct(month_start, amount))).amount AS levels"))
         .where(f"size(levels) = {length + 1}")
     )
-    profiles = levels.selectExpr(
+    return levels.selectExpr(
         "concat(feed, ':', series_code) AS name",
         f"zip_with(slice(levels, 2, {length}), slice(levels, 1, {length}), (now, before) -> now - before) AS amounts",
     )
+
+
+def near_duplicates(
+    months: DataFrame, end: dt.date = PROFILE_END, length: int = PROFILE_MONTHS, threshold: float = 0.95
+) -> DataFrame:
+    """Pairs of series, named ``feed:code``, whose ``length`` monthly changes up to ``end`` correlate by ``threshold``.
+
+    Changes are compared, not levels, because any two trending series correlate.
+    """
+    profiles = change_profiles(months, end, length)
     return similar_pairs(profiles.where(F.sqrt(series_variance("amounts")) >= FLAT_PROFILE), "name", threshold)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -13,7 +14,7 @@ from monthwise.operators.labels import column_names
 from monthwise.operators.skew import spread_in_order
 from monthwise.operators.windows import number_rows
 from monthwise.plans.market.monthly import check_files, ticker_months, ticker_series
-from monthwise.plans.series.monthly import lag_features, monthly_calendar
+from monthwise.plans.series.monthly import change_profiles, lag_features, monthly_calendar
 from monthwise.plans.weather.monthly import INDICATORS, clean_readings
 from monthwise.sources.file_store import ListedFiles
 
@@ -110,3 +111,10 @@ def test_lags_are_taken_in_the_small_tasks_of_the_calendar(sized):
     rows = features.withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 8
     assert Counter(row.lag_1 for row in rows) == {None: 800, 1: 1_600}
+
+
+def test_profiles_are_gathered_in_the_small_tasks_of_the_calendar(sized):
+    profiles = change_profiles(monthly_calendar(series_files(sized, 800)), dt.date(2022, 3, 1), 2)
+    rows = profiles.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 8
+    assert [row.amounts for row in rows] == [[0, 2]] * 800
