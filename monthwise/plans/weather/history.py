@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthwise.operators.aggregates import collapse_readings, each
+from monthwise.operators.aggregates import aggregate_evenly, collapse_readings, each
 from monthwise.operators.columns import null_nans, null_non_finite
 from monthwise.operators.filters import require_values
 from monthwise.operators.reshape import measure_rows
@@ -20,11 +20,10 @@ REVISION_TOLERANCE = 1e-6
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
-    return versions.groupBy(*STATION_MONTH).agg(
-        F.expr("max(batch) AS batch"), F.expr("min(first_batch) AS first_batch"), *each(
-            "max_by({0}, batch)", INDICATORS
-        )
-    )
+    batches = [F.expr("max(batch) AS batch"), F.expr("min(first_batch) AS first_batch")]
+    newest = each("max_by({0}, batch)", INDICATORS)
+    # A station and month has at most one row per upsert, so no key can be hot.
+    return aggregate_evenly(versions, STATION_MONTH, *batches, *newest, check_skew=False)
 
 
 def current_readings(spark: SparkSession, path: str) -> KeyedTable:

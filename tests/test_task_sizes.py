@@ -15,6 +15,7 @@ from monthwise.operators.skew import spread_in_order
 from monthwise.operators.windows import number_rows
 from monthwise.plans.market.monthly import check_files, ticker_months, ticker_series
 from monthwise.plans.series.monthly import change_profiles, lag_features, monthly_calendar
+from monthwise.plans.weather.history import current_readings, merge_snapshots
 from monthwise.plans.weather.monthly import INDICATORS, clean_readings
 from monthwise.sources.file_store import ListedFiles
 
@@ -118,3 +119,14 @@ def test_profiles_are_gathered_in_the_small_tasks_of_the_calendar(sized):
     rows = profiles.withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 8
     assert [row.amounts for row in rows] == [[0, 2]] * 800
+
+
+def test_a_large_merge_is_shared_among_many_tasks(spark, sized, tmp_path):
+    def merged(session: SparkSession, name: str) -> DataFrame:
+        current = current_readings(session, str(tmp_path / name))
+        merge_snapshots(current, readings(session, 20_000))
+        return current.read()
+
+    rows = merged(sized, "sized").withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 6
+    assert Counter(row[:-1] for row in rows) == Counter(map(tuple, merged(spark, "plain").collect()))
