@@ -61,8 +61,8 @@ def export_wide(lake: Lake, series: DataFrame, labels: DataFrame) -> DataFrame:
     aligned = align_series(series, calendars, ["feed"], ["series_code"], "month_start", "amount")
     named = enrich(aligned, labels, _SERIES).withColumn("series_name", F.coalesce("series_label", "series_code"))
     with cached(named):
-        placed, crowded = _SHEETS.layout(named)
-        layout = Layout(materialize(placed), crowded)
+        placed, crowded, tasks = _SHEETS.layout(named)
+        layout = Layout(materialize(placed), crowded, tasks)
     months = F.expr("filter(dates, (month, place) -> amounts[place] IS NOT NULL)")
     covered = _SHEETS.named(layout).withColumn("months", months)
     columns = covered.selectExpr(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from monthwise.execution import materialize
 from monthwise.operators.labels import column_names
+from monthwise.operators.reshape import align_series
 from monthwise.operators.skew import spread_in_order
 from monthwise.operators.windows import number_rows
 from monthwise.plans.market.monthly import check_files, ticker_months, ticker_series
@@ -18,6 +19,7 @@ from monthwise.plans.series.monthly import change_profiles, lag_features, monthl
 from monthwise.plans.weather.history import current_readings, merge_snapshots
 from monthwise.plans.weather.monthly import INDICATORS, clean_readings
 from monthwise.sources.file_store import ListedFiles
+from monthwise.sources.wide_csv import WideSheets
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +27,7 @@ def sized(spark) -> SparkSession:
     """A session in which a few kilobytes fill a task and no table is small enough to be broadcast."""
     session = spark.newSession()
     session.conf.set("spark.monthwise.taskBytes", 8_000)
+    session.conf.set("spark.monthwise.taskCells", 500)
     session.conf.set("spark.monthwise.hotGroupRows", 1_000)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
@@ -130,3 +133,25 @@ def test_a_large_merge_is_shared_among_many_tasks(spark, sized, tmp_path):
     rows = merged(sized, "sized").withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 6
     assert Counter(row[:-1] for row in rows) == Counter(map(tuple, merged(spark, "plain").collect()))
+
+
+@pytest.mark.parametrize("first_sheet", [1, 45])
+def test_wide_tables_are_dealt_by_their_cells(sized, tmp_path, first_sheet):
+    arrays = ["sequence(date'2023-01-01', date'2023-04-10') AS dates", "array_repeat(double(id), 100) AS amounts"]
+    series = stored(sized, 200, f"IF(id < {first_sheet}, 0, id div 8) AS sheet", "string(id) AS code", *arrays)
+    sheets = WideSheets(["sheet"], "code", ["code"])
+    layout = sheets.layout(series)
+    assert layout.crowded == (first_sheet == 45)
+    assert layout.crowded or max(task_rows(layout.series)) < 50
+    sheets.write(layout, str(tmp_path))
+    cells = sheets.read_cells(sized, str(tmp_path), "day").select("column_name", "amount").collect()
+    assert Counter(map(tuple, cells)) == {(str(number), number): 100 for number in range(200)}
+
+
+def test_a_large_folder_is_aligned_by_many_tasks(sized):
+    values = stored(sized, 2_000, "'f' AS folder", "md5(string(id)) AS code", "date'2023-01-02' AS day", "1D AS value")
+    calendars = stored(sized, 1, "'f' AS folder", "sequence(date'2023-01-01', date'2023-01-03') AS dates")
+    aligned = align_series(values, calendars, ["folder"], ["code"], "day", "value")
+    rows = aligned.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < len(rows) * 0.6
+    assert [row.amounts for row in rows] == [[None, 1, None]] * 2_000
