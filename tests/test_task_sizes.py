@@ -17,8 +17,10 @@ from monthwise.operators.windows import number_rows
 from monthwise.plans.market.monthly import check_files, ticker_months, ticker_series
 from monthwise.plans.series.monthly import change_profiles, lag_features, monthly_calendar
 from monthwise.plans.weather.history import current_readings, merge_snapshots
-from monthwise.plans.weather.monthly import INDICATORS, clean_readings
+from monthwise.plans.weather.monthly import INDICATORS, WeatherJob, clean_readings
 from monthwise.sources.file_store import ListedFiles
+from monthwise.sources.lake import Lake
+from monthwise.sources.typed_csv import write_batches
 from monthwise.sources.wide_csv import WideSheets
 
 
@@ -155,3 +157,14 @@ def test_a_large_folder_is_aligned_by_many_tasks(sized):
     rows = aligned.withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in rows).values()) < len(rows) * 0.6
     assert [row.amounts for row in rows] == [[None, 1, None]] * 2_000
+
+
+def test_no_cleaned_weather_file_holds_a_whole_over_fetched_station(sized, tmp_path):
+    job, lake = WeatherJob(), Lake(sized, str(tmp_path), str(tmp_path / "out"))
+    stored(sized, 1, "'0' AS station_id", "'A' AS state_code").write.parquet(f"{tmp_path}/weather_stations.parquet")
+    stored(sized, 1, "'A' AS state_code", "'S' AS state_name").write.parquet(f"{tmp_path}/state_regions.parquet")
+    write_batches(readings(sized, 8_000), lake.raw_folder(job.feed))
+    job.load(lake)
+    sizes = [len(path.read_text().splitlines()) - 1 for path in (tmp_path / "out" / job.cleaned.folder).rglob("*.csv")]
+    assert sum(sizes) == 8_000
+    assert max(sizes) < 2_000
