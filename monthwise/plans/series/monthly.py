@@ -28,12 +28,13 @@ FLAT_PROFILE = 1e-9
 
 def monthly_calendar(store: FileStore) -> DataFrame:
     """Each series' earliest value of every month, from the last file that has it, carried over empty months."""
+    min_tasks = store.text_tasks()
     values = (
-        file_cells(store.blocks())
+        file_cells(store.blocks(min_tasks=min_tasks))
         .where("amount IS NOT NULL")
         .selectExpr("*", "trunc(obs_date, 'month') AS month_start", "-day(obs_date) AS earliness")
     )
-    keys, tasks = [*SERIES, "month_start"], tasks_for(values, CELL_WEIGHT)
+    keys, tasks = [*SERIES, "month_start"], max(min_tasks, tasks_for(values, CELL_WEIGHT))
     # Choosing a cell sorts a task's rows. They are dealt by month too, so that a much-delivered series spreads.
     months = keep_last(values.repartition(tasks, *keys), keys, ["earliness", "file_path", "row_no", "column_no"])
     chosen = months.selectExpr(*SERIES, "month_start", "amount", "obs_date AS source_date")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -18,10 +19,13 @@ from monthwise.plans.market.monthly import check_files, ticker_months, ticker_se
 from monthwise.plans.series.monthly import change_profiles, lag_features, monthly_calendar
 from monthwise.plans.weather.history import current_readings, merge_snapshots
 from monthwise.plans.weather.monthly import INDICATORS, WeatherJob, clean_readings
-from monthwise.sources.file_store import ListedFiles
+from monthwise.sources.file_store import FolderTree, ListedFiles
 from monthwise.sources.lake import Lake
 from monthwise.sources.typed_csv import write_batches
 from monthwise.sources.wide_csv import WideSheets
+from tests.files import write_files
+
+TWO_YEARS = "date,a,b,c" + "".join(f"\n202{n}-{month}-1,{n},{n},{n}" for n in (1, 2) for month in range(1, 13))
 
 
 @pytest.fixture(scope="module")
@@ -119,6 +123,42 @@ def test_lags_are_taken_in_the_small_tasks_of_the_calendar(sized):
     assert Counter(row.lag_1 for row in rows) == {None: 800, 1: 1_600}
 
 
+@pytest.fixture(scope="module")
+def short_texts(spark) -> SparkSession:
+    """A session in which ten copies of ``TWO_YEARS`` fill a task."""
+    session = spark.newSession()
+    session.conf.set("spark.monthwise.taskTextBytes", 10 * len(TWO_YEARS))
+    return session
+
+
+def shuffle_widths(df: DataFrame) -> list[int]:
+    return [int(width) for width in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan(df))]
+
+
+def test_lag_tasks_do_not_grow_with_files_that_compress_well(short_texts):
+    columns = ["'raw-data/' || id || '/a.csv' AS file_path", "now() AS modified_at", f"'{TWO_YEARS}' AS body"]
+    stores = (ListedFiles(stored(short_texts, count, *columns)) for count in (50, 200))
+    small, large = (lag_features(monthly_calendar(store)) for store in stores)
+    assert max(task_rows(large)) < 2 * max(task_rows(small))
+    assert shuffle_widths(large) == [20, 20, 20]
+    growth = Counter((row.amount, row.lag_12, row.yearly_growth) for row in large.collect())
+    assert growth == {(1, None, None): 7_200, (2, 1, 1): 7_200}
+
+
+def test_lag_tasks_follow_the_raw_text_of_a_folder_tree(short_texts, tmp_path):
+    names = ("raw-data/f/{}/a.csv", "raw-data/f/{}/a.txt", "cleaned-data/f/{}/a.csv")
+    root = write_files(tmp_path, {name.format(delivery): TWO_YEARS for name in names for delivery in range(60)})
+    features = lag_features(monthly_calendar(FolderTree(short_texts, root)))
+    assert shuffle_widths(features) == [6, 6, 6]
+    assert Counter(row.lag_12 for row in features.collect()) == {None: 36, 1: 36}
+
+
+def test_a_store_without_text_has_no_lags(short_texts, tmp_path):
+    files = stored(short_texts, 1, "'raw-data/f/a.csv' AS file_path", "now() AS modified_at", "string(NULL) AS body")
+    for store in (ListedFiles(files), FolderTree(short_texts, str(tmp_path))):
+        assert lag_features(monthly_calendar(store)).collect() == []
+
+
 def test_profiles_are_gathered_in_the_small_tasks_of_the_calendar(sized):
     profiles = change_profiles(monthly_calendar(series_files(sized, 800)), dt.date(2022, 3, 1), 2)
     rows = profiles.withColumn("task", F.spark_partition_id()).collect()
