corrected_delivery_reload: stop recomputing on a reload

Symptom: Reloading one corrected price batch read the quotes many times and rewrote a batch that was not named.
Evidence: The event log shows the batch computed again just to name its folder, another rejected batch of 1.1 million rows parsed again, and the store's lookup of substitutes run twice.
Fix: The new files name the replaced folders, other faulty batches keep their layers and reasons until the next run, and store buckets are found without the lookup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2186 -> 1776 s, shuffle 3.25 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 4.30 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 10925 -> 6665 s, shuffle 23.17 -> 15.61 GB, spill 3.34 -> 2.89 GB, read 34.29 -> 24.44 GB, longest task 46 -> 27 s, peak JVM execution memory of a task 2752 -> 940 MB; with hot keys, at 1 GB of input CPU 2849 -> 1903 s, shuffle 3.25 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.27 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -77,11 +77,17 @@ def replace_deliveries(lake: Lake, feed: str, layer: DataFrame, deliveries: Data
     """
     table = feed_table(lake, feed)
     offers = candidates(feed, layer.join(deliveries, "delivery", "left_semi"))
+    if table.last_version() < 0:
+        table.replace(offers, ())
+        return
+    touched = table.partitions_of(offers)
     republished = deliveries.where("republished")
     withdrawn = table.stored().join(republished, "delivery", "left_semi")
-    if touched := set() if republished.isEmpty() else table.partitions_of(withdrawn):
-        offers = offers.unionByName(candidates(feed, layer).join(withdrawn, _KEY, "left_semi"))
-    touched |= table.partitions_of(offers)
+    if not republished.isEmpty() and (opened := table.partitions_of(withdrawn)):
+        # A substitute has the key of a withdrawn row, so it adds no bucket and the lookup need only run once.
+        rest = candidates(feed, layer.join(deliveries, "delivery", "left_anti"))
+        offers = offers.unionByName(rest.join(withdrawn, _KEY, "left_semi"))
+        touched |= opened
     table.replace(table.stored(touched).join(deliveries, "delivery", "left_anti").unionByName(offers), touched)
 
 

@@ -63,9 +63,12 @@ class Job(ABC):
 
     def reload(self, lake: Lake, folders: Sequence[str]) -> None:
         """Run with some ``folders`` pending again, even finished ones, as their raw files stand now."""
-        lake.ledger(self.name).reopen(small_frame(lake.spark, [(folder,) for folder in folders], "batch string"))
+        self._reopen(lake, folders)
         self.run(lake, land=False)
 
+    def _reopen(self, lake: Lake, folders: Sequence[str]) -> None:
+        lake.ledger(self.name).reopen(small_frame(lake.spark, [(folder,) for folder in folders], "batch string"))
+
     def register(self, lake: Lake) -> None:
         """Make all that the job has written queryable by table name."""
         run_together(lake.spark, *[partial(lake.register, layer) for layer in self.layers])
@@ -139,9 +142,10 @@ class PendingBatchesJob(Job):
         root = lake.raw_folder(self.feed)
         return with_folder(file_uris(lake.spark, root, pattern=self.file_pattern), root).select("folder")
 
-    def load(self, lake: Lake) -> None:
+    def load(self, lake: Lake, skipped: DataFrame | None = None) -> None:
+        """Write the layers of everything that is pending, except the batches of some ``skipped`` ledger entries."""
         ledger, run_no = lake.ledger(self.name), None
-        for batches in self._pending(lake):
+        for batches in self._pending(lake, skipped):
             run_no = run_no or ledger.open_run()
             names = batches.numbered()
             with lake.replacing(self.layers, with_delivery(names)):
@@ -149,9 +153,19 @@ class PendingBatchesJob(Job):
             entries = problems.selectExpr("folder AS batch", "status", "source", "reason")
             ledger.close_run(run_no, names.selectExpr("folder AS batch"), entries)
 
-    def _pending(self, lake: Lake) -> Iterator[Batches]:
-        finished = lake.ledger(self.name).finished().selectExpr("batch AS folder")
-        pending = self.delivered_folders(lake).distinct().join(finished, "folder", "left_anti").toLocalIterator()
+    def reload(self, lake: Lake, folders: Sequence[str]) -> None:
+        """As :meth:`Job.reload`. Other batches that the last run left pending keep their layers and their reasons."""
+        ledger = lake.ledger(self.name)
+        others = exclude_values(ledger.problems(), "batch", folders)
+        self._reopen(lake, folders)
+        self.load(lake, skipped=others)
+        ledger.carry_over(others)
+        self.register(lake)
+
+    def _pending(self, lake: Lake, skipped: DataFrame | None) -> Iterator[Batches]:
+        finished = lake.ledger(self.name).finished()
+        settled = (finished if skipped is None else finished.unionByName(skipped)).selectExpr("batch AS folder")
+        pending = self.delivered_folders(lake).distinct().join(settled, "folder", "left_anti").toLocalIterator()
         for rows in batched(pending, BATCHES_PER_PLAN.get(lake.spark)):
             yield Batches(lake.spark, sorted(row.folder for row in rows))
 

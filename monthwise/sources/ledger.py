@@ -79,5 +79,9 @@ class Ledger:
         """Make ``batches`` pending again, in a run of its own. They stay so until a later run finishes them."""
         self._append(self.open_run(), select_or_null(batches, ENTRY).fillna({"status": REOPENED}))
 
+    def carry_over(self, problems: DataFrame) -> None:
+        """Repeat earlier ``problems`` in the latest run, for batches that it did not try again."""
+        self._append(self.last_run(), select_or_null(problems, ENTRY))
+
     def _append(self, run_no: int, entries: DataFrame) -> None:
         entries.write.mode("append").parquet(f"{self.path}/{_RUN}{run_no}")

@@ -70,6 +70,9 @@ _VALUE = "_value_"
 # A file that Spark wrote is a folder of parts with this name.
 _PARTS_FOLDER = "(^|/)file=[^/]*"
 
+# What Spark puts in a partition folder's name for null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # The headers that exports give to a stray row index.
 _UNNAMED = re.compile(r"(Unnamed: \d+)?")
 
@@ -299,21 +302,31 @@ def write_table(df: DataFrame, path: str, file_format: str, partition_by: Sequen
 
 
 @contextmanager
-def replacing(tables: Sequence[str], partitions: DataFrame, attic: str) -> Iterator[None]:
+def replacing(tables: Sequence[str], partitions: DataFrame, attic: str, all_written: bool = False) -> Iterator[None]:
     """Make the writes of a ``with`` block replace some outermost partitions of ``tables`` whole.
 
     ``partitions`` has one column, named as the partition column. A write only replaces the innermost
     folders that it has rows for. The files that it leaves behind are set aside and kept under ``attic``.
+
+    Pass ``all_written`` if the block writes rows to each of ``partitions``. The new files then tell which
+    they are, and the frame is not computed.
     """
     spark, (column,) = partitions.sparkSession, partitions.columns
+
+    def placed(table: str, files: DataFrame) -> DataFrame:
+        paths = files.select(relative_path(spark, table, "uri").alias("path"))
+        return paths.withColumn(column, F.regexp_extract("path", f"(?:^|/){column}=([^/]*)", 1))
+
     earlier = {table: file_uris(spark, table) for table in tables if exists(spark, table)}
     yield
-    replaced = partitions.select(F.col(column).cast("string"))
     for table, files in earlier.items():
-        left = files.join(file_uris(spark, table), "uri").select(relative_path(spark, table, "uri").alias("path"))
-        placed = left.withColumn(column, F.regexp_extract("path", f"(?:^|/){column}=([^/]*)", 1))
+        now = file_uris(spark, table)
+        if all_written:
+            replaced = placed(table, now.join(files, "uri", "left_anti")).where(F.col(column) != _NULL_PARTITION)
+        else:
+            replaced = partitions.select(F.col(column).cast("string"))
         shelf = f"{attic}/{uuid.uuid4().hex}"
-        for stale in placed.join(replaced, column, "left_semi").toLocalIterator():
+        for stale in placed(table, files.join(now, "uri")).join(replaced, column, "left_semi").toLocalIterator():
             make_folder(spark, posixpath.dirname(f"{shelf}/{stale.path}"))
             move(spark, f"{table}/{stale.path}", f"{shelf}/{stale.path}")
 
@@ -328,7 +341,7 @@ def write_batches(df: DataFrame, root: str, markers: Sequence[str] = ()) -> None
         write_table(df, root, "csv", ["batch"])
         return
     kind = [route_by_path("file_name", {marker: marker for marker in markers})] if markers else []
-    with replacing([root], df.select("batch"), f"{root}/_replaced"):
+    with replacing([root], df.select("batch"), f"{root}/_replaced", all_written=True):
         write_table(df.withColumn("file", F.concat_ws("_", *kind, F.md5("file_name"))), root, "csv", ["batch", "file"])
 
 
