@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from monthwise.plans.features.publish import merge_new_runs, reload_batches
 from monthwise.plans.features.store import feed_table, replace_deliveries
 from monthwise.plans.market.monthly import MarketJob
+from monthwise.plans.series.macro import MacroJob
+from monthwise.sources.file_store import ListedFiles
 from monthwise.sources.keyed_table import KeyedTable
 from monthwise.sources.lake import Lake
+from monthwise.sources.tables import SCHEMAS
 from monthwise.sources.typed_csv import CsvSchema, read_csv, write_batches
+from monthwise.sources.wide_csv import WideSheets
 from tests.comparing import assert_rows
 from tests.deliveries import DELIVERIES
-from tests.files import fingerprint, write_files
+from tests.files import csv_files, fingerprint, write_files
 from tests.odd_archive import day
 
 JANUARY, FEBRUARY = day("2023-01-01"), day("2023-02-01")
@@ -95,3 +99,45 @@ def test_substitutes_for_withdrawn_values_are_looked_up_once(lake, frame):
     second = merge([*older, ("2", "C", 5.0)], [("2", True)])
     assert_rows(feed_table(lake, "price").read().select("series_code", "amount"), [("A", 1), (None, 2), ("C", 5)])
     assert (first, second) == ([], [3, 4, 5])
+
+
+def test_the_macro_job_reads_each_file_and_label_once(spark, frame, tmp_path):
+    bodies = {
+        "1/a": "DATE,G,H\n2020-01-01,1,\n",
+        "1/b": "U,DATE\n2,2020-02-01\n",
+        "1/no rows": "DATE,V\n",
+        "no text/a": None,
+        "repeated/a": "DATE,G,G\n2020-01-01,1,2\n",
+    }
+    listed = [(f"raw-data/macro/{name}.csv", None, body) for name, body in bodies.items()]
+    names = [("G", "Old"), ("G", "Same"), ("H", "Same"), ("U", None), (None, "Nobody")]
+    files, files_read = counting(frame(listed, SCHEMAS["lake_files"]))
+    entries = [(number, "macro", *name) for number, name in enumerate(names)]
+    labels, labels_read = counting(frame(entries, SCHEMAS["series_labels"]))
+    job, lake = MacroJob(), Lake.scratch(spark, str(tmp_path))
+    with mock.patch.multiple(Lake, file_store=lambda *_: ListedFiles(files), input_table=lambda *_: labels):
+        job.load(lake)
+
+    lines = [["2020-01-01", "1.0", "", "", ""], ["2020-02-01", "", "", "2.0", ""]]
+    cleaned, transformed = (csv_files(lake.path(f"{layer.folder}/sheets")) for layer in job.layers)
+    assert cleaned == [[["DATE", "G", "H", "U", "V"], *lines]]
+    assert transformed == [[["DATE", "Same [G]", "Same [H]", "U", "V"], *lines]]
+    assert_rows(lake.ledger(job.name).problems().select("reason"), [("0 DATE columns",), ("repeated series G",)])
+    assert (files_read.value, labels_read.value) == (len(listed), len(entries))
+
+
+@pytest.mark.parametrize("session", ["spark", "tight"])
+def test_sheets_with_the_same_values_are_rendered_once(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+    arrays = ["sequence(date'2023-01-01', date'2023-05-30') AS dates", "array_repeat(double(id), 150) AS amounts"]
+    series = spark.range(2).selectExpr("id div 2 AS sheet", "'S' || id AS code", *arrays)
+    sheets = WideSheets(["sheet"], "code", ["code"])
+    layout = sheets.layout(series)
+    placed, computed = counting(layout.series)
+    # Counting hides from the planner that a table's series are in one task.
+    layout = layout._replace(series=placed.repartition(layout.tasks, "sheet"))
+    sheets.write(layout, f"{tmp_path}/first", copies={f"{tmp_path}/second": sheets})
+    parts = csv_files(tmp_path / "first")
+    assert [len(part) for part in parts] == ([101, 51] if layout.crowded else [151])
+    assert csv_files(tmp_path / "second") == parts
+    assert computed.value == 2
