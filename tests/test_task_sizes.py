@@ -21,8 +21,9 @@ from monthwise.plans.weather.history import current_readings, merge_snapshots
 from monthwise.plans.weather.monthly import INDICATORS, WeatherJob, clean_readings
 from monthwise.sources.file_store import FolderTree, ListedFiles
 from monthwise.sources.lake import Lake
-from monthwise.sources.typed_csv import write_batches
+from monthwise.sources.typed_csv import CsvSchema, read_csv, write_batches
 from monthwise.sources.wide_csv import WideSheets
+from tests.comparing import assert_rows
 from tests.files import write_files
 
 TWO_YEARS = "date,a,b,c" + "".join(f"\n202{n}-{month}-1,{n},{n},{n}" for n in (1, 2) for month in range(1, 13))
@@ -208,3 +209,35 @@ def test_no_cleaned_weather_file_holds_a_whole_over_fetched_station(sized, tmp_p
     sizes = [len(path.read_text().splitlines()) - 1 for path in (tmp_path / "out" / job.cleaned.folder).rglob("*.csv")]
     assert sum(sizes) == 8_000
     assert max(sizes) < 2_000
+
+
+def writes_to(spark: SparkSession, path: str) -> list[str]:
+    """The operators of each plan that has written to ``path``."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [executions.apply(number).physicalPlanDescription() for number in range(executions.size())]
+    return [text.partition("\n\n")[0] for text in plans if f"{path}, " in text and "InsertInto" in text]
+
+
+def test_no_task_holds_its_readings_to_sort_them_by_batch(spark, tmp_path):
+    job, lake = WeatherJob(), Lake(spark, str(tmp_path), str(tmp_path / "out"))
+    stored(spark, 1, "'0' AS station_id", "'A' AS state_code").write.parquet(f"{tmp_path}/weather_stations.parquet")
+    stored(spark, 1, "'A' AS state_code", "'S' AS state_name").write.parquet(f"{tmp_path}/state_regions.parquet")
+    write_batches(readings(spark, 400), lake.raw_folder(job.feed))
+    job.run(lake, land=False)
+    assert_rows(lake.table(job.cleaned).select(readings(spark, 0).columns), readings(spark, 400).collect())
+    for path in (lake.raw_folder(job.feed), lake.path(job.cleaned.folder)):
+        assert ["Sort" in operators for operators in writes_to(spark, path)] == [False]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("open_files", [2, 100])
+def test_mixed_batches_keep_their_rows_however_few_files_may_be_open(spark, tmp_path, open_files):
+    session = spark.newSession()
+    session.conf.set("spark.monthwise.openFiles", open_files)
+    batch = "date'2023-01-01' + int(nullif(id % 5, 0)) AS batch"
+    rows = stored(session, 60, batch, "array('a', '', NULL)[int(id % 3)] AS note", "id div 30 AS n")
+    write_batches(rows, str(tmp_path))
+    write_batches(rows.limit(0), str(tmp_path))
+    assert len(list(tmp_path.rglob("*.csv"))) == 5
+    assert_rows(read_csv(session, str(tmp_path), CsvSchema("batch date, note string, n bigint")), rows.collect())
